@@ -1,0 +1,62 @@
+"""Spelling text of any script in ASCII, so that it can match Latin spellings of the same name."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from twinfold.functions.quoting import identifier
+
+# What is spelled as one: a kana syllable with its doubling and gliding marks, or any other
+# character outside ASCII. Unicode bounds the number of different units, whatever the data's size.
+_UNIT = "[っッ]?[ぁ-ゖァ-ヺ][ぁぃぅぇぉゃゅょァィゥェォャュョ]?|[^\\x00-\\x7f]"
+
+# The passport spellings of those Cyrillic letters that ICU writes with a diacritic or a prime.
+_CYRILLIC_SPELLINGS = {
+    "ж": "zh",
+    "й": "i",
+    "х": "kh",
+    "ц": "ts",
+    "ч": "ch",
+    "ш": "sh",
+    "щ": "shch",
+    "ъ": "ie",
+    "ь": "",
+    "ю": "iu",
+    "я": "ia",
+}
+
+
+def transliterate(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Replace ``fields`` by their ASCII spellings. Symbols that have none are left out.
+
+    One pass finds the distinct characters, the ICU library that ships with Spark spells each of
+    them once, and a second pass applies that table. Values that are ASCII stay in the JVM.
+    """
+    spark = rows.sparkSession
+    columns = [identifier(field) for field in fields]
+    foreign = [F.expr(f"if(octet_length({c}) > length({c}), {c}, null)") for c in columns]
+    units = rows.select(F.explode(F.regexp_extract_all(F.concat_ws(" ", *foreign), F.lit(_UNIT), 0)))
+    table = _spellings(spark, [unit for (unit,) in units.distinct().collect()])
+    spellings = spark.sparkContext.broadcast(table)
+
+    @F.pandas_udf("string")
+    def spell_in_ascii(values: pd.Series) -> pd.Series:
+        known = spellings.value
+        return values.str.replace(re.compile(_UNIT), lambda unit: known[unit[0]], regex=True)
+
+    spelled = (F.coalesce(spell_in_ascii(value), c) for value, c in zip(foreign, columns))
+    return rows.withColumns(dict(zip(fields, spelled)))
+
+
+def _spellings(spark: SparkSession, units: list[str]) -> dict[str, str]:
+    icu = getattr(spark._jvm, "com.ibm.icu.text.Transliterator")
+    latin = icu.getInstance("NFKC; Any-Latin; Latin-ASCII").transliterate("\n".join(units))
+    table = dict(zip(units, latin.encode("ascii", "ignore").decode().split("\n")))
+    for letter, spelling in _CYRILLIC_SPELLINGS.items():
+        table.update({letter: spelling, letter.upper(): spelling.capitalize()})
+    return table
