@@ -66,6 +66,10 @@ class Feature:
         if self.view not in _VIEWS:
             raise ValueError(f"Unknown view: {self.view!r}")
 
+    @property
+    def is_costly(self) -> bool:
+        return self.measure in ("edit", "jaccard", "containment")
+
     @property
     def input_name(self) -> str:
         """The per-record column that the measure reads. Features with equal inputs share it."""

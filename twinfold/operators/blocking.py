@@ -149,19 +149,13 @@ def first_pairs(entries: DataFrame, limit: int) -> DataFrame:
     return pairs.distinct().orderBy("id_a", "id_b").limit(limit)
 
 
-def weighted_entries(keyed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Input for ``count_pairs_sharing_keys`` in which records with equal ``keys`` are one id."""
-    groups = keyed.groupBy(*by, "keys").agg(F.min("id").alias("id"), F.expr("count(*) AS copies"))
-    return unnest(groups, "keys", "key").drop("keys")
-
-
 def blocking_summary(records: DataFrame, settings: Settings, preview: int = 50) -> DataFrame:
     """One row: the comparisons without and with blocking, the rules, and the first pairs."""
     keyed = with_keys(records, settings.rules, settings.scoped).select("id", "keys")
     keyed, n_records = materialize_counted(keyed)
     shown = first_pairs(unnest(keyed, "keys", "key").drop("keys"), preview)
     shown = shown.selectExpr("sort_array(collect_list(struct(id_a, id_b)))")
-    return count_pairs_sharing_keys(weighted_entries(keyed)).select(
+    return count_pairs_sharing_keys(keyed).select(
         pair_count(str(n_records)).alias("nb_original_pairs"),
         F.col("n_pairs").alias("nb_block_pairs"),
         F.lit([rule.name for rule in settings.rules]).cast("array<string>").alias("predicates"),

@@ -37,7 +37,7 @@ def follow_links(profiled: DataFrame, links: DataFrame, by: Sequence[str] = ())
     """
     # A profile's link to itself is seen from both ends, so each end brings half of the partners.
     partners = "if(id = other_id, (copies - 1) / 2, other_copies)"
-    linked = (
+    linked = materialize(
         from_both_ends(links, "id", "copies")
         .groupBy(*by, "id")
         .agg(

@@ -1,7 +1,7 @@
 """Comparing identical records once.
 
-Records that are equal in the compared fields form a *profile*, named by their smallest id. Work
-is done on one record per profile, so a million copies cost what one does.
+Records that are equal in the compared fields can form a *profile*, named by their smallest id.
+Work is done on one record per profile, so a million copies cost what one does.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from twinfold.functions.pairs import ordered_pair
 from twinfold.functions.quoting import identifier
 from twinfold.operators.frames import with_suffix
-from twinfold.operators.pairing import TILE_ROWS
-from twinfold.operators.skew import with_group_totals
-from twinfold.session import materialize, shuffle_partitions
+from twinfold.operators.pairing import BAND_ROWS
+from twinfold.operators.skew import broadcast_if_small, with_group_totals
+from twinfold.session import materialize, materialize_counted, shuffle_partitions
+
+MIN_COPIES = 16
 
 # Two different profiles once, and a profile with itself if it stands for pairs of its own copies.
 PROFILE_PAIR = "id_a < id_b OR (id_a = id_b AND copies_a > 1)"
@@ -25,12 +27,25 @@ PROFILE_PAIR = "id_a < id_b OR (id_a = id_b AND copies_a > 1)"
 RECORD_PAIRS = "if(id_a = id_b, copies_a * (copies_a - 1) DIV 2, copies_a * copies_b)"
 
 
-def with_profiles(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add ``profile_id`` and the profile's number of ``copies``. The result is materialized."""
+def with_profiles(
+    records: DataFrame, fields: Sequence[str], min_copies: int = MIN_COPIES
+) -> DataFrame:
+    """Add to materialized records their ``profile_id`` and its number of ``copies``.
+
+    A record that occurs fewer than ``min_copies`` times may stay a profile of its own. Comparing a
+    few copies costs less than shuffling all records to find them, and gives the same results.
+    """
     keys = [identifier(field) for field in fields]
-    return materialize(
-        with_group_totals(records, keys, "id", profile_id=F.min("id"), copies=F.expr("count(*)"))
-    )
+    values = F.xxhash64(*keys)
+    counts = records.groupBy(values.alias("_values")).count()
+    repeated, n_repeated = materialize_counted(counts.where(f"count >= {min_copies}"))
+    alone = records.selectExpr("*", "id AS profile_id", "1L AS copies")
+    if not n_repeated:
+        return alone
+    repeated, same = broadcast_if_small(repeated, n_repeated), values == F.col("_values")
+    totals = {"profile_id": F.min("id"), "copies": F.expr("count(*)")}
+    grouped = with_group_totals(records.join(repeated, same, "left_semi"), keys, "id", **totals)
+    return materialize(alone.join(repeated, same, "left_anti").union(grouped))
 
 
 def representatives(profiled: DataFrame) -> DataFrame:
@@ -45,7 +60,9 @@ def pairs_of_copies(profiled: DataFrame) -> DataFrame:
     return repeated.selectExpr("*", *sided)
 
 
-def expand_to_records(pairs: DataFrame, profiled: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
+def expand_to_records(
+    pairs: DataFrame, profiled: DataFrame, band_rows: int = BAND_ROWS
+) -> DataFrame:
     """Turn pairs of profiles into the pairs of records that they stand for, with ``id_a < id_b``.
 
     ``pairs`` has ``id_a``, ``id_b``, ``copies_a`` and ``copies_b``; its other columns are kept.
@@ -56,14 +73,14 @@ def expand_to_records(pairs: DataFrame, profiled: DataFrame, tile_rows: int = TI
     single = "copies_a = 1 AND copies_b = 1"
     members = profiled.where("copies > 1").selectExpr(
         "profile_id AS id",
-        f"pmod(xxhash64(id), ceil(copies / {tile_rows})) AS band",
+        f"pmod(xxhash64(id), ceil(copies / {band_rows})) AS band",
         "id AS member",
     )
     tasks = shuffle_partitions(pairs.sparkSession)
     expanded = pairs.where(f"NOT ({single})")
     for side in "ab":
         keys = [f"id_{side}", f"band_{side}"]
-        bands = F.expr(f"explode(sequence(0L, ceil(copies_{side} / {tile_rows}) - 1))")
+        bands = F.expr(f"explode(sequence(0L, ceil(copies_{side} / {band_rows}) - 1))")
         expanded = (
             expanded.withColumn(f"band_{side}", bands)
             .repartition(tasks, *keys)

@@ -19,7 +19,7 @@ from twinfold.operators.copies import (
     with_profiles,
 )
 from twinfold.operators.frames import with_computed_once
-from twinfold.operators.pairing import FIRST_SHARED_KEY, join_blocks
+from twinfold.operators.pairing import FIRST_SHARED_KEY, pairs_within_blocks
 from twinfold.operators.skew import with_group_totals
 from twinfold.session import materialize, materialize_counted
 
@@ -38,8 +38,8 @@ def tfidf_cosine_pairs(records: DataFrame, field: str, threshold: float) -> Data
     entries = _vector_entries(representatives(profiled), n_records)
     entries = materialize(entries.where(f"remaining >= {floor}D"))
     within_reach = f"remaining_a * remaining_b >= {floor}D"
-    candidates = join_blocks(
-        entries, entries, ["token"], f"({PROFILE_PAIR}) AND {within_reach} AND {FIRST_SHARED_KEY}"
+    candidates = pairs_within_blocks(
+        entries, ["token"], f"({PROFILE_PAIR}) AND {within_reach} AND {FIRST_SHARED_KEY}"
     )
     products = "map_values(map_zip_with(rest_a, rest_b, (token, a, b) -> coalesce(a * b, 0)))"
     cosine = F.expr(f"aggregate({products}, 0D, (total, product) -> total + product)")

@@ -39,12 +39,12 @@ def edit_distance_pairs(
 ) -> DataFrame:
     """Rows of ``id_a < id_b``, their common ``group`` and the ``edit_distance`` of their ``field``."""
     texts = records.select("id", F.col(group).alias("scope"), F.col(field).alias("text")).dropna()
-    profiled = with_profiles(materialize(texts), ["scope", "text"])
+    profiled = with_profiles(materialize(texts), ["scope", "text"], min_copies=2)
     entries = _split_blocks(representatives(profiled), max_edits, direct_block_rows)
     distance = f"levenshtein(text_a, text_b, {max_edits})"
     close = f"abs(length_a - length_b) <= {max_edits} AND scope_a = scope_b AND {distance} >= 0"
     ends = ["id_a", "id_b", "copies_a", "copies_b"]
-    different = pairs_within_blocks(entries, ["block"], close).selectExpr(
+    different = pairs_within_blocks(entries, ["block"], f"id_a < id_b AND {close}").selectExpr(
         *ends, "scope_a AS scope", f"{distance} AS edit_distance"
     )
     equal = pairs_of_copies(profiled).selectExpr(*ends, "scope", "0 AS edit_distance")

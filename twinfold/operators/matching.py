@@ -46,10 +46,24 @@ def score_of_features(matcher: Matcher) -> Column:
 
 
 def with_score(pairs: DataFrame, matcher: Matcher, above: float | None = None) -> DataFrame:
-    """Add the match probability as ``score``; with ``above``, keep only the pairs that exceed it."""
-    score = _probability(matcher, [feature.sql() for feature in matcher.features])
-    scored = with_computed_once(pairs, "score", score)
-    return scored if above is None else scored.where(F.col("score") > above)
+    """Add the match probability as ``score``; with ``above``, keep only the pairs that exceed it.
+
+    In that case the costly features are computed one by one, the weightiest first, and a pair is
+    let go as soon as even perfect values of the others could not lift it over the threshold.
+    """
+    values = [feature.sql() for feature in matcher.features]
+    if above is None:
+        return with_computed_once(pairs, "score", _probability(matcher, values))
+    weights = matcher.weights
+    costly = [place for place, feature in enumerate(matcher.features) if feature.is_costly]
+    for place in costly:
+        values[place] = "1" if weights[place] > 0 else "0"
+    for place in sorted(costly, key=lambda place: -abs(weights[place])):
+        pairs = pairs.where(_probability(matcher, values) > above)
+        values[place] = f"_feature_{place}"
+        pairs = with_computed_once(pairs, values[place], F.expr(matcher.features[place].sql()))
+    scored = pairs.withColumn("score", _probability(matcher, values)).where(F.col("score") > above)
+    return scored.drop(*(values[place] for place in costly))
 
 
 def comparable(records: DataFrame, settings: Settings) -> DataFrame:

@@ -1,8 +1,9 @@
 """The joins that bring records together in pairs.
 
 A block of m records stands for m(m-1)/2 comparisons, all of which a plain join on the block key
-would leave to one task. Here a large block is cut into square tiles of bounded size, which are
-spread over the cluster. No pair is lost or repeated by that.
+would leave to one task. Here the records of a large block are dealt into bands, and each two bands
+meet in a tile of bounded size. The tiles are spread over the cluster, and no pair is lost or
+repeated (Kolb, Thor and Rahm, "Load Balancing for MapReduce-based Entity Resolution", ICDE 2012).
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 
 from twinfold.operators.frames import unnest, with_suffix
 from twinfold.operators.skew import broadcast_if_small, key_set
-from twinfold.session import materialize_observed, shuffle_partitions
+from twinfold.session import materialize, materialize_observed, shuffle_partitions
 
-TILE_ROWS = 400
-COMPARISONS_PER_TASK = 20_000_000
+BAND_ROWS = 400
+COMPARISONS_PER_TASK = 5_000_000
 MAX_TASKS = 200_000
 
 # Of the blocks that two records share, only the one with their smallest common key passes this.
@@ -25,41 +26,57 @@ MAX_TASKS = 200_000
 FIRST_SHARED_KEY = "NOT arrays_overlap(smaller_keys_a, smaller_keys_b)"
 
 
-def join_blocks(
-    left: DataFrame,
-    right: DataFrame,
+def pairs_within_blocks(
+    rows: DataFrame,
     block: Sequence[str],
-    condition: str = "true",
-    tile_rows: int = TILE_ROWS,
+    condition: str = "id_a < id_b",
+    band_rows: int = BAND_ROWS,
 ) -> DataFrame:
-    """Pair the rows of two tables that agree in ``block`` and meet the SQL ``condition``.
+    """Pair the rows that agree in ``block`` and meet the SQL ``condition``.
 
-    Both need an ``id``. Columns other than ``block`` get the suffixes ``_a`` and ``_b``.
+    Rows need an ``id``. Columns other than ``block`` get the suffixes ``_a`` and ``_b``.
     """
-    large, found = materialize_observed(
-        _block_sizes(left, right, block).where(f"greatest(_rows_a, _rows_b) > {tile_rows}"),
-        blocks=F.expr("count(*)"),
-        comparisons=F.expr("coalesce(sum(double(_rows_a) * _rows_b), 0)"),
+    sides = rows.select(F.xxhash64(*block), F.expr("1"), F.expr("1"))
+    large, tasks = _large_blocks(sides, band_rows)
+    if large is None:
+        return _join(rows, rows, block, tasks).where(condition)
+    # A tile holds both of its bands, so that one shuffle serves both sides of the join.
+    tiled = _with_bands(rows, large, block, "a", "b", band_rows).selectExpr(
+        "* EXCEPT (_band_a, _band_b)",
+        "_band_a AS _band",
+        "least(_band_a, _band_b) AS _low",
+        "greatest(_band_a, _band_b) AS _high",
+    )
+    return (
+        _join(tiled, tiled, [*block, "_low", "_high"], tasks)
+        .where(f"(_band_a <> _band_b OR _low = _high) AND ({condition})")
+        .drop("_band_a", "_band_b", "_low", "_high")
     )
-    keys = list(block)
-    if found["blocks"]:
-        large = broadcast_if_small(large, found["blocks"])
-        left = _into_tiles(left, large, block, "a", "b", tile_rows)
-        right = _into_tiles(right, large, block, "b", "a", tile_rows)
-        keys += ["_band_a", "_band_b"]
-
-    # The work follows the number of pairs, not of input bytes, so the tasks are counted here and
-    # adaptive execution is kept from merging them or from broadcasting a side.
-    needed = min(int(found["comparisons"] / COMPARISONS_PER_TASK), MAX_TASKS)
-    tasks = max(shuffle_partitions(left.sparkSession), needed)
-    left = with_suffix(left.repartition(tasks, *keys), "_a", keep=keys)
-    right = with_suffix(right.repartition(tasks, *keys), "_b", keep=keys)
-    return left.join(right.hint("merge"), keys).where(condition).drop("_band_a", "_band_b")
 
 
-def pairs_within_blocks(rows: DataFrame, block: Sequence[str], condition: str = "true") -> DataFrame:
-    """One row per block and pair of different ids in it, with ``id_a < id_b``."""
-    return join_blocks(rows, rows, block, f"id_a < id_b AND ({condition})")
+def pairs_across_tables(
+    left: DataFrame,
+    right: DataFrame,
+    block: Sequence[str],
+    condition: str = "true",
+    band_rows: int = BAND_ROWS,
+) -> DataFrame:
+    """Like ``pairs_within_blocks``, with ``_a`` from ``left`` and ``_b`` from ``right``.
+
+    Made for few rows against many: only those of ``right`` that can find a partner are shuffled.
+    """
+    hashed = F.xxhash64(*block)
+    wanted = key_set(left.select(hashed.alias("_wanted")))
+    right = materialize(right.join(wanted, hashed == F.col("_wanted"), "left_semi"))
+    one, none = F.expr("1"), F.expr("0")
+    sides = left.select(hashed, one, none).union(right.select(hashed, none, one))
+    large, tasks = _large_blocks(sides, band_rows)
+    if large is None:
+        return _join(left, right, block, tasks).where(condition)
+    left = _with_bands(left, large, block, "a", "b", band_rows)
+    right = _with_bands(right, large, block, "b", "a", band_rows)
+    tile = ["_band_a", "_band_b"]
+    return _join(left, right, [*block, *tile], tasks).where(condition).drop(*tile)
 
 
 def key_entries(keyed: DataFrame) -> DataFrame:
@@ -70,19 +87,16 @@ def key_entries(keyed: DataFrame) -> DataFrame:
 
 def pairs_sharing_keys(keyed: DataFrame, condition: str = "id_a < id_b") -> DataFrame:
     """Each pair of records whose arrays of distinct ``keys`` overlap, once, with both records."""
-    entries = key_entries(keyed)
-    return _first_meetings(entries, entries, condition)
+    once = f"({condition}) AND {FIRST_SHARED_KEY}"
+    pairs = pairs_within_blocks(key_entries(keyed), ["block_key"], once)
+    return pairs.drop("smaller_keys_a", "smaller_keys_b")
 
 
 def look_up_by_keys(probes: DataFrame, known: DataFrame, condition: str = "true") -> DataFrame:
-    """Each pair of a probe (``_a``) and a known record (``_b``) whose ``keys`` overlap, once.
-
-    Made for few probes against many records: only records that some probe can meet are shuffled.
-    """
-    probe_entries = key_entries(probes)
-    wanted = key_set(probe_entries.selectExpr("xxhash64(block_key) AS _wanted"))
-    met = key_entries(known).join(wanted, F.expr("xxhash64(block_key) = _wanted"), "left_semi")
-    return _first_meetings(probe_entries, met, condition)
+    """Each pair of a probe (``_a``) and a known record (``_b``) whose ``keys`` overlap, once."""
+    once = f"({condition}) AND {FIRST_SHARED_KEY}"
+    pairs = pairs_across_tables(key_entries(probes), key_entries(known), ["block_key"], once)
+    return pairs.drop("smaller_keys_a", "smaller_keys_b")
 
 
 def with_both_records(
@@ -104,37 +118,50 @@ def records_in_pairs(records: DataFrame, pairs: DataFrame) -> DataFrame:
     return records.join(listed, "id", "left_semi")
 
 
-def _first_meetings(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
-    pairs = join_blocks(left, right, ["block_key"], f"({condition}) AND {FIRST_SHARED_KEY}")
-    return pairs.drop("smaller_keys_a", "smaller_keys_b")
-
-
-def _block_sizes(left: DataFrame, right: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Rows per side and hashed block. A hash collision only makes some tiles smaller."""
-    hashed = F.xxhash64(*block).alias("_block")
-
-    def marked(rows: DataFrame, in_a: int, in_b: int) -> DataFrame:
-        return rows.select(hashed, F.expr(f"{in_a} AS a"), F.expr(f"{in_b} AS b"))
+def _large_blocks(sides: DataFrame, band_rows: int) -> tuple[DataFrame | None, int]:
+    """The sizes of the blocks that need tiles, if any, and a number of tasks for the join.
 
-    rows = marked(left, 1, 1) if left is right else marked(left, 1, 0).union(marked(right, 0, 1))
-    return rows.groupBy("_block").agg(F.expr("sum(a) AS _rows_a"), F.expr("sum(b) AS _rows_b"))
+    ``sides`` says for each row its hashed block, and by 1 or 0 whether it is on either side. A
+    hash collision only makes some tiles smaller.
+    """
+    sizes = sides.toDF("_block", "a", "b").groupBy("_block")
+    large, found = materialize_observed(
+        sizes.agg(F.expr("sum(a) AS _rows_a"), F.expr("sum(b) AS _rows_b")).where(
+            f"greatest(_rows_a, _rows_b) > {band_rows}"
+        ),
+        blocks=F.expr("count(*)"),
+        comparisons=F.expr("coalesce(sum(double(_rows_a) * _rows_b), 0)"),
+    )
+    needed = min(int(found["comparisons"] / COMPARISONS_PER_TASK), MAX_TASKS)
+    tasks = max(shuffle_partitions(sides.sparkSession), needed)
+    return broadcast_if_small(large, found["blocks"]) if found["blocks"] else None, tasks
 
 
-def _into_tiles(
-    rows: DataFrame, large: DataFrame, block: Sequence[str], own: str, other: str, tile_rows: int
+def _with_bands(
+    rows: DataFrame, large: DataFrame, block: Sequence[str], own: str, other: str, band_rows: int
 ) -> DataFrame:
-    """Put each row in one band of its own side, and copy it to every band of the other side."""
+    """Put each row in one band of its own side, and copy it for every band of the other side."""
 
     def bands(side: str) -> str:
-        return f"greatest(ceil(_rows_{side} / {tile_rows}), 1)"
+        return f"greatest(ceil(_rows_{side} / {band_rows}), 1)"
 
     return (
         rows.withColumn("_block", F.xxhash64(*block))
         .join(large, "_block", "left")
         .selectExpr(
-            "*",
+            "* EXCEPT (_block, _rows_a, _rows_b)",
             f"pmod(xxhash64(id), {bands(own)}) AS _band_{own}",
             f"explode(sequence(0L, {bands(other)} - 1)) AS _band_{other}",
         )
-        .drop("_block", "_rows_a", "_rows_b")
     )
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """A join in a set number of tasks.
+
+    Its work follows the number of pairs and not of input bytes, so adaptive execution is kept from
+    merging the tasks or broadcasting a side.
+    """
+    left = with_suffix(left.repartition(tasks, *keys), "_a", keep=keys)
+    right = with_suffix(right.repartition(tasks, *keys), "_b", keep=keys)
+    return left.join(right.hint("merge"), list(keys))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from twinfold.functions.quoting import identifier, string_literal
 from twinfold.functions.text import clean_text, tokens
+from twinfold.operators.copies import with_profiles
 from twinfold.operators.frames import literal_rows, unnest, with_computed_once
-from twinfold.operators.skew import with_group_totals
 from twinfold.session import materialize
 
 
@@ -67,10 +67,8 @@ def token_frequencies(records: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def exact_duplicates(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Each ``id`` that has copies in ``fields``, with the smallest of them as ``keep_id``."""
-    keys = [identifier(field) for field in fields]
-    totals = {"keep_id": F.min("id"), "group_size": F.expr("count(*)")}
-    grouped = with_group_totals(records.select("id", *keys), keys, "id", **totals)
-    return grouped.where("group_size > 1").select("id", *totals)
+    repeated = with_profiles(records, fields, min_copies=2).where("copies > 1")
+    return repeated.selectExpr("id", "profile_id AS keep_id", "copies AS group_size")
 
 
 def _by_field(rows: DataFrame, fields: Sequence[str]) -> DataFrame:

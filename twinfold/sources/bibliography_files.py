@@ -55,10 +55,12 @@ def read_pair_lists(
 
     def read(name: str, file: str) -> DataFrame:
         rows = read_csv(spark, f"{folder}/{file}")
-        number = "pair_no" if "pair_no" in rows.columns else "monotonically_increasing_id()"
+        number = "pair_no" if "pair_no" in rows.columns else "null"
         label = "label" if "label" in rows.columns else "null"
         return rows.withColumn("list_name", F.lit(name)).selectExpr(
             f"bigint({number}) AS pair_no", "list_name", "key1", "key2", f"boolean({label}) AS label"
         )
 
-    return materialize(reduce(DataFrame.union, (read(*entry) for entry in files.items())))
+    pairs = reduce(DataFrame.union, (read(*entry) for entry in files.items()))
+    numbered = F.coalesce("pair_no", F.monotonically_increasing_id())
+    return materialize(pairs.withColumn("pair_no", numbered))

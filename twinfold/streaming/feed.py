@@ -19,7 +19,7 @@ from twinfold.operators.incremental import RECORDS, newer_than_stored
 from twinfold.operators.linkage import RecordIndex
 from twinfold.operators.records import clean_fields, last_row_per_key
 from twinfold.session import materialize
-from twinfold.settings import load_settings
+from twinfold.settings import Settings
 from twinfold.sources.store import Append, Change, TableStore, Upsert
 from twinfold.streaming.batches import maintain
 
@@ -91,11 +91,10 @@ def maintain_decisions(
     store: TableStore,
     fields: Sequence[str],
     clustered: DataFrame,
-    settings_dir: str,
+    settings: Settings,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append to ``decisions`` each good line's best match in ``clustered`` and its entity, or nulls."""
-    settings = load_settings(store.spark, settings_dir)
     index = RecordIndex(clustered.select("id", "entity_id", *settings.fields), settings, n_best=1)
 
     def changes_for(parsed: DataFrame) -> dict[str, Change]:

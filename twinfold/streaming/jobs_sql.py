@@ -1,4 +1,4 @@
-"""DuckDB SQL for the final tables of the replayed streams."""
+"""The tables that the streaming jobs hold once all rows have arrived, in DuckDB SQL."""
 
 from twinfold.plans.blocking_sql import keys_of, pairs_of
 from twinfold.plans.clustering_sql import CLUSTERS

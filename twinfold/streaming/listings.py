@@ -11,7 +11,7 @@ from twinfold.operators import incremental
 from twinfold.operators.blocking import with_keys
 from twinfold.operators.clustering import THRESHOLD
 from twinfold.operators.frames import unnest
-from twinfold.operators.pairing import join_blocks
+from twinfold.operators.pairing import pairs_across_tables
 from twinfold.operators.records import clean_fields, last_row_per_key
 from twinfold.operators.skew import key_set
 from twinfold.session import materialize
@@ -34,10 +34,9 @@ def maintain_candidate_pairs(
     def changes_for(new_keys: DataFrame) -> dict[str, Change]:
         partners = new_keys.withColumn("is_new", F.lit(True))
         if store.exists(SEEN_KEYS):
-            wanted = key_set(new_keys.selectExpr("xxhash64(block_key) AS wanted"))
-            met = store.read(SEEN_KEYS).join(wanted, F.expr("xxhash64(block_key) = wanted"), "left_semi")
-            partners = partners.unionByName(met.withColumn("is_new", F.lit(False)))
-        meetings = join_blocks(new_keys, partners, ["block_key"], "id_a < id_b OR NOT is_new_b")
+            partners = partners.union(store.read(SEEN_KEYS).withColumn("is_new", F.lit(False)))
+        unseen = "id_a < id_b OR NOT is_new_b"
+        meetings = pairs_across_tables(new_keys, partners, ["block_key"], unseen)
         pairs = meetings.select(*ordered_pair("id_a", "id_b")).distinct()
         if store.exists(EMITTED_PAIRS):
             ids = key_set(new_keys.select("id"))
