@@ -33,6 +33,12 @@ def test_components_of_a_chain_a_star_and_random_edges(spark, edges_in_memory):
     assert len({label for _, label in found}) == len(set(expected.values()))
 
 
+def test_a_long_chain_contracts_by_joins_alone(spark):
+    chain = spark.range(50_000).selectExpr("id AS id_a", "id + 1 AS id_b")
+    sizes = connected_components(chain, edges_in_memory=0).groupBy("component").count()
+    assert [size for _, size in sizes.collect()] == [50_001]
+
+
 def test_unfinished_components_are_an_error(spark):
     chain = literal_rows(spark, list(pairwise(range(200))), EDGE_SCHEMA)
     with pytest.raises(NotConvergedError):

@@ -86,7 +86,7 @@ def _merge_steps(
         edges = edges.join(large, "component", "left_semi")
         merges = materialize(_mutual_favourites(edges.where(f"{_AFFINITY} > {threshold}")))
         yield merges.select("id", "joins")
-        edges = materialize(_contract(edges, merges))
+        edges = materialize(_contract(edges, merges), as_table=True)
         components = materialize(connected_components(edges.where(f"{_AFFINITY} > {threshold}")))
     raise NotConvergedError(f"Average linkage is unfinished after {MAX_STEPS} steps.")
 

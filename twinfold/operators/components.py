@@ -44,7 +44,7 @@ def connected_components(
     moves = []
     for step in range(max_steps):
         moves.append(materialize(_choose_groups(edges, by, step)))
-        edges, n_edges = materialize_counted(_contract(edges, moves[-1], by))
+        edges, n_edges = materialize_counted(_contract(edges, moves[-1], by), as_table=True)
         if n_edges <= edges_in_memory:
             break
     else:

@@ -65,22 +65,34 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_dir(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame, as_table: bool = False) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
-
-def materialize_observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    A checkpoint is the quicker way, but it keeps Catalyst's size estimate, which multiplies with
+    every join. In a loop of joins that number gains digits exponentially, until planning stalls on
+    it. So such loops write ``as_table``, which is read back with its true size.
+    """
+    spark = rows.sparkSession
+    if not as_table:
+        shared_dir(spark)
+        return rows.checkpoint()
+    folder = scratch_dir(spark, "step")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_observed(
+    rows: DataFrame, as_table: bool = False, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate some aggregates over them in the same pass."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return materialize(rows.observe(observation, *named), as_table), observation.get
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+def materialize_counted(rows: DataFrame, as_table: bool = False) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and count them in the same pass."""
-    saved, metrics = materialize_observed(rows, n_rows=F.expr("count(*)"))
+    saved, metrics = materialize_observed(rows, as_table, n_rows=F.expr("count(*)"))
     return saved, metrics["n_rows"]
 
 
