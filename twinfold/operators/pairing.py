@@ -20,6 +20,7 @@ from twinfold.session import materialize, materialize_observed, shuffle_partitio
 BAND_ROWS = 400
 COMPARISONS_PER_TASK = 5_000_000
 MAX_TASKS = 200_000
+_SIGHTINGS_PER_BAND = 20
 
 # Of the blocks that two records share, only the one with their smallest common key passes this.
 # So each pair is made once, and the pairs need no shuffle to remove repeats.
@@ -119,16 +120,21 @@ def records_in_pairs(records: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _large_blocks(sides: DataFrame, band_rows: int) -> tuple[DataFrame | None, int]:
-    """The sizes of the blocks that need tiles, if any, and a number of tasks for the join.
+    """The rough sizes of the blocks that need tiles, if any, and a number of tasks for the join.
 
-    ``sides`` says for each row its hashed block, and by 1 or 0 whether it is on either side. A
-    hash collision only makes some tiles smaller.
+    ``sides`` says for each row its hashed block, and by 1 or 0 whether it is on either side. The
+    sizes only balance the load: the join takes all rows and gives the same pairs whatever they
+    are. So they are estimated, as Spark does for the bounds of range partitions.
     """
-    sizes = sides.toDF("_block", "a", "b").groupBy("_block")
+    share = min(1.0, _SIGHTINGS_PER_BAND / band_rows)
+    sizes = (
+        sides.toDF("_block", "a", "b")
+        .sample(share, seed=0)
+        .groupBy("_block")
+        .agg(*(F.expr(f"sum({side}) / {share}D AS _rows_{side}") for side in "ab"))
+    )
     large, found = materialize_observed(
-        sizes.agg(F.expr("sum(a) AS _rows_a"), F.expr("sum(b) AS _rows_b")).where(
-            f"greatest(_rows_a, _rows_b) > {band_rows}"
-        ),
+        sizes.where(f"greatest(_rows_a, _rows_b) > {band_rows}"),
         blocks=F.expr("count(*)"),
         comparisons=F.expr("coalesce(sum(double(_rows_a) * _rows_b), 0)"),
     )
@@ -157,11 +163,18 @@ def _with_bands(
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
-    """A join in a set number of tasks.
+    """A join on ``keys`` in a set number of tasks.
 
     Its work follows the number of pairs and not of input bytes, so adaptive execution is kept from
-    merging the tasks or broadcasting a side.
+    merging the tasks or broadcasting a side. Rows are shuffled and radix-sorted by one hash. The
+    keys themselves are checked with BETWEEN, which Catalyst does not turn into further join keys.
     """
-    left = with_suffix(left.repartition(tasks, *keys), "_a", keep=keys)
-    right = with_suffix(right.repartition(tasks, *keys), "_b", keep=keys)
-    return left.join(right.hint("merge"), list(keys))
+    left, right = (
+        with_suffix(rows.withColumn("_hash", F.xxhash64(*keys)).repartition(tasks, "_hash"), suffix)
+        for rows, suffix in ((left, "_a"), (right, "_b"))
+    )
+    equal = ["_hash_a = _hash_b", *(f"{key}_a BETWEEN {key}_b AND {key}_b" for key in keys)]
+    return left.join(right.hint("merge"), F.expr(" AND ".join(equal))).selectExpr(
+        *(f"{key}_a AS {key}" for key in keys),
+        f"* EXCEPT ({', '.join(f'{key}_a, {key}_b' for key in ['_hash', *keys])})",
+    )
