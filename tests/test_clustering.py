@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import pytest
 
-from tests.helpers import bag, components
+from tests.helpers import assert_matches_sql, bag, components
 from twinfold.operators.average_linkage import cluster_by_average_linkage
 from twinfold.operators.clustering import attach_clusters, follow_links
 from twinfold.operators.components import NotConvergedError, connected_components
@@ -54,6 +54,11 @@ def test_confidence_is_the_mean_score_to_the_other_members(spark):
     )
 
 
+def test_rare_copies_are_compared_like_any_records(spark, small):
+    confidence = clustering.cluster_confidence(spark, small.path)
+    assert_matches_sql(confidence, small, clustering_sql.CLUSTER_CONFIDENCE)
+
+
 def test_a_row_without_a_cluster_fails_the_job(spark):
     numbered = spark.range(1).selectExpr("id", "0L AS cluster_id", "1D AS confidence_score")
     with pytest.raises(Exception, match="No cluster for id 1"):

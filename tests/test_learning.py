@@ -14,7 +14,6 @@ from twinfold.operators.training import L2_PENALTY, TooFewLabelsError, score_out
 from twinfold.plans import (
     bibliography,
     bibliography_sql,
-    blocking_sql,
     evaluation_sql,
     matching,
     matching_sql,

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from tests.helpers import bag
 from twinfold.functions.block_rules import BlockRule, KeyPart, conjunction, custom_rule
 from twinfold.operators import blocking
-from twinfold.operators.copies import expand_to_records, with_profiles
+from twinfold.operators.copies import (
+    expand_to_records,
+    group_copies,
+    representatives,
+    with_profiles,
+)
 from twinfold.operators.frames import literal_rows, unnest
 from twinfold.operators.pair_counting import count_pairs_sharing_keys, count_pairs_sharing_labels
 from twinfold.operators.pairing import pairs_across_tables, pairs_sharing_keys, pairs_within_blocks
@@ -107,9 +112,18 @@ def test_malformed_rules_are_refused():
         conjunction(KeyPart("name", "tokens"), KeyPart("zip", "whole"))
 
 
+@pytest.mark.parametrize(
+    ("value", "n_profiles"),
+    [("id", 200), ("id DIV 4", 50), ("greatest(id, 1)", 200), ("greatest(id, 49)", 151)],
+)
+def test_copies_are_grouped_where_that_pays(spark, value, n_profiles):
+    profiled = with_profiles(spark.range(200).withColumn("v", F.expr(value)), ["v"])
+    assert representatives(profiled).agg(F.count("*"), F.sum("copies")).first() == (n_profiles, 200)
+
+
 def test_pairs_of_profiles_expand_to_pairs_of_records(spark):
     values = [(number, "a" if number % 2 else "b") for number in range(15)] + [(15, "c")]
-    profiled = with_profiles(literal_rows(spark, values, "id bigint, v string"), ["v"], min_copies=2)
+    profiled = group_copies(literal_rows(spark, values, "id bigint, v string"), ["v"])
     schema = "id_a bigint, id_b bigint, copies_a bigint, copies_b bigint"
     pairs = literal_rows(spark, [(0, 1, 8, 7), (1, 1, 7, 7), (1, 15, 7, 1)], schema)
     expected = [(a, b) for (a, x), (b, y) in combinations(values, 2) if "a" in (x, y)]

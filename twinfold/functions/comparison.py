@@ -41,6 +41,19 @@ _MEASURES = {
     "filled": f"if({_BOTH_FILLED}, 1, 0)",
 }
 
+# The letters of a text in 64 bits: which of 32 classes of characters it has, and which twice.
+_LETTER_BIT = "shiftleft(1L, ascii(letter) % 32)"
+_LETTERS = (
+    "aggregate(split({text}, ''), 0L, "
+    f"(seen, letter) -> seen | {_LETTER_BIT} | shiftleft(seen & {_LETTER_BIT}, 32))"
+)
+# A letter that one text has and the other lacks must be edited, which caps the edit similarity.
+_EDIT_CEILING = (
+    "coalesce(least({length}_a - bit_count({letters}_a & ~{letters}_b), "
+    "{length}_b - bit_count({letters}_b & ~{letters}_a)) "
+    "/ nullif(greatest({length}_a, {length}_b), 0) + 1e-12, if({length}_a = {length}_b, 1, 0))"
+)
+
 
 @dataclass(frozen=True)
 class Feature:
@@ -83,6 +96,20 @@ class Feature:
             return _VIEWS[self.view](F.col(columns[0]))
         return _VIEWS[self.view](text.empty_to_null(F.concat_ws(" ", *columns)))
 
+    def ceiling_inputs(self, prefix: str) -> dict[str, Column]:
+        """The further per-record columns that ``ceiling_sql`` reads, by name."""
+        if self.measure != "edit":
+            return {}
+        value = identifier(self.input_name)
+        letters = F.expr(_LETTERS.format(text=value))
+        return {f"{prefix}_length": F.length(value), f"{prefix}_letters": letters}
+
+    def ceiling_sql(self, prefix: str) -> str:
+        """SQL for a number that the feature cannot exceed, at a few instructions per pair."""
+        if self.measure != "edit":
+            return "1"
+        return _EDIT_CEILING.format(length=f"{prefix}_length", letters=f"{prefix}_letters")
+
     def sql(self) -> str:
         """SQL for the feature of a pair whose inputs carry the suffixes ``_a`` and ``_b``."""
         a, b = (identifier(f"{self.input_name}_{side}") for side in "ab")

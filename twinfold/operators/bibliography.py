@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinfold.functions.text import clean_text
-from twinfold.operators.frames import with_suffix
+from twinfold.operators.pairing import with_both_records
 from twinfold.operators.records import clean_fields, last_row_per_key
 from twinfold.operators.skew import with_group_totals
 from twinfold.session import materialize
@@ -92,11 +92,11 @@ def spelling_variants(entries: DataFrame, lookups: Lookups) -> DataFrame:
 
 def with_both_entries(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """Fetch the records of ``key1`` and ``key2`` with the suffixes ``_1`` and ``_2``, or nulls."""
-    records = materialize(records)
-    for side in "12":
-        found = F.expr(f"key{side} = pkey_{side}")
-        pairs = pairs.join(with_suffix(records, f"_{side}"), found, "left").drop(f"pkey_{side}")
-    return pairs
+    by_key = materialize(records.withColumnRenamed("pkey", "id"))
+    both = with_both_records(pairs.selectExpr("*", "key1 AS id_a", "key2 AS id_b"), by_key, "left")
+    fetched = [name for name in records.columns if name != "pkey"]
+    renamed = [f"{name}_{side} AS {name}_{n}" for side, n in ("a1", "b2") for name in fetched]
+    return both.selectExpr(*pairs.columns, *renamed)
 
 
 def validate_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:

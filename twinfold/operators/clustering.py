@@ -14,7 +14,7 @@ from twinfold.operators.copies import RECORD_PAIRS, with_profiles
 from twinfold.operators.frames import from_both_ends
 from twinfold.operators.matching import score_profiles
 from twinfold.operators.ordering import with_position
-from twinfold.operators.skew import spread_to_members, with_group_totals
+from twinfold.operators.skew import look_up, spread_to_members, with_group_totals
 from twinfold.session import materialize
 from twinfold.settings import Settings
 
@@ -77,9 +77,9 @@ def with_cluster_numbers(clustered: DataFrame) -> DataFrame:
 
 def attach_clusters(rows: DataFrame, numbered: DataFrame) -> DataFrame:
     """Add ``cluster_id`` and ``confidence_score`` to raw rows. An id without a cluster fails the job."""
-    membership = materialize(numbered.select("id", "cluster_id", "confidence_score"))
+    membership = numbered.select("id", "cluster_id", "confidence_score")
     checked = "coalesce(cluster_id, raise_error(concat('No cluster for id ', id)))"
-    return rows.join(membership, "id", "left").withColumn("cluster_id", F.expr(checked))
+    return look_up(rows, membership, ["id"]).withColumn("cluster_id", F.expr(checked))
 
 
 def count_clusters(clustered: DataFrame) -> int:
@@ -95,7 +95,7 @@ def duplicate_sets(clustered: DataFrame, links: DataFrame) -> DataFrame:
     """
     members = materialize(clustered.where("cluster_size > 1").select("id", "entity_id"))
     strength = (
-        links.join(members.withColumnRenamed("id", "id_a"), "id_a")
+        look_up(links, members.withColumnRenamed("id", "id_a"), ["id_a"])
         .groupBy("entity_id")
         .agg(F.expr(f"sum({RECORD_PAIRS}) AS n_links"), F.min("score").alias("weakest_score"))
     )

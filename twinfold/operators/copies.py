@@ -15,10 +15,11 @@ from twinfold.functions.pairs import ordered_pair
 from twinfold.functions.quoting import identifier
 from twinfold.operators.frames import with_suffix
 from twinfold.operators.pairing import BAND_ROWS
-from twinfold.operators.skew import broadcast_if_small, with_group_totals
-from twinfold.session import materialize, materialize_counted, shuffle_partitions
+from twinfold.operators.skew import MAX_BROADCAST_ROWS, with_group_totals
+from twinfold.session import materialize, materialize_observed, shuffle_partitions
 
-MIN_COPIES = 16
+LARGE_GROUP = 16
+MAX_MEAN_COPIES = 1.5
 
 # Two different profiles once, and a profile with itself if it stands for pairs of its own copies.
 PROFILE_PAIR = "id_a < id_b OR (id_a = id_b AND copies_a > 1)"
@@ -27,25 +28,37 @@ PROFILE_PAIR = "id_a < id_b OR (id_a = id_b AND copies_a > 1)"
 RECORD_PAIRS = "if(id_a = id_b, copies_a * (copies_a - 1) DIV 2, copies_a * copies_b)"
 
 
-def with_profiles(
-    records: DataFrame, fields: Sequence[str], min_copies: int = MIN_COPIES
-) -> DataFrame:
-    """Add to materialized records their ``profile_id`` and its number of ``copies``.
+def group_copies(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add to materialized records their ``profile_id`` and its number of ``copies``."""
+    keys = [identifier(field) for field in fields]
+    totals = {"profile_id": F.min("id"), "copies": F.expr("count(*)")}
+    return materialize(with_group_totals(records, keys, "id", **totals))
+
 
-    A record that occurs fewer than ``min_copies`` times may stay a profile of its own. Comparing a
-    few copies costs less than shuffling all records to find them, and gives the same results.
+def with_profiles(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Like ``group_copies``, but a record with few copies may stay a profile of its own.
+
+    Comparing a few copies costs less than shuffling all records to find them, and gives the same
+    results. So unless small groups of copies abound, only the large ones are formed.
     """
-    keys = [identifier(field) for field in fields]
-    values = F.xxhash64(*keys)
-    counts = records.groupBy(values.alias("_values")).count()
-    repeated, n_repeated = materialize_counted(counts.where(f"count >= {min_copies}"))
+    values = F.xxhash64(*map(identifier, fields))
+    in_large_group = F.expr(f"if(count >= {LARGE_GROUP}, _values, null) AS _values")
+    groups, found = materialize_observed(
+        records.groupBy(values.alias("_values"))
+        .count()
+        .groupBy(in_large_group)
+        .agg(F.expr("sum(double(count) * count) / sum(count) AS mean_copies")),
+        n_large=F.count("_values"),
+        small_ones_abound=F.expr(f"any(_values IS NULL AND mean_copies > {MAX_MEAN_COPIES})"),
+    )
+    if found["small_ones_abound"] or found["n_large"] > MAX_BROADCAST_ROWS:
+        return group_copies(records, fields)
     alone = records.selectExpr("*", "id AS profile_id", "1L AS copies")
-    if not n_repeated:
+    if not found["n_large"]:
         return alone
-    repeated, same = broadcast_if_small(repeated, n_repeated), values == F.col("_values")
-    totals = {"profile_id": F.min("id"), "copies": F.expr("count(*)")}
-    grouped = with_group_totals(records.join(repeated, same, "left_semi"), keys, "id", **totals)
-    return materialize(alone.join(repeated, same, "left_anti").union(grouped))
+    large, same = F.broadcast(groups), values == F.col("_values")
+    grouped = group_copies(records.join(large, same, "left_semi"), fields)
+    return alone.join(large, same, "left_anti").union(grouped)
 
 
 def representatives(profiled: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from twinfold.operators.copies import (
     expand_to_records,
+    group_copies,
     pairs_of_copies,
     representatives,
-    with_profiles,
 )
 from twinfold.operators.pairing import pairs_within_blocks
 from twinfold.operators.skew import broadcast_if_small
@@ -39,7 +39,7 @@ def edit_distance_pairs(
 ) -> DataFrame:
     """Rows of ``id_a < id_b``, their common ``group`` and the ``edit_distance`` of their ``field``."""
     texts = records.select("id", F.col(group).alias("scope"), F.col(field).alias("text")).dropna()
-    profiled = with_profiles(materialize(texts), ["scope", "text"], min_copies=2)
+    profiled = group_copies(materialize(texts), ["scope", "text"])
     entries = _split_blocks(representatives(profiled), max_edits, direct_block_rows)
     distance = f"levenshtein(text_a, text_b, {max_edits})"
     close = f"abs(length_a - length_b) <= {max_edits} AND scope_a = scope_b AND {distance} >= 0"

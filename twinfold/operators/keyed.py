@@ -19,8 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from twinfold.operators.ordering import overlapping_runs
-from twinfold.operators.skew import broadcast_if_small
-from twinfold.session import materialize, materialize_counted
+from twinfold.operators.skew import frequent_keys
+from twinfold.session import materialize
 
 BATCH_ROWS = 10_000
 GROUP_ROWS = 50_000
@@ -60,7 +60,7 @@ def group_reduce(
             yield from function(value, (dict(zip(columns, row)) for row in group))
 
     runs = rows.withColumn("_run", F.expr("0L"))
-    large = _large_keys(rows, key, "1", group_rows) if neighbours_only else None
+    large = frequent_keys(rows, F.xxhash64(key), limit=group_rows) if neighbours_only else None
     if large is not None:
         is_large = F.xxhash64(key) == F.col("_key_hash")
         packed = rows.join(large, is_large, "left_semi").select(F.struct("*").alias("row"))
@@ -89,20 +89,20 @@ def map_reduce(
     some of the distinct values with all their repeats. Their rows are then merged by the given
     aggregate per column, such as ``{"total": F.sum}``, grouped by the remaining columns.
     """
-    values = flat_map(rows, mapper, mapped_schema).toDF("key", "value").groupBy("key", "value").count()
+    values = flat_map(rows, mapper, mapped_schema).toDF("key", "value")
     share = F.expr("0L")
     if merge:
-        values = materialize(values)
-        large = _large_keys(values, "key", "count", group_rows)
+        values = materialize(values, as_table=True)
+        large = frequent_keys(values, F.xxhash64("key"), limit=group_rows)
         if large is not None:
             values = values.join(large, F.expr("xxhash64(key) = _key_hash"), "left")
-            share = F.expr(f"coalesce(pmod(xxhash64(value), ceil(_key_rows / {group_rows})), 0)")
+            share = F.expr("pmod(xxhash64(value), coalesce(_slices, 1))")
 
     def reduce_groups(partition: Iterator[tuple]) -> Rows:
         for (key, _), group in groupby(partition, itemgetter(0, 1)):
             yield from reducer(key, chain.from_iterable(repeat(*row[2:]) for row in group))
 
-    shares = values.select("key", share.alias("share"), "value", "count")
+    shares = values.withColumn("share", share).groupBy("key", "share", "value").count()
     reducers = [num_reducers] if num_reducers else []
     grouped = shares.repartition(*reducers, "key", "share").sortWithinPartitions("key", "share")
     reduced = _map_partitions(grouped, reduce_groups, schema)
@@ -145,15 +145,6 @@ def reduce_by_key(
     return _map_partitions(grouped, fold_sorted, pairs.schema)
 
 
-def _large_keys(rows: DataFrame, key: str, weight: str, limit: int) -> DataFrame | None:
-    """The ``_key_hash`` and ``_key_rows`` of keys above ``limit``; None if there are none."""
-    sizes = rows.groupBy(F.xxhash64(key).alias("_key_hash")).agg(
-        F.expr(f"sum({weight}) AS _key_rows")
-    )
-    large, n_large = materialize_counted(sizes.where(f"_key_rows > {limit}"))
-    return broadcast_if_small(large, n_large) if n_large else None
-
-
 def _map_partitions(
     rows: DataFrame, function: Callable[[Iterator[tuple]], Rows], schema: str | StructType
 ) -> DataFrame:

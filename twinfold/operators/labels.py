@@ -50,7 +50,7 @@ def decide_labels(answers: DataFrame, records: DataFrame) -> DataFrame:
     A pair whose latest answer is unsure is left out. Adds that answer's ``label_no``, which also
     breaks ties in time, and the pair's ``n_answers``.
     """
-    decided = (
+    decided = materialize(
         answers.where("id_a <> id_b")
         .groupBy(*ordered_pair("id_a", "id_b"))
         .agg(
@@ -59,7 +59,7 @@ def decide_labels(answers: DataFrame, records: DataFrame) -> DataFrame:
         )
         .where("last.answer IN ('y', 'n')")
     )
-    known = materialize(records.select("id").distinct())
+    known = records.select("id").distinct()
     return with_both_records(decided, known, "left_semi").selectExpr(
         "id_a", "id_b", "last.answer = 'y' AS is_match", "last.label_no", "n_answers"
     )

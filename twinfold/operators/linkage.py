@@ -78,8 +78,8 @@ def mutual_best_matches(
 def overlap_of_sources(clustered: DataFrame, source: str) -> DataFrame:
     """For each two sources with a common cluster: how many clusters each covers, and both."""
     covers = materialize(clustered.select("entity_id", F.col(source).alias("id")).dropna().distinct())
-    totals = materialize(covers.groupBy("id").agg(F.expr("count(*) AS n_sites")))
-    shared = pairs_within_blocks(covers, ["entity_id"]).groupBy("id_a", "id_b").count()
+    totals = covers.groupBy("id").agg(F.expr("count(*) AS n_sites"))
+    shared = materialize(pairs_within_blocks(covers, ["entity_id"]).groupBy("id_a", "id_b").count())
     return with_both_records(shared, totals).selectExpr(
         "id_a AS source_a",
         "id_b AS source_b",

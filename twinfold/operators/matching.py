@@ -48,8 +48,9 @@ def score_of_features(matcher: Matcher) -> Column:
 def with_score(pairs: DataFrame, matcher: Matcher, above: float | None = None) -> DataFrame:
     """Add the match probability as ``score``; with ``above``, keep only the pairs that exceed it.
 
-    In that case the costly features are computed one by one, the weightiest first, and a pair is
-    let go as soon as even perfect values of the others could not lift it over the threshold.
+    In that case the pairs must be of ``comparable`` records. The costly features start at their
+    most favourable possible values and are computed one by one, the weightiest first. A pair is
+    let go as soon as it can no longer pass, which for unrelated records is before the first.
     """
     values = [feature.sql() for feature in matcher.features]
     if above is None:
@@ -57,7 +58,8 @@ def with_score(pairs: DataFrame, matcher: Matcher, above: float | None = None) -
     weights = matcher.weights
     costly = [place for place, feature in enumerate(matcher.features) if feature.is_costly]
     for place in costly:
-        values[place] = "1" if weights[place] > 0 else "0"
+        ceiling = matcher.features[place].ceiling_sql(f"_feature_{place}")
+        values[place] = ceiling if weights[place] > 0 else "0"
     for place in sorted(costly, key=lambda place: -abs(weights[place])):
         pairs = pairs.where(_probability(matcher, values) > above)
         values[place] = f"_feature_{place}"
@@ -71,6 +73,9 @@ def comparable(records: DataFrame, settings: Settings) -> DataFrame:
     if settings.matcher is None:
         raise ValueError("These settings hold no matcher.")
     prepared = with_feature_inputs(records, settings.matcher.features)
+    for place, feature in enumerate(settings.matcher.features):
+        if inputs := feature.ceiling_inputs(f"_feature_{place}"):
+            prepared = prepared.withColumns(inputs)
     return with_keys(prepared, settings.rules, settings.scoped)
 
 

@@ -14,13 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinfold.operators.frames import unnest, with_suffix
-from twinfold.operators.skew import broadcast_if_small, key_set
+from twinfold.operators.skew import (
+    broadcast_if_small,
+    estimate_counts,
+    frequent_keys,
+    key_set,
+    salted_join,
+)
 from twinfold.session import materialize, materialize_observed, shuffle_partitions
 
 BAND_ROWS = 400
 COMPARISONS_PER_TASK = 5_000_000
 MAX_TASKS = 200_000
-_SIGHTINGS_PER_BAND = 20
 
 # Of the blocks that two records share, only the one with their smallest common key passes this.
 # So each pair is made once, and the pairs need no shuffle to remove repeats.
@@ -37,8 +42,8 @@ def pairs_within_blocks(
 
     Rows need an ``id``. Columns other than ``block`` get the suffixes ``_a`` and ``_b``.
     """
-    sides = rows.select(F.xxhash64(*block), F.expr("1"), F.expr("1"))
-    large, tasks = _large_blocks(sides, band_rows)
+    sizes = _block_sizes(rows, block, "a", band_rows).selectExpr("*", "_rows_a AS _rows_b")
+    large, tasks = _large_blocks(sizes, band_rows)
     if large is None:
         return _join(rows, rows, block, tasks).where(condition)
     # A tile holds both of its bands, so that one shuffle serves both sides of the join.
@@ -69,9 +74,10 @@ def pairs_across_tables(
     hashed = F.xxhash64(*block)
     wanted = key_set(left.select(hashed.alias("_wanted")))
     right = materialize(right.join(wanted, hashed == F.col("_wanted"), "left_semi"))
-    one, none = F.expr("1"), F.expr("0")
-    sides = left.select(hashed, one, none).union(right.select(hashed, none, one))
-    large, tasks = _large_blocks(sides, band_rows)
+    sizes = _block_sizes(left, block, "a", band_rows).join(
+        _block_sizes(right, block, "b", band_rows), "_block", "full"
+    )
+    large, tasks = _large_blocks(sizes, band_rows)
     if large is None:
         return _join(left, right, block, tasks).where(condition)
     left = _with_bands(left, large, block, "a", "b", band_rows)
@@ -105,11 +111,12 @@ def with_both_records(
 ) -> DataFrame:
     """Fetch the records with ``id`` equal to ``id_a`` and ``id_b``, suffixing their columns.
 
-    Materialize ``records``: it is read twice, and adaptive execution can split the join of an id
-    that is in very many pairs only if neither side comes straight from an aggregate.
+    Both inputs are read twice, so materialize them if they are costly.
     """
+    frequent = frequent_keys(pairs, F.xxhash64(*by, "id_a"), F.xxhash64(*by, "id_b"))
     for suffix in ("_a", "_b"):
-        pairs = pairs.join(with_suffix(records, suffix, keep=by), [*by, f"id{suffix}"], how)
+        side = with_suffix(records, suffix, keep=by)
+        pairs = salted_join(pairs, side, [*by, f"id{suffix}"], how, frequent)
     return pairs
 
 
@@ -119,27 +126,20 @@ def records_in_pairs(records: DataFrame, pairs: DataFrame) -> DataFrame:
     return records.join(listed, "id", "left_semi")
 
 
-def _large_blocks(sides: DataFrame, band_rows: int) -> tuple[DataFrame | None, int]:
-    """The rough sizes of the blocks that need tiles, if any, and a number of tasks for the join.
+def _block_sizes(rows: DataFrame, block: Sequence[str], side: str, band_rows: int) -> DataFrame:
+    hashed = rows.select(F.xxhash64(*block).alias("_block"))
+    return estimate_counts(hashed, ["_block"], band_rows).toDF("_block", f"_rows_{side}")
 
-    ``sides`` says for each row its hashed block, and by 1 or 0 whether it is on either side. The
-    sizes only balance the load: the join takes all rows and gives the same pairs whatever they
-    are. So they are estimated, as Spark does for the bounds of range partitions.
-    """
-    share = min(1.0, _SIGHTINGS_PER_BAND / band_rows)
-    sizes = (
-        sides.toDF("_block", "a", "b")
-        .sample(share, seed=0)
-        .groupBy("_block")
-        .agg(*(F.expr(f"sum({side}) / {share}D AS _rows_{side}") for side in "ab"))
-    )
+
+def _large_blocks(sizes: DataFrame, band_rows: int) -> tuple[DataFrame | None, int]:
+    """The sizes of the blocks that need tiles, if any, and a number of tasks for the join."""
     large, found = materialize_observed(
         sizes.where(f"greatest(_rows_a, _rows_b) > {band_rows}"),
         blocks=F.expr("count(*)"),
         comparisons=F.expr("coalesce(sum(double(_rows_a) * _rows_b), 0)"),
     )
     needed = min(int(found["comparisons"] / COMPARISONS_PER_TASK), MAX_TASKS)
-    tasks = max(shuffle_partitions(sides.sparkSession), needed)
+    tasks = max(shuffle_partitions(sizes.sparkSession), needed)
     return broadcast_if_small(large, found["blocks"]) if found["blocks"] else None, tasks
 
 

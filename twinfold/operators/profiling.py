@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from twinfold.functions.quoting import identifier, string_literal
 from twinfold.functions.text import clean_text, tokens
-from twinfold.operators.copies import with_profiles
+from twinfold.operators.copies import group_copies
 from twinfold.operators.frames import literal_rows, unnest, with_computed_once
 from twinfold.session import materialize
 
@@ -67,7 +67,7 @@ def token_frequencies(records: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def exact_duplicates(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Each ``id`` that has copies in ``fields``, with the smallest of them as ``keep_id``."""
-    repeated = with_profiles(records, fields, min_copies=2).where("copies > 1")
+    repeated = group_copies(records, fields).where("copies > 1")
     return repeated.selectExpr("id", "profile_id AS keep_id", "copies AS group_size")
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from twinfold.session import materialize_counted, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 1_000_000
-MEMBERS_PER_SLICE = 10_000
+SLICE_ROWS = 10_000
+_SIGHTINGS = 20
 
 
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
@@ -26,6 +27,50 @@ def key_set(keys: DataFrame) -> DataFrame:
     return broadcast_if_small(*materialize_counted(keys.distinct()))
 
 
+def estimate_counts(rows: DataFrame, keys: Sequence[str], resolution: int) -> DataFrame:
+    """A rough ``count`` per key, good for the keys that have ``resolution`` rows or more.
+
+    It serves only to balance load, and is drawn from a sample as Spark's own range bounds are. The
+    joins that use it take all rows, and give the same result whatever it says.
+    """
+    share = min(1.0, _SIGHTINGS / resolution)
+    return rows.sample(share, seed=0).groupBy(*keys).agg(F.expr(f"count(*) / {share}D AS count"))
+
+
+def frequent_keys(rows: DataFrame, *hashes: Column, limit: int = SLICE_ROWS) -> DataFrame | None:
+    """Each ``_key_hash`` with more than about ``limit`` rows, and its ``_slices``; or None."""
+    hashed = rows.select(F.explode(F.array(*hashes)).alias("_key_hash"))
+    counts = estimate_counts(hashed, ["_key_hash"], limit).where(f"count > {limit}")
+    frequent, n_keys = materialize_counted(
+        counts.selectExpr("_key_hash", f"ceil(count / {limit}) AS _slices")
+    )
+    return broadcast_if_small(frequent, n_keys) if n_keys else None
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, frequent: DataFrame | None
+) -> DataFrame:
+    """An inner, left or semi join in which the ``rows`` of ``frequent`` keys are cut into slices.
+
+    The few rows that ``table`` has for such a key are copied to each of its slices.
+    """
+    if frequent is None:
+        return rows.join(table, list(keys), how)
+
+    def sliced(side: DataFrame, slice_sql: str) -> DataFrame:
+        marked = side.join(frequent, F.xxhash64(*keys) == F.col("_key_hash"), "left")
+        return marked.selectExpr("* EXCEPT (_key_hash, _slices)", f"{slice_sql} AS _slice")
+
+    rows = sliced(rows, "pmod(xxhash64(*), coalesce(_slices, 1))")
+    table = sliced(table, "explode(sequence(0L, coalesce(_slices, 1) - 1))")
+    return rows.join(table, [*keys, "_slice"], how).drop("_slice")
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, which are read twice, to a table with few rows per key; salt frequent keys."""
+    return salted_join(rows, table, keys, how, frequent_keys(rows, F.xxhash64(*keys)))
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Column
 ) -> DataFrame:
@@ -58,7 +103,7 @@ def spread_to_members(
 
     Both sides hold the group's number of members in the column ``size``; members have an ``id``.
     """
-    last_slice = f"({size} - 1) DIV {MEMBERS_PER_SLICE}"
+    last_slice = f"({size} - 1) DIV {SLICE_ROWS}"
     members = members.withColumn("_slice", F.expr(f"pmod(xxhash64(id), {last_slice} + 1)"))
     groups = groups.withColumn("_slice", F.expr(f"explode(sequence(0L, {last_slice}))"))
     return members.join(groups.drop(size), [*keys, "_slice"], "left").drop("_slice")
