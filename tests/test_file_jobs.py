@@ -60,6 +60,22 @@ def test_every_raw_row_is_written_back_with_its_cluster(spark, sites, settings_d
     )
 
 
+def test_scripts_can_be_mixed_and_the_order_kept(spark, settings_dir, tmp_path):
+    sites = [(9, "Берёзка", "1 Садовая", "1", "", ""), (2, "Berezka", "1 Sadovaia", "1", "", "")]
+    paths = write_csv_file(tmp_path / "sites.csv", HEADER, sites), settings_dir, str(tmp_path / "out")
+    layout = csv_jobs.CsvLayout(mixed_scripts=True)
+    result = csv_jobs.deduplicate_csv(spark, *paths, keep_order=True, layout=layout)
+    written = read_csv_folder(result.output_path)
+    assert [(row["Id"], row["Cluster ID"]) for row in written] == [("9", "0"), ("2", "0")]
+
+
+def test_answers_are_imported_once(spark, tmp_path):
+    header = ["label_no", "id_a", "id_b", "answer", "labelled_at"]
+    path = write_csv_file(tmp_path / "answers.csv", header, [(1, 3, 7, "y", "2025-03-01T10:00:00Z")])
+    for _ in range(2):
+        assert csv_jobs.import_answers(spark, path, str(tmp_path / "training")).count() == 1
+
+
 def test_blocking_report(spark, sites, settings_dir):
     report = csv_jobs.report_blocking(spark, sites, settings_dir)
     assert bag(report) == bag([(3, 1, ["phone_digits", "name_zip", "address_zip"], [(3, 7)])])

@@ -12,7 +12,7 @@ from tests.helpers import bag
 from twinfold.operators.frames import literal_rows
 from twinfold.operators.keyed import flat_map, group_reduce, map_reduce, reduce_by_key
 from twinfold.operators.ordering import with_position, with_preceding_total
-from twinfold.operators.skew import first_per_group, with_group_totals
+from twinfold.operators.skew import first_per_group, frequent_keys, salted_join, with_group_totals
 
 ROWS = [("hot" if n % 3 else [None, "", "cold"][n % 9 // 3], n * 37 % 101) for n in range(100)]
 GROUPS = {key: sorted(value for k, value in ROWS if k == key) for key, _ in ROWS}
@@ -82,6 +82,14 @@ def test_group_totals_reach_every_row(rows):
     assert bag(totalled) == bag((key, value, sum(GROUPS[key])) for key, value in ROWS)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_salting_does_not_change_a_join(spark, rows, how):
+    table = literal_rows(spark, [("hot", 1), ("hot", 2), ("", 3), (None, 4)], "key string, n int")
+    frequent = frequent_keys(rows, F.xxhash64("key"), limit=15)
+    assert frequent.count() == 1
+    assert bag(salted_join(rows, table, ["key"], how, frequent)) == bag(rows.join(table, "key", how))
+
+
 @pytest.mark.parametrize("limit", [3, 1500])
 def test_first_per_group(spark, limit):
     numbers = spark.range(9000).withColumn("key", F.expr("id % 2"))

@@ -20,14 +20,11 @@ from twinfold.plans import (
     training,
     training_sql,
 )
-from twinfold.plans.listings_sql import LISTING_RECORDS
+from twinfold.plans.training_sql import TRAINING_FEATURES
 from twinfold.settings import load_settings
 from twinfold.sources.store import TableStore
 from twinfold.sources.tables import read_table
 
-TRAINING_FEATURES = matching_sql.features_of(
-    training_sql.TRAINING_PAIRS, LISTING_RECORDS, LISTING_RECORDS
-)
 USABLE_PUBLICATION_PAIRS = f"""
 SELECT * FROM publication_pairs JOIN ({bibliography_sql.PAIR_STATUSES}) USING (pair_no, list_name)
 WHERE list_name = 'train' AND status = 'ok'

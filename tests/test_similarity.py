@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag
 from twinfold.functions.block_rules import KeyPart, conjunction
+from twinfold.functions.comparison import Feature
 from twinfold.operators.cosine_join import tfidf_cosine_pairs
 from twinfold.operators.edit_join import edit_distance_pairs
 from twinfold.operators.frames import literal_rows
+from twinfold.operators.matching import score_candidates
 from twinfold.operators.rule_statistics import estimate_distinct_pairs
 from twinfold.plans import blocking, blocking_sql, listings_sql, matching, matching_sql, similarity
+from twinfold.settings import Matcher, Settings
 
 
 def mistyped(chance: random.Random, text: str) -> str:
@@ -41,6 +44,20 @@ def test_splitting_a_group_misses_no_close_pair(spark, max_edits, direct_block_r
     assert bag(found) == bag(brute_force.fetchall())
 
 
+@pytest.mark.parametrize("weights", [(6.0, 2.0), (-3.0, 9.0)])
+def test_letting_pairs_go_early_loses_no_match(spark, weights):
+    chance = random.Random(7)
+    stems = ["", "a", "aaaabbbb", "oak hill 😀", "hill oak", "Aa!", "ünrelated"]
+    rows = [(n, "all", mistyped(chance, chance.choice(stems))) for n in range(150)]
+    records = literal_rows(spark, [*rows, (-1, "all", None)], "id bigint, block string, name string")
+    features = (Feature("edits", "edit", ("name",)), Feature("grams", "jaccard", ("name",), "grams"))
+    rules = (conjunction(KeyPart("block", "whole")),)
+    settings = Settings(rules, matcher=Matcher(features, weights, intercept=-3.0))
+    everything = score_candidates(records, settings).select("id_a", "id_b", "score").collect()
+    matches = score_candidates(records, settings, above=0.5).select("id_a", "id_b", "score")
+    assert bag(matches) == bag(row for row in everything if row.score > 0.5)
+
+
 def test_a_token_that_every_name_has_pairs_nothing(spark):
     rows = [(1, "care"), (2, "care"), (3, "oak care"), (4, "care oak"), (5, None)]
     records = literal_rows(spark, rows, "id bigint, name string")

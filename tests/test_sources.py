@@ -112,6 +112,16 @@ def test_changes_add_up_across_rewrites(spark, store):
     assert list(map(bag, versions)) == [bag(expected.items()) for _, expected in steps]
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, store):
+    store.commit({"table": Replace(spark.range(50_000))})
+    base_files = set(store.read("table").inputFiles())
+    for n in range(6):
+        added, removed = spark.range(-n - 1, -n), spark.range(n, n + 1)
+        store.commit({"table": Upsert(added, ["id"], removed)})
+    assert base_files < set(store.read("table").inputFiles())
+    assert bag(store.read("table")) == bag([n] for n in [*range(-6, 0), *range(6, 50_000)])
+
+
 def test_a_failed_commit_changes_no_table(spark, store):
     store.commit({"one": Replace(spark.range(1)), "two": Replace(spark.range(1))})
     failing = spark.range(3).selectExpr("if(id = 2, raise_error('stopped'), id) AS id")

@@ -138,6 +138,14 @@ class BlockRule:
         missing = " OR ".join(f"{column} IS NULL" for column in [*leading, last])
         return f"if({missing}, array(), array(concat({', '.join([*pieces, last])})))"
 
+    def shares_key_sql(self, part_columns: Mapping[KeyPart | FunctionPart, str]) -> str:
+        """SQL for whether a pair shares a key, its parts carrying the suffixes ``_a`` and ``_b``."""
+        if self.has_one_key and self.separator is None:
+            columns = [part_columns[part] for part in self.parts]
+            return " AND ".join(f"{column}_a = {column}_b" for column in columns)
+        a, b = ({part: f"{name}_{side}" for part, name in part_columns.items()} for side in "ab")
+        return f"arrays_overlap({self.keys_sql(a)}, {self.keys_sql(b)})"
+
 
 def conjunction(*parts: KeyPart) -> BlockRule:
     """The rule that needs all of ``parts`` to agree, named after them."""

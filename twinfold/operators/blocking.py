@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinfold.functions.block_rules import BlockRule
+from twinfold.functions.block_rules import BlockRule, FunctionPart, KeyPart
 from twinfold.functions.pairs import ordered_pair, pair_count
 from twinfold.operators.frames import unnest
 from twinfold.operators.ordering import RUN_ROWS, overlapping_runs
@@ -23,19 +23,21 @@ _SCOPED_KEYS = (
 )
 
 
-def with_rule_keys(records: DataFrame, rules: Sequence[BlockRule]) -> DataFrame:
-    """Add ``rule_keys``: per rule, an array of the record's distinct keys.
-
-    A part that several rules have in common is computed once.
-    """
+def with_key_parts(
+    records: DataFrame, rules: Sequence[BlockRule]
+) -> tuple[DataFrame, dict[KeyPart | FunctionPart, str]]:
+    """Compute each part of the rules once, however many have it, and say in which column."""
     parts = dict.fromkeys(part for rule in rules for part in rule.parts)
-    columns = {part: f"_part_{number}" for number, part in enumerate(parts)}
+    names = {part: f"_part_{number}" for number, part in enumerate(parts)}
+    return records.select("*", *(part.column().alias(names[part]) for part in parts)), names
+
+
+def with_rule_keys(records: DataFrame, rules: Sequence[BlockRule]) -> DataFrame:
+    """Add ``rule_keys``: per rule, an array of the record's distinct keys."""
+    with_parts, columns = with_key_parts(records, rules)
     arrays = ", ".join(rule.keys_sql(columns) for rule in rules)
-    return (
-        records.select("*", *(part.column().alias(name) for part, name in columns.items()))
-        .withColumn("rule_keys", F.expr(f"cast(array({arrays}) AS array<array<string>>)"))
-        .drop(*columns.values())
-    )
+    rule_keys = F.expr(f"cast(array({arrays}) AS array<array<string>>)")
+    return with_parts.withColumn("rule_keys", rule_keys).drop(*columns.values())
 
 
 def with_keys(records: DataFrame, rules: Sequence[BlockRule], scoped: bool = False) -> DataFrame:

@@ -11,7 +11,7 @@ from twinfold.operators.copies import representatives, with_profiles
 from twinfold.operators.frames import from_both_ends
 from twinfold.operators.matching import comparable, score_candidates, with_score
 from twinfold.operators.pairing import look_up_by_keys, pairs_within_blocks, with_both_records
-from twinfold.operators.skew import first_per_group, spread_to_members
+from twinfold.operators.skew import first_per_group, spread_to_members, with_group_totals
 from twinfold.session import materialize
 from twinfold.settings import Settings
 
@@ -75,6 +75,32 @@ def mutual_best_matches(
     )
 
 
+def agreement_of_sources(clustered: DataFrame, source: str, fields: Sequence[str]) -> DataFrame:
+    """Per source and text field: how its values compare with other sources' for the same entity.
+
+    ``n_comparisons`` counts the pairs of non-null values, and ``agreement`` is the share that are
+    equal. Both follow from group sizes.
+    """
+    cell = ["entity_id", "field_name"]
+    values = materialize(
+        clustered.unpivot(["entity_id", source], list(fields), "field_name", "value")
+        .dropna()
+        .groupBy(*cell, source, "value")
+        .count()
+    )
+    per_value = with_group_totals(values, [*cell, "value"], source, holders=F.sum("count"))
+    per_source = per_value.groupBy(*cell, source).agg(
+        F.expr("sum(count) AS own"), F.expr("sum(count * (holders - count)) AS agreeing")
+    )
+    return (
+        with_group_totals(materialize(per_source), cell, source, filled=F.sum("own"))
+        .groupBy(source, "field_name")
+        .agg(F.expr("sum(own * (filled - own)) AS n_comparisons"), F.expr("sum(agreeing) AS equal"))
+        .where("n_comparisons > 0")
+        .selectExpr(source, "field_name", "n_comparisons", "equal / n_comparisons AS agreement")
+    )
+
+
 def overlap_of_sources(clustered: DataFrame, source: str) -> DataFrame:
     """For each two sources with a common cluster: how many clusters each covers, and both."""
     covers = materialize(clustered.select("entity_id", F.col(source).alias("id")).dropna().distinct())

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from twinfold.operators import clustering
 from twinfold.operators.average_linkage import cluster_by_average_linkage
 from twinfold.operators.clustering import THRESHOLD
-from twinfold.operators.linkage import overlap_of_sources
+from twinfold.operators.linkage import agreement_of_sources, overlap_of_sources
+from twinfold.operators.rule_statistics import keys_across_entities
 from twinfold.plans.listings import load_records
 from twinfold.plans.presets import LISTING_SETTINGS, MATCH_FIELDS
 from twinfold.session import materialize
@@ -74,5 +75,16 @@ def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap_of_sources(_clustered(spark, data_dir, "source_name"), "source_name")
 
 
+def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each source's values equal those of other sources for the same site."""
+    clustered = _clustered(spark, data_dir, "source_name")
+    return agreement_of_sources(clustered, "source_name", MATCH_FIELDS)
+
+
+def shared_block_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that different sites share, such as switchboard numbers, and what they cost."""
+    return keys_across_entities(_clustered(spark, data_dir), LISTING_SETTINGS.rules)
+
+
 def _clustered(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return clustering.cluster(load_records(spark, data_dir, *extra), LISTING_SETTINGS)

@@ -1,5 +1,6 @@
 """Clusters and the reports on them in DuckDB SQL."""
 
+from twinfold.plans.blocking_sql import BLOCK_KEYS
 from twinfold.plans.listings_sql import LISTING_RECORDS
 from twinfold.plans.matching_sql import PAIR_SCORES
 
@@ -80,3 +81,24 @@ FROM covers a JOIN covers b USING (entity_id)
 WHERE a.source_name < b.source_name
 GROUP BY 1, 2, 3, 4
 """
+
+SOURCE_AGREEMENT = f"""
+WITH cells AS (
+    UNPIVOT ({_CLUSTERED_RECORDS}) ON site_name, address, zip, phone INTO NAME field_name VALUE text
+)
+SELECT a.source_name, field_name, count(*) AS n_comparisons,
+       avg((a.text = b.text)::INT) AS agreement
+FROM cells a JOIN cells b USING (entity_id, field_name)
+WHERE a.source_name <> b.source_name
+GROUP BY 1, 2
+"""
+
+SHARED_BLOCK_KEYS = f"""
+WITH entries AS (FROM ({BLOCK_KEYS}) JOIN ({CLUSTERS}) ON id = record_id)
+SELECT ['phone_digits', 'name_zip', 'address_zip'][rule_id + 1] AS rule_name, block_key,
+       count(DISTINCT a.id) AS n_records, count(DISTINCT a.entity_id) AS n_entities,
+       count(*) // 2 AS wasted_comparisons
+FROM entries a JOIN entries b USING (rule_id, block_key)
+WHERE a.entity_id <> b.entity_id
+GROUP BY 1, 2
+"""

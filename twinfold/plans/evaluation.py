@@ -65,6 +65,12 @@ def entity_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.withColumnRenamed("label", "true_id")
 
 
+def bcubed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall per record, which large clusters sway less than those per pair."""
+    clustered = cluster(load_records(spark, data_dir), LISTING_SETTINGS)
+    return evaluation.bcubed_metrics(clustered, load_truth(spark, data_dir))
+
+
 def _checked_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that were looked at by hand, undecided ones included."""
     return read_table(spark, data_dir, "manual_clusters").select("id").distinct()

@@ -99,3 +99,16 @@ SELECT own.label AS true_id, count(DISTINCT own.id) AS n_ids,
 FROM placed own JOIN placed mate USING (entity_id)
 GROUP BY own.label
 """
+
+BCUBED_SCORES = f"""
+WITH certain AS (FROM ({_TRUTH}) QUALIFY count(*) OVER (PARTITION BY id) = 1),
+shares AS (
+    SELECT count(*) OVER (PARTITION BY label, entity_id) AS alike,
+           alike / count(*) OVER (PARTITION BY entity_id) AS of_cluster,
+           alike / count(*) OVER (PARTITION BY label) AS of_label
+    FROM certain JOIN ({CLUSTERS}) USING (id)
+)
+SELECT count(*) AS n_records, avg(of_cluster) AS precision, avg(of_label) AS recall,
+       2 / (1 / avg(of_cluster) + 1 / avg(of_label)) AS f1
+FROM shares
+"""

@@ -3,7 +3,7 @@
 from twinfold.plans.blocking_sql import LIBRARY_ENTRIES
 from twinfold.plans.clustering_sql import components_of
 from twinfold.plans.listings_sql import LISTING_RECORDS
-from twinfold.plans.matching_sql import PAIR_SCORES
+from twinfold.plans.matching_sql import PAIR_SCORES, features_of, scores_of
 from twinfold.plans.presets import LEARNABLE_RULES
 
 TRAINING_PAIRS = """
@@ -19,6 +19,15 @@ QUALIFY answer IN ('y', 'n')
     AND row_number() OVER (PARTITION BY id_a, id_b ORDER BY labelled_at DESC, label_no DESC) = 1
 """
 
+TRAINING_FEATURES = features_of(TRAINING_PAIRS, LISTING_RECORDS, LISTING_RECORDS)
+
+SCORE_CALIBRATION = f"""
+SELECT least(floor(score * 10), 9) / 10 AS score_from, count(*) AS n_pairs,
+       avg(score) AS mean_score, avg(labelled.is_match::INT) AS match_share
+FROM ({scores_of(TRAINING_FEATURES)}) JOIN ({TRAINING_PAIRS}) labelled USING (id_a, id_b)
+GROUP BY 1
+"""
+
 UNCERTAIN_PAIRS = f"""
 WITH records AS (SELECT id, [site_name, address, zip, phone] AS fields FROM ({LISTING_RECORDS})),
 answered AS (SELECT least(id_a, id_b) AS id_a, greatest(id_a, id_b) AS id_b FROM listing_labels)

@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from twinfold.operators.keyed import map_reduce
 from twinfold.operators.words import count_words, frequent_words, rank_words, top_words_document
+from twinfold.sources.store import TableStore
 from twinfold.sources.tables import read_table, spread_scan
 
 
-def count_stored_words(spark: SparkSession, table: str, text: str = "document") -> DataFrame:
-    """``word_count`` for the column ``text`` of any table or view that the session knows."""
-    return rank_words(count_words(spark.table(table), text))
+def count_stored_words(
+    spark: SparkSession, table: str, text: str = "document", store_dir: str | None = None
+) -> DataFrame:
+    """``word_count`` for the column ``text`` of a table in a store, or of any table or view."""
+    documents = TableStore(spark, store_dir).read(table) if store_dir else spark.table(table)
+    return rank_words(count_words(documents, text))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,10 @@ class Folder:
         matches = (re.fullmatch(pattern, name) for name in names)
         return max((int(match[1]) for match in matches if match), default=0)
 
+    def size(self) -> int:
+        """The number of bytes in all files under the folder."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self._root, name))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from twinfold.session import run_concurrently, scratch_dir
-from twinfold.sources.files import VersionedDocument
+from twinfold.sources.files import Folder, VersionedDocument
 
 MAX_PARTS = 32
 _FORMAT_OPTIONS = {"parquet": {}, "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}}
@@ -55,8 +55,8 @@ Change = Replace | Append | Upsert
 class TableStore:
     """The tables under ``root``. One job at a time may write; any number may read.
 
-    A change costs its own size, not the table's. A table that has gathered ``max_parts`` changes
-    is rewritten as one. Folders that the current manifest no longer lists are left in place.
+    A change costs its own size, not the table's. Once a table has more than ``max_parts`` parts,
+    its small ones are merged. Folders that the manifest no longer lists are left in place.
     """
 
     def __init__(
@@ -133,22 +133,34 @@ class TableStore:
             if change.removed is not None:
                 part["supersedes"].append(self._write(name, change.removed.select(*change.key)))
         table = {**table, "parts": [*table["parts"], part]}
-        if len(table["parts"]) > self._max_parts:
-            return self._apply(name, None, Replace(self._read_table(table)))
-        return table
+        return self._compact(name, table) if len(table["parts"]) > self._max_parts else table
+
+    def _compact(self, name: str, table: dict[str, Any]) -> dict[str, Any]:
+        """Merge the parts from the first one that is no larger than all later ones together."""
+        parts = table["parts"]
+        sizes = [Folder(self.spark, f"{self.root}/{part['rows']}").size() for part in parts]
+        outgrown = (n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :]))
+        start = next(outgrown, len(parts) - 2)
+        rows = self._read_table({**table, "parts": parts[start:]})
+        merged = {"rows": self._write(name, rows), "supersedes": []}
+        superseding = [folder for part in parts[start:] for folder in part["supersedes"]]
+        if start and superseding:
+            keys = self._load(table, superseding).select(*table["key"]).distinct()
+            merged["supersedes"].append(self._write(name, keys))
+        return {**table, "parts": [*parts[:start], merged]}
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
         rows.write.save(f"{self.root}/{folder}", **self._format)
         return folder
 
-    def _read_table(self, table: dict[str, Any]) -> DataFrame:
-        schema, key, parts = StructType.fromJson(table["schema"]), table["key"], table["parts"]
-
-        def load(folders: Sequence[str]) -> DataFrame:
-            paths = [f"{self.root}/{folder}" for folder in folders]
-            return self.spark.read.load(paths, schema=schema, **self._format)
+    def _load(self, table: dict[str, Any], folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
+        return reader.load([f"{self.root}/{folder}" for folder in folders], **self._format)
 
+    def _read_table(self, table: dict[str, Any]) -> DataFrame:
+        """The rows of all parts, except those whose key a later part supersedes."""
+        key, parts, load = table["key"], table["parts"], partial(self._load, table)
         later_keys = [
             load(part["supersedes"]).select(*key, F.lit(number).alias("_part"))
             for number, part in enumerate(parts)
