@@ -12,7 +12,7 @@ from twinfold.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     # On inputs this small, the JVM's quick compiler alone is much faster than both together.
-    quick_jvm = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    quick_jvm = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
     conf = {
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",

@@ -111,7 +111,9 @@ def components(nodes: Iterable[int], edges: Iterable[Sequence[int]]) -> dict[int
     return {node: min(group) for node, group in groups.items()}
 
 
-def logistic_fit(features: Sequence[Sequence[float]], labels: Sequence[bool], l2: float) -> np.ndarray:
+def logistic_fit(
+    features: Sequence[Sequence[float]], labels: Sequence[bool], l2: float
+) -> np.ndarray:
     """Intercept and weights with the least mean log loss plus ``l2`` times the squared weights."""
     design = np.column_stack([np.ones(len(labels)), np.array(features, dtype=float)])
     penalty = np.diag([0.0] + [2 * l2] * (design.shape[1] - 1))

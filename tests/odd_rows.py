@@ -27,7 +27,10 @@ _LISTINGS = [
     (-10, "a", "a:b", "ab", "c", None, None),
     (-11, "a", "a", "ab", "b:c", None, None),
     # Groups of copies that match each other, that do not, and that have no block key.
-    *[(-100 - n, "abc"[n % 3], "Same Site", "4 Copy St", "00603", "555-0177", None) for n in range(20)],
+    *[
+        (-100 - n, "abc"[n % 3], "Same Site", "4 Copy St", "00603", "555-0177", None)
+        for n in range(20)
+    ],
     *[(-200 - n, "a", None, None, None, "555-0188", None) for n in range(18)],
     *[(-300 - n, "b", "Keyless Site", "5 Far Rd", None, None, None) for n in range(17)],
     (-12, "b", "Same Site", "4 Copy St", "00603", None, None),
@@ -80,14 +83,18 @@ _ANSWERS = [
     (-1, -2, "y", 0),
 ]
 
-_NO_IDS = (None,) * 5
+
+def _entry(pid, pkey, authors, title, year):
+    return (authors, None, title, year, None, None, None, pid, pkey, *[None] * 5)
+
+
 _ENTRIES = [
-    (None, None, None, None, None, None, None, -1, "", *_NO_IDS),
+    _entry(-1, "", None, None, None),
     ("", " ", '""', -(2**31), "", "", "", -2, "odd/empty", 999, -1, -2, 99999, -3),
-    ("A. Öne|B. Two", None, "On twenty characters, at least", -1999, *_NO_IDS[:3], -3, "odd/é", *_NO_IDS),
-    ("A. Öne|B. Two", None, "On twenty characters, at least", -1999, *_NO_IDS[:3], -3, "odd/é", *_NO_IDS),
-    ("Two, B|One, A", None, 'On "twenty"\r\ncharacters 😀 at', 1999, *_NO_IDS[:3], -4, " odd ", *_NO_IDS),
-    ("Superseded", None, "Superseded \\", 1, *_NO_IDS[:3], -5, " odd ", *_NO_IDS),
+    _entry(-3, "odd/é", "A. Öne|B. Two", "On twenty characters, at least", -1999),
+    _entry(-3, "odd/é", "A. Öne|B. Two", "On twenty characters, at least", -1999),
+    _entry(-4, " odd ", "Two, B|One, A", 'On "twenty"\r\ncharacters 😀 at', 1999),
+    _entry(-5, " odd ", "Superseded", "Superseded \\", 1),
 ]
 
 _PAIRS = [

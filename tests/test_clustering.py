@@ -87,7 +87,7 @@ def merged_one_at_a_time(odd):
         )
         if -negated <= 0.5:
             assert names != chained
-            return bag((number, name, sizes[name], chained[number]) for number, name in names.items())
+            return bag((n, name, sizes[name], chained[n]) for n, name in names.items())
         names = {number: kept if name == gone else name for number, name in names.items()}
 
 

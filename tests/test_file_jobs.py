@@ -10,7 +10,14 @@ import pytest
 from tests.helpers import bag, f1_score, read_csv_folder, write_csv_file
 from twinfold import cli
 from twinfold.operators.training import TooFewLabelsError
-from twinfold.plans import bibliography, bibliography_sql, clustering_sql, csv_jobs, training_sql, words
+from twinfold.plans import (
+    bibliography,
+    bibliography_sql,
+    clustering_sql,
+    csv_jobs,
+    training_sql,
+    words,
+)
 from twinfold.plans.matching import save_listing_settings
 from twinfold.sources.tables import LOOKUPS, read_table
 
@@ -45,7 +52,8 @@ def export(odd, tmp_path):
         odd.table(name).to_pandas().to_json(tmp_path / f"{name}.json", orient=layout)
     for name in ("train", "validation", "test"):
         header = ["key1", "key2", "label"][: 3 if name == "train" else 2]
-        pairs = odd.query(f"SELECT {', '.join(header)} FROM publication_pairs WHERE list_name = '{name}'")
+        listed = odd.duck.sql(f"FROM publication_pairs WHERE list_name = '{name}'")
+        pairs = listed.select(*header).fetchall()
         write_csv_file(tmp_path / f"{name}.csv", header, pairs)
     return tmp_path
 
@@ -62,7 +70,8 @@ def test_every_raw_row_is_written_back_with_its_cluster(spark, sites, settings_d
 
 def test_scripts_can_be_mixed_and_the_order_kept(spark, settings_dir, tmp_path):
     sites = [(9, "Берёзка", "1 Садовая", "1", "", ""), (2, "Berezka", "1 Sadovaia", "1", "", "")]
-    paths = write_csv_file(tmp_path / "sites.csv", HEADER, sites), settings_dir, str(tmp_path / "out")
+    csv_path = write_csv_file(tmp_path / "sites.csv", HEADER, sites)
+    paths = csv_path, settings_dir, str(tmp_path / "out")
     layout = csv_jobs.CsvLayout(mixed_scripts=True)
     result = csv_jobs.deduplicate_csv(spark, *paths, keep_order=True, layout=layout)
     written = read_csv_folder(result.output_path)
@@ -71,7 +80,8 @@ def test_scripts_can_be_mixed_and_the_order_kept(spark, settings_dir, tmp_path):
 
 def test_answers_are_imported_once(spark, tmp_path):
     header = ["label_no", "id_a", "id_b", "answer", "labelled_at"]
-    path = write_csv_file(tmp_path / "answers.csv", header, [(1, 3, 7, "y", "2025-03-01T10:00:00Z")])
+    answer = (1, 3, 7, "y", "2025-03-01T10:00:00Z")
+    path = write_csv_file(tmp_path / "answers.csv", header, [answer])
     for _ in range(2):
         assert csv_jobs.import_answers(spark, path, str(tmp_path / "training")).count() == 1
 
@@ -97,7 +107,7 @@ def test_training_once_and_reusing_the_settings(spark, odd, tmp_path):
     answers = read_table(spark, odd.path, "listing_labels")
     runs = [csv_jobs.train_and_deduplicate_csv(spark, *paths, given) for given in (answers, None)]
     first, second = (
-        [(int(row["Id"]), int(row["Cluster ID"]), float(row["confidence_score"])) for row in written]
+        [(int(r["Id"]), int(r["Cluster ID"]), float(r["confidence_score"])) for r in written]
         for written in (read_csv_folder(run.output_path) for run in runs)
     )
     assert len(first) == len(rows) and bag(first) == bag(second)

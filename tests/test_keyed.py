@@ -87,7 +87,8 @@ def test_salting_does_not_change_a_join(spark, rows, how):
     table = literal_rows(spark, [("hot", 1), ("hot", 2), ("", 3), (None, 4)], "key string, n int")
     frequent = frequent_keys(rows, F.xxhash64("key"), limit=15)
     assert frequent.count() == 1
-    assert bag(salted_join(rows, table, ["key"], how, frequent)) == bag(rows.join(table, "key", how))
+    salted = salted_join(rows, table, ["key"], how, frequent)
+    assert bag(salted) == bag(rows.join(table, "key", how))
 
 
 @pytest.mark.parametrize("limit", [3, 1500])

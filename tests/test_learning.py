@@ -69,7 +69,7 @@ def test_samples_are_even_and_repeatable(spark, odd, candidates):
     for origin, population in populations.items():
         drawn = [(row.id_a, row.id_b) for row in rows if row.origin == origin]
         assert len(drawn) == len(population.intersection(drawn)) == 500
-        for ends, all_ends in zip(np.sort(np.array(drawn).T), np.sort(np.array(list(population)).T)):
+        for ends, all_ends in zip(*(np.sort(np.array([*p]).T) for p in (drawn, population))):
             shares = [np.searchsorted(side, ids) / len(side) for side in (ends, all_ends)]
             assert np.abs(shares[0] - shares[1]).max() < 0.08
     assert bag(training.training_sample(spark, odd.path, seed=5)) == bag(rows)
@@ -80,7 +80,8 @@ def test_samples_are_even_and_repeatable(spark, odd, candidates):
 def test_fitted_weights_are_the_minimum_and_score_after_reloading(
     spark, odd, examples, candidates, tmp_path
 ):
-    weights = [row.weight for row in training.train_matcher(spark, odd.path, str(tmp_path)).collect()]
+    terms = training.train_matcher(spark, odd.path, str(tmp_path)).collect()
+    weights = [term.weight for term in terms]
     assert weights == pytest.approx(logistic_fit(*examples, L2_PENALTY), abs=1e-5)
     scored = matching.score_pairs(spark, odd.path, str(tmp_path)).collect()
     expected = {pair: probability(weights, features) for pair, features in candidates.items()}
@@ -118,13 +119,15 @@ def test_held_out_quality_of_the_listing_matcher(spark, medium, tmp_path):
     )
 
 
-def test_asking_picks_the_least_certain_pairs_and_resumes(spark, odd, examples, candidates, tmp_path):
-    folders = {"training_dir": str(tmp_path / "training"), "settings_dir": str(tmp_path / "settings")}
+def test_asking_picks_the_least_certain_pairs_and_resumes(
+    spark, odd, examples, candidates, tmp_path
+):
+    folders = {name: str(tmp_path / name) for name in ("training_dir", "settings_dir")}
     before_stop = bag(training.active_learning_rounds(spark, odd.path, n_rounds=1, **folders))
     asked = training.active_learning_rounds(spark, odd.path, n_rounds=3, **folders).collect()
     assert bag(row for row in asked if row.round_no == 1) == before_stop
 
-    decided = {n for (n,) in odd.query("SELECT id FROM manual_clusters WHERE true_id IS DISTINCT FROM 'x'")}
+    decided = {n for n, label in odd.query("FROM manual_clusters") if label != "x"}
     labelled = {row[:2] for row in odd.query(training_sql.TRAINING_PAIRS)}
     pool = {pair for pair in candidates if decided.issuperset(pair)} - labelled
     true_pairs = set(odd.query(evaluation_sql.TRUE_PAIRS))
@@ -165,6 +168,8 @@ def test_works_beat_the_candidate_pairs_that_they_start_from(spark, odd):
         members = [key for key in work if work[key] == row.work_key]
         assert (row.work_key, row.work_size) == (min(members), len(members))
     blocked = {row[:2] for row in odd.query(bibliography_sql.PUBLICATION_CANDIDATE_PAIRS)}
-    pairs = odd.query(f"SELECT label, least(key1, key2), greatest(key1, key2) FROM ({USABLE_PUBLICATION_PAIRS})")
+    pairs = odd.query(
+        f"SELECT label, least(key1, key2), greatest(key1, key2) FROM ({USABLE_PUBLICATION_PAIRS})"
+    )
     by_blocking = f1_score((label, (a, b) in blocked) for label, a, b in pairs)
     assert f1_score((label, work[a] == work[b]) for label, a, b in pairs) > by_blocking

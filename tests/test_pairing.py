@@ -91,7 +91,8 @@ def test_keys_of_different_rules_meet_unless_scoped(spark):
 
 
 def test_a_conjunction_keeps_its_parts_apart(spark):
-    records = literal_rows(spark, [(1, "a'b", "c"), (2, "a", "b'c")], "id bigint, x string, y string")
+    rows = [(1, "a'b", "c"), (2, "a", "b'c")]
+    records = literal_rows(spark, rows, "id bigint, x string, y string")
     parts = (KeyPart("x", "whole"), KeyPart("y", "whole"))
     assert blocking.candidate_pairs(records, [conjunction(*parts)]).count() == 0
     assert blocking.candidate_pairs(records, [BlockRule("joined", parts, "'")]).count() == 1

@@ -49,8 +49,9 @@ def test_letting_pairs_go_early_loses_no_match(spark, weights):
     chance = random.Random(7)
     stems = ["", "a", "aaaabbbb", "oak hill 😀", "hill oak", "Aa!", "ünrelated"]
     rows = [(n, "all", mistyped(chance, chance.choice(stems))) for n in range(150)]
-    records = literal_rows(spark, [*rows, (-1, "all", None)], "id bigint, block string, name string")
-    features = (Feature("edits", "edit", ("name",)), Feature("grams", "jaccard", ("name",), "grams"))
+    rows.append((-1, "all", None))
+    records = literal_rows(spark, rows, "id bigint, block string, name string")
+    features = (Feature("edits", "edit", ("name",)), Feature("sets", "jaccard", ("name",), "grams"))
     rules = (conjunction(KeyPart("block", "whole")),)
     settings = Settings(rules, matcher=Matcher(features, weights, intercept=-3.0))
     everything = score_candidates(records, settings).select("id_a", "id_b", "score").collect()
@@ -65,9 +66,14 @@ def test_a_token_that_every_name_has_pairs_nothing(spark):
 
 
 def test_nearly_all_similar_records_are_found(spark, odd):
-    texts = odd.query(f"SELECT id, site_name || ' ' || address FROM ({listings_sql.LISTING_RECORDS})")
+    texts = odd.query(
+        f"SELECT id, site_name || ' ' || address FROM ({listings_sql.LISTING_RECORDS})"
+    )
     sets = {n: {text[i : i + 3] for i in range(len(text) - 2)} for n, text in texts if text}
-    exact = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sorted(sets), 2)}
+    exact = {
+        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        for a, b in combinations(sorted(sets), 2)
+    }
     qualifying = bag((*pair, value) for pair, value in exact.items() if value >= 0.7)
     found = bag(similarity.approx_similar_records(spark, odd.path))
     assert found <= qualifying
@@ -103,7 +109,8 @@ def test_pairs_far_too_many_to_list_are_estimated(spark):
     records = spark.range(n_records).withColumn("name", name)
     rule = conjunction(KeyPart("name", "tokens"))
     [row] = estimate_distinct_pairs(records, [rule]).collect()
-    assert row.approx_pairs / row.nb_original_pairs == pytest.approx(1 - 1 / 2 * 2 / 3 * 4 / 5, rel=0.06)
+    sharing = 1 - 1 / 2 * 2 / 3 * 4 / 5
+    assert row.approx_pairs / row.nb_original_pairs == pytest.approx(sharing, rel=0.06)
 
 
 def test_estimates_without_records(spark, empty):
@@ -125,4 +132,5 @@ def test_score_percentiles(spark, odd):
         for rule, ranked in sorted(scores.items())
         for pct in (1, 10, 25, 50, 75, 90, 99)
     ]
-    assert sorted(map(tuple, matching.approx_score_quantiles(spark, odd.path).collect())) == expected
+    found = matching.approx_score_quantiles(spark, odd.path).collect()
+    assert sorted(map(tuple, found)) == expected

@@ -19,7 +19,8 @@ from twinfold.sources.files import VersionedDocument
 from twinfold.sources.json_files import read_json_columns, read_json_records
 from twinfold.sources.store import Append, Replace, TableExistsError, TableStore, Upsert
 
-TEXTS = ['a "b", c', '""', '"', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", " 00601 ", "#1", "é😀", "\n", " "]
+TEXTS = ['a "b", c', '""', '"', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", " 00601 ", " "]
+TEXTS += ["#1", "é😀"]
 NUMBERED = [*enumerate(TEXTS), (98, None)]
 
 
@@ -77,7 +78,8 @@ def test_json_in_both_layouts(spark, tmp_path):
     rows = [(7, "á😀"), (0, None), (3, "")]
     by_column = {"id": {"0": 7, "1": 0, "2": 3}, "name": {"2": "", "0": "á😀"}}
     (tmp_path / "columns.json").write_text(json.dumps(by_column))
-    (tmp_path / "records.json").write_text(json.dumps([{"id": i, "name": n} for i, n in rows], indent=1))
+    by_record = [{"id": number, "name": name} for number, name in rows]
+    (tmp_path / "records.json").write_text(json.dumps(by_record, indent=1))
     schema = "id bigint, name string"
     assert bag(read_json_columns(spark, str(tmp_path / "columns.json"), schema)) == bag(rows)
     assert bag(read_json_records(spark, str(tmp_path / "records.json"), schema)) == bag(rows)
@@ -129,7 +131,8 @@ def test_a_failed_commit_changes_no_table(spark, store):
         store.commit({"one": Replace(spark.range(5)), "two": Append(failing)}, progress={"job": 1})
     with pytest.raises(ValueError, match="do not have its columns"):
         store.commit({"one": Append(spark.range(1).toDF("other"))})
-    assert (store.read("one").count(), store.read("two").count(), store.progress("job")) == (1, 1, None)
+    assert store.read("one").count() == store.read("two").count() == 1
+    assert store.progress("job") is None
 
 
 def test_a_version_is_written_once(spark, tmp_path):

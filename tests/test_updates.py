@@ -24,7 +24,11 @@ UNDATED = "SELECT DISTINCT * FROM listing_feed WHERE sent_at IS NULL"
 STREAMS = {
     jobs.stream_word_count: ("documents", words_sql.WORD_OCCURRENCES, {}),
     jobs.stream_feed_upsert: ("listing_feed", feed_sql.LATEST_LINES, {REJECTED_LINES: REJECTS}),
-    jobs.stream_feed_daily_quality: ("listing_feed", jobs_sql.DAILY_QUALITY, {UNDATED_LINES: UNDATED}),
+    jobs.stream_feed_daily_quality: (
+        "listing_feed",
+        jobs_sql.DAILY_QUALITY,
+        {UNDATED_LINES: UNDATED},
+    ),
     jobs.stream_match_feed: ("listing_feed", jobs_sql.LINE_DECISIONS, {}),
     jobs.stream_candidate_pairs: ("listings", jobs_sql.PAIRS_OF_ALL_ROWS, {}),
     jobs.stream_clusters: ("listings", jobs_sql.CLUSTERED_ROWS, {}),
@@ -54,7 +58,7 @@ def test_corrections_split_and_unite_stored_clusters(spark, tmp_path):
     # Made-up sites: the one with two numbers is the only bridge between the other two.
     east, west, bridge = "555-0100", "555-0199", "555-0100/555-0199"
     phones = {**dict.fromkeys(range(20), east), 20: bridge, 21: west}
-    listings = [(n, n, "a", "Oak Hill", "1 Main St", None, phone, None) for n, phone in phones.items()]
+    listings = [(n, n, "a", "Oak Hill", "1 Main St", None, phones[n], None) for n in phones]
     store_dir = str(tmp_path / "store")
 
     def deliver(name, *corrections):
@@ -75,7 +79,8 @@ def test_a_stream_that_stops_after_a_commit_resumes_exactly(spark, odd, tmp_path
     table, final_sql, side_tables = STREAMS[job]
     rows = odd.table(table)
     (tmp_path / "in").mkdir()
-    for number, part in enumerate(np.array_split(np.random.default_rng(6).permutation(len(rows)), 3)):
+    shuffled = np.random.default_rng(6).permutation(len(rows))
+    for number, part in enumerate(np.array_split(shuffled, 3)):
         pq.write_table(rows.take(part), tmp_path / "in" / f"{number}.parquet")
     options = {"input_dir": str(tmp_path / "in"), "store_dir": str(tmp_path / "store")}
     if job is jobs.stream_match_feed:

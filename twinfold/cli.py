@@ -56,7 +56,7 @@ _OPTION_STYLES: dict[Any, dict[str, Any]] = {
 
 
 def find_jobs() -> dict[str, Callable[..., Any]]:
-    """Every public function of the job modules, apart from the ``load_`` helpers that they share."""
+    """Every public function of the job modules, apart from their shared ``load_`` helpers."""
     return {
         name: function
         for module in _JOB_MODULES

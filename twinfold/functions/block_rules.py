@@ -139,7 +139,7 @@ class BlockRule:
         return f"if({missing}, array(), array(concat({', '.join([*pieces, last])})))"
 
     def shares_key_sql(self, part_columns: Mapping[KeyPart | FunctionPart, str]) -> str:
-        """SQL for whether a pair shares a key, its parts carrying the suffixes ``_a`` and ``_b``."""
+        """SQL for whether a pair shares a key; its parts carry the suffixes ``_a`` and ``_b``."""
         if self.has_one_key and self.separator is None:
             columns = [part_columns[part] for part in self.parts]
             return " AND ".join(f"{column}_a = {column}_b" for column in columns)

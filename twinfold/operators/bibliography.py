@@ -31,13 +31,14 @@ Lookups = Mapping[str, DataFrame]
 def stack_lookups(lookups: Lookups) -> DataFrame:
     """All lookups as one table of ``lookup_name``, ``id`` and ``name``."""
     named = (
-        rows.select(F.lit(name).alias("lookup_name"), "id", "name") for name, rows in lookups.items()
+        rows.select(F.lit(name).alias("lookup_name"), "id", "name")
+        for name, rows in lookups.items()
     )
     return reduce(DataFrame.union, named)
 
 
 def with_lookup_names(entries: DataFrame, lookups: Lookups) -> DataFrame:
-    """For each ``<lookup>_id`` add ``<lookup>_name``, and list the ``unknown_lookups`` of the entry.
+    """For each ``<lookup>_id`` add ``<lookup>_name``, and list the entry's ``unknown_lookups``.
 
     There is no broadcast hint: Spark broadcasts a lookup if it finds it small enough.
     """
@@ -76,7 +77,8 @@ def comparable_entries(entries: DataFrame, lookups: Lookups) -> DataFrame:
 def spelling_variants(entries: DataFrame, lookups: Lookups) -> DataFrame:
     """Group each lookup's ids by cleaned name, and count the entries behind ids and groups."""
     ids = entries.selectExpr("pid", *(f"{name}_id AS {name}" for name in lookups)).distinct()
-    usage = ids.unpivot("pid", list(lookups), "lookup_name", "id").groupBy("lookup_name", "id").count()
+    uses = ids.unpivot("pid", list(lookups), "lookup_name", "id")
+    usage = uses.groupBy("lookup_name", "id").count()
     names = (
         stack_lookups(lookups)
         .join(usage, ["lookup_name", "id"], "left")

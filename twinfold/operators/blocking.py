@@ -72,7 +72,7 @@ def candidate_pairs(
 def pairs_by_rule(
     records: DataFrame, rules: Sequence[BlockRule], condition: str = "id_a < id_b"
 ) -> DataFrame:
-    """Scoped candidate pairs with the ascending ``rule_ids`` that found them and ``n_shared_keys``."""
+    """Scoped candidate pairs, with the ``rule_ids`` that found them and ``n_shared_keys``."""
     rule_ids = "transform(_shared, key -> int(substring_index(key, ':', 1)))"
     return (
         pairs_sharing_keys(with_keys(records, rules, scoped=True), condition)
@@ -89,7 +89,7 @@ def pairs_by_rule(
 def pairs_in_small_blocks(
     records: DataFrame, rules: Sequence[BlockRule], max_block_size: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Block with loose rules, treating a key of more than ``max_block_size`` records as a stop word.
+    """Block with loose rules; a key of more than ``max_block_size`` records is a stop word.
 
     Returns the pairs with their ``n_shared_keys``, and the dropped blocks with their sizes.
     """
@@ -118,7 +118,7 @@ def pairs_in_small_blocks(
 def sorted_neighbourhood_pairs(
     records: DataFrame, field: str, neighbours: int, run_rows: int = RUN_ROWS
 ) -> DataFrame:
-    """Pair each record with the next ``neighbours`` in the order of ``field``; adds their ``gap``."""
+    """Pair each record with the next ``neighbours`` by ``field``, and give their ``gap``."""
     rows = records.where(F.col(field).isNotNull()).select("id", field)
     following = ", ".join(
         f"lead(id, {gap}) OVER (PARTITION BY run ORDER BY position)"

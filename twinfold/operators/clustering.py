@@ -76,7 +76,7 @@ def with_cluster_numbers(clustered: DataFrame) -> DataFrame:
 
 
 def attach_clusters(rows: DataFrame, numbered: DataFrame) -> DataFrame:
-    """Add ``cluster_id`` and ``confidence_score`` to raw rows. An id without a cluster fails the job."""
+    """Add ``cluster_id`` and ``confidence_score`` to raw rows. Fail if an id has no cluster."""
     membership = numbered.select("id", "cluster_id", "confidence_score")
     checked = "coalesce(cluster_id, raise_error(concat('No cluster for id ', id)))"
     return look_up(rows, membership, ["id"]).withColumn("cluster_id", F.expr(checked))

@@ -52,9 +52,11 @@ def tfidf_cosine_pairs(records: DataFrame, field: str, threshold: float) -> Data
 
 
 def _vector_entries(bags: DataFrame, n_records: int) -> DataFrame:
-    """Per vector and token: the rarer tokens, the ``rest`` of the vector, and that rest's length."""
+    """Per vector and token: the rarer tokens, the ``rest`` of the vector, and its length."""
     counted = (
-        bags.selectExpr("id", "copies", "explode(bag) AS token").groupBy("id", "copies", "token").count()
+        bags.selectExpr("id", "copies", "explode(bag) AS token")
+        .groupBy("id", "copies", "token")
+        .count()
     )
     vector = "PARTITION BY id ORDER BY holders, token ROWS BETWEEN"
     whole = f"{vector} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"

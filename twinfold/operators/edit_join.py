@@ -37,7 +37,7 @@ def edit_distance_pairs(
     max_edits: int,
     direct_block_rows: int = DIRECT_BLOCK_ROWS,
 ) -> DataFrame:
-    """Rows of ``id_a < id_b``, their common ``group`` and the ``edit_distance`` of their ``field``."""
+    """Rows of ``id_a < id_b``, their common ``group`` and the ``edit_distance`` in ``field``."""
     texts = records.select("id", F.col(group).alias("scope"), F.col(field).alias("text")).dropna()
     profiled = group_copies(materialize(texts), ["scope", "text"])
     entries = _split_blocks(representatives(profiled), max_edits, direct_block_rows)

@@ -35,7 +35,7 @@ _CLUSTER_COLUMNS = ["id", "entity_id", "cluster_size"]
 
 
 def with_outcome(delivered: DataFrame, stored: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Mark each delivered record as ``inserted``, ``updated`` or ``unchanged`` in its ``fields``."""
+    """Mark each delivered record as ``inserted``, ``updated`` or ``unchanged`` in ``fields``."""
     values = f"struct({', '.join(map(identifier, fields))})"
     outcome = (
         "CASE WHEN _stored IS NULL THEN 'inserted' "
@@ -61,7 +61,7 @@ def initial_pairs(records: DataFrame, settings: Settings) -> dict[str, Change]:
 def update_pairs(
     store: TableStore, delivered: DataFrame, settings: Settings
 ) -> tuple[dict[str, Change], DataFrame]:
-    """The changes for one record per delivered id, and the pairs ``added`` and ``removed`` by them."""
+    """The changes for one record per delivered id, and the pairs ``added`` and ``removed``."""
     stored = store.read(RECORD_KEYS)
     keyed = with_keys(delivered, settings.rules, settings.scoped).select("id", "keys")
     changed = materialize(_differing(keyed, stored))
@@ -111,7 +111,8 @@ def update_clusters(
     regrouped = _regroup(changed, plain, settings.fields)
     regrouped_ids = key_set(regrouped.select("id"))
     untouched = stored.join(regrouped_ids, "id", "left_anti")
-    probes, others = (comparable(representatives(side), settings) for side in (regrouped, untouched))
+    probes = comparable(representatives(regrouped), settings)
+    others = comparable(representatives(untouched), settings)
     scored = with_score(_pairs_touching(probes, others, PROFILE_PAIR), settings.matcher, threshold)
     new_links = materialize(scored.select(*PROFILE_SCORE_COLUMNS))
 

@@ -8,7 +8,7 @@ wherever they can say the same.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import chain, groupby, islice, repeat
+from itertools import chain, groupby, islice, repeat, starmap
 from operator import itemgetter
 from typing import Any
 
@@ -31,7 +31,7 @@ Rows = Iterable[Sequence[Any]]
 
 def flat_map(rows: DataFrame, function: Callable[..., Rows], schema: str) -> DataFrame:
     """Call ``function`` with the columns of each row; it returns or yields rows of ``schema``."""
-    return _map_partitions(rows, lambda part: (out for row in part for out in function(*row)), schema)
+    return _map_partitions(rows, lambda part: chain.from_iterable(starmap(function, part)), schema)
 
 
 def group_reduce(
@@ -148,7 +148,7 @@ def reduce_by_key(
 def _map_partitions(
     rows: DataFrame, function: Callable[[Iterator[tuple]], Rows], schema: str | StructType
 ) -> DataFrame:
-    """Stream each partition through ``function`` as tuples, a batch at a time in both directions."""
+    """Stream each partition through ``function`` as tuples, a batch at a time."""
     struct = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     arrow_schema = to_arrow_schema(struct)
 

@@ -29,7 +29,7 @@ class RecordIndex:
         self._known = materialize(comparable(contenders, settings))
 
     def best_matches(self, probes: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """Each probe with each of its best matches above ``threshold``, or with nulls if it has none.
+        """Each probe with each of its best matches above ``threshold``, or once with nulls.
 
         Probes have a unique ``id`` and are not compared with each other. Adds ``match_rank``,
         ``score``, and the known record's uncompared columns with the prefix ``match_``.
@@ -103,7 +103,8 @@ def agreement_of_sources(clustered: DataFrame, source: str, fields: Sequence[str
 
 def overlap_of_sources(clustered: DataFrame, source: str) -> DataFrame:
     """For each two sources with a common cluster: how many clusters each covers, and both."""
-    covers = materialize(clustered.select("entity_id", F.col(source).alias("id")).dropna().distinct())
+    covers = clustered.select("entity_id", F.col(source).alias("id"))
+    covers = materialize(covers.dropna().distinct())
     totals = covers.groupBy("id").agg(F.expr("count(*) AS n_sites"))
     shared = materialize(pairs_within_blocks(covers, ["entity_id"]).groupBy("id_a", "id_b").count())
     return with_both_records(shared, totals).selectExpr(

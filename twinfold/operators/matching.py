@@ -90,7 +90,9 @@ def score_candidates(
     return with_score(pairs, settings.matcher, above)
 
 
-def score_profiles(profiled: DataFrame, settings: Settings, above: float | None = None) -> DataFrame:
+def score_profiles(
+    profiled: DataFrame, settings: Settings, above: float | None = None
+) -> DataFrame:
     """Score the candidate pairs of profiles. ``id_a = id_b`` gives the score among its copies."""
     scored = score_candidates(representatives(profiled), settings, above, PROFILE_PAIR)
     return scored.select(*PROFILE_SCORE_COLUMNS)

@@ -40,7 +40,8 @@ def transliterate(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     spark = rows.sparkSession
     columns = [identifier(field) for field in fields]
     foreign = [F.expr(f"if(octet_length({c}) > length({c}), {c}, null)") for c in columns]
-    units = rows.select(F.explode(F.regexp_extract_all(F.concat_ws(" ", *foreign), F.lit(_UNIT), 0)))
+    found = F.regexp_extract_all(F.concat_ws(" ", *foreign), F.lit(_UNIT), 0)
+    units = rows.select(F.explode(found))
     table = _spellings(spark, [unit for (unit,) in units.distinct().collect()])
     spellings = spark.sparkContext.broadcast(table)
 

@@ -48,7 +48,7 @@ def top_words_document(counts: DataFrame, limit: int) -> DataFrame:
         .selectExpr(
             "top.word AS words",
             "top.occurrences AS counts",
-            "to_json(struct(map_from_arrays(top.word, top.occurrences) AS word_counts)) AS response",
+            "to_json(map('word_counts', map_from_arrays(top.word, top.occurrences))) AS response",
         )
     )
 
@@ -74,7 +74,9 @@ def frequent_words(documents: DataFrame, text: str, share: float) -> DataFrame:
         return sketches.selectExpr("string(null) AS word", "n_words AS approx_occurrences")
     merged = f"approx_top_k_combine(sketch, {tracked})"
     return (
-        sketches.selectExpr(f"approx_top_k_estimate({merged}, {reported}) AS top", "sum(n_words) AS n")
+        sketches.selectExpr(
+            f"approx_top_k_estimate({merged}, {reported}) AS top", "sum(n_words) AS n"
+        )
         .selectExpr("inline(top)", "n")
         .where(F.col("count") >= F.col("n") * (0.75 * share))
         .selectExpr("item AS word", "count AS approx_occurrences")

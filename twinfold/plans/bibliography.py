@@ -123,7 +123,8 @@ def publication_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     records = _matchable(_entries(spark, data_dir), read_lookups(spark, data_dir))
     by_key = with_feature_inputs(records.withColumn("id", F.col("pkey")), PUBLICATION_SIMILARITIES)
     pairs = read_table(spark, data_dir, "publication_pairs")
-    both = with_both_records(pairs.selectExpr("pair_no", "key1 AS id_a", "key2 AS id_b"), by_key.hint("merge"))
+    pairs = pairs.selectExpr("pair_no", "key1 AS id_a", "key2 AS id_b")
+    both = with_both_records(pairs, by_key.hint("merge"))
     return with_features(both, PUBLICATION_SIMILARITIES).selectExpr(
         "pair_no",
         *(feature.name for feature in PUBLICATION_SIMILARITIES),
@@ -164,7 +165,7 @@ def publication_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame
 def deduplicate_publications(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Group all entries into works with a classifier trained on the labelled pairs; store the map."""
+    """Group all entries into works with a classifier trained on the labels, and store the map."""
     records = _matchable(_entries(spark, data_dir), read_lookups(spark, data_dir))
     matcher = fit_to_labels(records, _training_pairs(spark, data_dir), PUBLICATION_FEATURES)
     clustered = cluster(records, Settings(PUBLICATION_RULES, scoped=True, matcher=matcher))
@@ -180,7 +181,8 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _matchable(entries: DataFrame, lookups: bibliography.Lookups) -> DataFrame:
     """The comparable records, materialized, with their ``pid`` as ``id``."""
-    return materialize(bibliography.comparable_entries(entries, lookups).selectExpr("pid AS id", "*"))
+    records = bibliography.comparable_entries(entries, lookups)
+    return materialize(records.selectExpr("pid AS id", "*"))
 
 
 def _validated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ LOOKUP_ROWS = union_all(f"SELECT '{name}' AS lookup_name, id, name FROM {name}"
 
 PAIR_STATUSES = """
 WITH pairs AS (
-    SELECT *, list_name = 'train' AS training, least(key1, key2) AS low, greatest(key1, key2) AS high
+    SELECT *, list_name = 'train' AS training,
+           least(key1, key2) AS low, greatest(key1, key2) AS high
     FROM publication_pairs
 )
 SELECT pair_no, list_name,

@@ -56,8 +56,10 @@ def cluster_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def canonical_records(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Merge each cluster into one best record; store these sites and the map from records to them."""
+def canonical_records(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Merge each cluster into one best record; store these sites and each record's site."""
     clustered = materialize(_clustered(spark, data_dir, "source_name"))
     sites = clustering.canonical_records(clustered, MATCH_FIELDS, listed="source_name")
     store = open_store(spark, store_dir)

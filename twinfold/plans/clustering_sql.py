@@ -36,7 +36,8 @@ GROUP BY id, entity_id, cluster_size
 DUPLICATE_SETS = f"""
 SELECT entity_id, row_number() OVER (ORDER BY entity_id) - 1 AS set_no, cluster_size,
        list_sort(list_distinct(list(id))) AS member_ids, count(score) AS n_links,
-       min(score) AS weakest_score, count(score) / (cluster_size * (cluster_size - 1) / 2) AS density
+       min(score) AS weakest_score,
+       count(score) / (cluster_size * (cluster_size - 1) / 2) AS density
 FROM ({CLUSTERS}) LEFT JOIN ({LINKS}) ON id_a = id
 WHERE cluster_size > 1
 GROUP BY entity_id, cluster_size

@@ -10,6 +10,7 @@ from twinfold.operators import evaluation
 from twinfold.operators.clustering import cluster
 from twinfold.plans.listings import listing_records, load_records
 from twinfold.plans.presets import LISTING_RULES, LISTING_SETTINGS, MATCH_FIELDS
+from twinfold.session import materialize
 from twinfold.sources.tables import read_table
 
 _METRICS = ("n_found", "n_true", "true_positives", "pair_precision", "pair_recall")
@@ -26,7 +27,7 @@ def true_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The right, wrong and missed pairs. A null score means that blocking never proposed the pair."""
+    """The right, wrong and missed pairs. A pair that blocking never proposed has a null score."""
     records = load_records(spark, data_dir)
     clustered = cluster(records, LISTING_SETTINGS)
     checked = clustered.join(_checked_ids(spark, data_dir), "id", "left_semi")
@@ -53,7 +54,8 @@ def threshold_sweep(
 
 def evaluate_field_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well plain equality in one field identifies sites, as a baseline for any matcher."""
-    checked = listing_records(spark, data_dir).join(_checked_ids(spark, data_dir), "id", "left_semi")
+    records = listing_records(spark, data_dir)
+    checked = materialize(records.join(_checked_ids(spark, data_dir), "id", "left_semi"))
     baselines = evaluation.field_baselines(checked, MATCH_FIELDS, load_truth(spark, data_dir))
     return baselines.select("field_name", *_METRICS)
 

@@ -70,7 +70,7 @@ GROUP BY rule_name
 _SWEEP_ROWS = union_all(
     f"""
     (WITH clusters AS (
-         {components_of("SELECT DISTINCT id FROM listings", f"FROM scores WHERE score > {pct} / 100")}
+         {components_of(LISTING_RECORDS, f"FROM scores WHERE score > {pct} / 100")}
      )
      SELECT {pct} AS threshold_pct,
             (SELECT count(DISTINCT entity_id) FROM clusters) AS n_clusters,

@@ -40,7 +40,8 @@ def feed_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None
     if not store.exists(incremental.RECORDS):
         store.create(incremental.RECORDS, listing_records(spark, data_dir).select(*columns))
     stored = store.read(incremental.RECORDS)
-    merged = materialize(incremental.with_outcome(_delivered(spark, data_dir), stored, RECORD_FIELDS))
+    delivered = _delivered(spark, data_dir)
+    merged = materialize(incremental.with_outcome(delivered, stored, RECORD_FIELDS))
     changed = merged.where("outcome <> 'unchanged'").select(*columns)
     store.commit({incremental.RECORDS: Upsert(changed, ["id"])})
     return (

@@ -77,7 +77,7 @@ FROM ({keys_of("FROM lines")}) line JOIN ({BLOCK_KEYS}) known USING (block_key)
 FEED_MATCHES = f"""
 WITH lines AS (SELECT * REPLACE (line_no AS id) FROM ({ACCEPTED_LINES}))
 SELECT id_a AS line_no,
-       (row_number() OVER (PARTITION BY id_a ORDER BY round(score, 9) DESC, id_b))::INT AS match_rank,
+       row_number() OVER (PARTITION BY id_a ORDER BY round(score, 9) DESC, id_b)::INT AS match_rank,
        id_b AS match_id, score
 FROM ({scores_of(features_of(_LINE_CANDIDATES, "FROM lines", LISTING_RECORDS))})
 WHERE is_match

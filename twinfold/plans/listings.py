@@ -37,15 +37,16 @@ def load_records(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
 
 def transliterate_all_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's name and address, and beside them their cleaned spellings in ASCII."""
-    spelled = ["site_name_ascii", "address_ascii"]
+    fields = ["site_name", "address"]
+    spelled = [f"{field}_ascii" for field in fields]
     listings = spread_scan(read_table(spark, data_dir, "listings"), "row_no").selectExpr(
-        "row_no", "id", "site_name", "address", "site_name AS site_name_ascii", "address AS address_ascii"
+        "row_no", "id", *fields, *(f"{field} AS {field}_ascii" for field in fields)
     )
     return clean_fields(transliterate(listings, spelled), spelled)
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, distinct and most frequent values per field, to spot placeholders and weak fields."""
+    """Missing, distinct and top values per field, to spot placeholders and weak fields."""
     return profile_fields(read_table(spark, data_dir, "listings"), LISTING_FIELDS)
 
 

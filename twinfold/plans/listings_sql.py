@@ -6,7 +6,7 @@ from twinfold.plans.presets import LISTING_FIELDS, MATCH_FIELDS
 def cleaned(value: str) -> str:
     """SQL for the cleaned form of a text expression."""
     text = rf"regexp_replace({value}, '\r\n?', chr(10), 'g')"
-    unaccented = r"lambda c: CASE WHEN regexp_matches(c, '\p{Latin}') THEN strip_accents(c) ELSE c END"
+    unaccented = r"lambda c: if(regexp_matches(c, '\p{Latin}'), strip_accents(c), c)"
     text = f"lower(array_to_string(list_transform(string_split({text}, ''), {unaccented}), ''))"
     text = rf"regexp_replace({text}, '[\x{{0300}}-\x{{036f}}]', '', 'g')"
     text = f"replace(replace(replace({text}, 'ß', 'ss'), 'æ', 'ae'), 'œ', 'oe')"
@@ -40,7 +40,7 @@ QUALIFY row_no = max(row_no) OVER (PARTITION BY id)
 
 FIELD_PROFILE = f"""
 WITH raw AS (
-    {union_all(f"SELECT '{name}' AS field_name, {name} AS raw FROM listings" for name in LISTING_FIELDS)}
+    {union_all(f"SELECT '{f}' AS field_name, {f} AS raw FROM listings" for f in LISTING_FIELDS)}
 ),
 cells AS (SELECT *, {cleaned("raw")} AS clean FROM raw),
 top AS (

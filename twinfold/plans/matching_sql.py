@@ -23,7 +23,7 @@ def edit_similarity(field: str) -> str:
 
 
 def features_of(pairs: str, left: str, right: str) -> str:
-    """SQL for the features of pairs whose ids name records of the queries ``left`` and ``right``."""
+    """SQL for the features of pairs of records from the queries ``left`` and ``right``."""
     return f"""
     SELECT id_a, id_b,
            {edit_similarity("site_name")} AS name_sim,

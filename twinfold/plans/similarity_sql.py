@@ -21,7 +21,8 @@ WITH weights AS (
     GROUP BY id, token, idf
 ),
 units AS (
-    SELECT id, token, weight / sqrt(sum(weight * weight) OVER (PARTITION BY id)) AS unit FROM weights
+    SELECT id, token, weight / sqrt(sum(weight * weight) OVER (PARTITION BY id)) AS unit
+    FROM weights
 )
 SELECT a.id AS id_a, b.id AS id_b, sum(a.unit * b.unit) AS cosine
 FROM units a JOIN units b USING (token)

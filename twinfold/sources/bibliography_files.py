@@ -58,7 +58,11 @@ def read_pair_lists(
         number = "pair_no" if "pair_no" in rows.columns else "null"
         label = "label" if "label" in rows.columns else "null"
         return rows.withColumn("list_name", F.lit(name)).selectExpr(
-            f"bigint({number}) AS pair_no", "list_name", "key1", "key2", f"boolean({label}) AS label"
+            f"bigint({number}) AS pair_no",
+            "list_name",
+            "key1",
+            "key2",
+            f"boolean({label}) AS label",
         )
 
     pairs = reduce(DataFrame.union, (read(*entry) for entry in files.items()))

@@ -15,7 +15,7 @@ from twinfold.sources.tables import SCHEMAS
 def arriving_rows(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that appear in ``folder``, as a stream with the schema of an input table."""
+    """The Parquet files that appear in ``folder``, as a stream with an input table's schema."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

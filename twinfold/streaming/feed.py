@@ -34,7 +34,7 @@ _UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(sent_at) / 86400)))"
 def maintain_records(
     lines: DataFrame, store: TableStore, fields: Sequence[str], interval: str | None = None
 ) -> StreamingQuery:
-    """Keep in ``records`` the highest-numbered line of each id, and bad lines in ``rejected_lines``."""
+    """Keep each id's highest-numbered line in ``records``, and bad lines in ``rejected_lines``."""
 
     def changes_for(parsed: DataFrame) -> dict[str, Change]:
         accepted = accepted_records(parsed, ["source_name", *fields])
@@ -94,11 +94,12 @@ def maintain_decisions(
     settings: Settings,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append to ``decisions`` each good line's best match in ``clustered`` and its entity, or nulls."""
+    """Append to ``decisions`` each good line's best match in ``clustered``, with its entity."""
     index = RecordIndex(clustered.select("id", "entity_id", *settings.fields), settings, n_best=1)
 
     def changes_for(parsed: DataFrame) -> dict[str, Change]:
-        probes = accepted_records(parsed, fields).selectExpr("line_no AS id", "id AS own_id", *fields)
+        accepted = accepted_records(parsed, fields)
+        probes = accepted.selectExpr("line_no AS id", "id AS own_id", *fields)
         decisions = index.best_matches(materialize(probes)).selectExpr(
             "id AS line_no", "own_id AS id", "match_id", "match_entity_id AS entity_id", "score"
         )

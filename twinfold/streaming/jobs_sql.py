@@ -7,7 +7,8 @@ from twinfold.plans.listings_sql import CLEAN_LISTINGS, LISTING_RECORDS
 
 DAILY_QUALITY = f"""
 WITH keyed AS ({keys_of(f"SELECT * REPLACE (line_no AS id) FROM ({ACCEPTED_LINES})")})
-SELECT make_timestamp(epoch_us(sent_at))::DATE AS sent_day, coalesce(source_name, '') AS source_name,
+SELECT make_timestamp(epoch_us(sent_at))::DATE AS sent_day,
+       coalesce(source_name, '') AS source_name,
        count(*) AS n_lines, count(*) FILTER (status <> 'ok') AS n_rejected,
        count(*) FILTER (status = 'ok' AND line_no NOT IN (SELECT record_id FROM keyed))
            AS n_without_keys

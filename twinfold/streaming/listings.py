@@ -57,7 +57,7 @@ def maintain_clusters(
     threshold: float = THRESHOLD,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the stored clusters equal to those of a full run on the last row, by ``order``, per id."""
+    """Keep the stored clusters equal to a full run's on each id's last row by ``order``."""
 
     def changes_for(rows: DataFrame) -> dict[str, Change]:
         latest = clean_fields(last_row_per_key(rows, "id", order), settings.fields)
