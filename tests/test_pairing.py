@@ -122,6 +122,12 @@ def test_copies_are_grouped_where_that_pays(spark, value, n_profiles):
     assert representatives(profiled).agg(F.count("*"), F.sum("copies")).first() == (n_profiles, 200)
 
 
+def test_a_large_group_of_copies_is_formed_without_the_small_ones(spark):
+    records = spark.range(2000).withColumn("v", F.expr("least(greatest(id, 499), 1998)"))
+    repeated = representatives(with_profiles(records, ["v"])).where("copies > 1")
+    assert bag(repeated.select("id", "copies")) == bag([(0, 500)])
+
+
 def test_pairs_of_profiles_expand_to_pairs_of_records(spark):
     values = [(number, "a" if number % 2 else "b") for number in range(15)] + [(15, "c")]
     profiled = group_copies(literal_rows(spark, values, "id bigint, v string"), ["v"])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinfold.operators.clustering import THRESHOLD, follow_links
-from twinfold.operators.components import NotConvergedError, connected_components
+from twinfold.operators.components import connected_components
 from twinfold.operators.copies import representatives, with_profiles
 from twinfold.operators.frames import from_both_ends
 from twinfold.operators.keyed import group_reduce
@@ -28,8 +28,7 @@ from twinfold.operators.skew import broadcast_if_small, spread_to_members, with_
 from twinfold.session import materialize, materialize_counted
 from twinfold.settings import Settings
 
-EDGES_IN_MEMORY = 200_000
-MAX_STEPS = 1_000
+EDGES_IN_MEMORY = 1_000_000
 
 _AFFINITY = "round(total / copies_a / copies_b, 9)"
 _EDGE = ["id_a", "id_b", "copies_a", "copies_b", "total"]
@@ -73,7 +72,7 @@ def _merge_steps(
 ) -> Iterator[DataFrame]:
     """Yield tables of renamings, to be applied in turn: cluster ``id`` ``joins`` another."""
     finish = partial(_merge_in_memory, threshold=threshold)
-    for _ in range(MAX_STEPS):
+    while True:
         inside = with_both_records(edges, components).where("component_a = component_b")
         edges = materialize(inside.selectExpr(*_EDGE, "component_a AS component"))
         sizes = edges.groupBy("component").count()
@@ -88,7 +87,6 @@ def _merge_steps(
         yield merges.select("id", "joins")
         edges = materialize(_contract(edges, merges), as_table=True)
         components = materialize(connected_components(edges.where(f"{_AFFINITY} > {threshold}")))
-    raise NotConvergedError(f"Average linkage is unfinished after {MAX_STEPS} steps.")
 
 
 def _mutual_favourites(edges: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from twinfold.operators.pairing import BAND_ROWS
 from twinfold.operators.skew import MAX_BROADCAST_ROWS, with_group_totals
 from twinfold.session import materialize, materialize_observed, shuffle_partitions
 
-LARGE_GROUP = 16
+LARGE_GROUP = 200
 MAX_MEAN_COPIES = 1.5
 
 # Two different profiles once, and a profile with itself if it stands for pairs of its own copies.

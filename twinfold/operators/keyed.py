@@ -13,7 +13,7 @@ from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -47,7 +47,7 @@ def group_reduce(
 
     Set ``neighbours_only`` if the function does nothing but compare each row with the one before
     it. A key with more than ``group_rows`` rows is then cut into runs that overlap by one row and
-    are handled side by side.
+    are handled side by side, and a key with a single row never reaches Python.
     """
     if neighbours_only and order is None:
         raise ValueError("Rows have neighbours only if an order column is given.")
@@ -66,7 +66,11 @@ def group_reduce(
         packed = rows.join(large, is_large, "left_semi").select(F.struct("*").alias("row"))
         cut = overlapping_runs(packed, [f"row.{name}" for name in ordering], 1, group_rows)
         runs = runs.join(large, is_large, "left_anti").union(cut.select("row.*", "run"))
-    grouped = runs.repartition(key, "_run").sortWithinPartitions(key, "_run", *ordering[1:])
+    runs = runs.repartition(key, "_run")
+    if neighbours_only:
+        size = F.count("*").over(Window.partitionBy(key, "_run"))
+        runs = runs.withColumn("_size", size).where("_size > 1").drop("_size")
+    grouped = runs.sortWithinPartitions(key, "_run", *ordering[1:])
     return _map_partitions(grouped, reduce_groups, schema)
 
 
