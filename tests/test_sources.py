@@ -20,7 +20,7 @@ from twinfold.sources.json_files import read_json_columns, read_json_records
 from twinfold.sources.store import Append, Replace, TableExistsError, TableStore, Upsert
 
 TEXTS = ['a "b", c', '""', '"', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", " 00601 ", " "]
-TEXTS += ["#1", "é😀"]
+TEXTS += ["#1", "é😀", "a,\0b"]
 NUMBERED = [*enumerate(TEXTS), (98, None)]
 
 

@@ -2,6 +2,7 @@
 
 Each function returns changes for one ``TableStore.commit``, so its tables change together or not
 at all. Only what a delivery touches is compared and written; the stored tables are just scanned.
+An update must be given the settings and the threshold with which the tables were first made.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ from twinfold.functions.quoting import identifier
 from twinfold.operators.blocking import with_keys
 from twinfold.operators.copies import PROFILE_PAIR, representatives
 from twinfold.operators.frames import with_computed_once
-from twinfold.operators.pairing import pairs_sharing_keys, with_both_records
+from twinfold.operators.pairing import pairs_sharing_keys, records_in_pairs, with_both_records
 from twinfold.session import materialize
 from twinfold.settings import Matcher, Settings
 
@@ -34,8 +34,8 @@ def compare_listed_pairs(
     pairs: DataFrame, records: DataFrame, features: Sequence[Feature], how: str = "inner"
 ) -> DataFrame:
     """Add the features to a list of ``id_a`` and ``id_b``; ``how='left'`` keeps unknown ids."""
-    inputs = dict.fromkeys(identifier(feature.input_name) for feature in features)
-    prepared = materialize(with_feature_inputs(records, features).select("id", *inputs))
+    pairs = materialize(pairs)
+    prepared = with_feature_inputs(records_in_pairs(records, pairs), features)
     compared = with_features(with_both_records(pairs, prepared.hint("merge"), how), features)
     return compared.select(*pairs.columns, *(identifier(feature.name) for feature in features))
 

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from twinfold.operators.frames import unnest, with_suffix
 from twinfold.operators.skew import (
-    broadcast_if_small,
+    broadcast_heaviest,
     estimate_counts,
     frequent_keys,
     key_set,
     salted_join,
 )
-from twinfold.session import materialize, materialize_observed, shuffle_partitions
+from twinfold.session import materialize, shuffle_partitions
 
 BAND_ROWS = 400
 COMPARISONS_PER_TASK = 5_000_000
@@ -133,14 +133,12 @@ def _block_sizes(rows: DataFrame, block: Sequence[str], side: str, band_rows: in
 
 def _large_blocks(sizes: DataFrame, band_rows: int) -> tuple[DataFrame | None, int]:
     """The sizes of the blocks that need tiles, if any, and a number of tasks for the join."""
-    large, found = materialize_observed(
+    large, comparisons = broadcast_heaviest(
         sizes.where(f"greatest(_rows_a, _rows_b) > {band_rows}"),
-        blocks=F.expr("count(*)"),
-        comparisons=F.expr("coalesce(sum(double(_rows_a) * _rows_b), 0)"),
+        "greatest(_rows_a, 1) * greatest(_rows_b, 1)",
     )
-    needed = min(int(found["comparisons"] / COMPARISONS_PER_TASK), MAX_TASKS)
-    tasks = max(shuffle_partitions(sizes.sparkSession), needed)
-    return broadcast_if_small(large, found["blocks"]) if found["blocks"] else None, tasks
+    needed = min(int(comparisons / COMPARISONS_PER_TASK), MAX_TASKS)
+    return large, max(shuffle_partitions(sizes.sparkSession), needed)
 
 
 def _with_bands(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinfold.session import materialize_counted, shuffle_partitions
+from twinfold.session import materialize_counted, materialize_observed, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 1_000_000
 SLICE_ROWS = 10_000
@@ -19,6 +19,17 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
 
 
+def broadcast_heaviest(keys: DataFrame, weight: str) -> tuple[DataFrame | None, float]:
+    """Mark heavy keys for broadcast, or give None if there are none; and their total ``weight``.
+
+    A key must hold 1 / ``MAX_BROADCAST_ROWS`` of the total, so there cannot be more than that
+    many. Any lighter key is too small a part of the work to need special care.
+    """
+    keys, found = materialize_observed(keys, total=F.expr(f"coalesce(sum({weight}), 0D)"))
+    heaviest = keys.where(F.expr(weight) >= found["total"] / MAX_BROADCAST_ROWS)
+    return F.broadcast(heaviest) if found["total"] else None, found["total"]
+
+
 def key_set(keys: DataFrame) -> DataFrame:
     """Distinct ids or hashes, prepared for the right side of semi and anti joins.
 
@@ -41,10 +52,8 @@ def frequent_keys(rows: DataFrame, *hashes: Column, limit: int = SLICE_ROWS) ->
     """Each ``_key_hash`` with more than about ``limit`` rows, and its ``_slices``; or None."""
     hashed = rows.select(F.explode(F.array(*hashes)).alias("_key_hash"))
     counts = estimate_counts(hashed, ["_key_hash"], limit).where(f"count > {limit}")
-    frequent, n_keys = materialize_counted(
-        counts.selectExpr("_key_hash", f"ceil(count / {limit}) AS _slices")
-    )
-    return broadcast_if_small(frequent, n_keys) if n_keys else None
+    sliced = counts.selectExpr("_key_hash", f"ceil(count / {limit}) AS _slices")
+    return broadcast_heaviest(sliced, "_slices")[0]
 
 
 def salted_join(
