@@ -99,3 +99,14 @@ def test_average_linkage_of_components_too_large_for_memory(spark, odd, merged_o
     records = load_records(spark, odd.path)
     found = cluster_by_average_linkage(records, LISTING_SETTINGS, edges_in_memory=20)
     assert bag(found) == merged_one_at_a_time
+
+
+def test_misspellings_of_one_site_merge_without_a_step_each(spark):
+    # One made-up name, three times as it is and then with every kind of one-letter typo.
+    name = "oak hill nursery"
+    names = [name] * 3 + [name[:i] + c + name[i + 1 :] for i in range(16) for c in "0123456789"]
+    rows = [(n, spelled, "1 main st", "00601", "555-0100") for n, spelled in enumerate(names)]
+    schema = "id bigint, site_name string, address string, zip string, phone string"
+    records = literal_rows(spark, rows, schema)
+    found = cluster_by_average_linkage(records, LISTING_SETTINGS, edges_in_memory=20)
+    assert bag(found) == bag((n, 0, len(rows), 0) for n in range(len(rows)))

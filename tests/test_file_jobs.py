@@ -9,6 +9,7 @@ import pytest
 
 from tests.helpers import bag, f1_score, read_csv_folder, write_csv_file
 from twinfold import cli
+from twinfold.functions.block_rules import KeyPart, conjunction
 from twinfold.operators.training import TooFewLabelsError
 from twinfold.plans import (
     bibliography,
@@ -19,6 +20,7 @@ from twinfold.plans import (
     words,
 )
 from twinfold.plans.matching import save_listing_settings
+from twinfold.settings import Settings, save_settings
 from twinfold.sources.tables import LOOKUPS, read_table
 
 HEADER = ["Id", "Site name", "Address", "Zip", "Phone", "Extra. notes"]
@@ -180,3 +182,12 @@ def test_the_command_line_passes_options_to_a_job(spark, small, tmp_path):
     cli.main(["top_words_json", *options], spark)
     [row] = pq.read_table(tmp_path / "top").to_pylist()
     assert len(json.loads(row["response"])["word_counts"]) == 3
+
+
+def test_the_command_line_loads_saved_settings(spark, small, tmp_path):
+    save_settings(spark, str(tmp_path), Settings((conjunction(KeyPart("zip", "digits")),), True))
+    options = ["--data-dir", small.path, "--settings", str(tmp_path)]
+    cli.main(["blocking_quality", *options, "--save-to", str(tmp_path / "rated")], spark)
+    one, other = pq.read_table(tmp_path / "rated").to_pylist()
+    assert {one.pop("rule_name"), other.pop("rule_name")} == {"zip.digits", "all"}
+    assert one == other

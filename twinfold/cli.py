@@ -27,6 +27,7 @@ from twinfold.plans import (
     words,
 )
 from twinfold.session import build_session
+from twinfold.settings import Settings, load_settings
 from twinfold.streaming import jobs as streams
 
 _JOB_MODULES = (
@@ -52,6 +53,7 @@ _OPTION_STYLES: dict[Any, dict[str, Any]] = {
     float: {"type": float},
     bool: {"action": "store_true"},
     Sequence[int]: {"type": int, "nargs": "+"},
+    Settings: {"metavar": "DIR", "help": "saved settings to use instead of the ready-made ones"},
 }
 
 
@@ -90,7 +92,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save_to")
-    result = job(spark or build_session(), **options)
+    spark = spark or build_session()
+    if "settings" in options:
+        options["settings"] = load_settings(spark, options["settings"])
+    result = job(spark, **options)
     if not isinstance(result, DataFrame):
         print(result)
     elif save_to:

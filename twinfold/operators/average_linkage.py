@@ -24,7 +24,13 @@ from twinfold.operators.frames import from_both_ends
 from twinfold.operators.keyed import group_reduce
 from twinfold.operators.matching import score_profiles
 from twinfold.operators.pairing import with_both_records
-from twinfold.operators.skew import broadcast_if_small, spread_to_members, with_group_totals
+from twinfold.operators.skew import (
+    broadcast_if_small,
+    key_set,
+    look_up,
+    spread_to_members,
+    with_group_totals,
+)
 from twinfold.session import materialize, materialize_counted
 from twinfold.settings import Settings
 
@@ -55,7 +61,7 @@ def cluster_by_average_linkage(
 
     named = linked.selectExpr("id AS profile_id", "copies", "id")
     for merges in _merge_steps(edges, linked.select("id", "component"), threshold, edges_in_memory):
-        renamed = named.join(merges, "id", "left")
+        renamed = look_up(named, merges, ["id"])
         named = materialize(renamed.selectExpr("profile_id", "copies", "coalesce(joins, id) AS id"))
     sized = with_group_totals(named, ["id"], "profile_id", size=F.sum("copies"))
     sized = sized.withColumnRenamed("id", "name")
@@ -83,12 +89,44 @@ def _merge_steps(
         if not n_large:
             return
         edges = edges.join(large, "component", "left_semi")
+        foregone = materialize(_foregone_merges(edges, threshold))
+        yield foregone.select("id", "joins")
+        edges = edges.join(key_set(foregone.select("component")), "component", "left_anti")
         merges = materialize(_mutual_favourites(edges.where(f"{_AFFINITY} > {threshold}")))
         yield merges.select("id", "joins")
         edges = materialize(_contract(edges, merges), as_table=True)
         components = materialize(connected_components(edges.where(f"{_AFFINITY} > {threshold}")))
 
 
+def _foregone_merges(edges: DataFrame, threshold: float) -> DataFrame:
+    """The members of each component that ends as one cluster in whatever order it merges.
+
+    A group of copies with its misspellings is of this kind, and would take one step per member.
+    Call the largest member the hub. If every other member's scores to the hub exceed the threshold
+    by more than all its scores fall short of it, no cluster that holds the hub can stop growing.
+    """
+    bar = f"{threshold + 1e-9}D"
+    ends = from_both_ends(edges, "id", "copies")
+    members = ends.groupBy("component", "id", "copies").agg(
+        F.expr(f"sum(least(total / copies, {bar} * other_copies)) AS reached")
+    )
+    totals = {
+        "hub": F.expr("max(struct(copies, id)).id"),
+        "size": F.sum("copies"),
+        "joins": F.min("id"),
+    }
+    members = materialize(with_group_totals(materialize(members), ["component"], "id", **totals))
+    hubs = key_set(members.selectExpr("hub AS other_id"))
+    surpluses = ends.join(hubs, "other_id", "left_semi").selectExpr(
+        "id", f"total / copies - {bar} * other_copies AS surplus"
+    )
+    shortfall = f"greatest({bar} * (size - copies) - reached, 0)"
+    doubtful = members.join(surpluses, "id", "left").where(
+        f"id <> hub AND coalesce(surplus, 0) <= {shortfall}"
+    )
+    return members.join(key_set(doubtful.select("component")), "component", "left_anti")
+
+
 def _mutual_favourites(edges: DataFrame) -> DataFrame:
     """Both ends of each pair of clusters that prefer each other, with their merged name and size.
 

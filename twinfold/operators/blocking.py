@@ -17,11 +17,6 @@ from twinfold.operators.skew import broadcast_if_small, first_per_group
 from twinfold.session import materialize, materialize_counted
 from twinfold.settings import Settings
 
-_SHARED_KEYS = "array_distinct(flatten(rule_keys))"
-_SCOPED_KEYS = (
-    "flatten(transform(rule_keys, (keys, rule) -> transform(keys, key -> concat(rule, ':', key))))"
-)
-
 
 def with_key_parts(
     records: DataFrame, rules: Sequence[BlockRule]
@@ -40,9 +35,17 @@ def with_rule_keys(records: DataFrame, rules: Sequence[BlockRule]) -> DataFrame:
     return with_parts.withColumn("rule_keys", rule_keys).drop(*columns.values())
 
 
+def all_keys_sql(scoped: bool) -> str:
+    """SQL for the distinct keys in ``rule_keys``, led by their rule's number if ``scoped``."""
+    if not scoped:
+        return "array_distinct(flatten(rule_keys))"
+    numbered = "(keys, rule) -> transform(keys, key -> concat(rule, ':', key))"
+    return f"flatten(transform(rule_keys, {numbered}))"
+
+
 def with_keys(records: DataFrame, rules: Sequence[BlockRule], scoped: bool = False) -> DataFrame:
-    """Add ``keys``: the distinct keys of all rules, led by their rule's number if ``scoped``."""
-    keys = F.expr(_SCOPED_KEYS if scoped else _SHARED_KEYS)
+    """Add ``keys``: one array of the record's keys under all rules."""
+    keys = F.expr(all_keys_sql(scoped))
     return with_rule_keys(records, rules).withColumn("keys", keys).drop("rule_keys")
 
 

@@ -7,60 +7,76 @@ from pyspark.sql import functions as F
 
 from twinfold.operators import clustering
 from twinfold.operators.average_linkage import cluster_by_average_linkage
-from twinfold.operators.clustering import THRESHOLD
+from twinfold.operators.clustering import THRESHOLD, cluster
 from twinfold.operators.linkage import agreement_of_sources, overlap_of_sources
 from twinfold.operators.rule_statistics import keys_across_entities
 from twinfold.plans.listings import load_records
 from twinfold.plans.presets import LISTING_SETTINGS, MATCH_FIELDS
 from twinfold.session import materialize
+from twinfold.settings import Settings
 from twinfold.sources.store import Replace, open_store
 
 SITES = "sites"
 RECORD_ENTITIES = "record_entities"
 
 
-def cluster_records(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+def cluster_records(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = THRESHOLD,
+    settings: Settings = LISTING_SETTINGS,
+) -> DataFrame:
     """Partition the records into entities by following every match above the threshold."""
-    clustered = clustering.cluster(load_records(spark, data_dir), LISTING_SETTINGS, threshold)
+    clustered = cluster(load_records(spark, data_dir), settings, threshold)
     return clustered.select("id", "entity_id", "cluster_size")
 
 
-def cluster_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_confidence(
+    spark: SparkSession, data_dir: str, settings: Settings = LISTING_SETTINGS
+) -> DataFrame:
     """How sure each record's place is: its mean link score to the rest of its cluster."""
-    return _clustered(spark, data_dir).select("id", "entity_id", "n_links", "confidence_score")
+    clustered = cluster(load_records(spark, data_dir), settings)
+    return clustered.select("id", "entity_id", "n_links", "confidence_score")
 
 
 def cluster_average_linkage(
-    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = THRESHOLD,
+    settings: Settings = LISTING_SETTINGS,
 ) -> DataFrame:
     """Cluster by average linkage, so that one weak chain of matches does not merge two sites."""
-    return cluster_by_average_linkage(load_records(spark, data_dir), LISTING_SETTINGS, threshold)
+    return cluster_by_average_linkage(load_records(spark, data_dir), settings, threshold)
 
 
-def duplicate_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_sets(
+    spark: SparkSession, data_dir: str, settings: Settings = LISTING_SETTINGS
+) -> DataFrame:
     """Each set of duplicates with its members and the strength of its links."""
-    profiled, links = clustering.link_records(load_records(spark, data_dir), LISTING_SETTINGS)
+    profiled, links = clustering.link_records(load_records(spark, data_dir), settings)
     return clustering.duplicate_sets(clustering.follow_links(profiled, links), links)
 
 
-def cluster_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_size_histogram(
+    spark: SparkSession, data_dir: str, settings: Settings = LISTING_SETTINGS
+) -> DataFrame:
     """Clusters by size, to see how many sites there are and whether a cluster has run away."""
-    return (
-        _clustered(spark, data_dir, "n_rows")
-        .groupBy("cluster_size")
-        .agg(
-            F.expr("count_if(id = entity_id) AS n_clusters"),
-            F.expr("count(*) AS n_records"),
-            F.expr("sum(n_rows) AS n_input_rows"),
-        )
+    clustered = cluster(load_records(spark, data_dir, "n_rows"), settings)
+    return clustered.groupBy("cluster_size").agg(
+        F.expr("count_if(id = entity_id) AS n_clusters"),
+        F.expr("count(*) AS n_records"),
+        F.expr("sum(n_rows) AS n_input_rows"),
     )
 
 
 def canonical_records(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    settings: Settings = LISTING_SETTINGS,
 ) -> DataFrame:
     """Merge each cluster into one best record; store these sites and each record's site."""
-    clustered = materialize(_clustered(spark, data_dir, "source_name"))
+    clustered = materialize(cluster(load_records(spark, data_dir, "source_name"), settings))
     sites = clustering.canonical_records(clustered, MATCH_FIELDS, listed="source_name")
     store = open_store(spark, store_dir)
     store.commit(
@@ -72,21 +88,24 @@ def canonical_records(
     return store.read(SITES)
 
 
-def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_overlap(
+    spark: SparkSession, data_dir: str, settings: Settings = LISTING_SETTINGS
+) -> DataFrame:
     """How many real sites each two source lists have in common."""
-    return overlap_of_sources(_clustered(spark, data_dir, "source_name"), "source_name")
+    clustered = cluster(load_records(spark, data_dir, "source_name"), settings)
+    return overlap_of_sources(clustered, "source_name")
 
 
-def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_agreement(
+    spark: SparkSession, data_dir: str, settings: Settings = LISTING_SETTINGS
+) -> DataFrame:
     """How often each source's values equal those of other sources for the same site."""
-    clustered = _clustered(spark, data_dir, "source_name")
+    clustered = cluster(load_records(spark, data_dir, "source_name"), settings)
     return agreement_of_sources(clustered, "source_name", MATCH_FIELDS)
 
 
-def shared_block_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_block_keys(
+    spark: SparkSession, data_dir: str, settings: Settings = LISTING_SETTINGS
+) -> DataFrame:
     """The keys that different sites share, such as switchboard numbers, and what they cost."""
-    return keys_across_entities(_clustered(spark, data_dir), LISTING_SETTINGS.rules)
-
-
-def _clustered(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    return clustering.cluster(load_records(spark, data_dir, *extra), LISTING_SETTINGS)
+    return keys_across_entities(cluster(load_records(spark, data_dir), settings), settings.rules)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from twinfold.operators import evaluation
 from twinfold.operators.clustering import cluster
 from twinfold.plans.listings import listing_records, load_records
-from twinfold.plans.presets import LISTING_RULES, LISTING_SETTINGS, MATCH_FIELDS
+from twinfold.plans.presets import LISTING_SETTINGS, MATCH_FIELDS
 from twinfold.session import materialize
+from twinfold.settings import Settings
 from twinfold.sources.tables import read_table
 
 _METRICS = ("n_found", "n_true", "true_positives", "pair_precision", "pair_recall")
@@ -26,29 +27,36 @@ def true_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.duplicate_pairs(load_truth(spark, data_dir))
 
 
-def pair_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_outcomes(
+    spark: SparkSession, data_dir: str, settings: Settings = LISTING_SETTINGS
+) -> DataFrame:
     """The right, wrong and missed pairs. A pair that blocking never proposed has a null score."""
     records = load_records(spark, data_dir)
-    clustered = cluster(records, LISTING_SETTINGS)
+    clustered = cluster(records, settings)
     checked = clustered.join(_checked_ids(spark, data_dir), "id", "left_semi")
     found = evaluation.duplicate_pairs(evaluation.labelling(checked, "entity_id"))
     outcomes = evaluation.compare_pairs(found, true_pairs(spark, data_dir))
-    return evaluation.with_candidate_score(outcomes, records, LISTING_SETTINGS)
+    return evaluation.with_candidate_score(outcomes, records, settings)
 
 
-def blocking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocking_quality(
+    spark: SparkSession, data_dir: str, settings: Settings = LISTING_SETTINGS
+) -> DataFrame:
     """Per rule and overall: how many comparisons are left, and how many true pairs survive."""
     records = listing_records(spark, data_dir)
-    return evaluation.rate_blocking(records, LISTING_RULES, load_truth(spark, data_dir))
+    return evaluation.rate_blocking(records, settings, load_truth(spark, data_dir))
 
 
 def threshold_sweep(
-    spark: SparkSession, data_dir: str, percents: Sequence[int] = (30, 50, 70, 90)
+    spark: SparkSession,
+    data_dir: str,
+    percents: Sequence[int] = (30, 50, 70, 90),
+    settings: Settings = LISTING_SETTINGS,
 ) -> DataFrame:
     """Precision and recall of the clustering at several thresholds, to choose one."""
     truth, checked = load_truth(spark, data_dir), _checked_ids(spark, data_dir)
     records = load_records(spark, data_dir)
-    swept = evaluation.sweep_thresholds(records, LISTING_SETTINGS, percents, truth, checked)
+    swept = evaluation.sweep_thresholds(records, settings, percents, truth, checked)
     return swept.select("threshold_pct", "n_clusters", "largest_cluster", *_METRICS)
 
 
@@ -60,16 +68,20 @@ def evaluate_field_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.select("field_name", *_METRICS)
 
 
-def entity_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_error_report(
+    spark: SparkSession, data_dir: str, settings: Settings = LISTING_SETTINGS
+) -> DataFrame:
     """For each hand-labelled site, whether clustering got it right, split it or merged it."""
-    clustered = cluster(load_records(spark, data_dir), LISTING_SETTINGS)
+    clustered = cluster(load_records(spark, data_dir), settings)
     verdicts = evaluation.judge_entities(clustered, load_truth(spark, data_dir))
     return verdicts.withColumnRenamed("label", "true_id")
 
 
-def bcubed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def bcubed_scores(
+    spark: SparkSession, data_dir: str, settings: Settings = LISTING_SETTINGS
+) -> DataFrame:
     """Precision and recall per record, which large clusters sway less than those per pair."""
-    clustered = cluster(load_records(spark, data_dir), LISTING_SETTINGS)
+    clustered = cluster(load_records(spark, data_dir), settings)
     return evaluation.bcubed_metrics(clustered, load_truth(spark, data_dir))
 
 

@@ -11,6 +11,7 @@ from twinfold.operators.records import last_row_per_key
 from twinfold.plans.listings import listing_records, load_records
 from twinfold.plans.presets import LISTING_SETTINGS, MATCH_FIELDS, RECORD_FIELDS
 from twinfold.session import materialize
+from twinfold.settings import Settings
 from twinfold.sources.store import Replace, Upsert, open_store
 from twinfold.sources.tables import read_table
 
@@ -52,22 +53,28 @@ def feed_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None
 
 
 def incremental_candidate_pairs(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    settings: Settings = LISTING_SETTINGS,
 ) -> DataFrame:
     """Apply the feed to the stored keys and candidate pairs, and list the pairs that came and went.
 
-    A store without pairs starts from those of the listings.
+    A store without keys starts from those of the listings.
     """
     store = open_store(spark, store_dir)
-    if not store.exists(incremental.CANDIDATE_PAIRS):
-        store.commit(incremental.initial_pairs(listing_records(spark, data_dir), LISTING_SETTINGS))
-    changes, pairs = incremental.update_pairs(store, _delivered(spark, data_dir), LISTING_SETTINGS)
+    if not store.exists(incremental.RECORD_KEYS):
+        store.commit(incremental.initial_pairs(listing_records(spark, data_dir), settings))
+    changes, pairs = incremental.update_pairs(store, _delivered(spark, data_dir), settings)
     store.commit(changes)
     return pairs
 
 
 def incremental_clusters(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    settings: Settings = LISTING_SETTINGS,
 ) -> DataFrame:
     """Apply the feed to the stored clusters, and show each record's entity before and after.
 
@@ -75,16 +82,18 @@ def incremental_clusters(
     """
     store = open_store(spark, store_dir)
     if not store.exists(incremental.CLUSTERS):
-        store.commit(incremental.initial_clusters(load_records(spark, data_dir), LISTING_SETTINGS))
+        store.commit(incremental.initial_clusters(load_records(spark, data_dir), settings))
     before = store.read(incremental.CLUSTERS).selectExpr("id", "entity_id AS old_entity_id")
-    store.commit(incremental.update_clusters(store, _delivered(spark, data_dir), LISTING_SETTINGS))
+    store.commit(incremental.update_clusters(store, _delivered(spark, data_dir), settings))
     after = store.read(incremental.CLUSTERS).join(before, "id", "left")
     return after.select("id", "old_entity_id", "entity_id", "cluster_size")
 
 
-def match_feed_to_records(spark: SparkSession, data_dir: str, n_best: int = 3) -> DataFrame:
+def match_feed_to_records(
+    spark: SparkSession, data_dir: str, n_best: int = 3, settings: Settings = LISTING_SETTINGS
+) -> DataFrame:
     """Look up each delivered line among the known records, and rank its best matches."""
-    index = RecordIndex(load_records(spark, data_dir), LISTING_SETTINGS, n_best)
+    index = RecordIndex(load_records(spark, data_dir), settings, n_best)
     lines = accepted_records(_parsed_feed(spark, data_dir), MATCH_FIELDS)
     matches = index.best_matches(materialize(lines.selectExpr("line_no AS id", *MATCH_FIELDS)))
     return matches.where("match_id IS NOT NULL").selectExpr(

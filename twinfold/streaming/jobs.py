@@ -1,4 +1,4 @@
-"""The streaming jobs with the ready-made rules, from a folder of arriving Parquet files to a store.
+"""The streaming jobs, from a folder of arriving Parquet files to a store.
 
 Without an ``interval`` each takes the files that have arrived, in batches of ``files_per_batch``,
 and returns its table. With one it runs until it is stopped. Either way, the next run on the same
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from twinfold.operators import incremental
 from twinfold.operators.clustering import cluster
 from twinfold.plans.listings import load_records
-from twinfold.plans.presets import LISTING_RULES, LISTING_SETTINGS, MATCH_FIELDS
-from twinfold.settings import load_settings
+from twinfold.plans.presets import LISTING_SETTINGS, MATCH_FIELDS
+from twinfold.settings import Settings, load_settings
 from twinfold.sources.store import TableStore
 from twinfold.streaming import feed, listings, words
 from twinfold.streaming.batches import arriving_rows
@@ -53,11 +53,12 @@ def stream_feed_daily_quality(
     store_dir: str,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    settings: Settings = LISTING_SETTINGS,
 ) -> DataFrame:
     """Monitor per sender and day how many lines came, were rejected, or cannot be blocked."""
     store = TableStore(spark, store_dir)
     lines = arriving_rows(spark, input_dir, "listing_feed", files_per_batch)
-    query = feed.maintain_daily_quality(lines, store, MATCH_FIELDS, LISTING_RULES, interval)
+    query = feed.maintain_daily_quality(lines, store, MATCH_FIELDS, settings.rules, interval)
     query.awaitTermination()
     return store.read(feed.DAILY_QUALITY)
 
@@ -86,11 +87,12 @@ def stream_candidate_pairs(
     store_dir: str,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    settings: Settings = LISTING_SETTINGS,
 ) -> DataFrame:
     """Emit each candidate pair once, as soon as an arriving listing shares a key with another."""
     store = TableStore(spark, store_dir)
     rows = arriving_rows(spark, input_dir, "listings", files_per_batch)
-    listings.maintain_candidate_pairs(rows, store, LISTING_SETTINGS, interval).awaitTermination()
+    listings.maintain_candidate_pairs(rows, store, settings, interval).awaitTermination()
     return store.read(listings.EMITTED_PAIRS)
 
 
@@ -100,10 +102,11 @@ def stream_clusters(
     store_dir: str,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    settings: Settings = LISTING_SETTINGS,
 ) -> DataFrame:
     """Keep the entities current as listings and their corrections arrive."""
     store = TableStore(spark, store_dir)
     rows = arriving_rows(spark, input_dir, "listings", files_per_batch)
-    listings.maintain_clusters(rows, store, LISTING_SETTINGS, interval=interval).awaitTermination()
+    listings.maintain_clusters(rows, store, settings, interval=interval).awaitTermination()
     records = store.read(incremental.PROFILED_RECORDS).select("id", "row_no")
     return records.join(store.read(incremental.CLUSTERS), "id")
