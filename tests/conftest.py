@@ -24,6 +24,13 @@ def spark():
     return session
 
 
+@pytest.fixture
+def unmerged_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(scope="session")
 def small() -> Dataset:
     return Dataset(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))

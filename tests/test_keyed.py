@@ -23,13 +23,6 @@ def rows(spark):
     return literal_rows(spark, ROWS, "key string, value bigint").repartition(3)
 
 
-@pytest.fixture
-def unmerged_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 def test_flat_map_emits_any_number_of_rows(rows):
     emitted = flat_map(rows, lambda key, value: [(key, 2**62)] * (value % 3), "k string, n bigint")
     assert bag(emitted) == bag((key, 2**62) for key, value in ROWS for _ in range(value % 3))

@@ -12,7 +12,7 @@ from tests.helpers import bag, write_csv_file
 from twinfold.functions.block_rules import custom_rule
 from twinfold.operators.frames import literal_rows
 from twinfold.plans.presets import LEARNABLE_RULES, LISTING_SETTINGS
-from twinfold.session import shared_dir
+from twinfold.session import materialize, shared_dir
 from twinfold.settings import Settings, load_settings, save_settings
 from twinfold.sources.csv_files import import_csv, read_csv, with_detected_types, write_csv
 from twinfold.sources.files import VersionedDocument
@@ -143,6 +143,11 @@ def test_a_version_is_written_once(spark, tmp_path):
     assert second.read() == (1, {"by": "first"})
 
 
+def test_a_checkpoint_can_be_joined_to_its_source(spark):
+    source = spark.sql("SELECT explode(array(1, 2)) AS n")
+    assert bag(source.join(materialize(source), "n")) == bag([(1,), (2,)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

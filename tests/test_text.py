@@ -14,6 +14,7 @@ from tests.helpers import bag
 from twinfold.functions import text
 from twinfold.operators.frames import literal_rows
 from twinfold.operators.transliteration import transliterate
+from twinfold.operators.words import frequent_words
 from twinfold.plans import listings, words, words_sql
 
 
@@ -134,6 +135,11 @@ def test_frequent_words_keep_their_error_bounds(spark, medium):
     assert all(counts[w] >= step and abs(counts[w] - n) <= step for w, n in found.items())
 
 
+def test_frequent_words_with_empty_partitions(spark, unmerged_partitions):
+    documents = literal_rows(spark, [["a  a"], [None]], "text string")
+    assert bag(frequent_words(documents, "text", share=0.1)) == bag([("a", 2), ("", 1)])
+
+
 def test_reports_without_words(spark, empty):
     assert bag(words.top_words_json(spark, empty.path)) == bag([([], [], '{"word_counts":{}}')])
     assert words.approx_frequent_words(spark, empty.path).isEmpty()

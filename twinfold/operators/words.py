@@ -62,21 +62,17 @@ def frequent_words(documents: DataFrame, text: str, share: float) -> DataFrame:
     # A sketch that tracks k items errs by at most 3.5 * 0.75 / k of its input.
     tracked = math.ceil(12 / share)
     reported = math.ceil(2 / share)
-    sketches, n_sketches = materialize_counted(
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})"
+    return (
         words_of(documents, text)
         .groupBy((F.spark_partition_id() % SKETCH_MERGERS).alias("merger"))
         .agg(
             F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"),
             F.expr("count(*) AS n_words"),
         )
-    )
-    if not n_sketches:
-        return sketches.selectExpr("string(null) AS word", "n_words AS approx_occurrences")
-    merged = f"approx_top_k_combine(sketch, {tracked})"
-    return (
-        sketches.selectExpr(
-            f"approx_top_k_estimate({merged}, {reported}) AS top", "sum(n_words) AS n"
-        )
+        # Without a grouping key, Spark fails on combining the sketches of an empty partition.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"{merged} AS top"), F.expr("sum(n_words) AS n"))
         .selectExpr("inline(top)", "n")
         .where(F.col("count") >= F.col("n") * (0.75 * share))
         .selectExpr("item AS word", "count AS approx_occurrences")

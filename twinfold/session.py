@@ -75,7 +75,8 @@ def materialize(rows: DataFrame, as_table: bool = False) -> DataFrame:
     spark = rows.sparkSession
     if not as_table:
         shared_dir(spark)
-        return rows.checkpoint()
+        # Renaming gives the columns new identities, so the result can be joined to its source.
+        return rows.checkpoint().toDF(*rows.columns)
     folder = scratch_dir(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
