@@ -41,18 +41,21 @@ _MEASURES = {
     "filled": f"if({_BOTH_FILLED}, 1, 0)",
 }
 
-# The letters of a text in 64 bits: which of 32 classes of characters it has, and which twice.
-_LETTER_BIT = "shiftleft(1L, ascii(letter) % 32)"
-_LETTERS = (
-    "aggregate(split({text}, ''), 0L, "
-    f"(seen, letter) -> seen | {_LETTER_BIT} | shiftleft(seen & {_LETTER_BIT}, 32))"
-)
-# A letter that one text has and the other lacks must be edited, which caps the edit similarity.
-_EDIT_CEILING = (
-    "coalesce(least({length}_a - bit_count({letters}_a & ~{letters}_b), "
-    "{length}_b - bit_count({letters}_b & ~{letters}_a)) "
-    "/ nullif(greatest({length}_a, {length}_b), 0) + 1e-12, if({length}_a = {length}_b, 1, 0))"
-)
+
+def letter_bits(column: str) -> Column:
+    """A text's letters in 64 bits: which of 32 classes of characters it has, and which twice."""
+    bit = "shiftleft(1L, ascii(letter) % 32)"
+    step = f"(seen, letter) -> seen | {bit} | shiftleft(seen & {bit}, 32)"
+    return F.expr(f"aggregate(array_remove(split({identifier(column)}, ''), ''), 0L, {step})")
+
+
+def fewest_edits_sql(length: str, letters: str) -> str:
+    """SQL for a lower bound on the edit distance: a letter that only one text has must be edited.
+
+    The pair holds both lengths and both ``letter_bits`` under these names, with ``_a`` and ``_b``.
+    """
+    a, b = (f"{length}_{x} - bit_count({letters}_{x} & ~{letters}_{y})" for x, y in ("ab", "ba"))
+    return f"(greatest({length}_a, {length}_b) - least({a}, {b}))"
 
 
 @dataclass(frozen=True)
@@ -100,15 +103,17 @@ class Feature:
         """The further per-record columns that ``ceiling_sql`` reads, by name."""
         if self.measure != "edit":
             return {}
-        value = identifier(self.input_name)
-        letters = F.expr(_LETTERS.format(text=value))
-        return {f"{prefix}_length": F.length(value), f"{prefix}_letters": letters}
+        return {
+            f"{prefix}_length": F.length(identifier(self.input_name)),
+            f"{prefix}_letters": letter_bits(self.input_name),
+        }
 
     def ceiling_sql(self, prefix: str) -> str:
         """SQL for a number that the feature cannot exceed, at a few instructions per pair."""
         if self.measure != "edit":
             return "1"
-        return _EDIT_CEILING.format(length=f"{prefix}_length", letters=f"{prefix}_letters")
+        edits = fewest_edits_sql(f"{prefix}_length", f"{prefix}_letters")
+        return f"coalesce(1 - {edits} / greatest({prefix}_length_a, {prefix}_length_b, 1), 0)"
 
     def sql(self) -> str:
         """SQL for the feature of a pair whose inputs carry the suffixes ``_a`` and ``_b``."""

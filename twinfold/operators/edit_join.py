@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinfold.functions.comparison import fewest_edits_sql, letter_bits
 from twinfold.operators.copies import (
     expand_to_records,
     group_copies,
@@ -21,13 +22,13 @@ from twinfold.operators.copies import (
     representatives,
 )
 from twinfold.operators.pairing import pairs_within_blocks
-from twinfold.operators.skew import broadcast_if_small
+from twinfold.operators.skew import broadcast_if_small, estimate_counts
 from twinfold.session import materialize, materialize_counted, shuffle_partitions
 
-DIRECT_BLOCK_ROWS = 300
+DIRECT_BLOCK_ROWS = 1_000
 
 # Characters added per split. Blocks that stay large through all of them are compared in tiles.
-_STEPS = (8, 6, 6, 6, 6, 8)
+_STEPS = (5, 3, 3, 4, 5, 8, 12)
 
 
 def edit_distance_pairs(
@@ -42,10 +43,13 @@ def edit_distance_pairs(
     profiled = group_copies(materialize(texts), ["scope", "text"])
     entries = _split_blocks(representatives(profiled), max_edits, direct_block_rows)
     distance = f"levenshtein(text_a, text_b, {max_edits})"
-    close = f"abs(length_a - length_b) <= {max_edits} AND scope_a = scope_b AND {distance} >= 0"
+    promising = f"{fewest_edits_sql('length', 'letters')} <= {max_edits}"
+    # Texts that begin alike meet in every block of that beginning; the one without skips suffices.
+    needed = "(beginning_a <> beginning_b OR beginning_a = 0)"
+    close = f"id_a < id_b AND {needed} AND {promising} AND {distance} >= 0"
     ends = ["id_a", "id_b", "copies_a", "copies_b"]
-    different = pairs_within_blocks(entries, ["block"], f"id_a < id_b AND {close}").selectExpr(
-        *ends, "scope_a AS scope", f"{distance} AS edit_distance"
+    different = pairs_within_blocks(entries, ["block", "scope"], close).selectExpr(
+        *ends, "scope", f"{distance} AS edit_distance"
     )
     equal = pairs_of_copies(profiled).selectExpr(*ends, "scope", "0 AS edit_distance")
     pairs = expand_to_records(different.distinct().union(equal), profiled)
@@ -53,13 +57,14 @@ def edit_distance_pairs(
 
 
 def _split_blocks(texts: DataFrame, max_edits: int, direct_block_rows: int) -> DataFrame:
-    entries = texts.selectExpr(
-        "*", "length(text) AS length", "xxhash64(scope) AS block", "0 AS skipped"
+    described = texts.withColumns({"length": F.length("text"), "letters": letter_bits("text")})
+    entries = materialize(described).selectExpr(
+        "*", "xxhash64(scope) AS block", "0 AS skipped", "0L AS beginning"
     )
     columns = entries.columns
     settled, depth = [], 0
     for step in _STEPS:
-        sizes = entries.groupBy("block").count()
+        sizes = estimate_counts(entries, ["block"], direct_block_rows)
         large, n_large = materialize_counted(sizes.where(f"count > {direct_block_rows}"))
         if not n_large:
             break
@@ -67,7 +72,8 @@ def _split_blocks(texts: DataFrame, max_edits: int, direct_block_rows: int) -> D
         settled.append(entries.join(large, "block", "left_anti").select(*columns))
         crowded = entries.join(large, "block", "left_semi")
         crowded = crowded.repartition(shuffle_partitions(texts.sparkSession), "id")
-        entries = materialize(_extend(crowded, depth, step, max_edits).select(*columns))
+        extended = _extend(crowded, depth, step, max_edits).select(*columns)
+        entries = materialize(extended, as_table=True)
         depth += step
     return reduce(DataFrame.union, settled, entries)
 
@@ -88,4 +94,6 @@ def _extend(entries: DataFrame, depth: int, step: int, max_edits: int) -> DataFr
             .where(f"cut = {step} OR cut < length(ahead)")
             .withColumns(after_cut)
         )
-    return entries.withColumn("block", F.expr(f"xxhash64(block, left(ahead, {step}))"))
+    beginning = F.expr(f"if(skipped = 0, 0, xxhash64(left(text, {depth + step} + skipped)))")
+    block = F.expr(f"xxhash64(block, left(ahead, {step}))")
+    return entries.withColumns({"block": block, "beginning": beginning})

@@ -40,7 +40,8 @@ def pairs_within_blocks(
 ) -> DataFrame:
     """Pair the rows that agree in ``block`` and meet the SQL ``condition``.
 
-    Rows need an ``id``. Columns other than ``block`` get the suffixes ``_a`` and ``_b``.
+    Rows need an ``id``. Columns other than ``block`` get the suffixes ``_a`` and ``_b``. Name
+    all columns that must be equal in ``block``: an equality in ``condition`` costs another shuffle.
     """
     sizes = _block_sizes(rows, block, "a", band_rows).selectExpr("*", "_rows_a AS _rows_b")
     large, tasks = _large_blocks(sizes, band_rows)

@@ -39,10 +39,12 @@ def read_lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def spread_scan(rows: DataFrame, unique_column: str) -> DataFrame:
-    """Deal out the rows of a scan that has fewer files than the cluster has cores.
+    """Deal out the rows of a small scan that has fewer files than the cluster has cores.
 
-    A Parquet row group or a multi-line CSV file is read by one task, which would otherwise also
-    do all the per-row work that follows. Inputs of many files are left as they are.
+    A Parquet row group is read by one task, which would otherwise also do all the per-row work
+    that follows. An input with enough splits or files for every core is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique_column) if len(rows.inputFiles()) < cores else rows
+    if rows.rdd.getNumPartitions() > cores or len(rows.inputFiles()) >= cores:
+        return rows
+    return rows.repartition(cores, unique_column)
