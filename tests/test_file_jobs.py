@@ -131,6 +131,7 @@ def test_evaluation_of_two_files(spark, tmp_path):
     found = write_csv_file(tmp_path / "found.csv", ["Id", "Cluster ID"], found_labels)
     nothing = write_csv_file(tmp_path / "nothing.csv", ["Id", "Cluster ID"], [])
     assert bag(csv_jobs.evaluate_csv(spark, found, truth)) == bag([(3, 4, 1, 2, 3, 1 / 3, 1 / 4)])
+    assert csv_jobs.evaluate_csv(spark, found, truth, count_unchecked=True).first().n_found == 5
     assert bag(csv_jobs.evaluate_csv(spark, nothing, truth)) == bag([(0, 4, 0, 0, 4, None, 0.0)])
 
 

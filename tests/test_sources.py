@@ -13,7 +13,7 @@ from twinfold.functions.block_rules import custom_rule
 from twinfold.operators.frames import literal_rows
 from twinfold.plans.presets import LEARNABLE_RULES, LISTING_SETTINGS
 from twinfold.session import materialize, shared_dir
-from twinfold.settings import Settings, load_settings, save_settings
+from twinfold.settings import Settings, load_settings, save_settings, update_settings
 from twinfold.sources.csv_files import import_csv, read_csv, with_detected_types, write_csv
 from twinfold.sources.files import VersionedDocument
 from twinfold.sources.json_files import read_json_columns, read_json_records
@@ -95,6 +95,12 @@ def test_the_last_saved_settings_are_loaded(spark, tmp_path):
         save_settings(spark, str(tmp_path), Settings((custom_rule("mine", ["zip"], list),)))
 
 
+def test_an_update_keeps_the_rest_of_the_saved_settings(spark, tmp_path):
+    update_settings(spark, str(tmp_path), Settings(), rules=LISTING_SETTINGS.rules)
+    update_settings(spark, str(tmp_path), Settings(), matcher=LISTING_SETTINGS.matcher)
+    assert load_settings(spark, str(tmp_path)) == LISTING_SETTINGS
+
+
 def test_changes_add_up_across_rewrites(spark, store):
     def rows(*pairs):
         return literal_rows(spark, pairs, "id int, value string")

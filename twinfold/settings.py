@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -73,6 +73,11 @@ def load_settings(spark: SparkSession, path: str) -> Settings:
     return settings
 
 
+def update_settings(spark: SparkSession, path: str, default: Settings, **changes: Any) -> None:
+    """Save new rules or a new matcher, keeping the rest of the saved or ``default`` settings."""
+    save_settings(spark, path, replace(find_settings(spark, path) or default, **changes))
+
+
 def _rule(name: str, parts: list[dict[str, Any]], separator: str | None = None) -> BlockRule:
     return BlockRule(name, tuple(KeyPart(**part) for part in parts), separator)
 
