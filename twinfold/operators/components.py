@@ -82,7 +82,7 @@ def _resolve(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     def label(graph: pa.Table) -> pa.Table:
         ends = np.concatenate([graph["id_a"].to_numpy(), graph["id_b"].to_numpy()])
         ids, nodes = np.unique(ends, return_inverse=True)
-        roots = _roots(len(ids), *nodes.reshape(2, -1))
+        roots = find_roots(len(ids), *nodes.reshape(2, -1))
         scope = {name: pa.repeat(graph[name][0], len(ids)) for name in by}
         return pa.table({**scope, "id": ids, "component": ids[roots]})
 
@@ -90,7 +90,7 @@ def _resolve(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     return materialize(edges.groupBy(*by).applyInArrow(label, schema))
 
 
-def _roots(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def find_roots(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Union-find on arrays: hook larger roots under smaller ones, then shorten all paths."""
     parent = np.arange(n_nodes)
     while len(one):
