@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from twinfold.llm.arrays import bounds_of, flattened, lists, ranges, sums
+from twinfold.llm.arrays import bounds_of, flattened, lists, portions, ranges, sums
 from twinfold.llm.double_array import DoubleArrayTrie
 from twinfold.llm.texts import Columns, add_columns, binaries, text_bytes
 
@@ -28,6 +28,7 @@ UNKNOWN_TEXT = " ⁇ "
 UNKNOWN_PENALTY = 10.0
 
 _SPACE = ord(" ")
+_LATTICE_BYTES = 50_000
 
 
 @dataclass(frozen=True)
@@ -92,7 +93,7 @@ class PieceModel:
         cuts = np.flatnonzero(cuts)
         words = binaries(data, cuts).dictionary_encode()
         word = words.indices.to_numpy()
-        pieces, piece_bounds = self._viterbi(*text_bytes(words.dictionary))
+        pieces, piece_bounds = self._segment(words.dictionary)
         counts = np.diff(piece_bounds)[word]
         ids = pieces[ranges(piece_bounds[word], counts)]
         return ids, bounds_of(counts)[np.searchsorted(cuts, bounds)]
@@ -105,6 +106,12 @@ class PieceModel:
         added[added] = data[bounds[:-1][added]] == _SPACE
         return binaries(np.delete(data, bounds[:-1][added]), bounds - bounds_of(added))
 
+    def _segment(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of each word and their bounds, from lattices small enough for the CPU's cache."""
+        parts = portions(text_bytes(words)[1], _LATTICE_BYTES)
+        paths = [self._viterbi(*text_bytes(words[part])) for part in parts]
+        return flattened(pa.chunked_array(paths, pa.list_(pa.int32())))
+
     def _lattice(self, data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
         """Start, end, id and score of every piece, and of the bytes of characters that have none."""
         starts, ends, pieces = self.trie.matches(data, bounds)
@@ -117,7 +124,7 @@ class PieceModel:
         found = starts, ends, pieces, self.scores[pieces]
         return [np.concatenate(both) for both in zip(found, fallback, strict=True)]
 
-    def _viterbi(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _viterbi(self, data: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
         """The best path. Stretches that no piece bridges are independent and advance together."""
         starts, ends, pieces, scores = self._lattice(data, bounds)
         places = np.arange(len(data) + 1)
@@ -141,7 +148,7 @@ class PieceModel:
             chosen[starts[edges]] = pieces[edges]
             tails = starts[edges[depths[edges] > 0]]
         piece_starts = np.flatnonzero(chosen >= 0)
-        return chosen[piece_starts], np.searchsorted(piece_starts, bounds)
+        return lists(np.searchsorted(piece_starts, bounds), chosen[piece_starts])
 
 
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
