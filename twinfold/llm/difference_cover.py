@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from twinfold.llm.arrays import run_bounds
+from twinfold.llm.arrays import eight_bytes, run_bounds
 from twinfold.llm.suffix_order import TiedOrder, suffix_array
 
 # A perfect difference set: every remainder of PERIOD is the difference of two of these.
@@ -26,12 +26,6 @@ _STEPS_TO_COVER = (_IN_COVER[:, None] & _IN_COVER[None, :]).argmax(axis=2)
 _PLACE_IN_COVER = np.searchsorted(COVER, np.arange(PERIOD))
 
 
-def eight_bytes(data: np.ndarray, padding: int = 0) -> np.ndarray:
-    """A view of the eight bytes from each position as one number; zeros follow the data."""
-    padded = np.concatenate([data, np.zeros(padding + 8, np.uint8)])
-    return np.ndarray(len(data) + padding, ">u8", padded, strides=(1,))
-
-
 class BlockwiseSuffixSorter:
     """Sorts suffixes of ``data``, holding ranks only for the cover sample and one bucket."""
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from twinfold.llm.arrays import (
     bounds_of,
+    eight_bytes,
     merge_spans,
     owner_at,
     ranges,
@@ -24,7 +25,7 @@ from twinfold.llm.arrays import (
     window_hashes,
 )
 from twinfold.llm.blocks import Answerer, Question, exchange, revisit
-from twinfold.llm.difference_cover import BlockwiseSuffixSorter, eight_bytes
+from twinfold.llm.difference_cover import BlockwiseSuffixSorter
 from twinfold.llm.passages import (
     CROWDED,
     LAST_ID,

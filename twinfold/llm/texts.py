@@ -13,12 +13,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from twinfold.llm.arrays import bounds_of, outside_spans, owners, portions, ranges, window_hashes
+from twinfold.llm.arrays import (
+    bounds_of,
+    eight_bytes,
+    mix,
+    outside_spans,
+    owners,
+    portions,
+    ranges,
+    window_hashes,
+)
 
 Columns = Mapping[str, Any]
 
 SLICE_BYTES = 2_000_000
 _ROW_BYTES = 16
+_SHORT_BYTES = 32
 
 # The bytes that part words: ASCII white space, or all of ASCII but its letters and digits.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -53,8 +63,21 @@ def without_spans(texts: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.A
 
 
 def hashes_of(values: pa.Array) -> np.ndarray:
-    as_bytes = values.to_numpy(zero_copy_only=False).tolist()
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes), np.uint64, len(values))
+    """A 64-bit hash of each non-empty value. Short ones are hashed together, 8 bytes at a time."""
+    data, bounds = text_bytes(values)
+    chunks, starts, lengths = eight_bytes(data), bounds[:-1], np.diff(bounds)
+
+    def absorbed(state: np.ndarray, chosen: np.ndarray | slice, offset: int) -> np.ndarray:
+        spare_bits = 8 * np.maximum(offset + 8 - lengths[chosen], 0)
+        return mix(mix(state + (chunks[offset:][starts[chosen]] >> spare_bits.view(np.uint64))))
+
+    hashes = absorbed(mix(lengths.view(np.uint64)), slice(None), 0)
+    longer = np.flatnonzero(lengths > 8)
+    for offset in range(8, _SHORT_BYTES, 8):
+        hashes[longer] = absorbed(hashes[longer], longer, offset)
+        longer = longer[lengths[longer] > offset + 8]
+    hashes[longer] = [xxhash.xxh3_64_intdigest(value) for value in values.take(longer).to_pylist()]
+    return hashes
 
 
 class Words(NamedTuple):
@@ -71,8 +94,7 @@ class Words(NamedTuple):
         return encoded.indices.to_numpy(), encoded.dictionary
 
     def hashes(self) -> np.ndarray:
-        numbers, distinct = self.numbered()
-        return hashes_of(distinct)[numbers]
+        return hashes_of(self.values)
 
 
 def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = False) -> Words:

@@ -119,10 +119,8 @@ def window_gains(
 
 
 def _codes(words: Words) -> np.ndarray:
-    numbers, distinct = words.numbered()
-    stems = pc.binary_slice(distinct, 0, STEM_BYTES).dictionary_encode()
-    stem_codes = mix(hashes_of(stems.dictionary))[stems.indices.to_numpy()]
-    return np.column_stack([stem_codes, hashes_of(distinct)]).take(numbers, axis=0)
+    stems = pc.binary_slice(words.values, 0, STEM_BYTES)
+    return np.column_stack([mix(hashes_of(stems)), words.hashes()])
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
