@@ -36,7 +36,7 @@ class TiedOrder:
 
 
 def suffix_array(keys: np.ndarray, step: int = 1) -> np.ndarray:
-    """Order the places i by ``keys[i], keys[i + step], ...``, a shorter sequence first.
+    """Order the places i by ``keys[i], keys[i + step], ...``, the later of two equal ones first.
 
     Prefix doubling on the unsorted groups only (Larsson and Sadakane, "Faster suffix sorting",
     Theoretical Computer Science 2007).
@@ -44,11 +44,13 @@ def suffix_array(keys: np.ndarray, step: int = 1) -> np.ndarray:
     size = len(keys)
     changed = np.arange(size)
     order = TiedOrder(changed, keys)
-    rank = np.zeros(size + 1, np.int64)
+    rank = np.zeros(size, np.int64)
     while len(order.tied):
-        rank[order.items[changed]] = order.ranks(changed) + 1
+        rank[order.items[changed]] = order.ranks(changed) + size
         changed = order.tied
-        order.refine(rank[np.minimum(order.items[changed] + step, size)])
+        places = order.items[changed]
+        ahead = rank.take(places + step, mode="clip")
+        order.refine(np.where(places + step < size, ahead, size - 1 - places))
         step *= 2
     return order.items
 
