@@ -16,6 +16,7 @@ from twinfold.functions.comparison import Feature
 from twinfold.operators.cosine_join import tfidf_cosine_pairs
 from twinfold.operators.edit_join import edit_distance_pairs
 from twinfold.operators.frames import literal_rows
+from twinfold.operators.jaccard_join import gram_jaccard_pairs
 from twinfold.operators.matching import score_candidates
 from twinfold.operators.rule_statistics import estimate_distinct_pairs
 from twinfold.plans import blocking, blocking_sql, listings_sql, matching, matching_sql, similarity
@@ -134,3 +135,14 @@ def test_score_percentiles(spark, odd):
     ]
     found = matching.approx_score_quantiles(spark, odd.path).collect()
     assert sorted(map(tuple, found)) == expected
+
+
+@pytest.mark.parametrize("band_length", range(5, 11))
+def test_longer_bands_keep_the_recall_right_at_the_threshold(spark, band_length):
+    # Each text has 17 grams and shares 14 with its partner, which is 14 of 20.
+    texts = ["".join(map(chr, range(0x4E00 + 22 * n, 0x4E00 + 22 * n + 22))) for n in range(500)]
+    rows = [(2 * n + i, text[3 * i :][:19]) for n, text in enumerate(texts) for i in (0, 1)]
+    records = literal_rows(spark, rows, "id bigint, name string")
+    found = gram_jaccard_pairs(records, F.col("name"), 0.7, band_length=band_length).collect()
+    assert len(found) >= 0.95 * len(texts)
+    assert {(row.id_b - row.id_a, row.jaccard) for row in found} == {(1, 0.7)}
