@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import pairwise
+from dataclasses import replace
+from itertools import combinations, pairwise
 
 import pytest
 
 from tests.helpers import assert_matches_sql, bag, components
+from twinfold.functions.block_rules import KeyPart, conjunction
 from twinfold.operators.average_linkage import cluster_by_average_linkage
 from twinfold.operators.clustering import attach_clusters, follow_links
 from twinfold.operators.components import NotConvergedError, connected_components
 from twinfold.operators.frames import literal_rows
 from twinfold.plans import clustering, clustering_sql, matching_sql
 from twinfold.plans.listings import load_records
-from twinfold.plans.presets import LISTING_SETTINGS
+from twinfold.plans.presets import LISTING_FEATURES, LISTING_SETTINGS
+from twinfold.settings import Matcher, Settings
 
 EDGE_SCHEMA = "id_a bigint, id_b bigint"
 
@@ -72,11 +75,9 @@ def test_the_threshold_is_a_parameter(spark, odd):
     assert dict(found.collect()) == components(ids, links)
 
 
-@pytest.fixture(scope="module")
-def merged_one_at_a_time(odd):
-    scores = odd.query(f"SELECT id_a, id_b, score FROM ({matching_sql.PAIR_SCORES})")
-    chained = {number: entity for number, entity, _ in odd.query(clustering_sql.CLUSTERS)}
-    names = {number: number for number in chained}
+def merge_greedily(ids, scores):
+    """Each id's cluster name and size."""
+    names = {number: number for number in ids}
     while True:
         sizes, totals = Counter(names.values()), Counter()
         for a, b, score in scores:
@@ -86,11 +87,19 @@ def merged_one_at_a_time(odd):
             (-round(total / (sizes[a] * sizes[b]), 9), a, b) for (a, b), total in totals.items()
         )
         if -negated <= 0.5:
-            assert names != chained
-            return bag((n, name, sizes[name], chained[n]) for n, name in names.items())
+            return {number: (name, sizes[name]) for number, name in names.items()}
         names = {number: kept if name == gone else name for number, name in names.items()}
 
 
+@pytest.fixture(scope="module")
+def merged_one_at_a_time(odd):
+    scores = odd.query(f"SELECT id_a, id_b, score FROM ({matching_sql.PAIR_SCORES})")
+    chained = {number: entity for number, entity, _ in odd.query(clustering_sql.CLUSTERS)}
+    merged = merge_greedily(chained, scores)
+    assert any(name != chained[n] for n, (name, _) in merged.items())
+    return bag((n, *cluster, chained[n]) for n, cluster in merged.items())
+
+
 def test_average_linkage(spark, odd, merged_one_at_a_time):
     assert bag(clustering.cluster_average_linkage(spark, odd.path)) == merged_one_at_a_time
 
@@ -110,3 +119,28 @@ def test_misspellings_of_one_site_merge_without_a_step_each(spark):
     records = literal_rows(spark, rows, schema)
     found = cluster_by_average_linkage(records, LISTING_SETTINGS, edges_in_memory=20)
     assert bag(found) == bag((n, 0, len(rows), 0) for n in range(len(rows)))
+
+
+@pytest.mark.parametrize("n_unrelated", [0, 5])
+def test_copies_that_prefer_another_record_do_not_start_as_one(spark, n_unrelated):
+    # Under these weights a record without a phone is closer to each copy than the copies are.
+    matcher = Matcher(LISTING_FEATURES, (5, 5, 0, 0, 1, -4), -9.5)
+    phones = {1: "555-0100", 2: "555-0100", 3: None}
+    rows = [(n, "oak hill", "1 main st", "00601", phone) for n, phone in phones.items()]
+    rows += [(10 + n, f"site {n}", f"{n} far rd", str(n), None) for n in range(n_unrelated)]
+    schema = "id bigint, site_name string, address string, zip string, phone string"
+    settings = replace(LISTING_SETTINGS, matcher=matcher)
+    found = cluster_by_average_linkage(literal_rows(spark, rows, schema), settings)
+    assert dict(found.where("id < 10").select("id", "entity_id").collect()) == {1: 1, 2: 2, 3: 1}
+
+
+def test_a_long_tied_chain_merges_in_few_steps_or_fails(spark):
+    ids = range(60)
+    keys = {n: {n, n + 1, n + 2} if n % 7 else {n, n + 1} for n in ids}
+    records = literal_rows(spark, [(n, " ".join(map(str, keys[n]))) for n in ids], "id bigint, k string")
+    settings = Settings((conjunction(KeyPart("k", "tokens")),), matcher=Matcher((), (), 0.2))
+    scores = [(a, b, 0.5498) for a, b in combinations(ids, 2) if keys[a] & keys[b]]
+    found = cluster_by_average_linkage(records, settings, edges_in_memory=40, max_steps=3)
+    assert bag(found) == bag((n, *cluster, 0) for n, cluster in merge_greedily(ids, scores).items())
+    with pytest.raises(NotConvergedError):
+        cluster_by_average_linkage(records, settings, edges_in_memory=40, max_steps=0)

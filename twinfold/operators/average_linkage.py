@@ -9,23 +9,28 @@ and a larger one is merged by joins until it falls apart into such pieces.
 from __future__ import annotations
 
 import heapq
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinfold.operators.clustering import THRESHOLD, follow_links
-from twinfold.operators.components import connected_components
-from twinfold.operators.copies import representatives, with_profiles
+from twinfold.functions.quoting import identifier
+from twinfold.operators.clustering import THRESHOLD, follow_links, link_records
+from twinfold.operators.components import NotConvergedError, connected_components
+from twinfold.operators.copies import representatives
 from twinfold.operators.frames import from_both_ends
 from twinfold.operators.keyed import group_reduce
-from twinfold.operators.matching import score_profiles
-from twinfold.operators.pairing import with_both_records
+from twinfold.operators.matching import comparable, with_score
+from twinfold.operators.pairing import pairs_sharing_keys, with_both_records
 from twinfold.operators.skew import (
     broadcast_if_small,
+    first_per_group,
     key_set,
     look_up,
     spread_to_members,
@@ -35,6 +40,7 @@ from twinfold.session import materialize, materialize_counted
 from twinfold.settings import Settings
 
 EDGES_IN_MEMORY = 1_000_000
+MAX_STEPS = 100
 
 _AFFINITY = "round(total / copies_a / copies_b, 9)"
 _EDGE = ["id_a", "id_b", "copies_a", "copies_b", "total"]
@@ -45,22 +51,25 @@ def cluster_by_average_linkage(
     settings: Settings,
     threshold: float = THRESHOLD,
     edges_in_memory: int = EDGES_IN_MEMORY,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Give each ``id`` its ``entity_id``, ``cluster_size`` and the ``component_id`` of its links.
 
-    Identical records start as one cluster, as nothing is more like a record than its copy.
+    Fails if a component still has more than ``edges_in_memory`` pairs after ``max_steps`` of joins.
     """
-    profiled = with_profiles(records, settings.fields)
-    scores = materialize(score_profiles(profiled, settings))
-    chained = follow_links(profiled, scores.where(F.col("score") > threshold))
-    chained = materialize(
-        chained.selectExpr("id", "profile_id", "copies", "entity_id AS component", "n_links")
+    profiled, links = link_records(records, settings, threshold)
+    chained = follow_links(profiled, links).selectExpr(
+        *map(identifier, profiled.columns), "entity_id AS component", "n_links"
     )
+    chained = materialize(_part_loose_copies(chained, links))
     linked = representatives(chained).where("n_links > 0")
-    edges = scores.where("id_a < id_b").withColumn("total", F.expr("score * copies_a * copies_b"))
+    pairs = pairs_sharing_keys(comparable(linked, settings), within=["component"])
+    edges = with_score(pairs, settings.matcher).selectExpr(
+        *_EDGE[:-1], "score * copies_a * copies_b AS total", "component"
+    )
 
     named = linked.selectExpr("id AS profile_id", "copies", "id")
-    for merges in _merge_steps(edges, linked.select("id", "component"), threshold, edges_in_memory):
+    for merges in _merge_steps(edges, threshold, edges_in_memory, max_steps):
         renamed = look_up(named, merges, ["id"])
         named = materialize(renamed.selectExpr("profile_id", "copies", "coalesce(joins, id) AS id"))
     sized = with_group_totals(named, ["id"], "profile_id", size=F.sum("copies"))
@@ -73,14 +82,31 @@ def cluster_by_average_linkage(
     )
 
 
+def _part_loose_copies(profiled: DataFrame, links: DataFrame) -> DataFrame:
+    """Undo the profiles whose records link better to some other record than to their own copies.
+
+    The copies of any other profile would merge with each other first, so they start as one.
+    """
+    own_score = "coalesce(max(score) FILTER (WHERE id = other_id), 0)"
+    loose, n_loose = materialize_counted(
+        from_both_ends(links, "id", "copies")
+        .where("copies > 1")
+        .groupBy(F.col("id").alias("profile_id"))
+        .agg(F.expr(f"round({own_score}, 9) < round(max(score), 9) AS is_loose"))
+        .where("is_loose")
+    )
+    marked = profiled.join(broadcast_if_small(loose, n_loose), "profile_id", "left")
+    alone = {"profile_id": "if(is_loose, id, profile_id)", "copies": "if(is_loose, 1, copies)"}
+    return marked.withColumns({name: F.expr(sql) for name, sql in alone.items()}).drop("is_loose")
+
+
 def _merge_steps(
-    edges: DataFrame, components: DataFrame, threshold: float, edges_in_memory: int
+    edges: DataFrame, threshold: float, edges_in_memory: int, max_steps: int
 ) -> Iterator[DataFrame]:
     """Yield tables of renamings, to be applied in turn: cluster ``id`` ``joins`` another."""
     finish = partial(_merge_in_memory, threshold=threshold)
-    while True:
-        inside = with_both_records(edges, components).where("component_a = component_b")
-        edges = materialize(inside.selectExpr(*_EDGE, "component_a AS component"))
+    for _ in range(max_steps + 1):
+        edges = materialize(edges)
         sizes = edges.groupBy("component").count()
         large, n_large = materialize_counted(sizes.where(f"count > {edges_in_memory}"))
         large = broadcast_if_small(large, n_large)
@@ -92,10 +118,54 @@ def _merge_steps(
         foregone = materialize(_foregone_merges(edges, threshold))
         yield foregone.select("id", "joins")
         edges = edges.join(key_set(foregone.select("component")), "component", "left_anti")
-        merges = materialize(_mutual_favourites(edges.where(f"{_AFFINITY} > {threshold}")))
+        merges = materialize(_next_merges(edges, threshold, edges_in_memory))
         yield merges.select("id", "joins")
         edges = materialize(_contract(edges, merges), as_table=True)
         components = materialize(connected_components(edges.where(f"{_AFFINITY} > {threshold}")))
+        inside = with_both_records(edges, components).where("component_a = component_b")
+        edges = inside.selectExpr(*_EDGE, "component_a AS component")
+    raise NotConvergedError(f"A component is still too large after {max_steps} steps of merging.")
+
+
+def _next_merges(edges: DataFrame, threshold: float, limit: int) -> DataFrame:
+    """Merges that the one-at-a-time order is sure to make: ``id`` ``joins`` a cluster of ``size``.
+
+    Where the best edges of a component tie, few clusters prefer each other. So the first ``limit``
+    of those edges are played through in memory.
+    """
+    edges = edges.withColumn("affinity", F.expr(_AFFINITY)).where(F.col("affinity") > threshold)
+    best = first_per_group(edges, ["component"], [F.desc("affinity"), "id_a", "id_b"], limit, "rank")
+    schema = "id bigint, joins bigint, size bigint"
+    tied = materialize(group_reduce(best, "component", partial(_merge_ties, limit), schema, "rank"))
+    return tied.union(_mutual_favourites(edges).join(tied, "id", "left_anti"))
+
+
+def _merge_ties(
+    limit: int, _component: int, best_first: Iterable[dict[str, Any]]
+) -> Iterator[tuple[int, int, int]]:
+    """At the top affinity, the smallest name takes in turn whoever ties with all that it holds."""
+    _, tied = next(groupby(best_first, itemgetter("affinity")))
+    larger, sizes = defaultdict(set), {}
+    for edge in tied:
+        larger[edge["id_a"]].add(edge["id_b"])
+        sizes |= {edge["id_a"]: edge["copies_a"], edge["id_b"]: edge["copies_b"]}
+    # If the ties go on beyond the limit, those of this name and of later ones are not all known.
+    cut_at = max(larger) if sum(map(len, larger.values())) == limit else math.inf
+    taken = set()
+    for name in sorted(larger):
+        members, candidates = [name], set() if name in taken else larger[name] - taken
+        while candidates:
+            members.append(min(candidates))
+            candidates.remove(members[-1])
+            if members[-1] >= cut_at:
+                break
+            candidates &= larger[members[-1]]
+        if len(members) > 1:
+            taken.update(members)
+            size = sum(sizes[member] for member in members)
+            yield from ((member, name, size) for member in members)
+        if candidates:
+            return
 
 
 def _foregone_merges(edges: DataFrame, threshold: float) -> DataFrame:
@@ -135,7 +205,7 @@ def _mutual_favourites(edges: DataFrame) -> DataFrame:
     Hierarchical Agglomerative Clustering to Billion-sized Datasets", 2021).
     """
     return (
-        from_both_ends(edges.withColumn("affinity", F.expr(_AFFINITY)), "id", "copies")
+        from_both_ends(edges, "id", "copies")
         .groupBy("id", "copies")
         .agg(F.expr("min(struct(-affinity, other_id)).other_id AS favourite"))
         .groupBy(F.expr("least(id, favourite) AS joins"), F.expr("greatest(id, favourite) AS last"))

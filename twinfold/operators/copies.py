@@ -38,8 +38,9 @@ def group_copies(records: DataFrame, fields: Sequence[str]) -> DataFrame:
 def with_profiles(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Like ``group_copies``, but a record with few copies may stay a profile of its own.
 
-    Comparing a few copies costs less than shuffling all records to find them, and gives the same
-    results. So unless small groups of copies abound, only the large ones are formed.
+    Comparing a few copies costs less than shuffling all records to find them, so unless small
+    groups of copies abound, only the large ones are formed. Use it only where the result is the
+    same whichever copies are grouped.
     """
     values = F.xxhash64(*map(identifier, fields))
     in_large_group = F.expr(f"if(count >= {LARGE_GROUP}, _values, null) AS _values")

@@ -93,10 +93,15 @@ def key_entries(keyed: DataFrame) -> DataFrame:
     return entries.withColumn("smaller_keys", F.expr("slice(keys, 1, _place)")).drop("_place")
 
 
-def pairs_sharing_keys(keyed: DataFrame, condition: str = "id_a < id_b") -> DataFrame:
-    """Each pair of records whose arrays of distinct ``keys`` overlap, once, with both records."""
+def pairs_sharing_keys(
+    keyed: DataFrame, condition: str = "id_a < id_b", within: Sequence[str] = ()
+) -> DataFrame:
+    """Each pair of records whose arrays of distinct ``keys`` overlap, once, with both records.
+
+    Only records that agree in the columns ``within`` meet.
+    """
     once = f"({condition}) AND {FIRST_SHARED_KEY}"
-    pairs = pairs_within_blocks(key_entries(keyed), ["block_key"], once)
+    pairs = pairs_within_blocks(key_entries(keyed), [*within, "block_key"], once)
     return pairs.drop("smaller_keys_a", "smaller_keys_b")
 
 
