@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +13,8 @@ from tests.helpers import assert_matches_sql, bag, write_tables
 from twinfold.operators import incremental
 from twinfold.plans import blocking_sql, feed, feed_sql, words_sql
 from twinfold.plans.matching import save_listing_settings
+from twinfold.plans.presets import LISTING_SETTINGS
+from twinfold.session import materialize, steps_released
 from twinfold.sources.store import TableStore
 from twinfold.streaming import jobs, jobs_sql
 from twinfold.streaming.feed import REJECTED_LINES, UNDATED_LINES
@@ -74,6 +78,49 @@ def test_corrections_split_and_unite_stored_clusters(spark, tmp_path):
     assert deliver("unite", (-1, bridge)) == {(-1, 23): 23}
 
 
+@pytest.mark.parametrize(
+    "job, tables",
+    [
+        (feed.feed_upsert, [incremental.RECORDS]),
+        (feed.incremental_candidate_pairs, [incremental.RECORD_KEYS, incremental.CANDIDATE_PAIRS]),
+        (feed.incremental_clusters, [incremental.LINKS, incremental.CLUSTERS]),
+    ],
+)
+def test_a_feed_in_pieces_and_with_redeliveries_ends_as_the_whole(spark, tmp_path, job, tables):
+    # Made-up sites. Id 3 is first like the one, and then corrected to be like the other.
+    oak, elm = ("Oak Hill", "1 Main St", "1", None), ("Elm Park", "2 Lake Rd", "2", None)
+    listings = [(1, 1, "a", *oak), (2, 2, "a", *elm)]
+    texts = ["3,Oak Hills,1 Main St,1,", "1,Other,9 Far Rd,9,"]
+    texts += ["3,Elm Parks,2 Lake Rd,2,", "1,Oak Hill,1 Main St,1,"]
+
+    def apply(name, *pieces):
+        for number, piece in enumerate(pieces):
+            (folder := tmp_path / f"{name}-{number}").mkdir()
+            lines = [(line_no, "a", None, texts[line_no]) for line_no in piece]
+            data = write_tables(folder, {"listings": listings, "listing_feed": lines})
+            job(spark, data.path, str(tmp_path / name))
+        return [bag(TableStore(spark, str(tmp_path / name)).read(table)) for table in tables]
+
+    assert apply("pieces", [0, 3], [2], [1, 0]) == apply("whole", range(4))
+
+
+@pytest.mark.parametrize("job", [feed.incremental_candidate_pairs, feed.incremental_clusters])
+def test_an_update_with_other_settings_is_refused(spark, empty, tmp_path, job):
+    job(spark, empty.path, str(tmp_path))
+    with pytest.raises(incremental.SettingsMismatchError):
+        job(spark, empty.path, str(tmp_path), replace(LISTING_SETTINGS, scoped=True))
+
+
+def test_only_the_steps_written_inside_are_released(spark):
+    earlier = materialize(spark.range(3), as_table=True)
+    with steps_released(spark):
+        inside = materialize(earlier, as_table=True)
+        assert inside.count() == 3
+    assert earlier.count() == 3
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        inside.collect()
+
+
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_a_stream_that_stops_after_a_commit_resumes_exactly(spark, odd, tmp_path, monkeypatch, job):
     table, final_sql, side_tables = STREAMS[job]

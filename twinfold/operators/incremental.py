@@ -1,15 +1,18 @@
 """Keeping stored records, pairs and clusters current as records are added or corrected.
 
 Each function returns changes for one ``TableStore.commit``, so its tables change together or not
-at all. Only what a delivery touches is compared and written; the stored tables are just scanned.
-An update must be given the settings and the threshold with which the tables were first made.
+at all. Only what a delivery touches is keyed, compared and written; the stored tables are just
+scanned. Delivered records are read more than once, so materialize them. An update with other
+settings or another threshold than the tables were made with is refused.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from dataclasses import asdict, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinfold.functions.pairs import ordered_pair
@@ -17,6 +20,7 @@ from twinfold.functions.quoting import identifier
 from twinfold.operators.blocking import with_keys
 from twinfold.operators.clustering import THRESHOLD, follow_links, link_records
 from twinfold.operators.copies import PROFILE_PAIR, representatives, with_profiles
+from twinfold.operators.frames import literal_rows
 from twinfold.operators.matching import PROFILE_SCORE_COLUMNS, comparable, with_score
 from twinfold.operators.pairing import look_up_by_keys, pairs_sharing_keys
 from twinfold.operators.skew import key_set
@@ -35,6 +39,10 @@ _PAIR = ["id_a", "id_b"]
 _CLUSTER_COLUMNS = ["id", "entity_id", "cluster_size"]
 
 
+class SettingsMismatchError(ValueError):
+    """Stored tables were made with other settings than those of an update."""
+
+
 def with_outcome(delivered: DataFrame, stored: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Mark each delivered record as ``inserted``, ``updated`` or ``unchanged`` in ``fields``."""
     values = f"struct({', '.join(map(identifier, fields))})"
@@ -56,20 +64,25 @@ def initial_pairs(records: DataFrame, settings: Settings) -> dict[str, Change]:
     """The tables that ``update_pairs`` starts from: each record's keys, and the candidate pairs."""
     keyed = materialize(with_keys(records, settings.rules, settings.scoped).select("id", "keys"))
     pairs = pairs_sharing_keys(keyed).select(*_PAIR)
-    return {RECORD_KEYS: Replace(keyed), CANDIDATE_PAIRS: Replace(pairs)}
+    return {
+        RECORD_KEYS: Replace(keyed),
+        CANDIDATE_PAIRS: Replace(pairs),
+        **_noted_settings(records.sparkSession, RECORD_KEYS, replace(settings, matcher=None)),
+    }
 
 
 def update_pairs(
     store: TableStore, delivered: DataFrame, settings: Settings
 ) -> tuple[dict[str, Change], DataFrame]:
     """The changes for one record per delivered id, and the pairs ``added`` and ``removed``."""
+    _check_settings(store, RECORD_KEYS, replace(settings, matcher=None))
     stored = store.read(RECORD_KEYS)
     keyed = with_keys(delivered, settings.rules, settings.scoped).select("id", "keys")
     changed = materialize(_differing(keyed, stored))
     changed_ids = key_set(changed.select("id"))
     others = stored.join(changed_ids, "id", "left_anti")
     current = _pairs_touching(changed, others, "id_a < id_b").select(*ordered_pair(*_PAIR))
-    former = with_an_end_in(store.read(CANDIDATE_PAIRS), changed_ids)
+    former = _with_an_end_in(store.read(CANDIDATE_PAIRS), changed_ids)
     difference = materialize(
         current.selectExpr(*_PAIR, "1 AS step")
         .union(former.selectExpr(*_PAIR, "-1"))
@@ -89,10 +102,15 @@ def update_pairs(
 def initial_clusters(
     records: DataFrame, settings: Settings, threshold: float = THRESHOLD
 ) -> dict[str, Change]:
-    """The tables that ``update_clusters`` starts from: records, links and clusters."""
+    """The tables that ``update_clusters`` starts from: keyed records, links and clusters."""
     profiled, links = link_records(records, settings, threshold)
     clusters = follow_links(profiled, links).select(*_CLUSTER_COLUMNS)
-    return {PROFILED_RECORDS: Replace(profiled), LINKS: Replace(links), CLUSTERS: Replace(clusters)}
+    return {
+        PROFILED_RECORDS: Replace(comparable(profiled, settings)),
+        LINKS: Replace(links),
+        CLUSTERS: Replace(clusters),
+        **_noted_settings(records.sparkSession, CLUSTERS, settings, threshold),
+    }
 
 
 def update_clusters(
@@ -103,17 +121,17 @@ def update_clusters(
     The profiles that a record leaves or joins are linked anew. Then the clusters that lose or gain
     a link are followed again, which can split them as well as unite them.
     """
+    _check_settings(store, CLUSTERS, settings, threshold)
     stored, links, clusters = map(store.read, (PROFILED_RECORDS, LINKS, CLUSTERS))
-    plain = stored.drop("profile_id", "copies")
+    plain = stored.select(*(identifier(name) for name in stored.columns if name in delivered.columns))
     changed, n_changed = materialize_counted(_differing(delivered.select(*plain.columns), plain))
     if not n_changed:
         return {}
 
-    regrouped = _regroup(changed, plain, settings.fields)
+    regrouped = comparable(_regroup(changed, plain, settings.fields), settings)
     regrouped_ids = key_set(regrouped.select("id"))
     untouched = stored.join(regrouped_ids, "id", "left_anti")
-    probes = comparable(representatives(regrouped), settings)
-    others = comparable(representatives(untouched), settings)
+    probes, others = representatives(regrouped), representatives(untouched)
     scored = with_score(_pairs_touching(probes, others, PROFILE_PAIR), settings.matcher, threshold)
     new_links = materialize(scored.select(*PROFILE_SCORE_COLUMNS))
 
@@ -126,14 +144,32 @@ def update_clusters(
     followed = follow_links(affected, materialize(kept_links.unionByName(new_links)))
     return {
         PROFILED_RECORDS: Upsert(regrouped, ["id"]),
-        LINKS: Upsert(new_links, _PAIR, removed=with_an_end_in(old_links, regrouped_ids)),
+        LINKS: Upsert(new_links, _PAIR, removed=_with_an_end_in(old_links, regrouped_ids)),
         CLUSTERS: Upsert(followed.select(*_CLUSTER_COLUMNS), ["id"]),
     }
 
 
+def _description(settings: Settings, threshold: float | None) -> str:
+    return json.dumps([asdict(settings), threshold], default=lambda function: function.__qualname__)
+
+
+def _noted_settings(
+    spark: SparkSession, table: str, settings: Settings, threshold: float | None = None
+) -> dict[str, Change]:
+    note = literal_rows(spark, [[_description(settings, threshold)]], "settings string")
+    return {f"settings_of_{table}": Replace(note)}
+
+
+def _check_settings(
+    store: TableStore, table: str, settings: Settings, threshold: float | None = None
+) -> None:
+    [(made_with,)] = store.read(f"settings_of_{table}").collect()
+    if made_with != _description(settings, threshold):
+        raise SettingsMismatchError(f"{table!r} in {store.root} was made with {made_with}.")
+
+
 def _beside_stored(delivered: DataFrame, stored: DataFrame, value: str) -> DataFrame:
     """Add ``_stored``: the SQL expression ``value`` on the stored record of the same id."""
-    delivered = materialize(delivered)
     known = stored.join(key_set(delivered.select("id")), "id", "left_semi")
     return delivered.join(known.selectExpr("id", f"{value} AS _stored"), "id", "left")
 
@@ -162,7 +198,7 @@ def _pairs_touching(changed: DataFrame, others: DataFrame, among_changed: str) -
     return look_up_by_keys(changed, everyone, f"NOT changed_b OR {among_changed}")
 
 
-def with_an_end_in(pairs: DataFrame, ids: DataFrame) -> DataFrame:
+def _with_an_end_in(pairs: DataFrame, ids: DataFrame) -> DataFrame:
     first, second = F.expr("id_a = id"), F.expr("id_b = id")
     by_second = pairs.join(ids, first, "left_anti").join(ids, second, "left_semi")
     return pairs.join(ids, first, "left_semi").union(by_second)

@@ -1,4 +1,8 @@
-"""Later deliveries of listings: parsing them, and applying them to what is stored."""
+"""Later deliveries of listings: parsing them, and applying them to what is stored.
+
+Each job stores the number of the line that it last applied to an id. So the feed may come in any
+pieces and order, and a line that is delivered again never undoes a later correction.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +16,7 @@ from twinfold.plans.listings import listing_records, load_records
 from twinfold.plans.presets import LISTING_SETTINGS, MATCH_FIELDS, RECORD_FIELDS
 from twinfold.session import materialize
 from twinfold.settings import Settings
-from twinfold.sources.store import Replace, Upsert, open_store
+from twinfold.sources.store import Change, Replace, TableStore, Upsert, open_store
 from twinfold.sources.tables import read_table
 
 ACCEPTED_LINES = "accepted_lines"
@@ -41,13 +45,14 @@ def feed_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None
     if not store.exists(incremental.RECORDS):
         store.create(incremental.RECORDS, listing_records(spark, data_dir).select(*columns))
     stored = store.read(incremental.RECORDS)
-    delivered = _delivered(spark, data_dir)
+    delivered, noted = _new_lines(store, incremental.RECORDS, data_dir)
     merged = materialize(incremental.with_outcome(delivered, stored, RECORD_FIELDS))
     changed = merged.where("outcome <> 'unchanged'").select(*columns)
-    store.commit({incremental.RECORDS: Upsert(changed, ["id"])})
+    store.commit({incremental.RECORDS: Upsert(changed, ["id"]), **noted})
     return (
         store.read(incremental.RECORDS)
-        .join(merged.select("id", "line_no", "outcome"), "id", "left")
+        .join(store.read(_applied_lines(incremental.RECORDS)), "id", "left")
+        .join(merged.select("id", "outcome"), "id", "left")
         .fillna("unchanged", ["outcome"])
     )
 
@@ -65,8 +70,9 @@ def incremental_candidate_pairs(
     store = open_store(spark, store_dir)
     if not store.exists(incremental.RECORD_KEYS):
         store.commit(incremental.initial_pairs(listing_records(spark, data_dir), settings))
-    changes, pairs = incremental.update_pairs(store, _delivered(spark, data_dir), settings)
-    store.commit(changes)
+    delivered, noted = _new_lines(store, incremental.RECORD_KEYS, data_dir)
+    changes, pairs = incremental.update_pairs(store, delivered, settings)
+    store.commit(changes | noted)
     return pairs
 
 
@@ -84,7 +90,8 @@ def incremental_clusters(
     if not store.exists(incremental.CLUSTERS):
         store.commit(incremental.initial_clusters(load_records(spark, data_dir), settings))
     before = store.read(incremental.CLUSTERS).selectExpr("id", "entity_id AS old_entity_id")
-    store.commit(incremental.update_clusters(store, _delivered(spark, data_dir), settings))
+    delivered, noted = _new_lines(store, incremental.CLUSTERS, data_dir)
+    store.commit(incremental.update_clusters(store, delivered, settings) | noted)
     after = store.read(incremental.CLUSTERS).join(before, "id", "left")
     return after.select("id", "old_entity_id", "entity_id", "cluster_size")
 
@@ -105,6 +112,15 @@ def _parsed_feed(spark: SparkSession, data_dir: str, strict: bool = False) -> Da
     return parse_lines(read_table(spark, data_dir, "listing_feed").distinct(), MATCH_FIELDS, strict)
 
 
-def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = accepted_records(_parsed_feed(spark, data_dir), RECORD_FIELDS)
-    return last_row_per_key(lines, "id", "line_no")
+def _applied_lines(table: str) -> str:
+    return f"lines_in_{table}"
+
+
+def _new_lines(store: TableStore, table: str, data_dir: str) -> tuple[DataFrame, dict[str, Change]]:
+    """Per id its last line, if later than that in ``table``; and the change that notes these."""
+    applied = _applied_lines(table)
+    lines = accepted_records(_parsed_feed(store.spark, data_dir), RECORD_FIELDS)
+    latest = materialize(last_row_per_key(lines, "id", "line_no"))
+    if store.exists(applied):
+        latest = materialize(incremental.newer_than_stored(latest, store.read(applied), "line_no"))
+    return latest, {applied: Upsert(latest.select("id", "line_no"), ["id"])}

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,6 +33,8 @@ RECOMMENDED_CONF = {
     ),
 }
 
+_made_steps: ContextVar[list[str]] = ContextVar("made_steps")
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Every job also accepts a session of yours."""
@@ -67,6 +70,27 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def step_dir(spark: SparkSession) -> str:
+    """Return a new path for an intermediate table, which ``steps_released`` may remove again."""
+    folder = scratch_dir(spark, "step")
+    _made_steps.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def steps_released(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the intermediate tables that this thread wrote inside, and only those."""
+    folders: list[str] = []
+    token = _made_steps.set(folders)
+    try:
+        yield
+    finally:
+        _made_steps.reset(token)
+        for folder in folders:
+            path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(rows: DataFrame, as_table: bool = False) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
@@ -79,7 +103,7 @@ def materialize(rows: DataFrame, as_table: bool = False) -> DataFrame:
         shared_dir(spark)
         # Renaming gives the columns new identities, so the result can be joined to its source.
         return rows.checkpoint().toDF(*rows.columns)
-    folder = scratch_dir(spark, "step")
+    folder = step_dir(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from twinfold.session import scratch_dir
+from twinfold.session import step_dir, steps_released
 from twinfold.sources.store import Change, TableStore
 from twinfold.sources.tables import SCHEMAS
 
@@ -40,12 +40,13 @@ def maintain(
     def apply(batch: DataFrame, number: int) -> None:
         # A stateful batch must be consumed even when it is a replay. Reading it back through the
         # store's session also restores adaptive execution, which such a stream turns off.
-        folder = scratch_dir(store.spark, job)
-        batch.write.parquet(folder)
-        applied = store.progress(job)
-        if applied is None or number > applied:
-            rows = store.spark.read.schema(batch.schema).parquet(folder)
-            store.commit(changes_for(rows), progress={job: number})
+        with steps_released(store.spark):
+            folder = step_dir(store.spark)
+            batch.write.parquet(folder)
+            applied = store.progress(job)
+            if applied is None or number > applied:
+                rows = store.spark.read.schema(batch.schema).parquet(folder)
+                store.commit(changes_for(rows), progress={job: number})
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

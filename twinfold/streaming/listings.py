@@ -11,9 +11,9 @@ from twinfold.operators import incremental
 from twinfold.operators.blocking import with_keys
 from twinfold.operators.clustering import THRESHOLD
 from twinfold.operators.frames import unnest
-from twinfold.operators.pairing import pairs_across_tables
+from twinfold.operators.pairing import pairs_across_tables, records_in_pairs
 from twinfold.operators.records import clean_fields, last_row_per_key
-from twinfold.operators.skew import key_set
+from twinfold.operators.skew import look_up
 from twinfold.session import materialize
 from twinfold.settings import Settings
 from twinfold.sources.store import Append, Change, TableStore
@@ -28,7 +28,8 @@ def maintain_candidate_pairs(
 ) -> StreamingQuery:
     """Append each pair of ids to ``emitted_pairs`` once, when they first share a block key.
 
-    An id keeps the keys of all its rows, in ``seen_keys``, so no pair is ever taken back.
+    An id keeps the keys of all its rows, in ``seen_keys``, so no pair is ever taken back. Those
+    keys also tell which pairs are out already, so the output is never read.
     """
 
     def changes_for(new_keys: DataFrame) -> dict[str, Change]:
@@ -38,10 +39,8 @@ def maintain_candidate_pairs(
         unseen = "id_a < id_b OR NOT is_new_b"
         meetings = pairs_across_tables(new_keys, partners, ["block_key"], unseen)
         pairs = meetings.select(*ordered_pair("id_a", "id_b")).distinct()
-        if store.exists(EMITTED_PAIRS):
-            ids = key_set(new_keys.select("id"))
-            emitted = incremental.with_an_end_in(store.read(EMITTED_PAIRS), ids)
-            pairs = pairs.join(emitted, ["id_a", "id_b"], "left_anti")
+        if store.exists(SEEN_KEYS):
+            pairs = _without_a_shared_key(materialize(pairs), store.read(SEEN_KEYS))
         return {SEEN_KEYS: Append(new_keys), EMITTED_PAIRS: Append(pairs)}
 
     keyed = with_keys(clean_fields(listings, settings.fields), settings.rules, settings.scoped)
@@ -60,12 +59,19 @@ def maintain_clusters(
     """Keep the stored clusters equal to a full run's on each id's last row by ``order``."""
 
     def changes_for(rows: DataFrame) -> dict[str, Change]:
-        latest = clean_fields(last_row_per_key(rows, "id", order), settings.fields)
+        latest = materialize(clean_fields(last_row_per_key(rows, "id", order), settings.fields))
         if not store.exists(incremental.CLUSTERS):
-            return incremental.initial_clusters(materialize(latest), settings, threshold)
+            return incremental.initial_clusters(latest, settings, threshold)
         stored = store.read(incremental.PROFILED_RECORDS)
         newer = incremental.newer_than_stored(latest, stored, order)
         return incremental.update_clusters(store, newer, settings, threshold)
 
     rows = listings.select("id", order, *settings.fields)
     return maintain(rows, store, incremental.CLUSTERS, changes_for, interval=interval)
+
+
+def _without_a_shared_key(pairs: DataFrame, keys: DataFrame) -> DataFrame:
+    keys = materialize(records_in_pairs(keys, pairs))
+    first, second = (keys.withColumnRenamed("id", end) for end in ("id_a", "id_b"))
+    sharing = look_up(pairs, first, ["id_a"], "inner").join(second, ["id_b", "block_key"], "semi")
+    return pairs.join(sharing, ["id_a", "id_b"], "left_anti")
