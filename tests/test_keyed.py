@@ -48,7 +48,11 @@ def test_neighbours_are_compared_once_when_a_group_is_cut(rows, group_rows):
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"num_reducers": 1}, {"merge": {"n": F.sum, "distinct": F.sum}, "group_rows": 12}],
+    [
+        {},
+        {"num_reducers": 1},
+        {"merge": {"n": F.sum, "distinct": F.sum}, "group_rows": 12, "whole_values": True},
+    ],
 )
 def test_map_reduce_does_not_depend_on_the_reducers(rows, options):
     def tally(key, values):
@@ -70,6 +74,24 @@ def test_reduce_by_key_folds_all_values(rows, keys_in_memory):
     assert bag(totals) == bag((key, sum(values)) for key, values in GROUPS.items())
 
 
+def test_a_hot_key_with_one_value_is_shared_among_reducers(rows):
+    def total(key, ones):
+        n = sum(ones)
+        yield key, n, n
+
+    schema, merge = "key string, n bigint, largest bigint", {"n": F.sum, "largest": F.max}
+    mapping = rows, lambda key, _: [(key, 1)], "k string, v int"
+    result = map_reduce(*mapping, total, schema, merge=merge, group_rows=10).collect()
+    assert {row.key: row.n for row in result} == {key: len(all_) for key, all_ in GROUPS.items()}
+    assert max(row.largest for row in result) <= 10
+
+
+def test_aggregate_columns_are_combined_without_python(rows):
+    totals = reduce_by_key(rows, {"total": F.sum("value")})
+    assert bag(totals) == bag((key, sum(values)) for key, values in GROUPS.items())
+    assert "MapInArrow" not in totals._jdf.queryExecution().executedPlan().toString()
+
+
 def test_group_totals_reach_every_row(rows):
     totalled = with_group_totals(rows, ["key"], "value", total=F.sum("value"))
     assert bag(totalled) == bag((key, value, sum(GROUPS[key])) for key, value in ROWS)

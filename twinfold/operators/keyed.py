@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from twinfold.functions.quoting import identifier
 from twinfold.operators.ordering import overlapping_runs
-from twinfold.operators.skew import frequent_keys
+from twinfold.operators.skew import broadcast_heaviest, frequent_keys
 from twinfold.session import materialize
 
 BATCH_ROWS = 10_000
@@ -45,9 +46,9 @@ def group_reduce(
 ) -> DataFrame:
     """Call ``function`` with each key and its rows, as dictionaries, ascending by ``order``.
 
-    Set ``neighbours_only`` if the function does nothing but compare each row with the one before
-    it. A key with more than ``group_rows`` rows is then cut into runs that overlap by one row and
-    are handled side by side, and a key with a single row never reaches Python.
+    All rows of a key stream through one task, unless the function does nothing but compare each row
+    with the one before it and ``neighbours_only`` says so. A key with more than ``group_rows`` rows
+    is then cut into runs that overlap by one row, and a key with one row never reaches Python.
     """
     if neighbours_only and order is None:
         raise ValueError("Rows have neighbours only if an order column is given.")
@@ -83,30 +84,28 @@ def map_reduce(
     num_reducers: int | None = None,
     merge: Mapping[str, Callable[[str], Column]] | None = None,
     group_rows: int = GROUP_ROWS,
+    whole_values: bool = False,
 ) -> DataFrame:
     """Map each row to (key, value) rows, and reduce each key with all its values.
 
     Equal values of a key cross the shuffle once, with their count, and reach the reducer one after
     the other. Apart from that, values come in no order.
 
-    ``merge`` lets several reducers share a key that has more than ``group_rows`` values. Each gets
-    some of the distinct values with all their repeats. Their rows are then merged by the given
-    aggregate per column, such as ``{"total": F.sum}``, grouped by the remaining columns.
+    Without ``merge``, all values of a key stream through one task. With it, several reducers share
+    a key that has more than ``group_rows`` values. Their rows are then merged by the given aggregate
+    per column, such as ``{"total": F.sum}``, grouped by the remaining columns. Set ``whole_values``
+    if all repeats of a value must reach one reducer, as when it counts distinct values.
     """
-    values = flat_map(rows, mapper, mapped_schema).toDF("key", "value")
-    share = F.expr("0L")
+    counted = flat_map(rows, mapper, mapped_schema).toDF("key", "value").groupBy("key", "value")
     if merge:
-        values = materialize(values, as_table=True)
-        large = frequent_keys(values, F.xxhash64("key"), limit=group_rows)
-        if large is not None:
-            values = values.join(large, F.expr("xxhash64(key) = _key_hash"), "left")
-            share = F.expr("pmod(xxhash64(value), coalesce(_slices, 1))")
+        shares = _shares(materialize(counted.count()), group_rows, whole_values)
+    else:
+        shares = counted.count().selectExpr("key", "0L AS share", "value", "count")
 
     def reduce_groups(partition: Iterator[tuple]) -> Rows:
         for (key, _), group in groupby(partition, itemgetter(0, 1)):
             yield from reducer(key, chain.from_iterable(repeat(*row[2:]) for row in group))
 
-    shares = values.withColumn("share", share).groupBy("key", "share", "value").count()
     reducers = [num_reducers] if num_reducers else []
     grouped = shares.repartition(*reducers, "key", "share").sortWithinPartitions("key", "share")
     reduced = _map_partitions(grouped, reduce_groups, schema)
@@ -118,15 +117,42 @@ def map_reduce(
     return merged.select(*reduced.columns)
 
 
+def _shares(counted: DataFrame, group_rows: int, whole_values: bool) -> DataFrame:
+    """Deal the counted values of each large key to as many shares as it needs."""
+    sizes = counted.groupBy(F.xxhash64("key").alias("_key_hash")).agg(
+        F.expr(f"ceil(sum(count) / {group_rows}) AS _slices")
+    )
+    large, _ = broadcast_heaviest(sizes.where("_slices > 1"), "_slices")
+    if large is None:
+        return counted.selectExpr("key", "0L AS share", "value", "count")
+    parts = "1L" if whole_values else f"least(ceil(count / {group_rows}), coalesce(_slices, 1))"
+    return (
+        counted.join(large, F.expr("xxhash64(key) = _key_hash"), "left")
+        .withColumn("part", F.expr(f"explode(sequence(0L, {parts} - 1))"))
+        .selectExpr(
+            "key",
+            "pmod(hash(value) + part, coalesce(_slices, 1)) AS share",
+            "value",
+            f"(count + part) DIV {parts} AS count",
+        )
+    )
+
+
 def reduce_by_key(
-    pairs: DataFrame, combine: Callable[[Any, Any], Any], keys_in_memory: int = KEYS_IN_MEMORY
+    pairs: DataFrame,
+    combine: Callable[[Any, Any], Any] | Mapping[str, Column],
+    keys_in_memory: int = KEYS_IN_MEMORY,
 ) -> DataFrame:
-    """Fold the values of each key of a two-column table with an associative, commutative function.
+    """Combine the values of each key, which is the first column.
 
-    Each task folds its own rows first, so a frequent key crosses the shuffle about once per task.
-    Struct values reach ``combine`` as dictionaries.
+    ``combine`` is best given as aggregate columns by name, which stay in the JVM. For other logic
+    it is an associative, commutative function on the values of the second column; structs reach it
+    as dictionaries. Either way each task folds its own rows first, so a frequent key crosses the
+    shuffle about once per task.
     """
-    key = pairs.columns[0]
+    key = identifier(pairs.columns[0])
+    if isinstance(combine, Mapping):
+        return pairs.groupBy(key).agg(*(total.alias(name) for name, total in combine.items()))
 
     def fold_locally(partition: Iterator[tuple]) -> Rows:
         folded: dict[Any, Any] = {}

@@ -48,6 +48,7 @@ def map_reduce_word_count(
         "word string, occurrences bigint, n_documents bigint",
         num_reducers,
         merge={"occurrences": F.sum, "n_documents": F.sum},
+        whole_values=True,
     )
 
 
