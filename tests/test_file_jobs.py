@@ -21,6 +21,7 @@ from twinfold.plans import (
 )
 from twinfold.plans.matching import save_listing_settings
 from twinfold.settings import Settings, save_settings
+from twinfold.sources.csv_files import read_csv, spread_files
 from twinfold.sources.tables import LOOKUPS, read_table
 
 HEADER = ["Id", "Site name", "Address", "Zip", "Phone", "Extra. notes"]
@@ -192,3 +193,63 @@ def test_the_command_line_loads_saved_settings(spark, small, tmp_path):
     one, other = pq.read_table(tmp_path / "rated").to_pylist()
     assert {one.pop("rule_name"), other.pop("rule_name")} == {"zip.digits", "all"}
     assert one == other
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_one_file_is_worked_on_by_many_tasks(
+    spark, settings_dir, tmp_path, unmerged_partitions, multi_line
+):
+    # Ids 0 and 1 come many times, and only their last rows agree.
+    rows = [(n % 2, f"Site {n}", f"{n} Rd", n, "", "") for n in range(2000)]
+    rows += [(n, *SITES[3][1:]) for n in (0, 1)]
+    path = write_csv_file(tmp_path / "sites.csv", HEADER, rows)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        scan = read_csv(spark, path, multi_line=multi_line)
+        assert (scan.rdd.getNumPartitions() == 1) == multi_line
+        assert spread_files(scan, multi_line).rdd.getNumPartitions() > 1
+        layout = csv_jobs.CsvLayout(multi_line=multi_line)
+        assert csv_jobs.report_blocking(spark, path, settings_dir, layout).first()[:2] == (1, 1)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_importing_an_export_with_its_own_names(spark, odd, export):
+    (export / "test.csv").rename(export / "hidden.csv")
+    for name, key in [("pbooktitle", "pbooktitle_id"), ("pjournal", "number")]:
+        renamed = odd.table(name).rename_columns([key, "name"]).to_pandas()
+        renamed.to_json(export / f"{name}.json", orient="records")
+    store_dir = str(export / "store")
+    command = ["import_export", "--input-dir", str(export), "--store-dir", store_dir]
+    with pytest.raises(FileNotFoundError, match="test.csv"):
+        cli.main(command, spark)
+    command += ["--shard-pattern", "*.csv", "--pair-lists", "test=hidden.csv"]
+    with pytest.raises(Exception, match="pjournal.json has no id or pjournal_id"):
+        cli.main(command, spark)
+    cli.main([*command, "--lookup-keys", "pjournal=number", "--save-to", f"{export}/report"], spark)
+
+    def figures(references, targets):
+        held, keys = set(references), {key for key, _ in targets} - {None, ""}
+        n_missing = sum(reference in (None, "") for reference in references)
+        n_resolved = sum(reference in keys for reference in references)
+        names = {name for key, name in targets if key in held & keys} - {None, ""}
+        n_unknown = len(references) - n_missing - n_resolved
+        return len(references), n_missing, n_unknown, n_resolved, len(names), len(keys - held)
+
+    sources = {
+        ("publications", f"{name}_id"): ("publications", f"FROM {name}") for name in LOOKUPS
+    } | {
+        (name, key): (
+            f"publication_pairs WHERE list_name = '{name}'",
+            "SELECT pkey, ptitle FROM publications",
+        )
+        for name in ("train", "validation", "test")
+        for key in ("key1", "key2")
+    }
+    assert bag(spark.read.parquet(f"{export}/report")) == bag(
+        (*place, *figures([v for (v,) in odd.query(f"SELECT {place[1]} FROM {rows}")], odd.query(to)))
+        for place, (rows, to) in sources.items()
+    )
+    statuses = (bibliography.publication_pairs_validate(spark, path) for path in (store_dir, odd.path))
+    stored, given = (bag(rows.where("list_name = 'train'").select("status")) for rows in statuses)
+    assert stored == given

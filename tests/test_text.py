@@ -12,8 +12,8 @@ import pytest
 
 from tests.helpers import bag
 from twinfold.functions import text
+from twinfold.functions.romanisation import romanise
 from twinfold.operators.frames import literal_rows
-from twinfold.operators.transliteration import transliterate
 from twinfold.operators.words import frequent_words
 from twinfold.plans import listings, words, words_sql
 
@@ -87,18 +87,22 @@ def test_cutting_text(spark, function, expected):
     assert evaluate(spark, function, expected) == expected
 
 
-def test_transliteration_spells_each_script(spark):
+def test_romanisation_spells_each_script_in_context(spark):
     expected = {
-        "Щука Жёлтая": "Shchuka Zheltaia",
+        "Щука Жёлтая": "shchuka zheltaia",
         "キャット しんぶん": "kyatto shinbun",
-        "Αθήνα": "Athena",
-        "北京 서울": "beijing seoul",
-        "Straße é 😀": "Strasse e ",
-        "plain": "plain",
+        "チャイルド・ファミリー じゅく": "chairudo famiri juku",
+        unicodedata.normalize("NFD", "がっこう"): "gakkou",
+        "ｶﾞｯｺｳ　１２Ａ": "gakkou 12a",
+        "Αθήνα Μουσείο": "athina mouseio",
+        "दिल्ली भारत १२": "dilli bharat 12",
+        "北京 서울": "北京 서울",
+        "Straße é 😀": "strasse e 😀",
+        "Plain Site Hut": "plain site hut",
+        "Site Hut б": "site hut b",
         None: None,
     }
-    rows = literal_rows(spark, [[value, value] for value in expected], "raw string, spelled string")
-    assert dict(transliterate(rows, ["spelled"]).collect()) == expected
+    assert evaluate(spark, romanise, expected) == expected
 
 
 def test_transliterated_listings_are_ascii_and_keep_latin_names(spark, odd):

@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import re
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,17 +23,20 @@ from twinfold.plans import (
     feed,
     listings,
     matching,
+    scripts,
     similarity,
     training,
     words,
 )
+from twinfold.plans.csv_jobs import CsvLayout
 from twinfold.session import build_session
-from twinfold.settings import Settings, load_settings
+from twinfold.settings import FIELD_KINDS, Field, Settings, load_settings
 from twinfold.streaming import jobs as streams
 
 _JOB_MODULES = (
     csv_jobs,
     listings,
+    scripts,
     feed,
     blocking,
     similarity,
@@ -45,13 +49,37 @@ _JOB_MODULES = (
     streams,
 )
 
+_FIELD = re.compile(rf"(?:(\w+)=)?(.+?)(?::({'|'.join(FIELD_KINDS)}))?(:required)?")
+
+
+def _field(declaration: str) -> Field:
+    if not (parts := _FIELD.fullmatch(declaration)):
+        raise argparse.ArgumentTypeError("a field needs a header")
+    name, header, kind, required = parts.groups("")
+    return Field(header, kind or "fuzzy", not required, name)
+
+
+class _StorePairs(argparse.Action):
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        if not all("=" in value for value in values):
+            parser.error(f"{option_string} takes NAME=VALUE")
+        setattr(namespace, self.dest, dict(value.split("=", 1) for value in values))
+
+
 _OPTION_STYLES: dict[Any, dict[str, Any]] = {
     str: {},
     str | None: {},
     int: {"type": int},
     int | None: {"type": int},
     float: {"type": float},
-    bool: {"action": "store_true"},
+    bool: {"action": argparse.BooleanOptionalAction},
+    Mapping[str, str]: {"action": _StorePairs, "nargs": "+", "metavar": "NAME=VALUE"},
+    Sequence[Field]: {
+        "type": _field,
+        "nargs": "+",
+        "metavar": "FIELD",
+        "help": "the columns to match on, each as [NAME=]HEADER[:fuzzy|:exact|:phone][:required]",
+    },
     Sequence[int]: {"type": int, "nargs": "+"},
     Settings: {"metavar": "DIR", "help": "saved settings to use instead of the ready-made ones"},
 }
@@ -77,24 +105,33 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.set_defaults(job=job)
         command.add_argument("--save-to", help="write the result to this new Parquet folder")
-        types = typing.get_type_hints(job)
-        for parameter in inspect.signature(job).parameters.values():
-            if types[parameter.name] in _OPTION_STYLES:
-                command.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
-                    required=parameter.default is parameter.empty,
-                    default=argparse.SUPPRESS,
-                    **_OPTION_STYLES[types[parameter.name]],
-                )
+        _add_options(command, job)
     return parser
 
 
+def _add_options(command: argparse.ArgumentParser, target: Callable[..., Any]) -> None:
+    """An option per parameter of a job, and per attribute of its CSV layout."""
+    types = typing.get_type_hints(target)
+    for parameter in inspect.signature(target).parameters.values():
+        if types[parameter.name] is CsvLayout:
+            _add_options(command, CsvLayout)
+        elif types[parameter.name] in _OPTION_STYLES:
+            command.add_argument(
+                f"--{parameter.name.replace('_', '-')}",
+                required=parameter.default is parameter.empty,
+                default=argparse.SUPPRESS,
+                **_OPTION_STYLES[types[parameter.name]],
+            )
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save_to")
     spark = spark or build_session()
     if "settings" in options:
         options["settings"] = load_settings(spark, options["settings"])
+    if layout := {name: options.pop(name) for name in vars(CsvLayout()) if name in options}:
+        options |= {"layout": CsvLayout(**layout)} if "layout" in job.__annotations__ else layout
     result = job(spark, **options)
     if not isinstance(result, DataFrame):
         print(result)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinfold.functions.text import clean_text
+from twinfold.operators.frames import literal_rows
 from twinfold.operators.pairing import with_both_records
 from twinfold.operators.records import clean_fields, last_row_per_key
 from twinfold.operators.skew import with_group_totals
@@ -92,6 +94,52 @@ def spelling_variants(entries: DataFrame, lookups: Lookups) -> DataFrame:
     )
 
 
+def reference_report(entries: DataFrame, lookups: Lookups, lists: Lookups) -> DataFrame:
+    """Per column that refers to a lookup or to an entry, how many of its references resolve.
+
+    ``n_names`` counts the different names or titles reached, and ``n_unused`` the target's keys
+    that the column never holds. References are counted before they are joined.
+    """
+    referring = [("publications", f"{name}_id", name) for name in lookups]
+    referring += [(name, key, "publications") for name in lists for key in ("key1", "key2")]
+    place = ["table_name", "column_name"]
+    columns = literal_rows(
+        entries.sparkSession, referring, "table_name string, column_name string, target string"
+    )
+
+    def references(table: str, rows: DataFrame) -> DataFrame:
+        own = [F.col(column).cast("string") for name, column, _ in referring if name == table]
+        named = rows.select(F.lit(table).alias("table_name"), *own)
+        return named.unpivot("table_name", None, "column_name", "key")
+
+    tables = {"publications": entries, **lists}
+    held = reduce(DataFrame.union, starmap(references, tables.items())).groupBy(*place, "key").count()
+    targets = (
+        stack_lookups(lookups)
+        .selectExpr("lookup_name AS target", "string(id) AS key", "name")
+        .union(entries.selectExpr("'publications'", "pkey", "ptitle"))
+        .where("key <> ''")
+        # A row with a null name stands for the key itself, beside one for each of its names.
+        .selectExpr("target", "key", "explode(array(NULL, nullif(name, ''))) AS name")
+        .distinct()
+        .join(F.broadcast(columns), "target")
+    )
+    totals = {
+        "n_rows": "sum(count) FILTER (WHERE name IS NULL)",
+        "n_missing": "sum(count) FILTER (WHERE coalesce(key, '') = '')",
+        "n_unknown": "sum(count) FILTER (WHERE key <> '' AND target IS NULL)",
+        "n_resolved": "sum(count) FILTER (WHERE target IS NOT NULL AND name IS NULL)",
+        "n_names": "count(DISTINCT name) FILTER (WHERE count > 0)",
+        "n_unused": "count_if(count IS NULL AND name IS NULL)",
+    }
+    found = (
+        held.join(targets, [*place, "key"], "full")
+        .groupBy(*place)
+        .agg(*(F.expr(total).alias(name) for name, total in totals.items()))
+    )
+    return columns.select(*place).join(found, place, "left").fillna(0)
+
+
 def with_both_entries(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """Fetch the records of ``key1`` and ``key2`` with the suffixes ``_1`` and ``_2``, or nulls."""
     by_key = materialize(records.withColumnRenamed("pkey", "id"))

@@ -1,8 +1,12 @@
-"""Finding duplicate entries in a bibliography."""
+"""Finding duplicate entries in a bibliography.
+
+A ``data_dir`` holds the tables as Parquet, or is the store that ``import_export`` filled.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +27,11 @@ from twinfold.operators.training import fit_matcher, fit_to_labels, fold_metrics
 from twinfold.plans.presets import PUBLICATION_FEATURES, PUBLICATION_RULES, PUBLICATION_SIMILARITIES
 from twinfold.session import materialize
 from twinfold.settings import Settings
-from twinfold.sources import bibliography_files
+from twinfold.sources import bibliography_files as export
 from twinfold.sources.csv_files import write_csv
 from twinfold.sources.files import next_run_dir
 from twinfold.sources.store import Replace, TableStore, open_store
-from twinfold.sources.tables import LOOKUPS, read_lookups, read_table
+from twinfold.sources.tables import LOOKUPS, read_table
 
 USABLE_PAIRS = "usable_pairs"
 REJECTED_PAIRS = "rejected_pairs"
@@ -41,29 +45,58 @@ def import_publications(
     spark: SparkSession,
     input_dir: str,
     store_dir: str,
-    shard_pattern: str = bibliography_files.SHARD_PATTERN,
+    shard_pattern: str = export.SHARD_PATTERN,
     table: str = "publications",
+    multi_line: bool = True,
 ) -> DataFrame:
     """Load the CSV shards of a bibliography export into one typed, stored table."""
-    shards = bibliography_files.read_shards(spark, input_dir, shard_pattern)
+    shards = export.read_shards(spark, input_dir, shard_pattern, multi_line=multi_line)
     return TableStore(spark, store_dir).replace(table, shards)
 
 
+def import_export(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str,
+    shard_pattern: str = export.SHARD_PATTERN,
+    pair_lists: Mapping[str, str] = export.PAIR_LISTS,
+    lookup_keys: Mapping[str, str] = export.USUAL_KEYS,
+    multi_line: bool = True,
+) -> DataFrame:
+    """Store a whole export as typed tables, and report how many references between them resolve.
+
+    ``pair_lists`` gives other file names for any of train, validation and test. The entries, the
+    lookups and the lists are replaced together or not at all.
+    """
+    files = {**export.PAIR_LISTS, **pair_lists}
+    entries = export.read_shards(spark, input_dir, shard_pattern, files, multi_line)
+    lookups = export.read_lookup_files(spark, input_dir, lookup_keys)
+    pairs = export.read_pair_lists(spark, input_dir, files, multi_line)
+    lists = {name: pairs.where(F.col("list_name") == name) for name in files}
+    tables = {"publications": entries, **lookups, **lists}
+    store = TableStore(spark, store_dir)
+    store.commit({name: Replace(rows) for name, rows in tables.items()})
+    stored = ({name: store.read(name) for name in names} for names in (lookups, lists))
+    return bibliography.reference_report(store.read("publications"), *stored)
+
+
 def classify_listed_pairs(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
-    shard_pattern: str = bibliography_files.SHARD_PATTERN,
-    pair_lists: Mapping[str, str] = bibliography_files.PAIR_LISTS,
+    shard_pattern: str = export.SHARD_PATTERN,
+    pair_lists: Mapping[str, str] = export.PAIR_LISTS,
+    lookup_keys: Mapping[str, str] = export.USUAL_KEYS,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Train on the labelled list of a bibliography export, and score the pairs of all its lists.
 
     A pair with a missing or unknown key scores 0, and an entry with itself 1. The predictions for
     each unlabelled list are written as CSV to a folder of their own.
     """
-    entries = bibliography_files.read_shards(spark, input_dir, shard_pattern)
-    records = _matchable(entries, bibliography_files.read_lookup_files(spark, input_dir))
-    listed = bibliography_files.read_pair_lists(spark, input_dir, pair_lists)
+    entries = export.read_shards(spark, input_dir, shard_pattern, pair_lists, multi_line)
+    records = _matchable(entries, export.read_lookup_files(spark, input_dir, lookup_keys))
+    listed = export.read_pair_lists(spark, input_dir, pair_lists, multi_line)
     pairs = bibliography.validate_pairs(listed, records).withColumnRenamed("label", "is_match")
     compared = materialize(compare_listed_pairs(pairs, records, PUBLICATION_FEATURES, how="left"))
     matcher = fit_matcher(compared.where(_TRAINABLE), PUBLICATION_FEATURES)
@@ -97,32 +130,32 @@ def publications_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry with the names behind its lookup ids, and the lookups that do not know its id."""
     kept = ["pid", "pkey", "pauthor", "ptitle", "pyear"]
     entries = _entries(spark, data_dir).select(*kept, *(f"{name}_id" for name in LOOKUPS))
-    named = bibliography.with_lookup_names(entries.distinct(), read_lookups(spark, data_dir))
+    named = bibliography.with_lookup_names(entries.distinct(), _lookups(spark, data_dir))
     return named.select(*kept, *(f"{name}_name" for name in LOOKUPS), "unknown_lookups")
 
 
 def publication_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned, comparable record per entry key, with its type and venue by name."""
-    return bibliography.comparable_entries(_entries(spark, data_dir), read_lookups(spark, data_dir))
+    return bibliography.comparable_entries(_entries(spark, data_dir), _lookups(spark, data_dir))
 
 
 def lookup_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the lookup ids whose names differ only in accents, case or padding."""
-    return bibliography.spelling_variants(_entries(spark, data_dir), read_lookups(spark, data_dir))
+    return bibliography.spelling_variants(_entries(spark, data_dir), _lookups(spark, data_dir))
 
 
 def publication_pairs_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both records of every listed pair in one row. An unknown key leaves its side null."""
     shown = ["pkey", "pid", "title", "authors", "pub_year", "type_name", "venue"]
     records = publication_records(spark, data_dir).select(*shown)
-    return bibliography.with_both_entries(read_table(spark, data_dir, "publication_pairs"), records)
+    return bibliography.with_both_entries(_listed_pairs(spark, data_dir), records)
 
 
 def publication_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the entries of each listed pair compare in title, authors, year, type and venue."""
-    records = _matchable(_entries(spark, data_dir), read_lookups(spark, data_dir))
+    records = _matchable(_entries(spark, data_dir), _lookups(spark, data_dir))
     by_key = with_feature_inputs(records.withColumn("id", F.col("pkey")), PUBLICATION_SIMILARITIES)
-    pairs = read_table(spark, data_dir, "publication_pairs")
+    pairs = _listed_pairs(spark, data_dir)
     pairs = pairs.selectExpr("pair_no", "key1 AS id_a", "key2 AS id_b")
     both = with_both_records(pairs, by_key.hint("merge"))
     return with_features(both, PUBLICATION_SIMILARITIES).selectExpr(
@@ -138,7 +171,7 @@ def publication_cross_validation(
     spark: SparkSession, data_dir: str, n_folds: int = 5, store_dir: str | None = None
 ) -> DataFrame:
     """Score each training pair with a classifier that has not seen it; store metrics per fold."""
-    records = _matchable(_entries(spark, data_dir), read_lookups(spark, data_dir))
+    records = _matchable(_entries(spark, data_dir), _lookups(spark, data_dir))
     pairs = _training_pairs(spark, data_dir).withColumn(
         "fold_no", F.expr(f"int(pmod(pair_no, {n_folds}))")
     )
@@ -166,7 +199,7 @@ def deduplicate_publications(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Group all entries into works with a classifier trained on the labels, and store the map."""
-    records = _matchable(_entries(spark, data_dir), read_lookups(spark, data_dir))
+    records = _matchable(_entries(spark, data_dir), _lookups(spark, data_dir))
     matcher = fit_to_labels(records, _training_pairs(spark, data_dir), PUBLICATION_FEATURES)
     clustered = cluster(records, Settings(PUBLICATION_RULES, scoped=True, matcher=matcher))
     clustered = materialize(clustered.select("pkey", "pid", "entity_id", "cluster_size"))
@@ -175,8 +208,24 @@ def deduplicate_publications(
     return open_store(spark, store_dir).replace(ENTRY_WORKS, works)
 
 
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    store = TableStore(spark, data_dir)
+    return store.read(name) if store.exists(name) else read_table(spark, data_dir, name)
+
+
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "publications")
+    return _table(spark, data_dir, "publications")
+
+
+def _lookups(spark: SparkSession, data_dir: str) -> bibliography.Lookups:
+    return {name: _table(spark, data_dir, name) for name in LOOKUPS}
+
+
+def _listed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TableStore(spark, data_dir)
+    if store.exists(TRAINING_LIST):
+        return reduce(DataFrame.union, map(store.read, export.PAIR_LISTS))
+    return read_table(spark, data_dir, "publication_pairs")
 
 
 def _matchable(entries: DataFrame, lookups: bibliography.Lookups) -> DataFrame:
@@ -186,7 +235,7 @@ def _matchable(entries: DataFrame, lookups: bibliography.Lookups) -> DataFrame:
 
 
 def _validated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = read_table(spark, data_dir, "publication_pairs")
+    pairs = _listed_pairs(spark, data_dir)
     return bibliography.validate_pairs(pairs, _entries(spark, data_dir))
 
 

@@ -7,11 +7,12 @@ from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from twinfold.functions.romanisation import romanise
 from twinfold.operators.keyed import flat_map, group_reduce, reduce_by_key
 from twinfold.operators.profiling import exact_duplicates, profile_fields, token_frequencies
 from twinfold.operators.records import clean_fields, last_row_per_key
-from twinfold.operators.transliteration import transliterate
 from twinfold.plans.presets import LISTING_FIELDS, MATCH_FIELDS, RECORD_FIELDS
 from twinfold.session import materialize
 from twinfold.sources.tables import read_table, spread_scan
@@ -36,13 +37,14 @@ def load_records(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
 
 
 def transliterate_all_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's name and address, and beside them their cleaned spellings in ASCII."""
+    """Each listing's name and address, and beside them their cleaned spellings in ASCII.
+
+    Russian, Greek, kana and Devanagari are romanised. Other non-ASCII characters are left out.
+    """
     fields = ["site_name", "address"]
-    spelled = [f"{field}_ascii" for field in fields]
-    listings = spread_scan(read_table(spark, data_dir, "listings"), "row_no").selectExpr(
-        "row_no", "id", *fields, *(f"{field} AS {field}_ascii" for field in fields)
-    )
-    return clean_fields(transliterate(listings, spelled), spelled)
+    spelled = {f"{name}_ascii": F.regexp_replace(romanise(name), r"\P{ASCII}", "") for name in fields}
+    listings = spread_scan(read_table(spark, data_dir, "listings"), "row_no")
+    return clean_fields(listings.select("row_no", "id", *fields).withColumns(spelled), list(spelled))
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,13 +81,19 @@ def group_reduce_listing_changes(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def reduce_by_key_zip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals per zip code, folded with a plain Python function. A missing zip is ''."""
-    totals = clean_listings(spark, data_dir).selectExpr(
-        "coalesce(zip, '') AS zip",
-        """struct(1L AS n_rows, bigint(phone IS NOT NULL) AS n_with_phone, row_no AS first_row_no,
-                  row_no AS last_row_no, site_name AS longest_name) AS totals""",
+    """Totals per zip code, combined from each task's own. A missing zip is ''."""
+    listings = clean_listings(spark, data_dir).selectExpr(
+        "coalesce(zip, '') AS zip", "row_no", "phone", "site_name"
     )
-    return reduce_by_key(totals, _add_totals).select("zip", "totals.*")
+    longest_first = "struct(-length(site_name), site_name)"
+    totals = {
+        "n_rows": F.count("*"),
+        "n_with_phone": F.count("phone"),
+        "first_row_no": F.min("row_no"),
+        "last_row_no": F.max("row_no"),
+        "longest_name": F.expr(f"min_by(site_name, nvl2(site_name, {longest_first}, null))"),
+    }
+    return reduce_by_key(listings, totals)
 
 
 def _numbered_words(row_no: int, notes: str) -> list[tuple[str, int, int]]:
@@ -97,14 +105,3 @@ def _changes(listing_id: int, rows: Iterator[dict[str, Any]]) -> Iterator[tuple]
         for field in MATCH_FIELDS:
             if old[field] != new[field]:
                 yield listing_id, new["row_no"], old["row_no"], field, old[field], new[field]
-
-
-def _add_totals(one: dict[str, Any], other: dict[str, Any]) -> dict[str, Any]:
-    names = [name for name in (one["longest_name"], other["longest_name"]) if name is not None]
-    return {
-        "n_rows": one["n_rows"] + other["n_rows"],
-        "n_with_phone": one["n_with_phone"] + other["n_with_phone"],
-        "first_row_no": min(one["first_row_no"], other["first_row_no"]),
-        "last_row_no": max(one["last_row_no"], other["last_row_no"]),
-        "longest_name": min(names, key=lambda name: (-len(name), name), default=None),
-    }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
@@ -11,6 +12,29 @@ from twinfold.functions.block_rules import BlockRule, KeyPart
 from twinfold.functions.comparison import Feature
 from twinfold.sources.files import VersionedDocument
 
+FIELD_KINDS = ("fuzzy", "exact", "phone")
+
+
+@dataclass(frozen=True)
+class Field:
+    """A column of the caller's file to match on: ``fuzzy`` text, an ``exact`` code or a ``phone``.
+
+    If it ``may_be_missing``, a matcher learns to tell a missing value from a different one.
+    ``name`` is what rules and features call it; by default it is made from the ``header``.
+    """
+
+    header: str
+    kind: str = "fuzzy"
+    may_be_missing: bool = True
+    name: str = ""
+
+    def __post_init__(self) -> None:
+        if self.kind not in FIELD_KINDS:
+            raise ValueError(f"A field is one of {', '.join(FIELD_KINDS)}, not {self.kind!r}.")
+        if not self.name:
+            plain = re.sub("[^a-z0-9 ]", lambda found: f"_{ord(found[0]):x}", self.header.lower())
+            object.__setattr__(self, "name", f"field_{plain.replace(' ', '_')}")
+
 
 @dataclass(frozen=True)
 class Matcher:
@@ -30,12 +54,14 @@ class Settings:
     """Blocking rules, a matcher, or both.
 
     With ``scoped``, keys meet only the keys of the same rule. Without it, a name key can meet an
-    equal address key, which finds records whose fields were swapped.
+    equal address key, which finds records whose fields were swapped. Settings that were learned
+    for a file also hold the fields that were ``declared`` for it.
     """
 
     rules: tuple[BlockRule, ...] = ()
     scoped: bool = False
     matcher: Matcher | None = None
+    declared: tuple[Field, ...] = ()
 
     @property
     def fields(self) -> list[str]:
@@ -63,7 +89,9 @@ def find_settings(spark: SparkSession, path: str) -> Settings | None:
     if saved is None:
         return None
     rules = tuple(_rule(**rule) for rule in saved["rules"])
-    return Settings(rules, saved["scoped"], saved["matcher"] and _matcher(**saved["matcher"]))
+    matcher = saved["matcher"] and _matcher(**saved["matcher"])
+    declared = tuple(Field(**field) for field in saved.get("declared", ()))
+    return Settings(rules, saved["scoped"], matcher, declared)
 
 
 def load_settings(spark: SparkSession, path: str) -> Settings:

@@ -8,7 +8,8 @@
     train.csv               key1, key2, label
     validation.csv, ...     key1, key2
 
-Each ``.csv`` may be a file or a folder of files.
+Each ``.csv`` may be a file or a folder of files. A lookup's key is ``id`` or ``<lookup>_id``. The
+shard pattern, the lists' file names and the keys can all be set.
 """
 
 from __future__ import annotations
@@ -19,33 +20,59 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinfold.functions.quoting import identifier
 from twinfold.session import materialize
-from twinfold.sources.csv_files import read_csv
+from twinfold.sources.csv_files import read_csv, require_columns, spread_files
+from twinfold.sources.files import Folder
 from twinfold.sources.json_files import read_json_columns, read_json_records
-from twinfold.sources.tables import LOOKUP_SCHEMA, LOOKUPS, SCHEMAS
+from twinfold.sources.tables import LOOKUPS, SCHEMAS
 
 SHARD_PATTERN = "publications-*.csv"
 COLUMN_ORIENTED_LOOKUPS = ("ptype",)
 PAIR_LISTS = {"train": "train.csv", "validation": "validation.csv", "test": "test.csv"}
+USUAL_KEYS: Mapping[str, str] = {}
 
 
-def read_shards(spark: SparkSession, folder: str, pattern: str = SHARD_PATTERN) -> DataFrame:
-    """All shards as one typed table. A header or a value that does not fit fails the job."""
-    return read_csv(spark, f"{folder}/{pattern}", SCHEMAS["publications"])
+def read_shards(
+    spark: SparkSession,
+    folder: str,
+    pattern: str = SHARD_PATTERN,
+    pair_lists: Mapping[str, str] = PAIR_LISTS,
+    multi_line: bool = True,
+) -> DataFrame:
+    """All files that match ``pattern``, except the pair lists, as one typed table.
+
+    A header or a value that does not fit fails the job.
+    """
+    files = Folder(spark, folder)
+    lists = {path for file in pair_lists.values() for path in files.matching(file)}
+    shards = [path for path in files.matching(pattern) if path not in lists]
+    if not shards:
+        raise FileNotFoundError(f"The export in {folder} has no shard like {pattern}.")
+    return spread_files(read_csv(spark, shards, SCHEMAS["publications"], multi_line), multi_line)
 
 
-def read_lookup_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Each lookup as a table of ``id`` and ``name``."""
+def read_lookup_files(
+    spark: SparkSession, folder: str, keys: Mapping[str, str] = USUAL_KEYS
+) -> dict[str, DataFrame]:
+    """Each lookup as a table of ``id`` and ``name``. An entry without an id fails the job.
+
+    ``keys`` names the key of any lookup that has another than ``id`` or its own name with ``_id``.
+    """
 
     def read(name: str) -> DataFrame:
+        names = [keys[name]] if name in keys else ["id", f"{name}_id"]
+        schema = ", ".join([*(f"{identifier(key)} bigint" for key in names), "name string"])
         reader = read_json_columns if name in COLUMN_ORIENTED_LOOKUPS else read_json_records
-        return reader(spark, f"{folder}/{name}.json", LOOKUP_SCHEMA)
+        entries = reader(spark, _existing(spark, folder, f"{name}.json"), schema)
+        no_id = F.raise_error(f"An entry of {name}.json has no {' or '.join(names)}.")
+        return entries.select(F.coalesce(*map(identifier, names), no_id).alias("id"), "name")
 
     return {name: read(name) for name in LOOKUPS}
 
 
 def read_pair_lists(
-    spark: SparkSession, folder: str, files: Mapping[str, str] = PAIR_LISTS
+    spark: SparkSession, folder: str, files: Mapping[str, str] = PAIR_LISTS, multi_line: bool = True
 ) -> DataFrame:
     """The lists, given as name and file, as one table like ``publication_pairs``.
 
@@ -54,7 +81,8 @@ def read_pair_lists(
     """
 
     def read(name: str, file: str) -> DataFrame:
-        rows = read_csv(spark, f"{folder}/{file}")
+        rows = read_csv(spark, _existing(spark, folder, file), multi_line=multi_line)
+        require_columns(rows, file, ["key1", "key2"])
         number = "pair_no" if "pair_no" in rows.columns else "null"
         label = "label" if "label" in rows.columns else "null"
         return rows.withColumn("list_name", F.lit(name)).selectExpr(
@@ -67,4 +95,10 @@ def read_pair_lists(
 
     pairs = reduce(DataFrame.union, (read(*entry) for entry in files.items()))
     numbered = F.coalesce("pair_no", F.monotonically_increasing_id())
-    return materialize(pairs.withColumn("pair_no", numbered))
+    return materialize(spread_files(pairs.withColumn("pair_no", numbered), multi_line))
+
+
+def _existing(spark: SparkSession, folder: str, file: str) -> str:
+    if not Folder(spark, folder).holds(file):
+        raise FileNotFoundError(f"The export in {folder} has no {file}.")
+    return f"{folder}/{file}"

@@ -1,4 +1,8 @@
-"""Small files on whatever file system the session is set up for (HDFS, object stores, local)."""
+"""Small files on whatever file system the session is set up for.
+
+Of two jobs that publish one name at the same moment, one is sure to fail only where a rename is
+atomic and refuses to overwrite, as on HDFS. Elsewhere, object stores included, run one at a time.
+"""
 
 from __future__ import annotations
 
@@ -34,6 +38,11 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self._root, name))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The full paths of what a name pattern matches in the folder."""
+        found = self._files.globStatus(self._hadoop_path(self._root, pattern))
+        return [status.getPath().toString() for status in found or []]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self._root, name))
         try:

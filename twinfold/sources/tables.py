@@ -18,6 +18,11 @@ SCHEMAS = {
         "label_no bigint, id_a bigint, id_b bigint, answer string, labelled_at timestamp"
     ),
     "manual_clusters": "id bigint, true_id string",
+    "script_listings": (
+        "row_no bigint, id bigint, source_name string, site_name string, address string, "
+        "zip string, phone string"
+    ),
+    "script_labels": "label_no bigint, script_id bigint, listing_id bigint, answer string",
     "publications": (
         "pauthor string, peditor string, ptitle string, pyear int, paddress string, "
         "ppublisher string, pseries string, pid bigint, pkey string, ptype_id bigint, "
@@ -34,10 +39,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in LOOKUPS}
-
-
 def spread_scan(rows: DataFrame, unique_column: str) -> DataFrame:
     """Deal out the rows of a small scan that has fewer files than the cluster has cores.
 
