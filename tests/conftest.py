@@ -31,14 +31,20 @@ def unmerged_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def given_tables(scale: str) -> Dataset:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)
+    return Dataset(os.path.join(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small() -> Dataset:
-    return Dataset(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium() -> Dataset:
-    return Dataset(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
