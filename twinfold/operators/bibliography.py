@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinfold.functions.comparison import Feature
 from twinfold.functions.text import clean_text
 from twinfold.operators.frames import literal_rows
+from twinfold.operators.matching import with_feature_inputs, with_features
 from twinfold.operators.pairing import with_both_records
 from twinfold.operators.records import clean_fields, last_row_per_key
 from twinfold.operators.skew import with_group_totals
@@ -156,9 +158,23 @@ def validate_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     ``unlabelled`` and ``conflict`` (both only in training), ``repeat`` and ``ok``.
     """
     known = entries.groupBy("pkey").agg(F.max("pid").alias("pid"))
+    return _with_status(with_both_entries(pairs, known))
+
+
+def compare_and_validate(pairs: DataFrame, records: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """Like ``validate_pairs``, and add ``features``, from one fetch of the materialized records."""
+    by_key = with_feature_inputs(records.withColumn("id", F.col("pkey")), features).hint("merge")
+    both = with_both_records(pairs.selectExpr("*", "key1 AS id_a", "key2 AS id_b"), by_key, "left")
+    kept = [*pairs.columns, *(feature.name for feature in features)]
+    compared = with_features(both, features).selectExpr(*kept, "pid_a AS pid_1", "pid_b AS pid_2")
+    return _with_status(compared)
+
+
+def _with_status(pairs: DataFrame) -> DataFrame:
+    kept = [name for name in pairs.columns if name not in ("pid_1", "pid_2")]
     training = f"list_name = '{TRAINING_LIST}'"
-    checked = with_both_entries(pairs, known).selectExpr(
-        *pairs.columns,
+    checked = pairs.selectExpr(
+        *kept,
         "least(pid_1, pid_2) AS id_a",
         "greatest(pid_1, pid_2) AS id_b",
         f"""CASE WHEN coalesce(key1, '') = '' OR coalesce(key2, '') = '' THEN 'missing_key'
@@ -169,7 +185,7 @@ def validate_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     totals = {"first_no": F.min("pair_no"), "disputed": F.expr("min(label) <> max(label)")}
     group = ["list_name", "id_a", "id_b", "fault"]
     return with_group_totals(materialize(checked), group, "pair_no", **totals).selectExpr(
-        *pairs.columns,
+        *kept,
         "id_a",
         "id_b",
         f"""CASE WHEN fault IS NOT NULL THEN fault

@@ -44,13 +44,13 @@ def answered_pairs(answers: DataFrame) -> DataFrame:
     return answers.select(*ordered_pair("id_a", "id_b")).distinct()
 
 
-def decide_labels(answers: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per pair of two known ids, with ``is_match`` from its latest answer.
+def latest_decisions(answers: DataFrame) -> DataFrame:
+    """One row per pair of two ids, with ``is_match`` from its latest answer.
 
     A pair whose latest answer is unsure is left out. Adds that answer's ``label_no``, which also
     breaks ties in time, and the pair's ``n_answers``.
     """
-    decided = materialize(
+    return (
         answers.where("id_a <> id_b")
         .groupBy(*ordered_pair("id_a", "id_b"))
         .agg(
@@ -58,10 +58,15 @@ def decide_labels(answers: DataFrame, records: DataFrame) -> DataFrame:
             F.expr("count(*) AS n_answers"),
         )
         .where("last.answer IN ('y', 'n')")
+        .selectExpr("id_a", "id_b", "last.answer = 'y' AS is_match", "last.label_no", "n_answers")
     )
+
+
+def decide_labels(answers: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``latest_decisions`` on pairs whose ids are both among ``records``."""
     known = records.select("id").distinct()
-    return with_both_records(decided, known, "left_semi").selectExpr(
-        "id_a", "id_b", "last.answer = 'y' AS is_match", "last.label_no", "n_answers"
+    return with_both_records(materialize(latest_decisions(answers)), known, "left_semi").select(
+        "id_a", "id_b", "is_match", "label_no", "n_answers"
     )
 
 

@@ -97,8 +97,8 @@ def classify_listed_pairs(
     entries = export.read_shards(spark, input_dir, shard_pattern, pair_lists, multi_line)
     records = _matchable(entries, export.read_lookup_files(spark, input_dir, lookup_keys))
     listed = export.read_pair_lists(spark, input_dir, pair_lists, multi_line)
-    pairs = bibliography.validate_pairs(listed, records).withColumnRenamed("label", "is_match")
-    compared = materialize(compare_listed_pairs(pairs, records, PUBLICATION_FEATURES, how="left"))
+    compared = bibliography.compare_and_validate(listed, records, PUBLICATION_FEATURES)
+    compared = materialize(compared.withColumnRenamed("label", "is_match"))
     matcher = fit_matcher(compared.where(_TRAINABLE), PUBLICATION_FEATURES)
     score = (
         F.when(F.expr("status IN ('missing_key', 'unknown_key')"), 0.0)
