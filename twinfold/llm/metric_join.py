@@ -28,6 +28,7 @@ _CELLS = (
     "region bigint, cell bigint, limit double, mask bigint, linked_to bigint, "
     "node bigint, size bigint, elements array<bigint>"
 )
+_LINKS = "id_a bigint, id_b bigint"
 _CENTRAL_FIRST = ("-size(elements) / size", "mask", "xxhash64(node)")
 
 
@@ -51,10 +52,11 @@ def join_regions(members: DataFrame, join: JaccardJoin, capacity: int = REGION_E
         links.append(cells.where("linked_to <> node").selectExpr("node AS id_a", "linked_to AS id_b"))
         members = cells.selectExpr("xxhash64(region, cell) AS region", "limit", "mask", *_MEMBER)
 
+    def join_region(region: pa.Table) -> pa.Table:
+        return _region_links(join, region)
+
     regions = reduce(DataFrame.union, (rows.select("region", "mask", *_MEMBER) for rows in ready))
-    found = regions.groupBy("region").applyInArrow(
-        lambda region: _region_links(join, region), "id_a bigint, id_b bigint"
-    )
+    found = regions.groupBy("region").applyInArrow(join_region, _LINKS)
     return reduce(DataFrame.union, links, found)
 
 
@@ -76,12 +78,13 @@ def _split(members: DataFrame, join: JaccardJoin, capacity: int, free_bit: int)
     n_slices = f"ceil(weight / {capacity})"
     order = [F.expr(key) for key in _CENTRAL_FIRST]
     candidates = first_per_group(members, ["region"], order, N_PIVOTS, "rank").selectExpr(
-        "region AS of_region", f"explode(sequence(0, {n_slices} - 1)) AS to", "rank", "mask", *_MEMBER
+        "region", f"explode(sequence(0, {n_slices} - 1)) AS slice", "rank", "mask", *_MEMBER
     )
     sliced = members.withColumn("slice", F.expr(f"pmod(xxhash64(node), {n_slices})"))
-    both = sliced.groupBy("region", "slice").cogroup(candidates.groupBy("of_region", "to"))
+    # Renaming gives the columns new identities, so that the two sides can be told apart.
+    rows, pivots = (side.toDF(*side.columns).groupBy("region", "slice") for side in (sliced, candidates))
     deal = partial(_deal, join, free_bit, arrow_schema(_CELLS))
-    return materialize(both.applyInArrow(lambda rows, pivots: deal(rows, pivots), _CELLS), True)
+    return materialize(rows.cogroup(pivots).applyInArrow(deal, _CELLS), as_table=True)
 
 
 def _deal(
