@@ -38,7 +38,7 @@ def test_a_fifth_of_outliers_does_not_mask_itself(spark, monkeypatch, max_broadc
     sound = generator.multivariate_normal([0, 0], [[1, 0.9], [0.9, 1]], 400)
     first = np.vstack([sound, generator.normal([4, -4], 0.3, (100, 2))])
     groups = {1: first, 2: first[:, ::-1] * [3, -1] + 50}
-    rows = [(n, g, point.tolist()) for g, points in groups.items() for n, point in enumerate(points)]
+    rows = [(n, g, point) for g in groups for n, point in enumerate(groups[g].tolist())]
     points = frame(spark, [*rows, (0, 3, None)], "n int, group bigint, point array<double>")
     found = with_robust_distances(points, [0.01, 0.01]).orderBy("group", "n").collect()
     assert found.pop().distance is None

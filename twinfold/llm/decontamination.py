@@ -43,13 +43,16 @@ _RESULT = f"n_words bigint, n_hit bigint, removed {_SPANS}, item_ids array<strin
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BENCHMARK_BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    block_bytes: int = BENCHMARK_BLOCK_BYTES,
 ) -> DataFrame:
-    """Find each ``window`` consecutive words of a ``benchmark`` (``item_id``, ``text``) in ``docs``.
+    """Find in ``docs`` each run of ``window`` words of a ``benchmark`` (``item_id``, ``text``).
 
     Words are runs of ASCII letters and digits and of non-ASCII characters, with A to Z lowered. An
     item with fewer words is one window. Adds ``n_words``, the merged spans of words to be
-    ``removed``, their total ``n_hit``, the sorted ``item_ids`` as strings, and the ``cleaned`` text.
+    ``removed``, their total ``n_hit``, the sorted ``item_ids`` as strings and the ``cleaned`` text.
     A large benchmark is searched in blocks of about ``block_bytes``, one pass for each.
 
     A null text has no words, and stays null. A null item id is the empty string, and items with one
@@ -70,7 +73,8 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     n_bytes = items.agg(F.expr("sum(octet_length(item_id) + octet_length(text))")).first()[0] or 0
     n_blocks = n_bytes // block_bytes + 1
     for block in range(n_blocks):
-        yield items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}").distinct().toArrow()
+        chosen = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}")
+        yield chosen.distinct().toArrow()
 
 
 def _windows(items: pa.Table, window: int) -> Columns:
@@ -126,7 +130,10 @@ def _search(benchmark: Broadcast, shard: pa.RecordBatch) -> Columns:
 
 
 def _items_of_phrases(
-    phrases: np.ndarray, bounds: np.ndarray, phrase_of_window: np.ndarray, item_of_window: np.ndarray
+    phrases: np.ndarray,
+    bounds: np.ndarray,
+    phrase_of_window: np.ndarray,
+    item_of_window: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """From the phrases of each text to the distinct items that they are windows of."""
     n_windows = np.bincount(phrase_of_window)

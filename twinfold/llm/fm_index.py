@@ -35,7 +35,7 @@ class BitVector:
 class WaveletTree:
     """A wavelet tree that branches on the lowest bit first and keeps each level in one bit vector.
 
-    Every level lists its zeros' children before its ones'. The leaves are thus in order, and a place
+    Every level lists its zeros' children before its ones'. So the leaves are in order, and a place
     followed down to them becomes its symbol's rank plus the number of smaller symbols.
     """
 

@@ -12,7 +12,7 @@ import numpy as np
 
 
 class HiddenMarkovModel(NamedTuple):
-    """Probabilities, or expected counts: of the first state, and per state of the next and a symbol."""
+    """Probabilities or expected counts: of starting in a state, moving on, and emitting symbols."""
 
     initial: np.ndarray
     transition: np.ndarray

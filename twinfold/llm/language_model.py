@@ -118,7 +118,7 @@ def learn_vocabulary(
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Store each ``text`` as its ``symbols``, with the sums over its frequent tokens and the rest."""
+    """Store each ``text`` as ``symbols``, sums over its frequent tokens, and its other tokens."""
     frequent = docs.sparkSession.sparkContext.broadcast(vocabulary.frequent)
     encoded = add_columns(
         docs,

@@ -32,7 +32,9 @@ _LINKS = "id_a bigint, id_b bigint"
 _CENTRAL_FIRST = ("-size(elements) / size", "mask", "xxhash64(node)")
 
 
-def join_regions(members: DataFrame, join: JaccardJoin, capacity: int = REGION_ELEMENTS) -> DataFrame:
+def join_regions(
+    members: DataFrame, join: JaccardJoin, capacity: int = REGION_ELEMENTS
+) -> DataFrame:
     """The links ``id_a``, ``id_b`` between the nodes of each ``region``.
 
     ``members`` are stored rows of ``region``, ``node``, ``size`` and the ``elements`` that other
@@ -49,7 +51,7 @@ def join_regions(members: DataFrame, join: JaccardJoin, capacity: int = REGION_E
         ready.append(members.where("weight IS NULL"))
         ready.append(_tiles(members.where("has_pairs AND is_stuck"), capacity, free_bit))
         cells = _split(members.where("has_pairs AND NOT is_stuck"), join, capacity, free_bit)
-        links.append(cells.where("linked_to <> node").selectExpr("node AS id_a", "linked_to AS id_b"))
+        links.append(cells.where("linked_to <> node").select("node", "linked_to"))
         members = cells.selectExpr("xxhash64(region, cell) AS region", "limit", "mask", *_MEMBER)
 
     def join_region(region: pa.Table) -> pa.Table:
@@ -82,7 +84,8 @@ def _split(members: DataFrame, join: JaccardJoin, capacity: int, free_bit: int)
     )
     sliced = members.withColumn("slice", F.expr(f"pmod(xxhash64(node), {n_slices})"))
     # Renaming gives the columns new identities, so that the two sides can be told apart.
-    rows, pivots = (side.toDF(*side.columns).groupBy("region", "slice") for side in (sliced, candidates))
+    sides = (side.toDF(*side.columns) for side in (sliced, candidates))
+    rows, pivots = (side.groupBy("region", "slice") for side in sides)
     deal = partial(_deal, join, free_bit, arrow_schema(_CELLS))
     return materialize(rows.cogroup(pivots).applyInArrow(deal, _CELLS), as_table=True)
 

@@ -50,7 +50,7 @@ class Similarity:
 def near_duplicate_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
 ) -> DataFrame:
-    """Per row its ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that links reach.
+    """Per row its ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach.
 
     ``count_links`` adds ``n_links``, the number of other rows that the row links to directly. That
     takes every comparison within a group of near copies, which the classes alone do not need.
@@ -77,7 +77,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     blocks = text_blocks(docs)
     sets, nodes, links = _join(blocks, similarity, spanning=True)
     later = (
-        look_up(sets.select("block", "place", "digest"), _classes(nodes, links), ["digest"], "inner")
+        look_up(sets.drop("elements"), _classes(nodes, links), ["digest"], "inner")
         .where("block <> first.block OR place <> first.place")
         .select("block", "place")
     )
@@ -104,9 +104,10 @@ def _join(
             .withColumn("node", F.monotonically_increasing_id()),
             as_table=True,
         )
-        members = materialize(nodes.select("node", "size", "elements").join(_regions(nodes), "node"))
+        members = nodes.select("node", "size", "elements").join(_regions(nodes), "node")
         join = JaccardJoin(similarity.percent, spanning)
-        return sets, nodes, materialize(join_regions(members, join, similarity.region_elements), True)
+        links = join_regions(materialize(members), join, similarity.region_elements)
+        return sets, nodes, materialize(links, as_table=True)
 
 
 def _ask(similarity: Similarity, block: int, rows: pa.RecordBatch) -> Question:

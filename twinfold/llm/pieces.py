@@ -2,7 +2,7 @@
 
 A text is cut into the pieces whose log scores have the largest sum (Kudo, "Subword regularization",
 ACL 2018). Pieces are held with their white-space marker turned back into a space. So a marker that
-is written in a text matches no piece and travels as bytes, and decoding restores every text exactly.
+is written in a text matches no piece and travels as bytes, and decoding restores any text exactly.
 No Unicode normalisation is applied.
 """
 
@@ -107,13 +107,13 @@ class PieceModel:
         return binaries(np.delete(data, bounds[:-1][added]), bounds - bounds_of(added))
 
     def _segment(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The pieces of each word and their bounds, from lattices small enough for the CPU's cache."""
+        """The pieces of each word and their bounds, from lattices that fit into the CPU's cache."""
         parts = portions(text_bytes(words)[1], _LATTICE_BYTES)
         paths = [self._viterbi(*text_bytes(words[part])) for part in parts]
         return flattened(pa.chunked_array(paths, pa.list_(pa.int32())))
 
     def _lattice(self, data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-        """Start, end, id and score of every piece, and of the bytes of characters that have none."""
+        """Start, end, id and score of every piece, and of the bytes of characters without one."""
         starts, ends, pieces = self.trie.matches(data, bounds)
         opens_character = data & 0xC0 != 0x80
         character = np.cumsum(opens_character)

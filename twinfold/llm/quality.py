@@ -107,7 +107,8 @@ def _with_statistics(docs: DataFrame) -> DataFrame:
         f"slice(words, {start}, greatest(size(words) - 2, 0)) AS {name}"
         for start, name in enumerate("abc", 1)
     ]
-    repeated = f"filter(runs, (run, i) -> {equals_neighbour('i - 1')} OR {equals_neighbour('i + 1')})"
+    has_twin = f"{equals_neighbour('i - 1')} OR {equals_neighbour('i + 1')}"
+    repeated = f"filter(runs, (run, i) -> {has_twin})"
     covered = f"flatten(transform({repeated}, run -> array(run.at, run.at + 1, run.at + 2)))"
     given = [name for name in docs.columns if name != "text"]
     return (

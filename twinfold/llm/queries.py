@@ -148,7 +148,7 @@ def _span_report(found: DataFrame, spans: str, base_kinds: Iterable[str]) -> Dat
         return F.filter(spans, lambda span: span.kind.isin(*kinds))
 
     def listed(chosen: Column) -> Column:
-        written = F.transform(chosen, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        written = F.transform(chosen, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
         return F.array_join(written, ",")
 
     return found.select(

@@ -101,7 +101,8 @@ def _ask(length: int, _: int, passages: pa.RecordBatch) -> Question:
         hits = starts[snippet] + window
         passage, first, end = merge_spans(owner[snippet], hits, hits + length)
         shift = passages["start"].to_numpy()[passage] - bounds[passage]
-        return {"block": passages["block"].take(passage), "start": first + shift, "end": end + shift}
+        block = passages["block"].take(passage)
+        return {"block": block, "start": first + shift, "end": end + shift}
 
     return Question(keys[earliest[order]], entries[earliest[order]], removal_spans)
 
@@ -153,7 +154,8 @@ def _repeated_windows(length: int, entries: np.ndarray) -> np.ndarray:
 
     padded = np.concatenate([first_ids, np.full(32, LAST_ID)])
     found = np.lib.stride_tricks.sliding_window_view(padded, 32)[bounds[number]]
-    repeated = (found < entries["doc_id"][:, None]) & (np.arange(32) < entries["n_windows"][:, None])
+    is_window = np.arange(32) < entries["n_windows"][:, None]
+    repeated = is_window & (found < entries["doc_id"][:, None])
     return np.packbits(repeated, bitorder="little").view("<u4")
 
 

@@ -2,7 +2,7 @@
 
 A maximal repeat begins with a window whose occurrences follow different words. Only the suffixes
 that begin so enter the tree, and each ends where the next takes over, so the tree is about as large
-as the repeated text. Prefixes are lengthened until the suffixes under each fit into memory (Mansour,
+as the repeated text. Prefixes are lengthened until the suffixes under each fit in memory (Mansour,
 Allam, Skiadopoulos and Kalnis, "ERA", VLDB 2011). Every subtree is then built on its own, and its
 nodes of a window's depth or more are the repeats.
 """
@@ -154,7 +154,8 @@ def _repeats(suffixes: DataFrame, subtree_bytes: int) -> DataFrame:
     leaves, found = materialize_observed(
         suffixes.groupBy("leaf", "text")
         .agg(F.min(F.array_min("ids")).alias("first_id"))
-        .selectExpr("*", f"octet_length(text) + {_NODE_BYTES} AS weight", "0 AS trunk", "0 AS repeat"),
+        .withColumn("weight", F.octet_length("text") + _NODE_BYTES)
+        .selectExpr("*", "0 AS trunk", "0 AS repeat"),
         weight=F.sum("weight"),
     )
     leaves = _descend_trunk(leaves, subtree_bytes)

@@ -52,7 +52,7 @@ def with_robust_distances(
 ) -> DataFrame:
     """Add the squared Mahalanobis ``distance`` of each ``point`` from the core of its ``group``.
 
-    ``group`` is a hash, and ``point`` an array of doubles or null, which has no distance. ``points``
+    ``group`` is a hash, and ``point`` an array of doubles; a null one has no distance. ``points``
     are read once per step. The core is the ``support`` share of a group with the smallest
     determinant. A group under ``min_points`` is measured against the core of all points.
 
@@ -111,7 +111,8 @@ def _starts(members: DataFrame, resolutions: Sequence[float], min_points: int) -
         *(F.expr(f"percentile_approx(x{i}, array(0.25, 0.5, 0.75), 1000) AS q{i}") for i in axes),
         *(F.expr(f"covar_pop(x{i}, x{j}) AS classical{i}_{j}") for i, j in pairs),
     )
-    spreads = {(i, i): f"pow((q{i}[2] - q{i}[0]) / {_NORMAL_INTERQUARTILE_RANGE}D, 2)" for i in axes}
+    deviations = {i: f"(q{i}[2] - q{i}[0]) / {_NORMAL_INTERQUARTILE_RANGE}D" for i in axes}
+    spreads = {(i, i): f"pow({deviation}, 2)" for i, deviation in deviations.items()}
     starts = (
         summaries.where(f"n_points >= {min_points} OR scope = {_POOL}")
         .withColumn("start", F.expr("explode(array(0, 1))"))

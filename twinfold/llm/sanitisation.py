@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 
 from twinfold.llm.arrays import lists
 from twinfold.llm.identifiers import TELLTALE, Span, find_identifiers
-from twinfold.llm.texts import NON_ALPHANUMERIC, Columns, add_columns, distinct_per_text, split_words
+from twinfold.llm.texts import (
+    NON_ALPHANUMERIC,
+    Columns,
+    add_columns,
+    distinct_per_text,
+    split_words,
+)
 from twinfold.llm.vocabulary import count_terms
 from twinfold.operators.skew import look_up
 from twinfold.session import materialize, shuffles_released
@@ -85,13 +91,14 @@ def _risky_terms(
         "* EXCEPT (terms)", "explode(terms) AS term"
     )
     n_docs = f"{docs.count()}D"
+    information = f"ln({n_docs} / n_with_entity)"
     mutual_information = f"ln({n_docs} * n_with_both / n_with_entity / count)"
     disclosing = (
         meetings.groupBy("circle", "n_with_entity", "term")
         .agg(F.expr("count(*) AS support"), F.expr("sum(n_copies) AS n_with_both"))
         .where(f"support >= {min_support}")
         .join(count_terms(docs, _document_frequencies), "term")
-        .where(f"try_divide({mutual_information}, ln({n_docs} / n_with_entity)) >= {max_disclosure}")
+        .where(F.try_divide(F.expr(mutual_information), F.expr(information)) >= max_disclosure)
         .select("circle", "term")
     )
     found = look_up(meetings, disclosing, ["circle", "term"], "inner")

@@ -49,7 +49,7 @@ class SecretRule:
 BASE_RULES = (
     SecretRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
@@ -69,7 +69,7 @@ DEFAULT_RULES = (
 def scan_secrets(
     versions: DataFrame, ledger_dir: str, rules: Sequence[SecretRule] = DEFAULT_RULES
 ) -> DataFrame:
-    """Bring the ledger up to date, and replace each row's ``text`` by its ``blob_id`` and ``findings``.
+    """Update the ledger, and replace each row's ``text`` by its ``blob_id`` and ``findings``.
 
     The other columns, such as a path and a commit, say where the text was seen, and are kept unless
     they have an added name. A finding has a ``kind``, a ``start`` and an exclusive ``end`` in code
@@ -83,7 +83,7 @@ def scan_secrets(
     paths = materialize(_addressed(versions).drop("text", "findings"))
     _record_unseen(versions, paths.select("blob_id"), ledger_dir, rules)
 
-    number = F.array_position(F.array(*(F.lit(rule.version) for rule in rules)), F.col("rule_version"))
+    number = F.array_position(F.lit([rule.version for rule in rules]), F.col("rule_version"))
     kind = F.element_at(F.array(*(F.lit(rule.kind) for rule in rules)), number.cast("int"))
     in_order = F.sort_array(F.collect_set(F.struct("start", number, kind.alias("kind"), "end")))
     findings = (
@@ -142,7 +142,7 @@ def _scan(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
         matches.withColumn("end", F.sum(F.col("m.gap") + F.col("m.length")).over(so_far))
         .withColumn("start", F.col("end") - F.col("m.length"))
         .groupBy("blob_id", "rule_version")
-        .agg(F.expr("sort_array(collect_list(struct(start, end)) FILTER (WHERE m.counts)) AS spans"))
+        .agg(F.expr("sort_array(collect_list(if(m.counts, struct(start, end), NULL))) AS spans"))
     )
 
 
@@ -158,7 +158,7 @@ def _matches(rule: SecretRule) -> Column:
         found = F.arrays_zip(
             lengths(F.slice(F.split("text", pattern), 1, F.size(whole))).alias("gap"),
             lengths(whole).alias("length"),
-            F.transform(secrets, lambda secret: F.length(secret) >= rule.min_length).alias("counts"),
+            F.transform(secrets, lambda one: F.length(one) >= rule.min_length).alias("counts"),
         )
         return F.when(F.size(whole) > 0, found)
 

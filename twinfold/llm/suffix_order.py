@@ -31,7 +31,7 @@ class TiedOrder:
         self.tied = _in_company(self.tied, heads)
 
     def ranks(self, places: np.ndarray) -> np.ndarray:
-        """For ascending places that make up whole ties, the place at which each one's tie begins."""
+        """For ascending places that make up whole ties, the place at which each tie begins."""
         return np.maximum.accumulate(places * self.heads[places])
 
 

@@ -101,7 +101,8 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool =
     """The longest runs of bytes other than ``separators``. ``lower`` changes only A to Z."""
     data, bounds = text_bytes(texts)
     raw = data.tobytes().lower() if lower else data.tobytes()
-    inside = np.frombuffer(raw.translate(bytes(byte not in separators for byte in range(256))), bool)
+    is_letter = bytes(byte not in separators for byte in range(256))
+    inside = np.frombuffer(raw.translate(is_letter), bool)
     glued = np.zeros(len(raw) + 1, bool)
     glued[1:-1] = inside[1:] & inside[:-1]
     glued[bounds] = False

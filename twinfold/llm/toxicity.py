@@ -44,6 +44,7 @@ _MIN_G_STATISTIC = 16
 _TRAINING_CODES = 200_000
 # Zeros after each window always compress, so zstandard never falls back to a stored block.
 _PADDING_WORDS = 2
+_PRIOR_WINDOWS = 4
 _RIDGE = 0.01
 
 
@@ -103,7 +104,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def window_gains(
     texts: pa.Array, dictionaries: tuple[bytes, bytes]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per window, its length under the ordinary dictionary less that under the toxic; and bounds."""
+    """Per window, the bytes that the toxic dictionary saves over the ordinary; and their bounds."""
     words = split_words(texts, NON_ALPHANUMERIC, lower=True)
     n_words = np.diff(words.bounds)
     bounds = bounds_of(-(-n_words // WINDOW_WORDS))
@@ -215,7 +216,8 @@ def _calibrate(unseen: pa.Table) -> tuple[int, tuple[float, ...]]:
 
 
 def _evidence(n_hits: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(n_hits)), np.log1p(n_hits), np.sqrt(n_hits / (n_windows + 4))])
+    share = n_hits / (n_windows + _PRIOR_WINDOWS)
+    return np.column_stack([np.ones(len(n_hits)), np.log1p(n_hits), np.sqrt(share)])
 
 
 def _logistic_fit(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, np.ndarray]:

@@ -51,7 +51,7 @@ class Sets(NamedTuple):
 
 
 class Split(NamedTuple):
-    """Which ``members`` go to which ``cells`` under which ``masks``, and if they link to its pivot."""
+    """Which ``members`` go to which ``cells`` under which ``masks``, and who links to the pivot."""
 
     members: np.ndarray
     cells: np.ndarray
@@ -81,9 +81,8 @@ class JaccardJoin:
         if n_sets <= LEAF_SETS or free_bit + 2 > MASK_BITS:
             yield from self._compare_all(region)
             return
-        central_first = np.lexsort(
-            (mix(region.nodes.view(np.uint64)), region.masks, -np.diff(region.bounds) / region.sizes)
-        )
+        listed_share = np.diff(region.bounds) / region.sizes
+        central_first = np.lexsort((mix(region.nodes.view(np.uint64)), region.masks, -listed_share))
         pivots = self.spread_out(region.take(central_first[:N_PIVOTS]))
         split = self.split(region, pivots, free_bit)
         yield region.nodes[split.members[split.linked]], pivots.nodes[split.cells[split.linked]]
@@ -112,7 +111,8 @@ class JaccardJoin:
         nearest, outer = distances.min(axis=1), len(pivots.nodes)
         homes = np.where(nearest <= 2 * self.radius, distances.argmin(axis=1), outer)
         reach = np.minimum(nearest + 2 * self.radius, 3 * self.radius)
-        guests, visited = np.nonzero((distances <= reach[:, None]) & (np.arange(outer) < homes[:, None]))
+        is_earlier = np.arange(outer) < homes[:, None]
+        guests, visited = np.nonzero(is_earlier & (distances <= reach[:, None]))
         members, cells = np.append(np.arange(len(homes)), guests), np.append(homes, visited)
         linked = np.pad(linked & self.spanning, ((0, 0), (0, 1)))[members, cells]
         new_bits = (cells != homes[members]) + 2 * linked
@@ -120,7 +120,7 @@ class JaccardJoin:
 
     def _compare_all(self, region: Sets) -> Iterator[Links]:
         order = np.argsort(region.masks)
-        parts = [region.take(order[i : i + _MATRIX_ROWS]) for i in range(0, len(order), _MATRIX_ROWS)]
+        parts = map(region.take, np.array_split(order, len(order) // _MATRIX_ROWS + 1))
         for one, other in combinations_with_replacement(parts, 2):
             wanted = one.masks[:, None] & other.masks == 0
             if one is other:
@@ -134,7 +134,8 @@ class JaccardJoin:
         shared = _intersection_sizes(one, other)
         union = one.sizes[:, None] + other.sizes - shared
         is_same = one.nodes[:, None] == other.nodes
-        return np.where(is_same, 0, 1 - shared / union), is_same | (100 * shared >= self.percent * union)
+        linked = 100 * shared >= self.percent * union
+        return np.where(is_same, 0, 1 - shared / union), is_same | linked
 
 
 def _intersection_sizes(one: Sets, other: Sets) -> np.ndarray:
