@@ -27,12 +27,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each class of near duplicates, and rows without words."""
+    """Keep the row with the smallest id of each class of near duplicates, and wordless rows."""
     return drop_near_duplicates(docs)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of the ``benchmark`` table out of the texts, and drop texts that were only such."""
+    """Cut passages of the ``benchmark`` table out of the texts, and drop those left wordless."""
     found = decontaminate(_set_aside(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return _with_text(found.where("n_hit = 0 OR n_hit < n_words"), "cleaned")
 
