@@ -137,7 +137,8 @@ def test_copies_that_prefer_another_record_do_not_start_as_one(spark, n_unrelate
 def test_a_long_tied_chain_merges_in_few_steps_or_fails(spark):
     ids = range(60)
     keys = {n: {n, n + 1, n + 2} if n % 7 else {n, n + 1} for n in ids}
-    records = literal_rows(spark, [(n, " ".join(map(str, keys[n]))) for n in ids], "id bigint, k string")
+    rows = [(n, " ".join(map(str, keys[n]))) for n in ids]
+    records = literal_rows(spark, rows, "id bigint, k string")
     settings = Settings((conjunction(KeyPart("k", "tokens")),), matcher=Matcher((), (), 0.2))
     scores = [(a, b, 0.5498) for a, b in combinations(ids, 2) if keys[a] & keys[b]]
     found = cluster_by_average_linkage(records, settings, edges_in_memory=40, max_steps=3)

@@ -228,7 +228,8 @@ def test_importing_an_export_with_its_own_names(spark, odd, export):
         cli.main(command, spark)
     cli.main([*command, "--lookup-keys", "pjournal=number", "--save-to", f"{export}/report"], spark)
 
-    def figures(references, targets):
+    def figures(column, targets):
+        references = [reference for (reference,) in column]
         held, keys = set(references), {key for key, _ in targets} - {None, ""}
         n_missing = sum(reference in (None, "") for reference in references)
         n_resolved = sum(reference in keys for reference in references)
@@ -247,9 +248,10 @@ def test_importing_an_export_with_its_own_names(spark, odd, export):
         for key in ("key1", "key2")
     }
     assert bag(spark.read.parquet(f"{export}/report")) == bag(
-        (*place, *figures([v for (v,) in odd.query(f"SELECT {place[1]} FROM {rows}")], odd.query(to)))
+        (*place, *figures(odd.duck.sql(f"FROM {rows}")[place[1]].fetchall(), odd.query(to)))
         for place, (rows, to) in sources.items()
     )
-    statuses = (bibliography.publication_pairs_validate(spark, path) for path in (store_dir, odd.path))
+    folders = store_dir, odd.path
+    statuses = (bibliography.publication_pairs_validate(spark, folder) for folder in folders)
     stored, given = (bag(rows.where("list_name = 'train'").select("status")) for rows in statuses)
     assert stored == given

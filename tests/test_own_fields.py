@@ -1,4 +1,4 @@
-"""Labelling, learning and deduplicating on fields that the caller declares. All rows are made up."""
+"""Labelling, learning and deduplicating on the caller's own fields. All rows are made up."""
 
 from __future__ import annotations
 
@@ -69,7 +69,8 @@ def test_a_session_asks_all_that_remain_and_needs_its_columns(spark, tmp_path):
         csv_jobs.propose_questions(spark, *paths, 9, csv_jobs.CsvLayout([Field("Name")], "No."))
     layout = csv_jobs.CsvLayout([Field("Full name")], "No.")
     asked = read_csv_folder(csv_jobs.propose_questions(spark, *paths, 9, layout).output_path)
-    assert bag((int(row["id_a"]), int(row["id_b"])) for row in asked) == bag(combinations(range(4), 2))
+    pairs = [(int(row["id_a"]), int(row["id_b"])) for row in asked]
+    assert bag(pairs) == bag(combinations(range(4), 2))
 
 
 def test_learning_fails_instead_of_falling_short(spark, monkeypatch):
@@ -87,7 +88,7 @@ def test_learning_fails_instead_of_falling_short(spark, monkeypatch):
 
 @pytest.mark.parametrize("n_unrelated", [19, 20, 200])
 def test_unrelated_records_do_not_change_the_learned_rule(spark, n_unrelated):
-    # Ten pairs of copies with a phone and no zip. Three other records share a zip, two of them a phone.
+    # Ten pairs of copies with a phone and no zip. Three others share a zip, two of them a phone.
     rows = [(n, None, str(n // 2), "copy") for n in range(20)]
     rows += [(20 + n, str(max(n, 2)), str(100 + max(n, 1)), str(n)) for n in range(n_unrelated)]
     records = literal_rows(spark, rows, "id bigint, zip string, phone string, name string")

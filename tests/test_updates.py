@@ -89,7 +89,7 @@ def test_corrections_split_and_unite_stored_clusters(spark, tmp_path):
 def test_a_feed_in_pieces_and_with_redeliveries_ends_as_the_whole(spark, tmp_path, job, tables):
     # Made-up sites. Id 3 is first like the one, and then corrected to be like the other.
     oak, elm = ("Oak Hill", "1 Main St", "1", None), ("Elm Park", "2 Lake Rd", "2", None)
-    listings = [(1, 1, "a", *oak), (2, 2, "a", *elm)]
+    listings = [(1, 1, "a", *oak, None), (2, 2, "a", *elm, None)]
     texts = ["3,Oak Hills,1 Main St,1,", "1,Other,9 Far Rd,9,"]
     texts += ["3,Elm Parks,2 Lake Rd,2,", "1,Oak Hill,1 Main St,1,"]
 

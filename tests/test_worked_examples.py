@@ -33,7 +33,9 @@ LISTINGS = [
     (6, 5, "b", "Elms", "22 Hill", "8", "5550200", None),
     (7, 6, None, "Fir", None, None, "5550100", None),
 ]
-ANSWERS = [(2, 1, "y"), (2, 3, "y"), (1, 3, "n"), (1, 6, "y"), (6, 1, "n"), (4, 5, "u"), (4, 9, "y")]
+ANSWERS = [(2, 1, "y"), (2, 3, "y"), (1, 3, "n"), (1, 6, "y"), (6, 1, "n")]
+ANSWERS += [(4, 5, "u"), (4, 9, "y")]
+SCRIPT_ANSWERS = [(1, 1, "n"), (1, 1, "y"), (2, 4, "y"), (2, 5, "n"), (2, 9, "y")]
 LINES = ['007,"A ""b"", c",,1,x\\', "", '1,"a"b,,,', "1,a", "Id,Site name,Address,Zip,Phone"]
 
 
@@ -51,7 +53,7 @@ TABLES = {
         (2, 2, "c", *ELM, "5550200"),
         (3, 3, "c", "さくら", "9 みなと", "3", "5550100"),
     ],
-    "script_labels": [(1, 1, 1, "n"), (2, 1, 1, "y"), (3, 2, 4, "y"), (4, 2, 5, "n"), (5, 2, 9, "y")],
+    "script_labels": [(number, *answer) for number, answer in enumerate(SCRIPT_ANSWERS)],
     "publications": [
         entry(1, "k1", "Draft", "Ann Lee", 1999, 1),
         entry(2, "k1", "On Trées", "Ann Lee|Bo Chen", -2001, 1),
@@ -167,7 +169,8 @@ EXPECTED = {
         )
     ],
     bibliography.publication_pair_features: [
-        (number, title, 1.0, 1.0, True, True, True) for number, title in [(1, 8 / 9), (2, 8 / 9), (3, 1.0)]
+        (number, title, 1.0, 1.0, True, True, True)
+        for number, title in [(1, 8 / 9), (2, 8 / 9), (3, 1.0)]
     ],
     bibliography.publication_candidate_pairs: [("k1", "k2", False, True)],
 }

@@ -134,7 +134,8 @@ def _next_merges(edges: DataFrame, threshold: float, limit: int) -> DataFrame:
     of those edges are played through in memory.
     """
     edges = edges.withColumn("affinity", F.expr(_AFFINITY)).where(F.col("affinity") > threshold)
-    best = first_per_group(edges, ["component"], [F.desc("affinity"), "id_a", "id_b"], limit, "rank")
+    best_first = [F.desc("affinity"), "id_a", "id_b"]
+    best = first_per_group(edges, ["component"], best_first, limit, "rank")
     schema = "id bigint, joins bigint, size bigint"
     tied = materialize(group_reduce(best, "component", partial(_merge_ties, limit), schema, "rank"))
     return tied.union(_mutual_favourites(edges).join(tied, "id", "left_anti"))

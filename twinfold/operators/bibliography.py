@@ -115,7 +115,8 @@ def reference_report(entries: DataFrame, lookups: Lookups, lists: Lookups) -> Da
         return named.unpivot("table_name", None, "column_name", "key")
 
     tables = {"publications": entries, **lists}
-    held = reduce(DataFrame.union, starmap(references, tables.items())).groupBy(*place, "key").count()
+    held = reduce(DataFrame.union, starmap(references, tables.items()))
+    held = held.groupBy(*place, "key").count()
     targets = (
         stack_lookups(lookups)
         .selectExpr("lookup_name AS target", "string(id) AS key", "name")
@@ -161,7 +162,9 @@ def validate_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     return _with_status(with_both_entries(pairs, known))
 
 
-def compare_and_validate(pairs: DataFrame, records: DataFrame, features: Sequence[Feature]) -> DataFrame:
+def compare_and_validate(
+    pairs: DataFrame, records: DataFrame, features: Sequence[Feature]
+) -> DataFrame:
     """Like ``validate_pairs``, and add ``features``, from one fetch of the materialized records."""
     by_key = with_feature_inputs(records.withColumn("id", F.col("pkey")), features).hint("merge")
     both = with_both_records(pairs.selectExpr("*", "key1 AS id_a", "key2 AS id_b"), by_key, "left")

@@ -123,7 +123,7 @@ def update_clusters(
     """
     _check_settings(store, CLUSTERS, settings, threshold)
     stored, links, clusters = map(store.read, (PROFILED_RECORDS, LINKS, CLUSTERS))
-    plain = stored.select(*(identifier(name) for name in stored.columns if name in delivered.columns))
+    plain = stored.drop(*(name for name in stored.columns if name not in delivered.columns))
     changed, n_changed = materialize_counted(_differing(delivered.select(*plain.columns), plain))
     if not n_changed:
         return {}

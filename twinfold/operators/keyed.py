@@ -92,7 +92,7 @@ def map_reduce(
     the other. Apart from that, values come in no order.
 
     Without ``merge``, all values of a key stream through one task. With it, several reducers share
-    a key that has more than ``group_rows`` values. Their rows are then merged by the given aggregate
+    a key with more than ``group_rows`` values. Their rows are then merged by the given aggregate
     per column, such as ``{"total": F.sum}``, grouped by the remaining columns. Set ``whole_values``
     if all repeats of a value must reach one reducer, as when it counts distinct values.
     """

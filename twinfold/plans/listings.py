@@ -42,9 +42,10 @@ def transliterate_all_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     Russian, Greek, kana and Devanagari are romanised. Other non-ASCII characters are left out.
     """
     fields = ["site_name", "address"]
-    spelled = {f"{name}_ascii": F.regexp_replace(romanise(name), r"\P{ASCII}", "") for name in fields}
+    spelled = {f"{f}_ascii": F.regexp_replace(romanise(f), r"\P{ASCII}", "") for f in fields}
     listings = spread_scan(read_table(spark, data_dir, "listings"), "row_no")
-    return clean_fields(listings.select("row_no", "id", *fields).withColumns(spelled), list(spelled))
+    shown = listings.select("row_no", "id", *fields).withColumns(spelled)
+    return clean_fields(shown, list(spelled))
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

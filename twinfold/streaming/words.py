@@ -20,4 +20,5 @@ def maintain_word_counts(
     def changes_for(counts: DataFrame) -> dict[str, Change]:
         return {WORD_COUNTS: Upsert(counts, ["word"])}
 
-    return maintain(count_words(documents, text), store, WORD_COUNTS, changes_for, "update", interval)
+    counts = count_words(documents, text)
+    return maintain(counts, store, WORD_COUNTS, changes_for, "update", interval)
