@@ -57,6 +57,13 @@ def test_confidence_is_the_mean_score_to_the_other_members(spark):
     )
 
 
+def test_hubs_that_need_salt_keep_their_component(spark):
+    edges = spark.range(4, 90_000).selectExpr("id % 3 AS id_a", "id AS id_b")
+    joined = edges.union(literal_rows(spark, [(0, 1)], EDGE_SCHEMA))
+    sizes = connected_components(joined).groupBy("component").count()
+    assert bag(sizes.select("count")) == bag([(59_999,), (30_000,)])
+
+
 def test_rare_copies_are_compared_like_any_records(spark, small):
     confidence = clustering.cluster_confidence(spark, small.path)
     assert_matches_sql(confidence, small, clustering_sql.CLUSTER_CONFIDENCE)

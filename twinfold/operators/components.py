@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from twinfold.functions.pairs import ordered_pair
 from twinfold.operators.frames import from_both_ends
-from twinfold.operators.pairing import with_both_records
-from twinfold.session import materialize, materialize_counted
+from twinfold.operators.pairing import frequent_ends, join_both_ends
+from twinfold.operators.skew import SLICE_ROWS, salted_join
+from twinfold.session import materialize, materialize_counted, materialize_observed
 
 MAX_STEPS = 100
 EDGES_IN_MEMORY = 1_000_000
@@ -43,17 +44,20 @@ def connected_components(
     edges = edges.select(*by, "id_a", "id_b")
     moves = []
     for step in range(max_steps):
-        moves.append(materialize(_choose_groups(edges, by, step)))
-        edges, n_edges = materialize_counted(_contract(edges, moves[-1], by), as_table=True)
+        move, found = materialize_observed(_choose_groups(edges, by, step), degree=F.max("degree"))
+        # Only a hub can be chosen by many nodes, so its salt also serves its group.
+        hubs = frequent_ends(edges, by) if (found["degree"] or 0) > SLICE_ROWS else None
+        moves.append((move.drop("degree"), hubs))
+        edges, n_edges = materialize_counted(_contract(edges, *moves[-1], by), as_table=True)
         if n_edges <= edges_in_memory:
             break
     else:
         raise NotConvergedError(f"Components are unfinished after {max_steps} steps.")
 
-    labels = _resolve(edges, by) if n_edges else moves.pop()
-    for move in reversed(moves):
+    labels = _resolve(edges, by) if n_edges else moves.pop()[0]
+    for move, hubs in reversed(moves):
         later = labels.selectExpr(*by, "id AS component", "component AS final")
-        labels = move.join(later, [*by, "component"], "left").selectExpr(
+        labels = salted_join(move, later, [*by, "component"], "left", hubs).selectExpr(
             *by, "id", "coalesce(final, component) AS component"
         )
     return labels
@@ -65,13 +69,18 @@ def _choose_groups(edges: DataFrame, by: Sequence[str], step: int) -> DataFrame:
         from_both_ends(edges, "id")
         .withColumn("choice", F.expr(choice))
         .groupBy(*by, "id")
-        .agg(F.expr(f"min_by(choice, xxhash64(choice, {step})) AS component"))
+        .agg(
+            F.expr(f"min_by(choice, xxhash64(choice, {step})) AS component"),
+            F.expr("count(*) AS degree"),
+        )
     )
 
 
-def _contract(edges: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
+def _contract(
+    edges: DataFrame, groups: DataFrame, hubs: DataFrame | None, by: Sequence[str]
+) -> DataFrame:
     return (
-        with_both_records(edges, groups, by=by)
+        join_both_ends(edges, groups, "inner", by, hubs)
         .where("component_a <> component_b")
         .select(*by, *ordered_pair("component_a", "component_b"))
         .distinct()

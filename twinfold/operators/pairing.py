@@ -119,7 +119,17 @@ def with_both_records(
 
     Both inputs are read twice, so materialize them if they are costly.
     """
-    frequent = frequent_keys(pairs, F.xxhash64(*by, "id_a"), F.xxhash64(*by, "id_b"))
+    return join_both_ends(pairs, records, how, by, frequent_ends(pairs, by))
+
+
+def frequent_ends(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame | None:
+    """The ids that are in so many pairs that a join on them needs salt."""
+    return frequent_keys(pairs, F.xxhash64(*by, "id_a"), F.xxhash64(*by, "id_b"))
+
+
+def join_both_ends(
+    pairs: DataFrame, records: DataFrame, how: str, by: Sequence[str], frequent: DataFrame | None
+) -> DataFrame:
     for suffix in ("_a", "_b"):
         side = with_suffix(records, suffix, keep=by)
         pairs = salted_join(pairs, side, [*by, f"id{suffix}"], how, frequent)
