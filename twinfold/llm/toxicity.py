@@ -12,6 +12,7 @@ whole or not at all, and each dictionary is trained on the codes that are typica
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -63,14 +64,20 @@ def train_toxicity(
     """Learn from ``labels`` (``doc_id``, ``toxic`` as 0 or 1), of at most ``rows_per_class`` ids.
 
     The ids are chosen by hash. Texts with the same smallest shingle hash, as copies have, count
-    once. Two thirds of the rest train the dictionaries, and one third calibrates.
+    once. Two thirds of the rest train the dictionaries, and one third calibrates. Scores keep the
+    odds of the classes among all labels, however the sample thins them.
 
     Null ids and labels teach nothing. An id with both labels is toxic, and an id with several rows
     gives its greatest text. If a class is missing, all texts get one score, which is 0.5 without
     any label.
     """
+    classes, n_ids = materialize_observed(
+        labels.groupBy("doc_id").agg(F.expr("bool_or(boolean(toxic)) AS toxic")),
+        toxic=F.expr("count_if(toxic)"),
+        ordinary=F.expr("count_if(NOT toxic)"),
+    )
     sample, found = materialize_observed(
-        _labelled_sample(docs, labels, rows_per_class),
+        _labelled_sample(docs, classes, rows_per_class),
         as_table=True,
         n_toxic=F.expr("count_if(toxic AND NOT calibrates)"),
         n_ordinary=F.expr("count_if(NOT toxic AND NOT calibrates)"),
@@ -82,7 +89,9 @@ def train_toxicity(
         for side in ("NOT toxic", "toxic")
     )
     unseen = _with_hits(sample.where("calibrates").select("toxic", "text"), (ordinary, toxic))
-    return ToxicityModel((ordinary, toxic), *_calibrate(unseen.drop("text").toArrow()))
+    min_gain, (intercept, *slopes) = _calibrate(unseen.drop("text").toArrow())
+    thinning = max(n_ids["toxic"], rows_per_class) / max(n_ids["ordinary"], rows_per_class)
+    return ToxicityModel((ordinary, toxic), min_gain, (intercept + math.log(thinning), *slopes))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -134,8 +143,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_class: int) -> DataFrame:
-    classes = labels.groupBy("doc_id").agg(F.expr("bool_or(boolean(toxic)) AS toxic"))
+def _labelled_sample(docs: DataFrame, classes: DataFrame, rows_per_class: int) -> DataFrame:
     ordinary, toxic = (
         classes.where(side).orderBy(F.xxhash64("doc_id")).limit(rows_per_class)
         for side in ("NOT toxic", "toxic")
