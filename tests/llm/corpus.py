@@ -13,10 +13,10 @@ TEXTS = "doc_id bigint, text string"
 DOCUMENTS = f"{TEXTS}, lang string, source string, n_chars bigint"
 SYLLABLES = ("ba", "ko", "mi", "tur", "sen", "é", "la", "pri", "do", "nu")
 
-# Names that the operators use for their own columns.
+# Names that the operators use for their own columns and fields.
 CLASHING = (
     "row block start end spans score kept group point distance computed n_words removed "
-    "content_hash document token_ids findings blob_id size elements"
+    "content_hash document token_ids findings blob_id size elements row.text"
 ).split()
 
 

@@ -74,14 +74,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Rows without words are all kept. See ``near_duplicate_classes`` for the classes.
     """
-    blocks = text_blocks(docs)
+    needed = ("doc_id", "text")
+    plain = docs.toDF(*(name if name in needed else f"_{n}" for n, name in enumerate(docs.columns)))
+    blocks = text_blocks(plain)
     sets, nodes, links = _join(blocks, similarity, spanning=True)
     later = (
         look_up(sets.drop("elements"), _classes(nodes, links), ["digest"], "inner")
         .where("block <> first.block OR place <> first.place")
         .select("block", "place")
     )
-    return revisit(blocks, later, _without_places, docs.schema.toNullable().toDDL())
+    kept = revisit(blocks, later, _without_places, plain.schema.toNullable().toDDL())
+    return kept.toDF(*docs.columns)
 
 
 def _join(
