@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinfold.functions.pairs import pair_count
@@ -82,9 +82,9 @@ def attach_clusters(rows: DataFrame, numbered: DataFrame) -> DataFrame:
     return look_up(rows, membership, ["id"]).withColumn("cluster_id", F.expr(checked))
 
 
-def count_clusters(clustered: DataFrame) -> int:
-    """The number of clusters, those of a single record included."""
-    return clustered.where("id = entity_id").count()
+def cluster_count() -> Column:
+    """An aggregate of clustered records: the number of clusters, those of one record included."""
+    return F.expr("count_if(id = entity_id)")
 
 
 def duplicate_sets(clustered: DataFrame, links: DataFrame) -> DataFrame:
