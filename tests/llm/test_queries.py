@@ -15,6 +15,19 @@ from tests.llm.corpus import DOCUMENTS, edited, frame, odd_rows, prose, with_cla
 from twinfold.llm import queries
 from twinfold.session import materialize
 
+REPORTS = [
+    queries.quality_outliers,
+    queries.language_model_scores,
+    queries.jaccard_classes,
+    queries.secret_findings,
+    queries.personal_data,
+    queries.toxicity_scores,
+    queries.piece_tokens,
+    queries.repeated_words,
+    queries.benchmark_overlap,
+    queries.repeated_bytes,
+]
+
 
 def read(data, table, *columns):
     rows = pq.read_table(f"{data.path}/{table}.parquet", columns=list(columns)).to_pylist()
@@ -103,6 +116,24 @@ def test_benchmark_overlap(spark, small, rows):
     )
 
 
+@pytest.fixture(scope="module")
+def garbled_dir(spark, tmp_path_factory):
+    """Two copies of a text that is deliberately not UTF-8, with a made-up address."""
+    folder = tmp_path_factory.mktemp("garbled")
+    text = prose(0, 60).encode() + b" \xff\xfe ann@example.org cut\xc3"
+    docs = frame(spark, [(1, text), (2, text)], "doc_id bigint, text binary")
+    docs = docs.selectExpr("doc_id", "string(text) AS text", "'en' AS lang", "'a' AS source")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    docs.selectExpr("doc_id", "1 AS toxic").write.parquet(f"{folder}/labels.parquet")
+    docs.selectExpr("1 AS item_id", "'ann' AS text").write.parquet(f"{folder}/benchmark.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", REPORTS, ids=lambda query: query.__name__)
+def test_broken_encoding_stops_no_report(spark, garbled_dir, query):
+    assert sorted(row.doc_id for row in query(spark, garbled_dir).collect()) == [1, 2]
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     item, clean = prose("item", 60), [(n, prose(n, 100)) for n in range(30)]
     # The address is made up for the test.

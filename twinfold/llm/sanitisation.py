@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinfold.llm.arrays import lists
@@ -48,10 +48,11 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 3)
 
     Spans have a ``kind``, ``start`` and exclusive ``end`` in code points, and are ordered by kind,
     then start. Where spans overlap, the first masks them all. A null text has none and stays null.
-    Repeated rows count as documents but not as support. Other columns are kept unless they have an
-    added name.
+    Bytes that are not UTF-8 become U+FFFD. Repeated rows count as documents but not as support.
+    Other columns are kept unless they have an added name.
     """
-    wrapped = docs.drop("spans", "sanitised").select(F.struct("*").alias("row"), "text")
+    wrapped = docs.drop("spans", "sanitised").select(F.struct("*").alias("row"))
+    wrapped = wrapped.withColumn("text", _text())
     searched = add_columns(wrapped, _identifiers, f"{_SPANS}, entities array<string>", "text")
     with shuffles_released(docs.sparkSession):
         mentions = materialize(
@@ -61,10 +62,10 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 3)
                 "xxhash64(text) AS text_key",
                 "transform(entities, entity -> xxhash64(entity)) AS entities",
             )
-        ).withColumn("text", F.col("row.text"))
-        risky = materialize(_risky_terms(docs, mentions, max_disclosure, min_support))
+        )
+        risky = materialize(_risky_terms(wrapped, mentions, max_disclosure, min_support))
     rewritten = add_columns(
-        look_up(mentions, risky, ["text_key"]),
+        look_up(mentions, risky, ["text_key"]).withColumn("text", _text()),
         _rewrite,
         f"{_SPANS}, sanitised string",
         "text",
@@ -76,13 +77,17 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 3)
     return untouched.select(*columns).union(rewritten.select(*columns))
 
 
+def _text() -> Column:
+    return F.make_valid_utf8("row.text")
+
+
 def _risky_terms(
     docs: DataFrame, mentions: DataFrame, max_disclosure: float, min_support: int
 ) -> DataFrame:
     """Per ``text_key``, its terms that disclose too much of one of its entities."""
     members = materialize(_circles(mentions, min_support))
     texts = (
-        mentions.select("text_key", "text")
+        mentions.select("text_key", _text().alias("text"))
         .dropDuplicates(["text_key"])
         .join(members, "text_key", "left_semi")
     )

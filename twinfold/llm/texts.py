@@ -7,6 +7,7 @@ from typing import Any, Iterator, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -151,7 +152,9 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     def typed(values: Any, kind: pa.DataType) -> pa.Array:
         if isinstance(values, pa.ChunkedArray):
             values = values.combine_chunks()
-        return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+        if not isinstance(values, pa.Array):
+            return pa.array(values, kind)
+        return values.cast(options=pc.CastOptions(kind, allow_invalid_utf8=True))
 
     return pa.record_batch([typed(columns[field.name], field.type) for field in schema], schema)
 
