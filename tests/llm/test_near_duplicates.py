@@ -67,6 +67,13 @@ def test_a_group_of_near_copies_takes_one_link_per_member():
     assert len(links_in_memory(sets, JaccardJoin(75, True))) == len(sets)
 
 
+def test_near_copies_without_a_common_original_do_too():
+    generator = random.Random(0)
+    sets = [set(generator.sample(range(100), 85)) for _ in range(1000)]
+    assert sum(4 * len(one & sets[0]) < 3 * len(one | sets[0]) for one in sets) > 400
+    assert len(links_in_memory(sets, JaccardJoin(75, True))) == len(sets)
+
+
 @pytest.mark.parametrize("spanning", [False, True])
 def test_a_region_too_large_for_a_task_is_split_and_tiled(spark, spanning):
     sets = drifting_sets(0, 150) + [{*range(200, 230), 300 + n} for n in range(60)]

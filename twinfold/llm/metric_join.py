@@ -95,15 +95,14 @@ def _deal(
 ) -> pa.Table:
     if not rows.num_rows:
         return schema.empty_table()
-    pivots = join.spread_out(_sets(candidates.sort_by("rank")))
-    split = join.split(_sets(rows), pivots, free_bit)
+    split = join.split(_sets(rows), _sets(candidates.sort_by("rank")), free_bit)
     dealt = rows.take(split.members)
     columns = {
         **{name: dealt[name] for name in ("region", *_MEMBER)},
         "cell": split.cells,
         "limit": PROGRESS * dealt["weight"].to_numpy(),
         "mask": split.masks,
-        "linked_to": pa.array(pivots.nodes.take(split.cells, mode="clip"), mask=~split.linked),
+        "linked_to": pa.array(split.pivots.take(split.cells, mode="clip"), mask=~split.linked),
     }
     return pa.table(record_batch(columns, schema))
 

@@ -19,6 +19,7 @@ from typing import NamedTuple
 import numpy as np
 
 from twinfold.llm.arrays import bounds_of, mix, owners, ranges, run_heads
+from twinfold.operators.components import find_roots
 
 N_PIVOTS = 32
 LEAF_SETS = 16
@@ -51,19 +52,23 @@ class Sets(NamedTuple):
 
 
 class Split(NamedTuple):
-    """Which ``members`` go to which ``cells`` under which ``masks``, and who links to the pivot."""
+    """Which ``members`` go to which ``cells`` under which ``masks``.
+
+    Those that are ``linked`` are known to be connected to their cell's node in ``pivots``.
+    """
 
     members: np.ndarray
     cells: np.ndarray
     masks: np.ndarray
     linked: np.ndarray
+    pivots: np.ndarray
 
 
 @dataclass(frozen=True)
 class JaccardJoin:
     """Sets link if their intersection is ``percent`` of their union or more.
 
-    With ``spanning``, only enough links are reported to connect the same sets. Sets that link to
+    With ``spanning``, only enough pairs are reported to connect the same sets. Sets connected to
     one pivot are then not compared with each other, so a group of near copies costs linear time.
     """
 
@@ -83,9 +88,8 @@ class JaccardJoin:
             return
         listed_share = np.diff(region.bounds) / region.sizes
         central_first = np.lexsort((mix(region.nodes.view(np.uint64)), region.masks, -listed_share))
-        pivots = self.spread_out(region.take(central_first[:N_PIVOTS]))
-        split = self.split(region, pivots, free_bit)
-        yield region.nodes[split.members[split.linked]], pivots.nodes[split.cells[split.linked]]
+        split = self.split(region, region.take(central_first[:N_PIVOTS]), free_bit)
+        yield region.nodes[split.members[split.linked]], split.pivots[split.cells[split.linked]]
         for number in np.unique(split.cells):
             inside = split.cells == number
             cell = region.take(split.members[inside], split.masks[inside])
@@ -93,22 +97,15 @@ class JaccardJoin:
                 shrank = len(cell.nodes) <= PROGRESS * n_sets
                 yield from self.links(cell) if shrank else self._compare_all(cell)
 
-    def spread_out(self, candidates: Sets) -> Sets:
-        """The candidates that would not lie in the cell of an earlier one."""
-        distances, _ = self._measure(candidates, candidates)
-        chosen = []
-        for candidate in range(len(candidates.nodes)):
-            if np.all(distances[candidate, chosen] > 2 * self.radius):
-                chosen.append(candidate)
-        return candidates.take(np.array(chosen))
-
-    def split(self, region: Sets, pivots: Sets, free_bit: int) -> Split:
+    def split(self, region: Sets, candidates: Sets, free_bit: int) -> Split:
         """Deal sets to the cell of their nearest pivot, and to the windows of earlier cells.
 
         A cell reaches twice the radius from its pivot. The outer cell comes last.
         """
-        distances, linked = self._measure(region, pivots)
-        nearest, outer = distances.min(axis=1), len(pivots.nodes)
+        pivots, connected = self._choose_pivots(candidates)
+        distances, linked = self._measure(region, candidates)
+        distances, linked = distances[:, pivots], linked @ connected
+        nearest, outer = distances.min(axis=1), len(pivots)
         homes = np.where(nearest <= 2 * self.radius, distances.argmin(axis=1), outer)
         reach = np.minimum(nearest + 2 * self.radius, 3 * self.radius)
         is_earlier = np.arange(outer) < homes[:, None]
@@ -116,7 +113,18 @@ class JaccardJoin:
         members, cells = np.append(np.arange(len(homes)), guests), np.append(homes, visited)
         linked = np.pad(linked & self.spanning, ((0, 0), (0, 1)))[members, cells]
         new_bits = (cells != homes[members]) + 2 * linked
-        return Split(members, cells, region.masks[members] | new_bits << free_bit, linked)
+        masks = region.masks[members] | new_bits << free_bit
+        return Split(members, cells, masks, linked, candidates.nodes[pivots])
+
+    def _choose_pivots(self, candidates: Sets) -> tuple[list[int], np.ndarray]:
+        """The candidates outside the cells of earlier ones, and which others connect to each."""
+        distances, linked = self._measure(candidates, candidates)
+        pivots = []
+        for candidate in range(len(candidates.nodes)):
+            if np.all(distances[candidate, pivots] > 2 * self.radius):
+                pivots.append(candidate)
+        roots = find_roots(len(candidates.nodes), *np.nonzero(linked))
+        return pivots, roots[:, None] == roots[pivots]
 
     def _compare_all(self, region: Sets) -> Iterator[Links]:
         order = np.argsort(region.masks)
