@@ -16,7 +16,6 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from twinfold.operators.frames import literal_rows
 from twinfold.operators.skew import look_up
 from twinfold.session import materialize, materialize_counted, shuffles_released
 from twinfold.sources.files import Folder
@@ -102,10 +101,9 @@ def _record_unseen(
 ) -> None:
     """Scan one text of each blob under the rules that the ledger lacks for it."""
     spark = versions.sparkSession
-    wanted = F.array(*(F.lit(rule.version) for rule in rules))
-    seen = _ledger(spark, ledger_dir, rules).groupBy("blob_id").agg(
-        F.collect_set("rule_version").alias("seen")
-    )
+    wanted = F.lit([rule.version for rule in rules])
+    entries = _ledger(spark, ledger_dir, rules)
+    seen = entries.groupBy("blob_id").agg(F.collect_set("rule_version").alias("seen"))
     unseen = F.array_except(wanted, F.coalesce("seen", F.array())).alias("unseen")
     pending = blob_ids.distinct().join(seen, "blob_id", "left").select("blob_id", unseen)
     with shuffles_released(spark):
@@ -126,7 +124,7 @@ def _addressed(versions: DataFrame) -> DataFrame:
 
 def _ledger(spark: SparkSession, ledger_dir: str, rules: Sequence[SecretRule]) -> DataFrame:
     if not Folder(spark, ledger_dir).holds("."):
-        return literal_rows(spark, [], LEDGER)
+        return spark.range(0).select(F.inline(F.array().cast(f"array<struct<{LEDGER}>>")))
     entries = spark.read.schema(LEDGER).parquet(ledger_dir)
     return entries.where(F.col("rule_version").isin([rule.version for rule in rules]))
 
