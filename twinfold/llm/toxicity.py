@@ -42,7 +42,6 @@ GAINS = range(1, 13)
 
 _MIN_LIFT = 10
 _MIN_G_STATISTIC = 16
-_TRAINING_CODES = 200_000
 # Zeros after each window always compress, so zstandard never falls back to a stored block.
 _PADDING_WORDS = 2
 _PRIOR_WINDOWS = 4
@@ -59,13 +58,18 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, rows_per_class: int = 8000, dictionary_bytes: int = 32_768
+    docs: DataFrame,
+    labels: DataFrame,
+    rows_per_class: int = 8000,
+    codes_per_class: int = 200_000,
+    dictionary_bytes: int = 32_768,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` as 0 or 1), of at most ``rows_per_class`` ids.
 
     The ids are chosen by hash. Texts with the same smallest shingle hash, as copies have, count
-    once. Two thirds of the rest train the dictionaries, and one third calibrates. Scores keep the
-    odds of the classes among all labels, however the sample thins them.
+    once. Two thirds of the rest train the dictionaries, on up to ``codes_per_class`` occurrences of
+    typical codes, and one third calibrates. Scores keep the odds of the classes among all labels,
+    however the sample thins them.
 
     Null ids and labels teach nothing. An id with both labels is toxic, and an id with several rows
     gives its greatest text. If a class is missing, all texts get one score, which is 0.5 without
@@ -84,8 +88,9 @@ def train_toxicity(
     )
     codes = sample.where("NOT calibrates").selectExpr("sketch", "toxic", "explode(codes) AS code")
     typical = materialize(_typical_codes(codes, found["n_toxic"], found["n_ordinary"]))
+    occurrences = codes.join(typical, ["code", "toxic"])
     ordinary, toxic = (
-        _train_dictionary(codes.where(side).join(typical, ["code", "toxic"]), dictionary_bytes)
+        _train_dictionary(occurrences.where(side), codes_per_class, dictionary_bytes)
         for side in ("NOT toxic", "toxic")
     )
     unseen = _with_hits(sample.where("calibrates").select("toxic", "text"), (ordinary, toxic))
@@ -194,9 +199,9 @@ def _typical_codes(codes: DataFrame, n_toxic: int, n_ordinary: int) -> DataFrame
     )
 
 
-def _train_dictionary(codes: DataFrame, size: int) -> bytes:
+def _train_dictionary(codes: DataFrame, n_codes: int, size: int) -> bytes:
     """Train on the typical codes, text after text. If they fit, they are the dictionary."""
-    first = codes.orderBy("sketch", "code").limit(_TRAINING_CODES).select("code").toArrow()
+    first = codes.orderBy("sketch", "code").limit(n_codes).select("code").toArrow()
     content = first["code"].to_numpy().astype("<i8").tobytes()
     if len(content) <= size:
         return content
