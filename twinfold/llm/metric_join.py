@@ -18,7 +18,7 @@ from twinfold.llm.texts import arrow_schema, record_batch
 from twinfold.llm.voronoi import MASK_BITS, N_PIVOTS, PROGRESS, JaccardJoin, Sets
 from twinfold.operators.components import find_roots
 from twinfold.operators.skew import broadcast_if_small, first_per_group
-from twinfold.session import materialize, materialize_counted
+from twinfold.session import materialize, materialize_counted, materialize_observed
 
 REGION_ELEMENTS = 1_000_000
 # A set weighs this much besides its elements, which also bounds the number of sets in a task.
@@ -29,6 +29,7 @@ _CELLS = (
     "node bigint, size bigint, elements array<bigint>"
 )
 _LINKS = "id_a bigint, id_b bigint"
+_TO_TILE, _TO_SPLIT = "has_pairs AND is_stuck", "has_pairs AND NOT is_stuck"
 _CENTRAL_FIRST = ("-size(elements) / size", "mask", "xxhash64(node)")
 
 
@@ -43,14 +44,20 @@ def join_regions(
     members = members.selectExpr("region", "double('inf') AS limit", "0L AS mask", *_MEMBER)
     ready, links = [], []
     for free_bit in range(0, MASK_BITS, 2):
-        large, n_large = materialize_counted(_large_regions(members, capacity, free_bit))
-        if not n_large:
-            ready.append(members)
-            break
-        members = members.drop("limit").join(broadcast_if_small(large, n_large), "region", "left")
+        large, found = materialize_observed(
+            _large_regions(members, capacity, free_bit),
+            n_large=F.count("*"),
+            n_tiled=F.count_if(F.expr(_TO_TILE)),
+            n_split=F.count_if(F.expr(_TO_SPLIT)),
+        )
+        large = broadcast_if_small(large, found["n_large"])
+        members = members.drop("limit").join(large, "region", "left")
         ready.append(members.where("weight IS NULL"))
-        ready.append(_tiles(members.where("has_pairs AND is_stuck"), capacity, free_bit))
-        cells = _split(members.where("has_pairs AND NOT is_stuck"), join, capacity, free_bit)
+        if found["n_tiled"]:
+            ready.append(_tiles(members.where(_TO_TILE), capacity, free_bit))
+        if not found["n_split"]:
+            break
+        cells = _split(members.where(_TO_SPLIT), join, capacity, free_bit)
         links.append(cells.where("linked_to <> node").select("node", "linked_to"))
         members = cells.selectExpr("xxhash64(region, cell) AS region", "limit", "mask", *_MEMBER)
 

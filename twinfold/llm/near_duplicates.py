@@ -24,7 +24,7 @@ from twinfold.llm.texts import Columns, binaries, distinct_per_text, shingle_has
 from twinfold.llm.voronoi import JaccardJoin
 from twinfold.operators.components import connected_components
 from twinfold.operators.frames import from_both_ends
-from twinfold.operators.skew import look_up
+from twinfold.operators.skew import look_up, with_group_totals
 from twinfold.session import materialize, shuffles_released
 
 _BYTES_PER_WORD = 5
@@ -164,8 +164,8 @@ def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
             "digest", "first", "coalesce(component, node) AS component"
         )
     )
-    firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
-    return look_up(labelled.drop("first"), firsts, ["component"], "inner").select("digest", "first")
+    classes = with_group_totals(labelled, ["component"], "digest", earliest=F.min("first"))
+    return classes.selectExpr("digest", "earliest AS first")
 
 
 def _link_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
