@@ -73,6 +73,15 @@ def test_a_session_asks_all_that_remain_and_needs_its_columns(spark, tmp_path):
     assert bag(pairs) == bag(combinations(range(4), 2))
 
 
+def test_swapped_fields_are_covered_by_a_narrow_rule(spark):
+    texts = [(f"{name} first", f"second {name}") for _, name, _ in people(20)[::2]]
+    rows = [(2 * n + i, pair[i], pair[1 - i]) for n, pair in enumerate(texts) for i in (0, 1)]
+    records = literal_rows(spark, rows, "id bigint, a string, b string")
+    labelled = literal_rows(spark, [(n, n + 1, n % 2 == 0) for n in range(39)], LABELS)
+    [rule] = learn_settings(records, labelled, [Field(name, name=name) for name in "ab"]).rules
+    assert rule.name == "a|b.letters_prefix"
+
+
 def test_learning_fails_instead_of_falling_short(spark, monkeypatch):
     rows = [(n, str(n // 10), str(n)) for n in range(20)]
     records = literal_rows(spark, rows, "id bigint, code string, serial string")

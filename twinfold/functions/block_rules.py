@@ -48,32 +48,42 @@ class KeyPart:
     ``digits``; ``letters_prefix`` (exactly ``size`` letters and digits); ``word_set``.
     Kinds with several: ``tokens``; ``grams`` (of ``size`` characters); ``phone_numbers`` (of at
     least ``size`` digits).
+
+    With ``or_field``, a one-key kind gives the key of either field, so swapped values still meet.
     """
 
     field: str
     kind: str
     size: int | None = None
+    or_field: str | None = None
 
     def __post_init__(self) -> None:
         if self.kind not in _ONE_KEY_KINDS and self.kind not in _MANY_KEY_KINDS:
             raise ValueError(f"Unknown kind of key: {self.kind!r}")
         if self.kind in _SIZED_KINDS and (self.size is None or self.size < 1):
             raise ValueError(f"A key of kind {self.kind!r} needs a positive size.")
+        if self.or_field and self.kind not in _ONE_KEY_KINDS:
+            raise ValueError(f"A key of kind {self.kind!r} takes only one field.")
+
+    @property
+    def fields(self) -> tuple[str, ...]:
+        return (self.field, self.or_field) if self.or_field else (self.field,)
 
     @property
     def name(self) -> str:
-        return f"{self.field}.{self.kind}"
+        return f"{'|'.join(self.fields)}.{self.kind}"
 
     @property
     def has_one_key(self) -> bool:
-        return self.kind in _ONE_KEY_KINDS
+        return self.kind in _ONE_KEY_KINDS and not self.or_field
 
     def column(self) -> Column:
-        """A nullable string if the kind has one key, else a nullable array of distinct keys."""
-        value = F.col(identifier(self.field))
-        if self.has_one_key:
-            return _ONE_KEY_KINDS[self.kind](value, self.size)
-        return F.array_distinct(_MANY_KEY_KINDS[self.kind](value, self.size))
+        """A nullable string if the part has one key, else a nullable array of distinct keys."""
+        values = [F.col(identifier(field)) for field in self.fields]
+        if self.kind in _MANY_KEY_KINDS:
+            return F.array_distinct(_MANY_KEY_KINDS[self.kind](values[0], self.size))
+        keys = [_ONE_KEY_KINDS[self.kind](value, self.size) for value in values]
+        return F.array_distinct(F.array_compact(F.array(*keys))) if self.or_field else keys[0]
 
 
 @dataclass(frozen=True)
@@ -120,11 +130,7 @@ class BlockRule:
 
     @property
     def fields(self) -> list[str]:
-        return [
-            field
-            for part in self.parts
-            for field in (part.fields if isinstance(part, FunctionPart) else [part.field])
-        ]
+        return [field for part in self.parts for field in part.fields]
 
     def keys_sql(self, part_columns: Mapping[KeyPart | FunctionPart, str]) -> str:
         """SQL for the rule's array of keys, given the columns that hold its computed parts."""
