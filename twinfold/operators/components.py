@@ -19,7 +19,7 @@ from twinfold.functions.pairs import ordered_pair
 from twinfold.operators.frames import from_both_ends
 from twinfold.operators.pairing import frequent_ends, join_both_ends
 from twinfold.operators.skew import SLICE_ROWS, salted_join
-from twinfold.session import materialize, materialize_counted, materialize_observed
+from twinfold.session import materialize, materialize_counted, materialize_observed, steps_released
 
 MAX_STEPS = 100
 EDGES_IN_MEMORY = 1_000_000
@@ -41,7 +41,21 @@ def connected_components(
     costly. Once contraction has left at most ``edges_in_memory`` edges, by count, they are
     resolved in one last step.
     """
-    edges = edges.select(*by, "id_a", "id_b")
+    with steps_released(edges.sparkSession):
+        moves, edges = _shrink(edges.select(*by, "id_a", "id_b"), by, max_steps, edges_in_memory)
+        labels = moves.pop()[0] if edges is None else _resolve(edges, by)
+    for move, hubs in reversed(moves):
+        later = labels.selectExpr(*by, "id AS component", "component AS final")
+        labels = salted_join(move, later, [*by, "component"], "left", hubs).selectExpr(
+            *by, "id", "coalesce(final, component) AS component"
+        )
+    return labels
+
+
+def _shrink(
+    edges: DataFrame, by: Sequence[str], max_steps: int, edges_in_memory: int
+) -> tuple[list[tuple[DataFrame, DataFrame | None]], DataFrame | None]:
+    """Per step the nodes' groups and the hubs among them; and the edges that are left, if any."""
     moves = []
     for step in range(max_steps):
         move, found = materialize_observed(_choose_groups(edges, by, step), degree=F.max("degree"))
@@ -50,17 +64,8 @@ def connected_components(
         moves.append((move.drop("degree"), hubs))
         edges, n_edges = materialize_counted(_contract(edges, *moves[-1], by), as_table=True)
         if n_edges <= edges_in_memory:
-            break
-    else:
-        raise NotConvergedError(f"Components are unfinished after {max_steps} steps.")
-
-    labels = _resolve(edges, by) if n_edges else moves.pop()[0]
-    for move, hubs in reversed(moves):
-        later = labels.selectExpr(*by, "id AS component", "component AS final")
-        labels = salted_join(move, later, [*by, "component"], "left", hubs).selectExpr(
-            *by, "id", "coalesce(final, component) AS component"
-        )
-    return labels
+            return moves, edges if n_edges else None
+    raise NotConvergedError(f"Components are unfinished after {max_steps} steps.")
 
 
 def _choose_groups(edges: DataFrame, by: Sequence[str], step: int) -> DataFrame:
