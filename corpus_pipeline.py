@@ -18,7 +18,7 @@ from twinfold.llm.pieces import encode_texts
 from twinfold.llm.quality import keep_good_documents
 from twinfold.llm.queries import load_piece_model, read_corpus_table
 from twinfold.llm.sanitisation import sanitise
-from twinfold.session import materialize, shuffles_released
+from twinfold.session import scratch_dir, shuffles_released, steps_released
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +59,11 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table, with a Parquet table between every two."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        with shuffles_released(spark):
-            docs = materialize(stage(spark, docs, sf_dir), as_table=True)
+    for name, stage in STAGES:
+        folder = scratch_dir(spark, name)
+        with steps_released(spark), shuffles_released(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
