@@ -38,7 +38,7 @@ _WORD = re.compile(f"[^{re.escape(NON_ALPHANUMERIC.decode())}]+")
 _SPANS = "spans array<struct<kind: string, start: bigint, end: bigint>>"
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 3) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 2) -> DataFrame:
     """Add the ``spans`` of personal data in each text, and the ``sanitised`` text.
 
     Identifiers become ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]``. In a text that has one, a
