@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame
 from twinfold.llm.arrays import (
     bounds_of,
     eight_bytes,
+    flattened,
+    lists,
     merge_spans,
     owner_at,
     ranges,
     run_bounds,
+    run_heads,
     span_lists,
     window_hashes,
 )
@@ -40,7 +43,7 @@ from twinfold.session import materialize, shuffles_released
 MIN_LENGTH = 16
 SHARD_SNIPPETS = 80_000
 _SNIPPET_WINDOWS = 24
-_SPANS = "block bigint, start bigint, end bigint"
+_SPANS = "block bigint, starts array<bigint>, ends array<bigint>"
 _RESULT = (
     "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 )
@@ -101,8 +104,12 @@ def _ask(length: int, _: int, passages: pa.RecordBatch) -> Question:
         hits = starts[snippet] + window
         passage, first, end = merge_spans(owner[snippet], hits, hits + length)
         shift = passages["start"].to_numpy()[passage] - bounds[passage]
-        block = passages["block"].take(passage)
-        return {"block": block, "start": first + shift, "end": end + shift}
+        per_block = run_bounds(run_heads(passages["block"].to_numpy()[passage]))
+        return {
+            "block": passages["block"].take(passage[per_block[:-1]]),
+            "starts": lists(per_block, first + shift),
+            "ends": lists(per_block, end + shift),
+        }
 
     return Question(keys[earliest[order]], entries[earliest[order]], removal_spans)
 
@@ -161,7 +168,7 @@ def _repeated_windows(length: int, entries: np.ndarray) -> np.ndarray:
 
 def _cut(_: int, rows: pa.RecordBatch, spans: pa.Table) -> Columns:
     _, bounds = text_bytes(rows["text"])
-    starts, ends = spans["start"].to_numpy(), spans["end"].to_numpy()
+    starts, ends = (flattened(spans[name])[0] for name in ("starts", "ends"))
     _, starts, ends = merge_spans(owner_at(bounds, starts), starts, ends)
     return {
         "doc_id": rows["doc_id"],
