@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import csv
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
+from typing import Any
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from twinfold.sources.tables import SCHEMAS
 
@@ -88,6 +90,12 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     return Counter(map(comparable, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable], data_dir: str) -> dict[Any, Future]:
+    """The rows of each job, all started together: on small inputs each one mostly waits."""
+    with ThreadPoolExecutor(5) as pool:
+        return {job: pool.submit(lambda job: job(spark, data_dir).collect(), job) for job in jobs}
+
+
 def assert_matches_sql(result: DataFrame | pa.Table, data: Dataset, sql: str) -> None:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     found, expected = data.duck.from_arrow(table), data.duck.sql(sql)

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from tests.helpers import bag, write_tables
+from tests.helpers import bag, side_by_side, write_tables
 from twinfold.plans import (
     bibliography,
     blocking,
@@ -186,9 +186,14 @@ def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path))
 
 
+@pytest.fixture(scope="module")
+def results(spark, example):
+    return side_by_side(spark, EXPECTED, example)
+
+
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_result(spark, example, job):
-    assert bag(job(spark, example)) == bag(EXPECTED[job])
+def test_result(results, job):
+    assert bag(results[job].result()) == bag(EXPECTED[job])
 
 
 def test_large_blocks_are_dropped_and_stored(spark, example, store):
