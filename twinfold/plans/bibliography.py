@@ -23,9 +23,15 @@ from twinfold.operators.matching import (
 )
 from twinfold.operators.pairing import with_both_records
 from twinfold.operators.skew import with_group_totals
-from twinfold.operators.training import fit_matcher, fit_to_labels, fold_metrics, score_out_of_fold
+from twinfold.operators.training import (
+    class_counts,
+    fit_counted,
+    fit_to_labels,
+    fold_metrics,
+    score_out_of_fold,
+)
 from twinfold.plans.presets import PUBLICATION_FEATURES, PUBLICATION_RULES, PUBLICATION_SIMILARITIES
-from twinfold.session import materialize
+from twinfold.session import materialize, materialize_observed
 from twinfold.settings import Settings
 from twinfold.sources import bibliography_files as export
 from twinfold.sources.csv_files import write_csv
@@ -98,8 +104,10 @@ def classify_listed_pairs(
     records = _matchable(entries, export.read_lookup_files(spark, input_dir, lookup_keys))
     listed = export.read_pair_lists(spark, input_dir, pair_lists, multi_line)
     compared = bibliography.compare_and_validate(listed, records, PUBLICATION_FEATURES)
-    compared = materialize(compared.withColumnRenamed("label", "is_match"))
-    matcher = fit_matcher(compared.where(_TRAINABLE), PUBLICATION_FEATURES)
+    compared, counts = materialize_observed(
+        compared.withColumnRenamed("label", "is_match"), **class_counts(_TRAINABLE)
+    )
+    matcher = fit_counted(compared.where(_TRAINABLE), counts, PUBLICATION_FEATURES)
     score = (
         F.when(F.expr("status IN ('missing_key', 'unknown_key')"), 0.0)
         .when(F.expr("status = 'self_pair'"), 1.0)
