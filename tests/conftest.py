@@ -6,6 +6,7 @@ import pytest
 
 from tests import odd_rows
 from tests.helpers import Dataset, write_tables
+from twinfold.operators import skew
 from twinfold.session import build_session
 
 
@@ -31,6 +32,13 @@ def unmerged_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_plan(request, monkeypatch):
+    """Run a test once as it is, and once with the plans for tables too large to broadcast."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+
+
 def given_tables(scale: str) -> Dataset:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)

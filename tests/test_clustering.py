@@ -24,7 +24,7 @@ EDGE_SCHEMA = "id_a bigint, id_b bigint"
 
 
 @pytest.mark.parametrize("edges_in_memory", [0, 100, 10_000])
-def test_components_of_a_chain_a_star_and_random_edges(spark, edges_in_memory):
+def test_components_of_a_chain_a_star_and_random_edges(spark, either_plan, edges_in_memory):
     chance = random.Random(3)
     edges = [*pairwise(range(-300, 0)), *((0, leaf) for leaf in range(1, 300)), (999, 999)]
     edges += [(chance.randrange(1000, 1400), chance.randrange(1000, 1400)) for _ in range(250)]
@@ -36,7 +36,7 @@ def test_components_of_a_chain_a_star_and_random_edges(spark, edges_in_memory):
     assert len({label for _, label in found}) == len(set(expected.values()))
 
 
-def test_a_long_chain_contracts_by_joins_alone(spark):
+def test_a_long_chain_contracts_by_joins_alone(spark, either_plan):
     chain = spark.range(50_000).selectExpr("id AS id_a", "id + 1 AS id_b")
     sizes = connected_components(chain, edges_in_memory=0).groupBy("component").count()
     assert [size for _, size in sizes.collect()] == [50_001]
@@ -48,7 +48,7 @@ def test_unfinished_components_are_an_error(spark):
         connected_components(chain, max_steps=2, edges_in_memory=0)
 
 
-def test_confidence_is_the_mean_score_to_the_other_members(spark):
+def test_confidence_is_the_mean_score_to_the_other_members(spark, either_plan):
     records = spark.range(1, 5).selectExpr("id", "id AS profile_id", "1L AS copies")
     links = literal_rows(spark, [(1, 2, 0.9), (2, 3, 0.6)], f"{EDGE_SCHEMA}, score double")
     clustered = follow_links(records, links.selectExpr("*", "1L AS copies_a", "1L AS copies_b"))
@@ -57,22 +57,22 @@ def test_confidence_is_the_mean_score_to_the_other_members(spark):
     )
 
 
-def test_hubs_that_need_salt_keep_their_component(spark):
+def test_hubs_that_need_salt_keep_their_component(spark, either_plan):
     edges = spark.range(4, 90_000).selectExpr("id % 3 AS id_a", "id AS id_b")
     joined = edges.union(literal_rows(spark, [(0, 1)], EDGE_SCHEMA))
     sizes = connected_components(joined).groupBy("component").count()
     assert bag(sizes.select("count")) == bag([(59_999,), (30_000,)])
 
 
-def test_rare_copies_are_compared_like_any_records(spark, small):
+def test_rare_copies_are_compared_like_any_records(spark, either_plan, small):
     confidence = clustering.cluster_confidence(spark, small.path)
     assert_matches_sql(confidence, small, clustering_sql.CLUSTER_CONFIDENCE)
 
 
-def test_a_row_without_a_cluster_fails_the_job(spark):
+def test_a_row_without_a_cluster_fails_the_job(spark, either_plan):
     numbered = spark.range(1).selectExpr("id", "0L AS cluster_id", "1D AS confidence_score")
     with pytest.raises(Exception, match="No cluster for id 1"):
-        attach_clusters(spark.range(2), numbered).collect()
+        attach_clusters(spark.range(2), numbered, n_ids=1).collect()
 
 
 def test_the_threshold_is_a_parameter(spark, odd):

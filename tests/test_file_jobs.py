@@ -61,6 +61,7 @@ def export(odd, tmp_path):
     return tmp_path
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_every_raw_row_is_written_back_with_its_cluster(spark, sites, settings_dir, tmp_path):
     result = csv_jobs.deduplicate_csv(spark, sites, settings_dir, str(tmp_path / "out"))
     written = read_csv_folder(result.output_path)

@@ -11,11 +11,10 @@ from twinfold.functions.pairs import pair_count
 from twinfold.functions.quoting import identifier
 from twinfold.operators.components import connected_components
 from twinfold.operators.copies import RECORD_PAIRS, with_profiles
-from twinfold.operators.frames import from_both_ends
 from twinfold.operators.matching import score_profiles
 from twinfold.operators.ordering import with_position
 from twinfold.operators.skew import look_up, spread_to_members, with_group_totals
-from twinfold.session import materialize
+from twinfold.session import materialize, materialize_counted
 from twinfold.settings import Settings
 
 THRESHOLD = 0.5
@@ -37,19 +36,16 @@ def follow_links(profiled: DataFrame, links: DataFrame, by: Sequence[str] = ())
     """
     # A profile's link to itself is seen from both ends, so each end brings half of the partners.
     partners = "if(id = other_id, (copies - 1) / 2, other_copies)"
-    linked = materialize(
-        from_both_ends(links, "id", "copies")
-        .groupBy(*by, "id")
-        .agg(
-            F.max("copies").alias("copies"),
-            F.expr(f"bigint(sum({partners})) AS n_links"),
-            F.expr(f"sum({partners} * score) AS link_total"),
-        )
-        .join(connected_components(links, by), [*by, "id"])
-    )
-    entities = with_group_totals(
-        linked, [*by, "component"], "id", entity_id=F.min("id"), cluster_size=F.sum("copies")
+    per_profile = [
+        F.max("copies").alias("copies"),
+        F.expr(f"bigint(sum({partners})) AS n_links"),
+        F.expr(f"sum({partners} * score) AS link_total"),
+    ]
+    linked, n_linked = materialize_counted(
+        connected_components(links, by, totals=per_profile, sided=["copies"])
     )
+    per_entity = {"entity_id": F.min("id"), "cluster_size": F.sum("copies")}
+    entities = with_group_totals(linked, [*by, "component"], "id", n_linked, **per_entity)
     entities = entities.withColumnRenamed("id", "profile_id").drop("component")
     alone = {
         "entity_id": "coalesce(entity_id, id)",
@@ -57,7 +53,7 @@ def follow_links(profiled: DataFrame, links: DataFrame, by: Sequence[str] = ())
         "n_links": "coalesce(n_links, 0)",
         "confidence_score": "coalesce(link_total / (cluster_size - 1), 1)",
     }
-    clustered = spread_to_members(profiled, entities, [*by, "profile_id"], "copies")
+    clustered = spread_to_members(profiled, entities, [*by, "profile_id"], "copies", n_linked)
     return clustered.withColumns({name: F.expr(sql) for name, sql in alone.items()}).drop(
         "link_total"
     )
@@ -68,18 +64,19 @@ def cluster(records: DataFrame, settings: Settings, threshold: float = THRESHOLD
     return follow_links(*link_records(records, settings, threshold)).drop("profile_id", "copies")
 
 
-def with_cluster_numbers(clustered: DataFrame) -> DataFrame:
+def with_cluster_numbers(clustered: DataFrame, n_clusters: int | None = None) -> DataFrame:
     """Add ``cluster_id``, which numbers the clusters 0 to k-1 by ascending ``entity_id``."""
     entities = clustered.where("id = entity_id").select("entity_id", "cluster_size")
     numbered = with_position(entities, ["entity_id"], "cluster_id")
-    return spread_to_members(clustered, numbered, ["entity_id"], "cluster_size")
+    return spread_to_members(clustered, numbered, ["entity_id"], "cluster_size", n_clusters)
 
 
-def attach_clusters(rows: DataFrame, numbered: DataFrame) -> DataFrame:
+def attach_clusters(rows: DataFrame, numbered: DataFrame, n_ids: int | None = None) -> DataFrame:
     """Add ``cluster_id`` and ``confidence_score`` to raw rows. Fail if an id has no cluster."""
     membership = numbered.select("id", "cluster_id", "confidence_score")
     checked = "coalesce(cluster_id, raise_error(concat('No cluster for id ', id)))"
-    return look_up(rows, membership, ["id"]).withColumn("cluster_id", F.expr(checked))
+    attached = look_up(rows, membership, ["id"], counted=n_ids)
+    return attached.withColumn("cluster_id", F.expr(checked))
 
 
 def cluster_count() -> Column:

@@ -9,17 +9,18 @@ ICDE 2020).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinfold.functions.pairs import ordered_pair
 from twinfold.operators.frames import from_both_ends
 from twinfold.operators.pairing import frequent_ends, join_both_ends
-from twinfold.operators.skew import SLICE_ROWS, salted_join
-from twinfold.session import materialize, materialize_counted, materialize_observed, steps_released
+from twinfold.operators.skew import SLICE_ROWS, broadcast_if_small, is_small, salted_join
+from twinfold.session import materialize_counted, materialize_observed, steps_released
 
 MAX_STEPS = 100
 EDGES_IN_MEMORY = 1_000_000
@@ -29,70 +30,98 @@ class NotConvergedError(RuntimeError):
     """An iteration ran out of steps, so its result would be unfinished."""
 
 
+class _Move(NamedTuple):
+    """The ``component`` that each node moves to in one step, and the hubs that need salt, if any."""
+
+    groups: DataFrame
+    n_nodes: int
+    hubs: DataFrame | None
+
+
 def connected_components(
     edges: DataFrame,
     by: Sequence[str] = (),
     max_steps: int = MAX_STEPS,
     edges_in_memory: int = EDGES_IN_MEMORY,
+    totals: Sequence[Column] = (),
+    sided: Sequence[str] = (),
 ) -> DataFrame:
     """Give every ``id`` in the edges ``id_a``, ``id_b`` a ``component``: one of its members.
 
-    Each value of ``by`` is a graph of its own. ``edges`` is read twice, so materialize it if it is
-    costly. Once contraction has left at most ``edges_in_memory`` edges, by count, they are
-    resolved in one last step.
+    Each value of the numbers ``by`` is a graph of its own. ``edges`` is read twice, so materialize
+    it if it is costly. Once contraction has left at most ``edges_in_memory`` edges, by count, they
+    are resolved in one last step.
+
+    The first step groups the edges by node anyway, so it can add ``totals`` over a node's edges.
+    These see ``id`` and the ``sided`` columns as ``from_both_ends`` names them.
     """
+    moves = [_choose_groups(edges, by, 0, totals, sided)]
     with steps_released(edges.sparkSession):
-        moves, edges = _shrink(edges.select(*by, "id_a", "id_b"), by, max_steps, edges_in_memory)
-        labels = moves.pop()[0] if edges is None else _resolve(edges, by)
-    for move, hubs in reversed(moves):
-        later = labels.selectExpr(*by, "id AS component", "component AS final")
-        labels = salted_join(move, later, [*by, "component"], "left", hubs).selectExpr(
-            *by, "id", "coalesce(final, component) AS component"
-        )
-    return labels
-
-
-def _shrink(
-    edges: DataFrame, by: Sequence[str], max_steps: int, edges_in_memory: int
-) -> tuple[list[tuple[DataFrame, DataFrame | None]], DataFrame | None]:
-    """Per step the nodes' groups and the hubs among them; and the edges that are left, if any."""
-    moves = []
-    for step in range(max_steps):
-        move, found = materialize_observed(_choose_groups(edges, by, step), degree=F.max("degree"))
-        # Only a hub can be chosen by many nodes, so its salt also serves its group.
-        hubs = frequent_ends(edges, by) if (found["degree"] or 0) > SLICE_ROWS else None
-        moves.append((move.drop("degree"), hubs))
-        edges, n_edges = materialize_counted(_contract(edges, *moves[-1], by), as_table=True)
-        if n_edges <= edges_in_memory:
-            return moves, edges if n_edges else None
-    raise NotConvergedError(f"Components are unfinished after {max_steps} steps.")
-
-
-def _choose_groups(edges: DataFrame, by: Sequence[str], step: int) -> DataFrame:
+        edges, n_edges = _contract(edges, moves[-1], by)
+        while n_edges > edges_in_memory:
+            if len(moves) >= max_steps:
+                raise NotConvergedError(f"Components are unfinished after {max_steps} steps.")
+            moves.append(_choose_groups(edges, by, len(moves)))
+            edges, n_edges = _contract(edges, moves[-1], by)
+        if n_edges:
+            moves.append(_resolve(edges, by))
+    whole_way = moves.pop()
+    for move in reversed(moves):
+        whole_way = _followed_by(move, whole_way, by)
+    return whole_way.groups
+
+
+def _choose_groups(
+    edges: DataFrame,
+    by: Sequence[str],
+    step: int,
+    totals: Sequence[Column] = (),
+    sided: Sequence[str] = (),
+) -> _Move:
     choice = f"if(xxhash64(id, {step}) <= xxhash64(other_id, {step}), id, other_id)"
-    return (
-        from_both_ends(edges, "id")
+    groups, found = materialize_observed(
+        from_both_ends(edges, "id", *sided)
         .withColumn("choice", F.expr(choice))
         .groupBy(*by, "id")
         .agg(
             F.expr(f"min_by(choice, xxhash64(choice, {step})) AS component"),
             F.expr("count(*) AS degree"),
-        )
+            *totals,
+        ),
+        n_nodes=F.expr("count(*)"),
+        has_hubs=F.expr(f"any(degree > {SLICE_ROWS})"),
     )
+    # Only a hub can be chosen by many nodes, so its salt also serves its group.
+    needs_salt = found["has_hubs"] and not is_small(found["n_nodes"])
+    hubs = frequent_ends(edges, by) if needs_salt else None
+    return _Move(groups.drop("degree"), found["n_nodes"], hubs)
 
 
-def _contract(
-    edges: DataFrame, groups: DataFrame, hubs: DataFrame | None, by: Sequence[str]
-) -> DataFrame:
-    return (
-        join_both_ends(edges, groups, "inner", by, hubs)
+def _contract(edges: DataFrame, move: _Move, by: Sequence[str]) -> tuple[DataFrame, int]:
+    """The stored edges between the groups of ``move``, and their number."""
+    groups = broadcast_if_small(move.groups.select(*by, "id", "component"), move.n_nodes)
+    contracted = (
+        join_both_ends(edges.select(*by, "id_a", "id_b"), groups, "inner", by, move.hubs)
         .where("component_a <> component_b")
         .select(*by, *ordered_pair("component_a", "component_b"))
         .distinct()
     )
+    return materialize_counted(contracted, as_table=True)
+
+
+def _followed_by(move: _Move, later: _Move, by: Sequence[str]) -> _Move:
+    """Both moves as one. A group that takes no part in the ``later`` one stays as it is."""
+    keys = [*by, "component"]
+    onward = later.groups.selectExpr(*by, "id AS component", "component AS final")
+    if is_small(later.n_nodes):
+        joined = move.groups.join(F.broadcast(onward), keys, "left")
+    else:
+        joined = salted_join(move.groups, onward, keys, "left", move.hubs)
+    moved = joined.withColumn("component", F.coalesce("final", "component"))
+    return move._replace(groups=moved.select(*move.groups.columns))
 
 
-def _resolve(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+def _resolve(edges: DataFrame, by: Sequence[str]) -> _Move:
     def label(graph: pa.Table) -> pa.Table:
         ends = np.concatenate([graph["id_a"].to_numpy(), graph["id_b"].to_numpy()])
         ids, nodes = np.unique(ends, return_inverse=True)
@@ -101,7 +130,7 @@ def _resolve(edges: DataFrame, by: Sequence[str]) -> DataFrame:
         return pa.table({**scope, "id": ids, "component": ids[roots]})
 
     schema = edges.selectExpr(*by, "id_a AS id", "id_b AS component").schema.toNullable()
-    return materialize(edges.groupBy(*by).applyInArrow(label, schema))
+    return _Move(*materialize_counted(edges.groupBy(*by).applyInArrow(label, schema)), hubs=None)
 
 
 def find_roots(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -8,15 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from twinfold.functions.pairs import ordered_pair
 from twinfold.functions.quoting import identifier
 from twinfold.operators.frames import with_suffix
 from twinfold.operators.pairing import BAND_ROWS
-from twinfold.operators.skew import MAX_BROADCAST_ROWS, with_group_totals
-from twinfold.session import materialize, materialize_observed, shuffle_partitions
+from twinfold.operators.skew import is_small, with_group_totals
+from twinfold.session import materialize, shuffle_partitions
 
 LARGE_GROUP = 200
 MAX_MEAN_COPIES = 1.5
@@ -43,16 +43,21 @@ def with_profiles(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     same whichever copies are grouped.
     """
     values = F.xxhash64(*map(identifier, fields))
-    in_large_group = F.expr(f"if(count >= {LARGE_GROUP}, _values, null) AS _values")
-    groups, found = materialize_observed(
+    is_large, sizes = f"count >= {LARGE_GROUP}", Observation()
+    excess = f"sum(if({is_large}, 0, count * (count - {MAX_MEAN_COPIES}D)))"
+    groups = materialize(
         records.groupBy(values.alias("_values"))
         .count()
-        .groupBy(in_large_group)
-        .agg(F.expr("sum(double(count) * count) / sum(count) AS mean_copies")),
-        n_large=F.count("_values"),
-        small_ones_abound=F.expr(f"any(_values IS NULL AND mean_copies > {MAX_MEAN_COPIES})"),
+        .observe(
+            sizes,
+            F.expr(f"count_if({is_large}) AS n_large"),
+            F.expr(f"{excess} > 0 AS small_ones_abound"),
+        )
+        .where(is_large)
+        .select("_values")
     )
-    if found["small_ones_abound"] or found["n_large"] > MAX_BROADCAST_ROWS:
+    found = sizes.get
+    if found["small_ones_abound"] or not is_small(found["n_large"]):
         return group_copies(records, fields)
     alone = records.selectExpr("*", "id AS profile_id", "1L AS copies")
     if not found["n_large"]:

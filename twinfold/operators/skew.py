@@ -10,23 +10,29 @@ from pyspark.sql import functions as F
 from twinfold.session import materialize_counted, materialize_observed, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_HEAVY_KEYS = 1_000_000
 SLICE_ROWS = 10_000
 _SIGHTINGS = 20
 
 
+def is_small(n_rows: int | None) -> bool:
+    """Whether so many rows of fixed-width columns fit into any task. Uncounted rows never do."""
+    return n_rows is not None and n_rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark counted rows of fixed-width columns for broadcast, unless there are too many."""
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_small(n_rows) else rows
 
 
 def broadcast_heaviest(keys: DataFrame, weight: str) -> tuple[DataFrame | None, float]:
     """Mark heavy keys for broadcast, or give None if there are none; and their total ``weight``.
 
-    A key must hold 1 / ``MAX_BROADCAST_ROWS`` of the total, so there cannot be more than that
-    many. Any lighter key is too small a part of the work to need special care.
+    A key must hold 1 / ``MAX_HEAVY_KEYS`` of the total, so there cannot be more than that many.
+    Any lighter key is too small a part of the work to need special care.
     """
     keys, found = materialize_observed(keys, total=F.expr(f"coalesce(sum({weight}), 0D)"))
-    heaviest = keys.where(F.expr(weight) >= found["total"] / MAX_BROADCAST_ROWS)
+    heaviest = keys.where(F.expr(weight) >= found["total"] / MAX_HEAVY_KEYS)
     return F.broadcast(heaviest) if found["total"] else None, found["total"]
 
 
@@ -75,19 +81,38 @@ def salted_join(
     return rows.join(table, [*keys, "_slice"], how).drop("_slice")
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, which are read twice, to a table with few rows per key; salt frequent keys."""
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    counted: int | None = None,
+) -> DataFrame:
+    """Join ``rows``, which are read twice, to a table with few rows per key; salt frequent keys.
+
+    A table that was ``counted`` and is small is broadcast, and then no key needs salt.
+    """
+    if is_small(counted):
+        return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how, frequent_keys(rows, F.xxhash64(*keys)))
 
 
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    counted: int | None = None,
+    **totals: Column,
 ) -> DataFrame:
     """Add to each row the aggregates of its group. Null keys form groups like any others.
 
-    A window would sort a whole group in one task. Here the rows are salted by ``spread_by``, and
-    the totals of a group are sent only to those salts that occur in it.
+    A window sorts a whole group in one task, so it serves only rows that were ``counted`` and are
+    few. Others are salted by ``spread_by``, and the totals of a group are sent only to those salts
+    that occur in it.
     """
+    if is_small(counted):
+        whole_group = Window.partitionBy(*keys)
+        return rows.withColumns({name: total.over(whole_group) for name, total in totals.items()})
     salts = shuffle_partitions(rows.sparkSession) * 4
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     group = F.struct(*keys)
@@ -106,12 +131,19 @@ def with_group_totals(
 
 
 def spread_to_members(
-    members: DataFrame, groups: DataFrame, keys: Sequence[str], size: str
+    members: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    counted: int | None = None,
 ) -> DataFrame:
     """Left-join one row per group to its members, cutting large groups into slices.
 
     Both sides hold the group's number of members in the column ``size``; members have an ``id``.
+    Groups that were ``counted`` and are few are broadcast, and the members stay where they are.
     """
+    if is_small(counted):
+        return members.join(F.broadcast(groups.drop(size)), list(keys), "left")
     last_slice = f"({size} - 1) DIV {SLICE_ROWS}"
     members = members.withColumn("_slice", F.expr(f"pmod(xxhash64(id), {last_slice} + 1)"))
     groups = groups.withColumn("_slice", F.expr(f"explode(sequence(0L, {last_slice}))"))
