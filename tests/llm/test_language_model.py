@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from tests.helpers import bag
 from tests.llm import brute_force
 from tests.llm.corpus import frame, odd_rows, prose, with_clashing_columns
+from twinfold.llm import language_model
 from twinfold.llm.arrays import bounds_of
+from twinfold.llm.blocks import unpack
 from twinfold.llm.hidden_markov import HiddenMarkovModel
-from twinfold.llm.language_model import Training, expected_counts, score_documents
+from twinfold.llm.language_model import Training, score_documents
 
 SEQUENCES = [[0, 3, 1, 1, 2], [2], [3, 3, 0], [1, 0, 2, 3, 3]]
-SMALL = Training(n_states=4, n_symbols=200, n_iterations=3, segment_tokens=64)
+SMALL = Training(n_states=4, n_iterations=3, segment_tokens=64)
 
 
 @pytest.fixture(scope="module")
@@ -37,27 +39,41 @@ def test_the_forward_recursion_sums_all_paths(model):
 
 
 def test_counts_from_all_partitions_equal_those_of_all_paths(spark, model):
+    ending = np.array([[0.1], [0.2], [0.3]])
+    model = model._replace(emission=np.hstack([model.emission * (1 - ending), ending]))
     expected = HiddenMarkovModel(*map(np.zeros_like, model))
-    for sequence in SEQUENCES:
+    for sequence in ([*words, 4] for words in SEQUENCES):
         total = sum(p for _, p in paths(model, sequence))
         for path, probability in paths(model, sequence):
             expected.initial[path[0]] += probability / total
             np.add.at(expected.emission, (path, sequence), probability / total)
             for move in pairwise(path):
                 expected.transition[move] += probability / total
-    rows = [(np.array(sequence, np.uint16).tobytes(),) for sequence in SEQUENCES]
-    found = expected_counts(frame(spark, rows, "symbols binary"), model, segment_tokens=10)
+    rows = [(False, " ".join(map(str, sequence))) for sequence in SEQUENCES] + [(True, "0 1 2")]
+    corpus = language_model.encode(frame(spark, rows, "held_out boolean, text string"))
+    tokens = [b"0", b"1", b"2", b"3", language_model.END]
+    weighed = language_model.weigh_tokens(
+        corpus, lambda terms, _: model.emission.T[list(map(tokens.index, terms.to_pylist()))]
+    )
+    start = language_model.Model(model.initial, model.transition, weighed, np.ones(3), np.zeros(3))
+    per_block = language_model.block_counts(corpus, start, segment_tokens=10)
+    summed = language_model.summed_counts(corpus, per_block)
+    found = language_model.state_totals(summed, 3)._replace(emission=np.zeros((3, 5)))
+    buckets = summed.join(corpus.buckets.select("bucket", "terms"), "bucket").toArrow()
+    for terms, weights in zip(buckets["terms"], buckets["weights"].to_pylist()):
+        symbols = list(map(tokens.index, unpack(terms)["term"].to_pylist()))
+        found.emission.T[symbols] = np.frombuffer(weights, np.float32).reshape(-1, 3)
     for counts, wanted in zip(found, expected):
         assert counts == pytest.approx(wanted, rel=1e-4)
 
 
-def test_counts_are_exact_however_few_tokens_are_broadcast(spark):
+def test_counts_are_exact_however_small_the_blocks(spark):
     rows = [*((n, prose(n, 5 * n)) for n in range(40)), *odd_rows()]
     docs, held_out = with_clashing_columns(frame(spark, rows)), F.expr("doc_id BETWEEN 30 AND 901")
     expected = brute_force.unigram_scores(rows, lambda doc_id: 30 <= (doc_id or 0) <= 901)
     scores = []
-    for broadcast_tokens in (100_000, 300):
-        found = score_documents(docs, held_out, SMALL, broadcast_tokens).collect()
+    for block_bytes in (100_000, 300):
+        found = score_documents(docs, held_out, SMALL, block_bytes).collect()
         assert bag(row[:5] for row in found) == bag(row[:5] for row in expected)
         assert sorted(row[5] for row in found) == pytest.approx(sorted(row[5] for row in expected))
         scores.append(sorted(row.score for row in found))
@@ -66,7 +82,7 @@ def test_counts_are_exact_however_few_tokens_are_broadcast(spark):
 
 def test_one_state_is_the_unigram_model(spark):
     docs = frame(spark, [(n, prose(n, 300)) for n in range(40)])
-    training = Training(n_states=1, n_symbols=50, n_iterations=1, prior_tokens=1e12)
+    training = Training(n_states=1, n_iterations=1, prior_tokens=1e12)
     for row in score_documents(docs, F.expr("doc_id < 5"), training).collect():
         assert row.score == pytest.approx(row.unigram_score)
 
@@ -80,6 +96,19 @@ def test_states_learn_languages_and_beat_the_unigram_model_on_unseen_texts(spark
     assert min(gains[n] for n in range(20)) > 0.2 > 0 > gains[-1]
 
 
+def test_states_learn_the_rarest_words_of_a_large_vocabulary(spark):
+    def text(language, numbers):
+        return " ".join(f"{language} {n:05d}{language}" for n in numbers)
+
+    rows = [(0, text("a", range(40_000))), (1, text("b", range(40_000)))]
+    last = range(39_900, 40_000)
+    rows += [(2, text("a", last)), (3, " ".join(f"a {n:05d}b" for n in last))]
+    found = score_documents(frame(spark, rows), F.expr("doc_id > 1"), Training(2, n_iterations=2))
+    fitting, foreign = found.where("held_out").orderBy("doc_id").collect()
+    assert fitting.unigram_score == pytest.approx(foreign.unigram_score)
+    assert fitting.score > foreign.score + len(last)
+
+
 def test_tables_without_training_texts(spark):
     assert score_documents(frame(spark, []), F.lit(False), SMALL).collect() == []
     [row] = score_documents(frame(spark, [(1, "a b")]), F.lit(True), SMALL).collect()

@@ -1,42 +1,75 @@
 """A hidden Markov language model, trained on a corpus by Baum-Welch, and scoring texts with it.
 
 A text's tokens are its words, parted by ASCII white space and with A to Z lowered, and then one
-end. The most frequent tokens are symbols of their own. All others share the symbol ``RARE`` and
-divide its probability by their add-one counts, with one share left for unseen words. The model is
-thus a distribution over the same tokens as the add-one unigram model that it is reported with.
+end. Every training token has its own emission probability in every state, and one share is left for
+unseen words. The model is thus a distribution over the same tokens as the add-one unigram model
+that it is reported with.
+
+No machine holds the whole vocabulary. Texts are stored in blocks, and tokens in buckets by their
+hash. In each pass a block gets the emissions of its distinct tokens from their buckets, and returns
+its expected counts in the same order. So the tokens themselves travel only once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinfold.llm.arrays import lists, portions, ranges, sums
+from twinfold.llm.arrays import (
+    bounds_of,
+    flattened,
+    lists,
+    mix,
+    owners,
+    portions,
+    ranges,
+    run_bounds,
+    run_heads,
+    sums,
+)
+from twinfold.llm.blocks import PACKED, Blocks, pack, revisit, unpack
 from twinfold.llm.hidden_markov import HiddenMarkovModel
-from twinfold.llm.texts import Columns, add_columns, binaries, split_words, text_bytes
-from twinfold.llm.vocabulary import count_terms
-from twinfold.operators.frames import unnest
-from twinfold.operators.skew import look_up
-from twinfold.session import materialize, shuffles_released
+from twinfold.llm.texts import (
+    Columns,
+    arrow_schema,
+    binaries,
+    hashes_of,
+    in_slices,
+    record_batch,
+    split_words,
+    text_bytes,
+)
+from twinfold.session import (
+    materialize_observed,
+    shuffle_partitions,
+    shuffles_released,
+    step_dir,
+    steps_released,
+)
 
 END = b" "
-RARE = 0
 
-BROADCAST_TOKENS = 250_000
-_BROADCAST_TOKEN_BYTES = 64
+BLOCK_BYTES = 8_000_000
+ENTRIES_PER_BUCKET = 50_000
 _TRAINING_TOKENS_AT_ONCE = 400_000
-_SCORING_BYTES_AT_ONCE = 32_000_000
+_SEED_TOKENS = 200
+_SEED_NOISE = 0.2
 _STAYING = 0.9
 _UNIGRAM_SHARE = 0.02
 
+# The training counts of a bucket's tokens, and for each of some blocks the places of those it has.
+_BUCKET = "bucket bigint, counts binary, blocks array<bigint>, places array<binary>"
+_BUCKET_COLUMNS = ["bucket", "counts", "blocks", "places"]
+# With a weight per token and state. Per state, ``totals`` has its starts, its moves and its weight.
+_WEIGHED_BUCKET = f"{_BUCKET}, weights binary, totals array<double>"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -48,37 +81,39 @@ class Training:
     """
 
     n_states: int = 12
-    n_symbols: int = 20_000
     n_iterations: int = 5
     segment_tokens: int = 512
     prior_tokens: float = 2000.0
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The ``counts`` of all training tokens, and a bounded list of the most ``frequent`` ones."""
+class Corpus(NamedTuple):
+    """Texts in ``blocks``, their tokens in ``buckets``, and the size of the training part."""
 
-    counts: DataFrame
-    frequent: pa.Table
+    blocks: Blocks
+    buckets: DataFrame
     n_tokens: int
     n_distinct: int
-    n_own_symbols: int
 
     @property
     def smoothed_total(self) -> int:
         return self.n_tokens + self.n_distinct + 1
 
-    def symbol_counts(self) -> np.ndarray:
-        """The add-one counts of ``RARE`` and of the symbols after it."""
-        own = self.frequent["count"].to_numpy()[: self.n_own_symbols] + 1
-        return np.concatenate([[self.smoothed_total - own.sum()], own])
+
+class Model(NamedTuple):
+    """A state emits a token by its weight in ``buckets`` and by its unigram probability."""
+
+    initial: np.ndarray
+    transition: np.ndarray
+    buckets: DataFrame
+    weight_factors: np.ndarray
+    unigram_factors: np.ndarray
 
 
 def score_documents(
     docs: DataFrame,
     held_out: Column,
     training: Training = Training(),
-    broadcast_tokens: int = BROADCAST_TOKENS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Train on the documents that are not ``held_out``, and score all.
 
@@ -88,90 +123,135 @@ def score_documents(
 
     A null text is empty and has only its end. A null condition is false. Repeated rows count and
     are scored once each, and other columns are ignored. Without any training text, every
-    probability is 1. Tokens beyond the ``broadcast_tokens`` most frequent are looked up by a join.
+    probability is 1. A task holds ``block_bytes`` of text at a time, which changes no result.
     """
     docs = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     with shuffles_released(docs.sparkSession):
-        vocabulary = learn_vocabulary(docs.where("NOT held_out"), training, broadcast_tokens)
-        encoded = encode(docs, vocabulary)
-        model = train(encoded.where("NOT held_out"), vocabulary, training)
-    return _scores(encoded, vocabulary, model)
-
-
-def learn_vocabulary(
-    docs: DataFrame, training: Training, broadcast_tokens: int = BROADCAST_TOKENS
-) -> Vocabulary:
-    counts = materialize(count_terms(docs, _token_counts), as_table=True)
-    # N tokens have fewer than sqrt(2 N) different counts.
-    histogram = counts.groupBy("count").agg(F.expr("count(*) AS n_terms")).toArrow()
-    histogram = histogram.sort_by([("count", "descending")])
-    count, n_terms = histogram["count"].to_numpy(), histogram["n_terms"].to_numpy()
-    too_rare = count[np.cumsum(n_terms) > broadcast_tokens].max(initial=0)
-    frequent = (
-        counts.where(f"count > {too_rare} AND octet_length(term) <= {_BROADCAST_TOKEN_BYTES}")
-        .toArrow()
-        .sort_by([("count", "descending"), ("term", "ascending")])
+        corpus = encode(docs, block_bytes)
+        model = train(corpus, _seeded(docs, corpus, training.n_states), training)
+    return _scores(corpus, model, docs.drop("text").schema.toDDL())
+
+
+def encode(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Corpus:
+    """Store each ``text`` as ``symbols``: places among its block's tokens, which go by hash."""
+    packed = f"{PACKED}, terms binary"
+    schema = arrow_schema(packed)
+
+    def pack_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_slices(batches, limit=block_bytes):
+            yield record_batch(_block(rows), schema)
+
+    blocks, stored = materialize_observed(
+        docs.mapInArrow(pack_slices, packed).withColumn("block", F.monotonically_increasing_id()),
+        n_entries=F.expr("coalesce(sum(weight), 0)"),
     )
-    n_repeated = np.count_nonzero(frequent["count"].to_numpy() > 1)
-    n_own = min(n_repeated, training.n_symbols - 1, np.iinfo(np.uint16).max)
-    return Vocabulary(counts, frequent, int(count @ n_terms), int(n_terms.sum()), int(n_own))
-
-
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Store each ``text`` as ``symbols``, sums over its frequent tokens, and its other tokens."""
-    frequent = docs.sparkSession.sparkContext.broadcast(vocabulary.frequent)
-    encoded = add_columns(
-        docs,
-        partial(_encode, frequent, vocabulary.n_own_symbols),
-        "symbols binary, n_tokens bigint, n_rare bigint, n_frequent bigint, log_counts double, "
-        "rare_log_counts double, unlisted array<string>",
-        "text",
+    n_entries = stored["n_entries"]
+    n_buckets = max(n_entries // ENTRIES_PER_BUCKET + 1, shuffle_partitions(docs.sparkSession))
+
+    def deal(block: pa.RecordBatch) -> Columns:
+        terms = unpack(block["terms"][0])
+        buckets = ((hashes_of(terms["term"]) >> 32) * n_buckets >> 32).astype(np.int64)
+        bounds = run_bounds(run_heads(buckets))
+        return {
+            "block": pa.repeat(block["block"][0], len(bounds) - 1),
+            "bucket": buckets[bounds[:-1]],
+            "terms": lists(bounds, terms["term"]),
+            "counts": _parcels(terms["count"].to_numpy(), bounds),
+        }
+
+    parcels = "block bigint, bucket bigint, terms array<binary>, counts binary"
+    buckets, found = materialize_observed(
+        _map_rows(blocks.select("block", "terms"), deal, parcels)
+        .groupBy("bucket")
+        .applyInArrow(_bucket, f"{_BUCKET}, terms binary, n_tokens bigint, n_distinct bigint"),
+        as_table=True,
+        n_tokens=F.expr("coalesce(sum(n_tokens), 0)"),
+        n_distinct=F.expr("coalesce(sum(n_distinct), 0)"),
     )
-    numbered = encoded.drop("text").withColumn("row", F.monotonically_increasing_id())
-    return materialize(numbered, as_table=True)
-
-
-def train(encoded: DataFrame, vocabulary: Vocabulary, training: Training) -> HiddenMarkovModel:
-    unigram = vocabulary.symbol_counts() / vocabulary.smoothed_total
-    model = _seeded(encoded, unigram, training.n_states)
-    for _ in range(training.n_iterations):
-        counts = expected_counts(encoded, model, training.segment_tokens)
-        emission = _shares(counts.emission + training.prior_tokens * unigram)
-        model = HiddenMarkovModel(
-            _shares(counts.initial + 1),
-            _shares(counts.transition + 1),
-            (1 - _UNIGRAM_SHARE) * emission + _UNIGRAM_SHARE * unigram,
-        )
-    return model
-
-
-def expected_counts(
-    encoded: DataFrame, model: HiddenMarkovModel, segment_tokens: int
-) -> HiddenMarkovModel:
-    """The Baum-Welch counts of all sequences: summed within each partition, then across them."""
-    n_states, n_symbols = model.emission.shape
-    states = [f"state_{state}" for state in range(n_states)]
-    shape = (n_states, 1 + n_states + n_symbols)
-    shared = encoded.sparkSession.sparkContext.broadcast([p.astype(np.float32) for p in model])
-
-    def count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, totals = HiddenMarkovModel(*shared.value), np.zeros(shape)
-        for batch in batches:
-            symbols, bounds = _sequences(batch["symbols"])
-            bounds = _segmented(bounds, segment_tokens)
-            for part in portions(bounds, _TRAINING_TOKENS_AT_ONCE):
-                counts = current.expected_counts(symbols, bounds[part.start : part.stop + 1])
-                totals += np.column_stack(counts)
-        events = np.flatnonzero(totals.any(axis=0))
-        yield pa.record_batch([events, *totals[:, events].astype(np.float32)], ["event", *states])
-
-    schema = ", ".join(["event bigint", *(f"{state} float" for state in states)])
-    partial_counts = encoded.select("symbols").mapInArrow(count_partition, schema)
-    summed = partial_counts.groupBy("event").sum(*states).toArrow()
-    shared.destroy()
-    totals = np.zeros(shape)
-    totals[:, summed["event"].to_numpy()] = [column.to_numpy() for column in summed.columns[1:]]
-    return HiddenMarkovModel(totals[:, 0], *np.hsplit(totals[:, 1:], [n_states]))
+    return Corpus(Blocks(blocks.select("block", "payload"), n_entries), buckets, **found)
+
+
+def train(corpus: Corpus, start: Model, training: Training) -> Model:
+    """Improve ``start`` by Baum-Welch. Each table of counts is released once the next is stored."""
+    if training.n_iterations <= 0:
+        return start
+    spark = corpus.buckets.sparkSession
+
+    def last_counts() -> DataFrame:
+        before = train(corpus, start, replace(training, n_iterations=training.n_iterations - 1))
+        return block_counts(corpus, before, training.segment_tokens)
+
+    buckets = _stored(spark, lambda: summed_counts(corpus, _stored(spark, last_counts)))
+    totals = state_totals(buckets, training.n_states)
+    factors = (1 - _UNIGRAM_SHARE) / (totals.emission + training.prior_tokens)
+    return Model(
+        _shares(totals.initial + 1),
+        _shares(totals.transition + 1),
+        buckets,
+        factors,
+        training.prior_tokens * factors + _UNIGRAM_SHARE,
+    )
+
+
+def block_counts(corpus: Corpus, model: Model, segment_tokens: int) -> DataFrame:
+    """Each block's Baum-Welch counts by bucket. Its starts and moves go to one of the buckets."""
+
+    def count(block: int, rows: pa.RecordBatch, own: HiddenMarkovModel, notes: pa.Table) -> Columns:
+        own = HiddenMarkovModel(*(part.astype(np.float32, copy=False) for part in own))
+        n_states, n_symbols = own.emission.shape
+        totals = np.zeros((n_states, 1 + n_states + n_symbols))
+        symbols, bounds = flattened(rows["symbols"].filter(pc.invert(rows["held_out"])))
+        bounds = _segmented(bounds, segment_tokens)
+        for part in portions(bounds, _TRAINING_TOKENS_AT_ONCE):
+            counts = own.expected_counts(symbols, bounds[part.start : part.stop + 1])
+            totals += np.column_stack(counts)
+        moves = [[] for _ in range(len(notes))]
+        moves[block % len(notes)] = totals[:, : 1 + n_states].ravel().tolist()
+        weights = np.ascontiguousarray(totals[:, 1 + n_states :].T, np.float32)
+        return {
+            "block": notes["block"],
+            "bucket": notes["bucket"],
+            "weights": _parcels(weights, bounds_of(notes["n_entries"].to_numpy())),
+            "moves": moves,
+        }
+
+    schema = "block bigint, bucket bigint, weights binary, moves array<double>"
+    return _with_emissions(corpus, model, count, schema)
+
+
+def summed_counts(corpus: Corpus, counts: DataFrame) -> DataFrame:
+    """The buckets, weighed by the sums of the ``block_counts`` per token and state."""
+    schema = arrow_schema(_WEIGHED_BUCKET)
+
+    def add_up(bucket: pa.Table, parcels: pa.Table) -> pa.Table:
+        places = _numbers(bucket["places"][0].values, np.int32)
+        parts = _numbers(parcels.sort_by("block")["weights"], np.float32).reshape(len(places), -1)
+        weights = np.column_stack([np.bincount(places, state) for state in parts.T])
+        n_states = weights.shape[1]
+        moves = flattened(parcels["moves"])[0].reshape(-1, n_states, 1 + n_states).sum(axis=0)
+        return pa.table(record_batch(_weighed(bucket, weights, moves), schema))
+
+    buckets = corpus.buckets.select(*_BUCKET_COLUMNS).toDF(*_BUCKET_COLUMNS)
+    both = buckets.groupBy("bucket").cogroup(counts.groupBy("bucket"))
+    return both.applyInArrow(add_up, _WEIGHED_BUCKET)
+
+
+def state_totals(buckets: DataFrame, n_states: int) -> HiddenMarkovModel:
+    """Over all weighed ``buckets``: each state's starts, its moves, and the sum of its weights."""
+    summed = buckets.select(F.posexplode("totals")).groupBy("pos").sum("col").toArrow()
+    totals = np.zeros((n_states, n_states + 2))
+    totals.flat[summed[0].to_numpy()] = summed[1].to_numpy()
+    return HiddenMarkovModel(totals[:, 0], totals[:, 1:-1], totals[:, -1])
+
+
+def weigh_tokens(corpus: Corpus, weigh: Callable[[pa.Array, np.ndarray], np.ndarray]) -> DataFrame:
+    """The buckets, with what ``weigh`` gives per token and state for tokens and their counts."""
+
+    def weigh_bucket(bucket: pa.RecordBatch) -> Columns:
+        weights = weigh(unpack(bucket["terms"][0])["term"], _numbers(bucket["counts"], np.int64))
+        return _weighed(bucket, weights, np.zeros((weights.shape[1], 1 + weights.shape[1])))
+
+    return _map_rows(corpus.buckets, weigh_bucket, _WEIGHED_BUCKET)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -185,35 +265,81 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     )
 
 
-def _token_counts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    tokens, _, distinct = _tokens(texts)
-    return distinct, np.bincount(tokens)
+def _block(rows: pa.RecordBatch) -> Columns:
+    tokens, bounds, distinct = _tokens(rows["text"])
+    order = np.argsort(hashes_of(distinct))
+    symbols = np.argsort(order).astype(np.int32)[tokens]
+    held_out = np.repeat(rows["held_out"].to_numpy(zero_copy_only=False), np.diff(bounds))
+    counts = np.bincount(symbols[~held_out], minlength=len(order))
+    encoded = rows.drop_columns("text").append_column("symbols", lists(bounds, symbols))
+    return {**pack(encoded, len(order)), "terms": _packed(term=distinct.take(order), count=counts)}
+
+
+def _bucket(parcels: pa.Table) -> pa.Table:
+    parcels = parcels.sort_by("block")
+    asked = parcels["terms"].combine_chunks()
+    terms = asked.flatten().dictionary_encode()
+    places = terms.indices.to_numpy()
+    counts = np.bincount(places, _numbers(parcels["counts"], np.int64)).astype(np.int64)
+    places = _parcels(places, bounds_of(asked.value_lengths().to_numpy()))
+    return pa.table(
+        {
+            "bucket": parcels["bucket"][:1],
+            "counts": [counts.tobytes()],
+            "blocks": [parcels["block"].to_pylist()],
+            "places": [places.to_pylist()],
+            "terms": _packed(term=terms.dictionary),
+            "n_tokens": [int(counts.sum())],
+            "n_distinct": [int(np.count_nonzero(counts))],
+        }
+    )
 
 
-def _encode(frequent: Broadcast, n_own_symbols: int, rows: pa.RecordBatch) -> Columns:
-    tokens, bounds, distinct = _tokens(rows["text"])
-    found = pc.index_in(frequent.value["term"].cast(distinct.type), distinct)
-    listed = np.flatnonzero(found.is_valid())
-    rank = np.zeros(len(distinct), np.int64)
-    rank[found.drop_null().to_numpy()] = listed + 1
-    log_counts = np.log10(np.append(0, frequent.value["count"].to_numpy())[rank] + 1)[tokens]
-    symbols = np.where(rank > n_own_symbols, RARE, rank).astype(np.uint16)[tokens]
-    unlisted = np.flatnonzero((rank == 0)[tokens])
-    unlisted_bounds = np.searchsorted(unlisted, bounds)
+def _weighed(bucket: pa.Table | pa.RecordBatch, weights: np.ndarray, moves: np.ndarray) -> Columns:
     return {
-        "symbols": binaries(symbols.view(np.uint8), 2 * bounds),
-        "n_tokens": np.diff(bounds),
-        "n_rare": sums(symbols == RARE, bounds),
-        "n_frequent": np.diff(bounds - unlisted_bounds),
-        "log_counts": sums(log_counts, bounds),
-        "rare_log_counts": sums(log_counts * (symbols == RARE), bounds),
-        "unlisted": lists(unlisted_bounds, distinct.take(tokens[unlisted])),
+        **{name: bucket[name] for name in _BUCKET_COLUMNS},
+        "weights": [weights.astype(np.float32).tobytes()],
+        "totals": [np.column_stack([moves, weights.sum(axis=0)]).ravel()],
     }
 
 
-def _sequences(symbols: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = text_bytes(symbols)
-    return data.view(np.uint16), bounds // 2
+def _packed(**columns: pa.Array | np.ndarray) -> list[bytes]:
+    return pack(pa.record_batch(columns), 0)["payload"]
+
+
+def _parcels(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the rows of ``values`` between every two ``bounds``."""
+    return binaries(values.ravel().view(np.uint8), bounds * values[:1].nbytes)
+
+
+def _numbers(parcels: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    whole = parcels.combine_chunks() if isinstance(parcels, pa.ChunkedArray) else parcels
+    return text_bytes(whole)[0].view(kind)
+
+
+def _map_rows(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    """What ``compute`` makes of each single row."""
+    result = arrow_schema(schema)
+
+    def compute_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                yield record_batch(compute(batch[row : row + 1]), result)
+
+    return rows.mapInArrow(compute_rows, schema)
+
+
+def _stored(spark: SparkSession, make: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``make`` gives, and release the tables that it wrote on the way."""
+    folder = step_dir(spark)
+    with steps_released(spark):
+        rows = make()
+        # Rows are large, so a row group's size must be checked from its first row on.
+        small_groups = {"parquet.block.size": 8_000_000, "parquet.page.size.row.check.min": 1}
+        rows.write.options(**small_groups).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def _segmented(bounds: np.ndarray, limit: int) -> np.ndarray:
@@ -226,46 +352,80 @@ def _shares(counts: np.ndarray) -> np.ndarray:
     return counts / counts.sum(axis=-1, keepdims=True)
 
 
-def _seeded(encoded: DataFrame, unigram: np.ndarray, n_states: int) -> HiddenMarkovModel:
+def _seeded(docs: DataFrame, corpus: Corpus, n_states: int) -> Model:
     """States that tend to last, each leaning to the words of one text, chosen by its hash."""
-    longer_first = F.expr("n_tokens < 200"), F.xxhash64("symbols", "doc_id")
-    seeds = encoded.orderBy(*longer_first).select("symbols").limit(n_states).collect()
-    emission = unigram * np.random.default_rng(0).uniform(0.8, 1.2, (n_states, len(unigram)))
-    for state, seed in enumerate(seeds):
-        symbols = np.frombuffer(seed.symbols, np.uint16)
-        emission[state] += _shares(np.bincount(symbols, minlength=len(unigram)))
+    is_long = F.col("text").rlike(rf"\A\s*+(?:\S++\s++){{{_SEED_TOKENS - 2}}}\S")
+    ordered = docs.where("NOT held_out").orderBy(is_long.desc(), F.xxhash64("text", "doc_id"))
+    seeds = ordered.selectExpr("binary(text)").limit(n_states).collect()
+    tokens, bounds, distinct = _tokens(pa.array([seed[0] for seed in seeds], pa.large_binary()))
+    states, total = owners(bounds), corpus.smoothed_total
+    leaning = np.zeros((len(distinct) + 1, n_states))
+    np.add.at(leaning, (tokens, states), 1 / np.diff(bounds)[states])
+    salts = np.random.default_rng(0).integers(2**64, size=n_states, dtype=np.uint64)
+
+    def weigh(terms: pa.Array, counts: np.ndarray) -> np.ndarray:
+        noise = mix(mix(hashes_of(terms)[:, None] ^ salts)) * (2 * _SEED_NOISE / 2**64)
+        unigram = np.where(counts > 0, counts + 1, 0) / total
+        found = pc.index_in(terms.cast(distinct.type), distinct).fill_null(len(distinct))
+        return unigram[:, None] * noise + leaning[found.to_numpy()]
+
+    buckets = weigh_tokens(corpus, weigh)
+    factors = 1 / (state_totals(buckets, n_states).emission + 1 - _SEED_NOISE)
+    initial = np.full(n_states, 1 / n_states)
     transition = _STAYING * np.eye(n_states) + (1 - _STAYING) / n_states
-    return HiddenMarkovModel(np.full(n_states, 1 / n_states), transition, _shares(emission))
-
+    return Model(initial, transition, buckets, factors, (1 - _SEED_NOISE) * factors)
 
-def _scores(encoded: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel) -> DataFrame:
-    shared = encoded.sparkSession.sparkContext.broadcast(list(model))
 
-    def forward(rows: pa.RecordBatch) -> Columns:
-        sequences = _sequences(rows["symbols"])
-        return {"symbols_score": HiddenMarkovModel(*shared.value).log10_likelihoods(*sequences)}
-
-    scored = add_columns(
-        encoded.drop("unlisted"),
-        forward,
-        "symbols_score double",
-        "symbols",
-        slice_bytes=_SCORING_BYTES_AT_ONCE,
-    )
-    unlisted = unnest(encoded.select("row", "unlisted"), "unlisted", "term").drop("unlisted")
-    joined = (
-        look_up(unlisted, vocabulary.counts, ["term"], "inner")
-        .groupBy("row")
-        .agg(F.expr("count(*) AS n_joined"), F.expr("sum(log10(count + 1)) AS joined_log_counts"))
-    )
-    rest = "coalesce(joined_log_counts, 0)"
-    total, rare_total = vocabulary.smoothed_total, vocabulary.symbol_counts()[RARE]
-    return scored.join(joined, "row", "left").selectExpr(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        "n_frequent + coalesce(n_joined, 0) AS n_known",
-        f"{vocabulary.n_tokens}L AS train_tokens",
-        f"log_counts + {rest} - n_tokens * log10({total}) AS unigram_score",
-        f"symbols_score + rare_log_counts + {rest} - n_rare * log10({rare_total}) AS score",
-    )
+def _with_emissions(
+    corpus: Corpus,
+    model: Model,
+    compute: Callable[[int, pa.RecordBatch, HiddenMarkovModel, pa.Table], Columns],
+    schema: str,
+) -> DataFrame:
+    """Call ``compute`` on each block's number and rows, the model of its symbols, and its notes."""
+    initial, transition, buckets, weight_factors, unigram_factors = model
+    total = corpus.smoothed_total
+
+    def reply(bucket: pa.RecordBatch) -> Columns:
+        counts = _numbers(bucket["counts"], np.int64)
+        weights = _numbers(bucket["weights"], np.float32).reshape(len(counts), -1)
+        emissions = weights * weight_factors + np.outer((counts + 1) / total, unigram_factors)
+        data, bounds = text_bytes(bucket["places"][0].values)
+        places, bounds = data.view(np.int32), bounds // 4
+        return {
+            "block": bucket["blocks"][0].values,
+            "bucket": pa.repeat(bucket["bucket"][0], len(bounds) - 1),
+            "n_entries": np.diff(bounds),
+            "counts": _parcels(counts[places], bounds),
+            "emissions": _parcels(emissions.astype(np.float32).take(places, axis=0), bounds),
+        }
+
+    def compute_block(block: int, rows: pa.RecordBatch, notes: pa.Table) -> Columns:
+        notes = notes.sort_by("bucket")
+        emission = _numbers(notes["emissions"], np.float32).reshape(-1, len(initial)).T.copy()
+        return compute(block, rows, HiddenMarkovModel(initial, transition, emission), notes)
+
+    notes = "block bigint, bucket bigint, n_entries bigint, counts binary, emissions binary"
+    return revisit(corpus.blocks, _map_rows(buckets, reply, notes), compute_block, schema)
+
+
+def _scores(corpus: Corpus, model: Model, given: str) -> DataFrame:
+    total, train_tokens = corpus.smoothed_total, corpus.n_tokens
+
+    def score(_: int, rows: pa.RecordBatch, own: HiddenMarkovModel, notes: pa.Table) -> Columns:
+        own = own._replace(emission=own.emission.astype(np.float64))
+        symbols, bounds = flattened(rows["symbols"])
+        counts = _numbers(notes["counts"], np.int64)
+        return {
+            "doc_id": rows["doc_id"],
+            "held_out": rows["held_out"],
+            "n_tokens": np.diff(bounds),
+            "n_known": sums((counts > 0)[symbols], bounds),
+            "train_tokens": np.full(len(rows), train_tokens),
+            "unigram_score": sums(np.log10((counts + 1) / total)[symbols], bounds),
+            "score": own.log10_likelihoods(symbols, bounds),
+        }
+
+    counted = "n_tokens bigint, n_known bigint, train_tokens bigint"
+    schema = f"{given}, {counted}, unigram_score double, score double"
+    return _with_emissions(corpus, model, score, schema)
