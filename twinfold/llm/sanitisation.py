@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,17 +35,22 @@ from twinfold.session import materialize, shuffles_released
 GENERAL_LETTERS = 3
 GENERALISED, REMOVED = "generalised", "removed"
 
+_PRIOR_DOCUMENTS = 0.5
 _WORD = re.compile(f"[^{re.escape(NON_ALPHANUMERIC.decode())}]+")
 _SPANS = "spans array<struct<kind: string, start: bigint, end: bigint>>"
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 2) -> DataFrame:
+def sanitise(
+    docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 2, near_words: int = 10
+) -> DataFrame:
     """Add the ``spans`` of personal data in each text, and the ``sanitised`` text.
 
     Identifiers become ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]``. In a text that has one, a
     word that discloses ``max_disclosure`` of it or more is generalised to its first letters and a
-    star, or removed if even those disclose as much. A word must accompany the entity in
-    ``min_support`` different texts, since any rare word meets some entity once.
+    star, or removed if even those disclose as much. That holds for the entities of a single text
+    too. But any rare word meets some entity by chance. So if fewer than ``min_support`` different
+    texts have both, the estimate is smoothed with half a document in which the word says nothing,
+    and the word must stand within ``near_words`` of an identifier at least once in the text.
 
     Spans have a ``kind``, ``start`` and exclusive ``end`` in code points, and are ordered by kind,
     then start. Where spans overlap, the first masks them all. A null text has none and stays null.
@@ -66,11 +72,12 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 2)
         risky = materialize(_risky_terms(wrapped, mentions, max_disclosure, min_support))
     rewritten = add_columns(
         look_up(mentions, risky, ["text_key"]).withColumn("text", _text()),
-        _rewrite,
+        partial(_rewrite, near_words),
         f"{_SPANS}, sanitised string",
         "text",
         "spans",
         "risky",
+        "risky_if_near",
     )
     untouched = searched.where("size(spans) = 0").withColumn("sanitised", F.col("text"))
     columns = "row.*", "spans", "sanitised"
@@ -84,33 +91,38 @@ def _text() -> Column:
 def _risky_terms(
     docs: DataFrame, mentions: DataFrame, max_disclosure: float, min_support: int
 ) -> DataFrame:
-    """Per ``text_key``, its terms that disclose too much of one of its entities."""
-    members = materialize(_circles(mentions, min_support))
-    texts = (
-        mentions.select("text_key", _text().alias("text"))
-        .dropDuplicates(["text_key"])
-        .join(members, "text_key", "left_semi")
-    )
+    """Per ``text_key``, its terms that disclose too much of one of its entities.
+
+    They are ``risky`` if ``min_support`` texts show it, and otherwise ``risky_if_near``.
+    """
+    members = materialize(_circles(mentions))
+    texts = mentions.select("text_key", _text().alias("text")).dropDuplicates(["text_key"])
     terms = add_columns(texts, _term_lists, "terms array<string>", "text").drop("text")
     meetings = materialize(members.join(terms, "text_key")).selectExpr(
         "* EXCEPT (terms)", "explode(terms) AS term"
     )
     n_docs = f"{docs.count()}D"
     information = f"ln({n_docs} / n_with_entity)"
-    mutual_information = f"ln({n_docs} * n_with_both / n_with_entity / count)"
-    disclosing = (
-        meetings.groupBy("circle", "n_with_entity", "term")
-        .agg(F.expr("count(*) AS support"), F.expr("sum(n_copies) AS n_with_both"))
-        .where(f"support >= {min_support}")
-        .join(count_terms(docs, _document_frequencies), "term")
-        .where(F.try_divide(F.expr(mutual_information), F.expr(information)) >= max_disclosure)
-        .select("circle", "term")
+    prior = f"if(supported, 0, {_PRIOR_DOCUMENTS}D)"
+    lift = f"({n_docs} * n_with_both / n_with_entity + {prior}) / (count + {prior})"
+    together = meetings.groupBy("circle", "n_with_entity", "term").agg(
+        F.expr(f"count(*) >= {min_support} AS supported"), F.expr("sum(n_copies) AS n_with_both")
+    )
+    frequencies = count_terms(docs, _document_frequencies)
+    disclosing = materialize(
+        look_up(materialize(together, as_table=True), frequencies, ["term"], "inner")
+        .where(F.try_divide(F.ln(F.expr(lift)), F.expr(information)) >= max_disclosure)
+        .select("circle", "term", "supported"),
+        as_table=True,
     )
     found = look_up(meetings, disclosing, ["circle", "term"], "inner")
-    return found.groupBy("text_key").agg(F.collect_set("term").alias("risky"))
+    return found.groupBy("text_key").agg(
+        F.expr("collect_set(term) FILTER (WHERE supported) AS risky"),
+        F.expr("collect_set(term) FILTER (WHERE NOT supported) AS risky_if_near"),
+    )
 
 
-def _circles(mentions: DataFrame, min_support: int) -> DataFrame:
+def _circles(mentions: DataFrame) -> DataFrame:
     """Which texts make up which ``circle``: the set of texts that has some entity.
 
     Entities with the same circle, such as those of a much-copied address list, are counted as one.
@@ -120,16 +132,10 @@ def _circles(mentions: DataFrame, min_support: int) -> DataFrame:
         .groupBy("text_key", "entity")
         .agg(F.expr("count(*) AS n_copies"))
     )
-    circles = (
-        links.groupBy("entity")
-        .agg(
-            F.expr("count(*) AS support"),
-            F.expr("bit_xor(text_key) AS circle"),
-            F.expr("sum(n_copies) AS n_with_entity"),
-        )
-        .where(f"support >= {min_support}")
+    circles = links.groupBy("entity").agg(
+        F.expr("bit_xor(text_key) AS circle"), F.expr("sum(n_copies) AS n_with_entity")
     )
-    return look_up(links, circles, ["entity"], "inner").drop("entity", "support").distinct()
+    return look_up(links, circles, ["entity"], "inner").drop("entity").distinct()
 
 
 def _identifiers(rows: pa.RecordBatch) -> Columns:
@@ -163,12 +169,13 @@ def _term_lists(rows: pa.RecordBatch) -> Columns:
     return {"terms": lists(bounds, distinct.take(terms))}
 
 
-def _rewrite(rows: pa.RecordBatch) -> Columns:
+def _rewrite(near_words: int, rows: pa.RecordBatch) -> Columns:
     all_spans, texts = [], []
     for row in rows.to_pylist():
         spans = [Span(**span) for span in row["spans"]]
-        if row["risky"]:
-            spans += sorted(_risky_spans(row["text"], spans, set(row["risky"])))
+        if row["risky"] or row["risky_if_near"]:
+            terms = set(row["risky"]), set(row["risky_if_near"])
+            spans += sorted(_risky_spans(row["text"], spans, *terms, near_words))
         all_spans.append(spans)
         texts.append("".join(_masked(row["text"], spans)))
     return {"spans": all_spans, "sanitised": texts}
@@ -178,14 +185,21 @@ def _general(word: str) -> str:
     return word[:GENERAL_LETTERS] + "*"
 
 
-def _risky_spans(text: str, identifiers: Sequence[Span], risky: set[str]) -> Iterator[Span]:
+def _risky_spans(
+    text: str, identifiers: Sequence[Span], risky: set[str], if_near: set[str], near_words: int
+) -> Iterator[Span]:
     masked = np.zeros(len(text), bool)
     for span in identifiers:
         masked[span.start : span.end] = True
-    for match in _WORD.finditer(text.encode().lower().decode()):
+    matches = _WORD.finditer(text.encode().lower().decode())
+    words = [match for match in matches if not masked[match.start() : match.end()].any()]
+    places = np.searchsorted([word.start() for word in words], [span.start for span in identifiers])
+    near = {word[0] for at in places for word in words[max(at - near_words, 0) : at + near_words]}
+    to_hide, disclosing = risky | (if_near & near), risky | if_near
+    for match in words:
         word = match[0]
-        if word in risky and not masked[match.start() : match.end()].any():
-            hides = len(word) > GENERAL_LETTERS and _general(word) not in risky
+        if word in to_hide:
+            hides = len(word) > GENERAL_LETTERS and _general(word) not in disclosing
             yield Span(GENERALISED if hides else REMOVED, *match.span())
 
 
