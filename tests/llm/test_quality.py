@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 
@@ -77,5 +79,16 @@ def test_what_is_junk_in_one_source_is_usual_in_another(spark):
     assert bag(kept) == bag((*row, *CLASHING) for row in good)
 
 
+def test_a_text_of_mostly_repeated_short_lines_is_rejected(spark):
+    def text(seed, n_lines, n_repeats):
+        lines = [prose(f"{seed} {n}", 2) for n in range(n_lines)]
+        return "\n".join([prose(seed, 40), *lines, *random.Random(0).choices(lines, k=n_repeats)])
+
+    texts = [*(prose(n, 100 + n) for n in range(40)), text("good", 3, 2), text("menu", 14, 45)]
+    docs = frame(spark, [(n, text, "en", "blogs", 0) for n, text in enumerate(texts)], DOCUMENTS)
+    rejected = judge_quality(docs).where("NOT kept").select("doc_id", "base_failed")
+    assert bag(rejected) == bag([(41, False)])
+
+
 def test_an_empty_table(spark):
     assert judge_quality(frame(spark, [], DOCUMENTS)).collect() == []

@@ -21,12 +21,13 @@ _SPACE = r"\x20\x09-\x0D"
 _SYMBOL = "[#*$%&|<>]"
 
 # Each statistic, transformed towards a constant variance, with the smallest spread that matters.
+# The last two just leave room for sound texts, in which a third of the lines or words may repeat.
 FEATURES = {
     "ln(word_chars / n_words)": 0.05,
     "asin(sqrt(n_symbols / word_chars))": 0.04,
     "asin(sqrt(n_capitals / word_chars))": 0.05,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.25,
-    "asin(sqrt(n_repeat_words / n_words))": 0.25,
+    "asin(sqrt(n_dup_lines / n_lines))": 0.15,
+    "asin(sqrt(n_repeat_words / n_words))": 0.16,
 }
 
 
