@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import string
 from itertools import combinations
@@ -73,6 +74,22 @@ def test_a_session_asks_all_that_remain_and_needs_its_columns(spark, tmp_path):
     assert bag(pairs) == bag(combinations(range(4), 2))
 
 
+def test_sessions_parse_a_file_again_only_after_it_changed(spark, tmp_path):
+    file, layout = tmp_path / "all people.csv", csv_jobs.CsvLayout([Field("Full name")], "No.")
+
+    def names_shown(session, name, changed_at):
+        csv_path = write_csv_file(file, HEADER, [(1, name, 5), (2, name, 6)])
+        os.utime(file, (changed_at, changed_at))
+        folders = f"{tmp_path}/training{session}", f"{tmp_path}/questions"
+        asked = csv_jobs.propose_questions(spark, csv_path, *folders, 1, layout)
+        return [row["Full name (a)"] for row in read_csv_folder(asked.output_path)]
+
+    assert names_shown(1, "ann", changed_at=1000) == ["ann"]
+    # With size and time as before, only a second parse would show the other name.
+    assert names_shown(2, "bob", changed_at=1000) == ["ann"]
+    assert names_shown(3, "bob", changed_at=1001) == ["bob"]
+
+
 def test_swapped_fields_are_covered_by_a_narrow_rule(spark):
     texts = [(f"{name} first", f"second {name}") for _, name, _ in people(20)[::2]]
     rows = [(2 * n + i, pair[i], pair[1 - i]) for n, pair in enumerate(texts) for i in (0, 1)]

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -85,6 +86,16 @@ class VersionedDocument:
         return f"{version:06d}.json"
 
 
+def file_stamps(spark: SparkSession, uris: Iterable[str]) -> list[tuple[str, int, int]]:
+    """Each file's URI, size and time of last change, which tell whether it is still the same."""
+    stamps = []
+    for uri in sorted(uris):
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(uri))
+        status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+        stamps.append((uri, status.getLen(), status.getModificationTime()))
+    return stamps
+
+
 def next_run_dir(spark: SparkSession, path: str) -> str:
     """The next of ``path/run-00001``, ``path/run-00002``, ..., so that no output is overwritten."""
     folder = Folder(spark, path)
