@@ -77,18 +77,36 @@ def step_dir(spark: SparkSession) -> str:
     return folder
 
 
+class Steps:
+    """The intermediate tables that this thread writes inside ``with``, to be released later."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def __enter__(self) -> Steps:
+        self._token = _made_steps.set(self._folders)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _made_steps.reset(self._token)
+        _made_steps.get([]).extend(self._folders)
+
+    def release(self) -> None:
+        """Remove these tables, and only these. Nothing may read them afterwards."""
+        for folder in self._folders:
+            path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def steps_released(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the intermediate tables that this thread wrote inside, and only those."""
-    folders: list[str] = []
-    token = _made_steps.set(folders)
-    try:
-        yield
-    finally:
-        _made_steps.reset(token)
-        for folder in folders:
-            path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    with Steps(spark) as steps:
+        try:
+            yield
+        finally:
+            steps.release()
 
 
 def materialize(rows: DataFrame, as_table: bool = False) -> DataFrame:
