@@ -173,3 +173,33 @@ def identifiers(text):
         for match in re.finditer(pattern, text or "")
         if is_valid(match[0])
     ]
+
+
+def collocations(rows, min_count=30, limit=2000):
+    """From (lang, text) rows: lang, rank, phrase, a, l, r, n and score."""
+    counts, sizes = Counter(), Counter()
+    for lang, text in rows:
+        lang = "und" if lang is None else lang
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lowered(text)):
+            found = tuple(re.findall(r"[^\x20\x09]+", piece))
+            sizes[lang] += len(found)
+            counts.update((lang, run) for length in (1, 2, 3, 4) for run in windows(found, length))
+    candidates = {key: a for key, a in counts.items() if a >= min_count and len(key[1]) > 1}
+    absorbed = {
+        (lang, part)
+        for (lang, phrase), a in candidates.items()
+        for length in range(2, len(phrase))
+        for part in windows(phrase, length)
+        if 100 * a >= 80 * counts[lang, part]
+    }
+    scored = {lang: [] for lang in sizes}
+    for lang, phrase in candidates.keys() - absorbed:
+        a = counts[lang, phrase]
+        cuts = [(counts[lang, phrase[:k]], counts[lang, phrase[k:]]) for k in range(1, len(phrase))]
+        cut = min(cuts, key=lambda parts: 2_000_000 * a // sum(parts))
+        scored[lang].append((" ".join(phrase), a, *cut, sizes[lang], 2_000_000 * a // sum(cut)))
+    for found in scored.values():
+        found.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+    return [
+        (lang, rank, *row) for lang in scored for rank, row in enumerate(scored[lang][:limit], 1)
+    ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import cache
 from itertools import product
 
 from pyspark.sql import functions as F
@@ -56,6 +57,12 @@ def odd_rows():
     ]
 
 
+@cache
+def huge_text():
+    """A text of over 2 MB, which is more than a task takes at a time."""
+    return prose("huge", 400_000)
+
+
 def frame(spark, rows, schema=TEXTS):
     return literal_rows(spark, rows, schema).repartition(3)
 
