@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -26,6 +27,7 @@ REPORTS = [
     queries.repeated_words,
     queries.benchmark_overlap,
     queries.repeated_bytes,
+    queries.quality_scores,
 ]
 
 
@@ -116,6 +118,50 @@ def test_benchmark_overlap(spark, small, rows):
     )
 
 
+def test_phrase_collocations(spark, medium):
+    expected = brute_force.collocations(read(medium, "documents", "lang", "text"))
+    assert expected and bag(queries.phrase_collocations(spark, medium.path)) == bag(expected)
+
+
+def test_quality_scores_on_held_out_labels(spark, medium):
+    found = {row.doc_id: row for row in queries.quality_scores(spark, medium.path).collect()}
+    assert all(row.held_out == (zlib.crc32(b"%d" % n) % 4 == 2) for n, row in found.items())
+    assert all(row.predicted == (row.score >= 0.7) for row in found.values())
+    labels = [(good, found[doc_id]) for doc_id, good in read(medium, "labels", "doc_id", "quality")]
+    assert f1_score((not good, not row.predicted) for good, row in labels if row.held_out) > 0.9
+
+
+def test_whitened_embeddings(spark, small, tmp_path):
+    usable = read(small, "embeddings", "vec_id", "embedding")
+    usable += [(-1, usable[0][1]), (-2, [entry + 1e-7 for entry in usable[0][1]])]
+    odd = [(-3, None), (-4, [None] * 64), (-5, [np.nan] * 64), (-6, [np.inf] * 64)]
+    rows = frame(spark, usable + odd, "vec_id bigint, embedding array<double>")
+    rows.write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = sorted(queries.whitened_embeddings(spark, str(tmp_path)).collect())
+
+    ids, vectors = zip(*sorted(usable))
+    grid = np.floor(64 * np.array(vectors)).astype(np.int64) + 1_000_000
+    fitted = np.unique(grid, axis=0)
+    deviations = np.sum((len(fitted) * grid - fitted.sum(axis=0)) ** 2, axis=1)
+    assert [row[:4] for row in found] == [
+        (vec_id, component, len(fitted), deviation)
+        for vec_id, deviation in zip(ids, deviations)
+        for component in range(1, 17)
+    ]
+    values, components = (part[..., ::-1] for part in np.linalg.eigh(np.cov(fitted.T, bias=True)))
+    expected = ((grid - fitted.mean(axis=0)) @ components / np.sqrt(values))[:, :16]
+    whitened = np.array([row.whitened for row in found]).reshape(-1, 16)
+    assert whitened == pytest.approx(expected * np.sign(expected[0] * whitened[0]), abs=1e-8)
+    assert [row.explained for row in found[:16]] == pytest.approx(values[:16] / values.sum())
+    assert all(row.identity_error < 1e-12 for row in found)
+
+
+def test_whitening_an_empty_table(spark, tmp_path):
+    rows = frame(spark, [], "vec_id bigint, embedding array<float>")
+    rows.write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert queries.whitened_embeddings(spark, str(tmp_path)).collect() == []
+
+
 @pytest.fixture(scope="module")
 def garbled_dir(spark, tmp_path_factory):
     """Two copies of a text that is deliberately not UTF-8, with a made-up address."""
@@ -124,7 +170,8 @@ def garbled_dir(spark, tmp_path_factory):
     docs = frame(spark, [(1, text), (2, text)], "doc_id bigint, text binary")
     docs = docs.selectExpr("doc_id", "string(text) AS text", "'en' AS lang", "'a' AS source")
     docs.write.parquet(f"{folder}/documents.parquet")
-    docs.selectExpr("doc_id", "1 AS toxic").write.parquet(f"{folder}/labels.parquet")
+    labels = docs.selectExpr("doc_id", "1 AS toxic", "1 AS quality")
+    labels.write.parquet(f"{folder}/labels.parquet")
     docs.selectExpr("1 AS item_id", "'ann' AS text").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 

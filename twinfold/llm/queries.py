@@ -1,4 +1,4 @@
-"""Each operator as a report on the ``documents`` table of a folder: one row per document.
+"""Each operator as a report on the tables of a folder, mostly with one row per document.
 
 Texts, spans and item lists are given as counts and SHA-256 digests, which are small to store and
 easy to compare between runs. Call the operators themselves to get the texts.
@@ -12,21 +12,27 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinfold.llm.collocations import top_collocations
 from twinfold.llm.decontamination import decontaminate
 from twinfold.llm.identifiers import KINDS
 from twinfold.llm.language_model import score_documents
 from twinfold.llm.near_duplicates import near_duplicate_classes
 from twinfold.llm.pieces import PieceModel, encode_texts
 from twinfold.llm.quality import judge_quality
+from twinfold.llm.quality_classifier import classify_quality
 from twinfold.llm.repeated_bytes import remove_repeated_bytes
 from twinfold.llm.repeated_words import remove_repeated_words
 from twinfold.llm.sanitisation import sanitise
 from twinfold.llm.secret_ledger import BASE_RULES, scan_secrets
 from twinfold.llm.toxicity import score_toxicity, train_toxicity
-from twinfold.session import scratch_dir
+from twinfold.llm.whitening import fit_whitening, identity_error, is_finite, whiten
+from twinfold.session import materialize, scratch_dir, shuffles_released
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.7
+# Embeddings are reported on a grid of so many steps per unit, whose origin lies far from them.
+GRID_STEPS, GRID_OFFSET = 64, 1_000_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -129,6 +135,57 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return top_collocations(read_corpus_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is good, learned from the ``labels`` of three quarters of them."""
+    held_out = _held_out(one_in=4)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    return classify_quality(_texts(spark, data_dir), labels).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, n_components: int = 16) -> DataFrame:
+    """Each finite embedding, put on a grid, along the leading components of the distinct ones.
+
+    ``deviation`` is its squared distance from their mean times n squared, a whole number, or null
+    if that exceeds 64 bits. ``identity_error`` is measured on the whitened vectors themselves.
+    """
+    on_grid = f"c -> try_add(floor({GRID_STEPS} * double(c)), {GRID_OFFSET})"
+    rows = read_corpus_table(spark, data_dir, "embeddings").where(is_finite("embedding"))
+    rows = rows.selectExpr("vec_id", f"transform(embedding, {on_grid}) AS x")
+    with shuffles_released(spark):
+        distinct = materialize(rows.select("x").distinct(), as_table=True)
+    model = fit_whitening(distinct, "x", n_components)
+    fitted = distinct.where(is_finite("x") & (F.size("x") == len(model.mean)))
+    totals = sorted(fitted.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col")).collect())
+    sums = F.lit([total for _, total in totals]).cast("array<bigint>")
+    gaps = f"zip_with(x, sums, (x, total) -> try_subtract(try_multiply({model.n}L, x), total))"
+    deviation = f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))"
+    measured = rows.withColumn("sums", sums).selectExpr("vec_id", "x", f"{deviation} AS deviation")
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return (
+        whiten(measured, model, "x")
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.n).cast("bigint").alias("n"),
+            "deviation",
+            "whitened",
+            explained[F.col("place")].alias("explained"),
+            F.lit(identity_error(fitted, model, "x")).alias("identity_error"),
+        )
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
