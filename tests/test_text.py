@@ -13,6 +13,7 @@ import pytest
 from tests.helpers import bag
 from twinfold.functions import text
 from twinfold.functions.romanisation import romanise
+from twinfold.functions.transliteration import transliterate
 from twinfold.operators.frames import literal_rows
 from twinfold.operators.words import frequent_words
 from twinfold.plans import listings, words, words_sql
@@ -98,6 +99,7 @@ def test_romanisation_spells_each_script_in_context(spark):
         "दिल्ली भारत १२": "dilli bharat 12",
         "北京 서울": "北京 서울",
         "Straße é 😀": "strasse e 😀",
+        "ﬁve Oaks™ №① Київ": "five oakstm no1 kiїv",
         "Plain Site Hut": "plain site hut",
         "Site Hut б": "site hut b",
         None: None,
@@ -105,6 +107,44 @@ def test_romanisation_spells_each_script_in_context(spark):
     assert evaluate(spark, romanise, expected) == expected
 
 
+def test_transliteration_by_example(spark):
+    expected = {
+        "Київ": "kiiv",
+        "Ђорђе": "djordje",
+        "Қазақстан Ӂ": "qazaqstan zh",
+        "北京 😀": "[u5317][u4eac] [u1f600]",
+        "서울 한국 힣": "seoul hanguk hit",
+        unicodedata.normalize("NFD", "서울"): "seoul",
+        "القاهرة ٢٠": "alqahrh 20",
+        "שָׁלוֹם": "shlvm",
+        "Երևան თბილისი": "ereuan tbilisi",
+        "কলকাতা": "kalakata",
+        "Þór—Ħal ﬁ": "thor-hal fi",
+        "Щука キャット": "shchuka kyatto",
+        "Ь": "[u042c]",
+        "Plain": "plain",
+        "": "",
+        None: None,
+    }
+    assert evaluate(spark, transliterate, expected) == expected
+
+
+def test_no_letter_of_any_script_vanishes(spark):
+    characters = map(chr, [*range(0x3400), *range(0x3400, 0x20100, 7)])
+    letters = [c for c in characters if unicodedata.ucd_3_2_0.category(c).startswith("L")]
+    spelled = evaluate(spark, transliterate, filter(str.isalpha, letters))
+    assert {c: s for c, s in spelled.items() if not s.isascii() or not re.search("[a-z]", s)} == {}
+
+
+def test_a_filter_on_transliterated_listings_compiles(spark, odd):
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.codegen.fallback", "false")
+    strict.conf.set("spark.sql.codegen.factoryMode", "CODEGEN_ONLY")
+    spelled = listings.transliterate_all_scripts(strict, odd.path)
+    found = spelled.where("site_name_ascii = 'ioshkar gagigu' AND address_ascii IS NOT NULL")
+    assert sorted(row.id for row in found.collect()) == [-7, -6]
+
+
 def test_transliterated_listings_are_ascii_and_keep_latin_names(spark, odd):
     cleaned = dict(listings.clean_listings(spark, odd.path).select("row_no", "site_name").collect())
     rows = listings.transliterate_all_scripts(spark, odd.path).collect()

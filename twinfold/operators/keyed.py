@@ -13,10 +13,11 @@ from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from pyspark.sql.udtf import UserDefinedTableFunction
 
 from twinfold.functions.quoting import identifier
 from twinfold.operators.ordering import overlapping_runs
@@ -35,6 +36,22 @@ def flat_map(rows: DataFrame, function: Callable[..., Rows], schema: str) -> Dat
     return _map_partitions(rows, lambda part: chain.from_iterable(starmap(function, part)), schema)
 
 
+def register_flat_map(
+    spark: SparkSession, name: str, function: Callable[..., Rows], schema: str
+) -> UserDefinedTableFunction:
+    """Make a function for ``flat_map`` a table function, which keeps the columns beside it.
+
+    In SQL, write ``FROM t, LATERAL name(t.a, t.b)``. The returned function serves ``lateralJoin``.
+    """
+
+    class FlatMap:
+        def eval(self, *values: Any) -> Iterator[tuple]:
+            yield from map(tuple, function(*values))
+
+    struct = StructType.fromDDL(schema)
+    return spark.udtf.register(name, F.udtf(FlatMap, returnType=struct, useArrow=False))
+
+
 def group_reduce(
     rows: DataFrame,
     key: str,

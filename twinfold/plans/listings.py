@@ -9,14 +9,18 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinfold.functions.romanisation import romanise
-from twinfold.operators.keyed import flat_map, group_reduce, reduce_by_key
+from twinfold.functions.characters import computed_once
+from twinfold.functions.text import clean_text
+from twinfold.functions.transliteration import transliterate
+from twinfold.operators.keyed import flat_map, group_reduce, reduce_by_key, register_flat_map
 from twinfold.operators.profiling import exact_duplicates, profile_fields, token_frequencies
 from twinfold.operators.records import clean_fields, last_row_per_key
 from twinfold.plans.presets import LISTING_FIELDS, MATCH_FIELDS, RECORD_FIELDS
 from twinfold.session import materialize
 from twinfold.sources.tables import read_table, spread_scan
 
+_NUMBERED_WORDS = "word string, row_no bigint, word_no int"
+
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing with its text fields normalised for matching."""
@@ -39,13 +43,13 @@ def load_records(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
 def transliterate_all_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's name and address, and beside them their cleaned spellings in ASCII.
 
-    Russian, Greek, kana and Devanagari are romanised. Other non-ASCII characters are left out.
+    Alphabets and syllabaries are spelled by sound. Any other character is written as its code
+    point, such as ``[u5317]``, so no letter is lost.
     """
     fields = ["site_name", "address"]
-    spelled = {f"{f}_ascii": F.regexp_replace(romanise(f), r"\P{ASCII}", "") for f in fields}
+    spelled = {f"{name}_ascii": computed_once(transliterate(name), clean_text) for name in fields}
     listings = spread_scan(read_table(spark, data_dir, "listings"), "row_no")
-    shown = listings.select("row_no", "id", *fields).withColumns(spelled)
-    return clean_fields(shown, list(spelled))
+    return listings.select("row_no", "id", *fields).withColumns(spelled)
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +71,18 @@ def field_token_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def flat_map_note_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each listing's notes with their places, from a plain Python function."""
     notes = read_table(spark, data_dir, "listings").select("row_no", "notes").dropna()
-    schema = "word string, row_no bigint, word_no int"
-    return flat_map(spread_scan(notes, "row_no"), _numbered_words, schema)
+    return flat_map(spread_scan(notes, "row_no"), _numbered_words, _NUMBERED_WORDS)
+
+
+def lateral_note_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same words from the same function, called in SQL beside each listing's id and source."""
+    register_flat_map(spark, "numbered_words", _numbered_words, _NUMBERED_WORDS)
+    statement = """
+        SELECT id, source_name, words.*
+        FROM {noted} AS noted, LATERAL numbered_words(noted.row_no, noted.notes) AS words
+    """
+    noted = read_table(spark, data_dir, "listings").where("notes IS NOT NULL")
+    return spark.sql(statement, noted=spread_scan(noted, "row_no"))
 
 
 def group_reduce_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,3 +97,7 @@ SELECT coalesce(zip, '') AS zip, count(*) AS n_rows, count(phone) AS n_with_phon
 FROM ({CLEAN_LISTINGS})
 GROUP BY 1
 """
+
+NOTE_WORDS_WITH_SOURCES = f"""
+SELECT id, source_name, word, row_no, word_no FROM listings JOIN ({NOTE_WORDS}) USING (row_no)
+"""
