@@ -106,3 +106,11 @@ WITH placed AS (
 SELECT least(a.id, b.id) AS id_a, greatest(a.id, b.id) AS id_b, (b.place - a.place)::INT AS gap
 FROM placed a JOIN placed b ON b.place BETWEEN a.place + 1 AND a.place + 4
 """
+
+LIBRARY_PAIR_COUNTS = f"""
+WITH entries AS ({LIBRARY_ENTRIES})
+SELECT rule_name, count_if(id_a < id_b)::BIGINT AS n_pairs
+FROM (SELECT DISTINCT rule_name, a.record_id AS id_a, b.record_id AS id_b
+      FROM entries a JOIN entries b USING (rule_name, block_key) WHERE a.record_id <= b.record_id)
+GROUP BY ALL
+"""
