@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import date
 from types import SimpleNamespace
 
@@ -14,6 +15,7 @@ from twinfold.operators.frames import literal_rows
 from twinfold.plans.presets import LEARNABLE_RULES, LISTING_SETTINGS
 from twinfold.session import materialize, shared_dir
 from twinfold.settings import Settings, load_settings, save_settings, update_settings
+from twinfold.sources import store as stores
 from twinfold.sources.csv_files import import_csv, read_csv, with_detected_types, write_csv
 from twinfold.sources.files import VersionedDocument
 from twinfold.sources.json_files import read_json_columns, read_json_records
@@ -101,7 +103,10 @@ def test_an_update_keeps_the_rest_of_the_saved_settings(spark, tmp_path):
     assert load_settings(spark, str(tmp_path)) == LISTING_SETTINGS
 
 
-def test_changes_add_up_across_rewrites(spark, store):
+@pytest.mark.parametrize("rows_per_partition", [1, 1000])
+def test_changes_add_up_across_rewrites(spark, store, monkeypatch, rows_per_partition):
+    monkeypatch.setattr(stores, "ROWS_PER_PARTITION", rows_per_partition)
+
     def rows(*pairs):
         return literal_rows(spark, pairs, "id int, value string")
 
@@ -130,6 +135,33 @@ def test_small_changes_are_merged_without_rewriting_a_large_table(spark, store):
     assert bag(store.read("table")) == bag([n] for n in [*range(-6, 0), *range(6, 50_000)])
 
 
+def test_a_lookup_scans_only_the_partitions_of_its_values(spark, store, monkeypatch, capsys):
+    monkeypatch.setattr(stores, "ROWS_PER_PARTITION", 10)
+    store.create("table", spark.range(160).selectExpr("'old' AS value", "id"), partition_by="id")
+    changed = spark.range(30).selectExpr("'new' AS value", "id")
+    store.commit({"table": Upsert(changed, ["id"], removed=spark.range(20, 60))})
+    wanted = literal_rows(spark, zip([7, 7, 40, 99, 500, None]), "id int")
+    assert bag(store.read_matching("table", wanted)) == bag([("new", 7), ("old", 99)])
+    assert store.read_matching("table", wanted.limit(0)).isEmpty()
+    assert store.read_matching("table", changed.select("value")).count() == 30
+
+    store.read_matching("table", spark.range(99, 100)).explain("formatted")
+    plan = capsys.readouterr().out
+    pruned = re.findall(r"PartitionFilters: .*\(_partition#\d+ = \d+\)", plan)
+    assert len(pruned) == plan.count("Location:") >= 4
+    with pytest.raises(ValueError, match="must include id"):
+        store.commit({"other": Replace(changed, partition_by="id")})
+        store.commit({"other": Upsert(changed, ["value"])})
+
+
+def test_replaced_folders_are_named_but_left_in_place(spark, store):
+    before = store.replace("table", spark.range(1))
+    store.replace("table", spark.range(2))
+    [folder] = store.unlisted_folders("table")
+    assert all(folder.rpartition("/")[2] in file for file in before.inputFiles())
+    assert before.count() == 1
+
+
 def test_a_failed_commit_changes_no_table(spark, store):
     store.commit({"one": Replace(spark.range(1)), "two": Replace(spark.range(1))})
     failing = spark.range(3).selectExpr("if(id = 2, raise_error('stopped'), id) AS id")

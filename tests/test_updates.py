@@ -11,10 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests.helpers import assert_matches_sql, bag, write_tables
 from twinfold.operators import incremental
+from twinfold.operators.frames import literal_rows
 from twinfold.plans import blocking_sql, feed, feed_sql, words_sql
 from twinfold.plans.matching import save_listing_settings
 from twinfold.plans.presets import LISTING_SETTINGS
 from twinfold.session import materialize, steps_released
+from twinfold.sources import store as stores
 from twinfold.sources.store import TableStore
 from twinfold.streaming import jobs, jobs_sql
 from twinfold.streaming.feed import REJECTED_LINES, UNDATED_LINES
@@ -111,6 +113,45 @@ def test_an_update_with_other_settings_is_refused(spark, empty, tmp_path, job):
         job(spark, empty.path, str(tmp_path), replace(LISTING_SETTINGS, scoped=True))
 
 
+def test_a_small_delivery_reads_only_the_partitions_that_it_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "ROWS_PER_PARTITION", 4)
+    # Made-up sites, each listed twice under one number. The delivery gives id 2 the first number.
+    schema = "id bigint, site_name string, address string, zip string, phone string"
+    rows = [(n, "oak hill", "1 main st", None, f"55501{n // 2:02d}") for n in range(64)]
+    records = materialize(literal_rows(spark, rows, schema))
+    delivered = materialize(literal_rows(spark, [(2, *rows[0][1:])], schema))
+    store = TableStore(spark, str(tmp_path))
+    store.commit(
+        incremental.initial_pairs(records, LISTING_SETTINGS)
+        | incremental.initial_clusters(records, LISTING_SETTINGS)
+    )
+
+    # Every partition that has no place for the first two sites is corrupted on purpose.
+    hashes = [row[0] for row in spark.range(4).selectExpr("xxhash64(id)").collect()]
+
+    def is_foreign(folder):
+        if folder.parts[-3] != incremental.LINKS:
+            return min(pq.read_table(folder)["id"].to_pylist()) > 3
+        count, number = int(folder.parts[-2].split("-")[1]), int(folder.name.split("=")[1])
+        return all(own % count != number for own in hashes)
+
+    partitions = list(tmp_path.glob("*/*/_partition=*"))
+    foreign = list(filter(is_foreign, partitions))
+    assert len(foreign) > 0.7 * len(partitions)
+    contents = {file: file.read_bytes() for folder in foreign for file in folder.glob("*.parquet")}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    changes, pairs = incremental.update_pairs(store, delivered, LISTING_SETTINGS)
+    store.commit(changes | incremental.update_clusters(store, delivered, LISTING_SETTINGS))
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+    assert bag(pairs) == bag([(0, 2, "added"), (1, 2, "added"), (2, 3, "removed")])
+    untouched = [(n, n - n % 2, 2) for n in range(4, 64)]
+    expected = [(0, 0, 3), (1, 0, 3), (2, 0, 3), (3, 3, 1), *untouched]
+    assert bag(store.read(incremental.CLUSTERS)) == bag(expected)
+
+
 def test_only_the_steps_written_inside_are_released(spark):
     earlier = materialize(spark.range(3), as_table=True)
     with steps_released(spark):

@@ -1,8 +1,9 @@
 """Keeping stored records, pairs and clusters current as records are added or corrected.
 
-Each function returns changes for one ``TableStore.commit``, so its tables change together or not
-at all. Only what a delivery touches is keyed, compared and written; the stored tables are just
-scanned. Delivered records are read more than once, so materialize them. An update with other
+Each function returns changes for one ``TableStore.commit``, so its tables change together or not at
+all. Only what a delivery touches is read, keyed, compared and written: every stored table is
+partitioned by the column that it is looked up by, and indexes lead from keys, values and entities
+to ids. Delivered records are read more than once, so materialize them. An update with other
 settings or another threshold than the tables were made with is refused.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,20 +45,46 @@ class SettingsMismatchError(ValueError):
     """Stored tables were made with other settings than those of an update."""
 
 
-def with_outcome(delivered: DataFrame, stored: DataFrame, fields: Sequence[str]) -> DataFrame:
+class _Index(NamedTuple):
+    """A stored ``table`` of each ``id`` under the numbers in its row's SQL array ``terms``."""
+
+    table: str
+    terms: str
+
+    def entries(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(f"explode(array_distinct({self.terms})) AS term", "id")
+
+    def built(self, rows: DataFrame) -> dict[str, Change]:
+        return {self.table: Replace(self.entries(rows), partition_by="term")}
+
+    def updated(self, rows: DataFrame, former: DataFrame) -> dict[str, Change]:
+        return {self.table: Upsert(self.entries(rows), ["term", "id"], self.entries(former))}
+
+    def sharing(self, store: TableStore, rows: DataFrame) -> DataFrame:
+        """The stored entries under the terms of ``rows``."""
+        return store.read_matching(self.table, self.entries(rows).select("term"))
+
+
+_KEY_HASHES = "transform(keys, key -> xxhash64(key))"
+_RECORDS_BY_KEY = _Index("records_by_key", _KEY_HASHES)
+_PROFILES_BY_KEY = _Index("profiles_by_key", _KEY_HASHES)
+_RECORDS_BY_ENTITY = _Index("records_by_entity", "array(entity_id)")
+
+
+def _records_by_values(fields: Sequence[str]) -> _Index:
+    return _Index("records_by_values", f"array(xxhash64({', '.join(map(identifier, fields))}))")
+
+
+def with_outcome(
+    delivered: DataFrame, store: TableStore, table: str, fields: Sequence[str]
+) -> DataFrame:
     """Mark each delivered record as ``inserted``, ``updated`` or ``unchanged`` in ``fields``."""
-    values = f"struct({', '.join(map(identifier, fields))})"
-    outcome = (
-        "CASE WHEN _stored IS NULL THEN 'inserted' "
-        f"WHEN _stored = {values} THEN 'unchanged' ELSE 'updated' END"
-    )
-    compared = _beside_stored(delivered, stored, values)
-    return compared.withColumn("outcome", F.expr(outcome)).drop("_stored")
+    return _with_outcome(delivered, store.read_matching(table, delivered.select("id")), fields)
 
 
-def newer_than_stored(delivered: DataFrame, stored: DataFrame, order: str) -> DataFrame:
+def newer_than_stored(delivered: DataFrame, store: TableStore, table: str, order: str) -> DataFrame:
     """The delivered records whose id is new, or whose ``order`` exceeds the stored one."""
-    compared = _beside_stored(delivered, stored, order)
+    compared = _beside_stored(delivered, store.read_matching(table, delivered.select("id")), order)
     return compared.where(f"_stored IS NULL OR {order} > _stored").drop("_stored")
 
 
@@ -65,8 +93,9 @@ def initial_pairs(records: DataFrame, settings: Settings) -> dict[str, Change]:
     keyed = materialize(with_keys(records, settings.rules, settings.scoped).select("id", "keys"))
     pairs = pairs_sharing_keys(keyed).select(*_PAIR)
     return {
-        RECORD_KEYS: Replace(keyed),
+        RECORD_KEYS: Replace(keyed, partition_by="id"),
         CANDIDATE_PAIRS: Replace(pairs),
+        **_RECORDS_BY_KEY.built(keyed),
         **_noted_settings(records.sparkSession, RECORD_KEYS, replace(settings, matcher=None)),
     }
 
@@ -74,15 +103,22 @@ def initial_pairs(records: DataFrame, settings: Settings) -> dict[str, Change]:
 def update_pairs(
     store: TableStore, delivered: DataFrame, settings: Settings
 ) -> tuple[dict[str, Change], DataFrame]:
-    """The changes for one record per delivered id, and the pairs ``added`` and ``removed``."""
+    """The changes for one record per delivered id, and the pairs ``added`` and ``removed``.
+
+    The former pairs of a record follow from its former keys, so the stored pairs are not read.
+    """
     _check_settings(store, RECORD_KEYS, replace(settings, matcher=None))
-    stored = store.read(RECORD_KEYS)
     keyed = with_keys(delivered, settings.rules, settings.scoped).select("id", "keys")
+    stored = _fetch(store, RECORD_KEYS, delivered)
     changed = materialize(_differing(keyed, stored))
     changed_ids = key_set(changed.select("id"))
-    others = stored.join(changed_ids, "id", "left_anti")
-    current = _pairs_touching(changed, others, "id_a < id_b").select(*ordered_pair(*_PAIR))
-    former = _with_an_end_in(store.read(CANDIDATE_PAIRS), changed_ids)
+    replaced = stored.join(changed_ids, "id", "left_semi")
+    neighbours = _fetch(store, RECORD_KEYS, _RECORDS_BY_KEY.sharing(store, changed.union(replaced)))
+    others = neighbours.join(changed_ids, "id", "left_anti")
+    current, former = (
+        _pairs_touching(versions, others, "id_a < id_b").select(*ordered_pair(*_PAIR))
+        for versions in (changed, replaced)
+    )
     difference = materialize(
         current.selectExpr(*_PAIR, "1 AS step")
         .union(former.selectExpr(*_PAIR, "-1"))
@@ -95,6 +131,7 @@ def update_pairs(
     changes = {
         RECORD_KEYS: Upsert(changed, ["id"]),
         CANDIDATE_PAIRS: Upsert(added.select(*_PAIR), _PAIR, removed),
+        **_RECORDS_BY_KEY.updated(changed, replaced),
     }
     return changes, difference
 
@@ -104,11 +141,15 @@ def initial_clusters(
 ) -> dict[str, Change]:
     """The tables that ``update_clusters`` starts from: keyed records, links and clusters."""
     profiled, links = link_records(records, settings, threshold)
-    clusters = follow_links(profiled, links).select(*_CLUSTER_COLUMNS)
+    keyed = materialize(comparable(profiled, settings))
+    clusters = materialize(follow_links(profiled, links).select(*_CLUSTER_COLUMNS))
     return {
-        PROFILED_RECORDS: Replace(comparable(profiled, settings)),
-        LINKS: Replace(links),
-        CLUSTERS: Replace(clusters),
+        PROFILED_RECORDS: Replace(keyed, partition_by="id"),
+        LINKS: Replace(links, partition_by="id_a"),
+        CLUSTERS: Replace(clusters, partition_by="id"),
+        **_records_by_values(settings.fields).built(keyed),
+        **_PROFILES_BY_KEY.built(representatives(keyed)),
+        **_RECORDS_BY_ENTITY.built(clusters),
         **_noted_settings(records.sparkSession, CLUSTERS, settings, threshold),
     }
 
@@ -122,30 +163,41 @@ def update_clusters(
     a link are followed again, which can split them as well as unite them.
     """
     _check_settings(store, CLUSTERS, settings, threshold)
-    stored, links, clusters = map(store.read, (PROFILED_RECORDS, LINKS, CLUSTERS))
-    plain = stored.drop(*(name for name in stored.columns if name not in delivered.columns))
-    changed, n_changed = materialize_counted(_differing(delivered.select(*plain.columns), plain))
+    stored = _fetch(store, PROFILED_RECORDS, delivered)
+    plain = [identifier(name) for name in stored.columns if name in delivered.columns]
+    changed, n_changed = materialize_counted(_differing(delivered.select(*plain), stored))
     if not n_changed:
         return {}
 
-    regrouped = comparable(_regroup(changed, plain, settings.fields), settings)
-    regrouped_ids = key_set(regrouped.select("id"))
-    untouched = stored.join(regrouped_ids, "id", "left_anti")
-    probes, others = representatives(regrouped), representatives(untouched)
+    changed_ids, by_values = key_set(changed.select("id")), _records_by_values(settings.fields)
+    versions = stored.join(changed_ids, "id", "left_semi").select(*plain).unionByName(changed)
+    replaced = _fetch(store, PROFILED_RECORDS, by_values.sharing(store, versions))
+    copies = replaced.join(changed_ids, "id", "left_anti").select(*plain)
+    profiled = with_profiles(materialize(copies.unionByName(changed)), settings.fields)
+    regrouped = materialize(comparable(profiled, settings))
+    regrouped_ids, probes = key_set(regrouped.select("id")), representatives(regrouped)
+
+    def untouched(ids: DataFrame) -> DataFrame:
+        return _fetch(store, PROFILED_RECORDS, ids).join(regrouped_ids, "id", "left_anti")
+
+    others = representatives(untouched(_PROFILES_BY_KEY.sharing(store, probes)))
     scored = with_score(_pairs_touching(probes, others, PROFILE_PAIR), settings.matcher, threshold)
     new_links = materialize(scored.select(*PROFILE_SCORE_COLUMNS))
 
-    ends = key_set(regrouped.select("id").union(new_links.select("id_b")))
-    entities = key_set(clusters.join(ends, "id", "left_semi").select("entity_id"))
-    members = key_set(clusters.join(entities, "entity_id", "left_semi").select("id"))
-    old_links = links.join(members, F.expr("id_a = id"), "left_semi")
+    ends = store.read_matching(CLUSTERS, regrouped.select("id").union(new_links.select("id_b")))
+    members = materialize(_RECORDS_BY_ENTITY.sharing(store, ends).toDF("entity_id", "id"))
+    old_links = store.read_matching(LINKS, members.selectExpr("id AS id_a"))
     kept_links = _with_no_end_in(old_links, regrouped_ids)
-    affected = untouched.join(members, "id", "left_semi").unionByName(regrouped)
+    affected = untouched(members).unionByName(regrouped)
     followed = follow_links(affected, materialize(kept_links.unionByName(new_links)))
+    followed = materialize(followed.select(*_CLUSTER_COLUMNS))
     return {
         PROFILED_RECORDS: Upsert(regrouped, ["id"]),
         LINKS: Upsert(new_links, _PAIR, removed=_with_an_end_in(old_links, regrouped_ids)),
-        CLUSTERS: Upsert(followed.select(*_CLUSTER_COLUMNS), ["id"]),
+        CLUSTERS: Upsert(followed, ["id"]),
+        **by_values.updated(regrouped, replaced),
+        **_PROFILES_BY_KEY.updated(probes, representatives(replaced)),
+        **_RECORDS_BY_ENTITY.updated(followed, members),
     }
 
 
@@ -168,26 +220,28 @@ def _check_settings(
         raise SettingsMismatchError(f"{table!r} in {store.root} was made with {made_with}.")
 
 
+def _fetch(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
+    return materialize(store.read_matching(table, rows.select("id")))
+
+
 def _beside_stored(delivered: DataFrame, stored: DataFrame, value: str) -> DataFrame:
     """Add ``_stored``: the SQL expression ``value`` on the stored record of the same id."""
-    known = stored.join(key_set(delivered.select("id")), "id", "left_semi")
-    return delivered.join(known.selectExpr("id", f"{value} AS _stored"), "id", "left")
+    return delivered.join(stored.selectExpr("id", f"{value} AS _stored"), "id", "left")
 
 
-def _differing(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    marked = with_outcome(delivered, stored, delivered.columns)
-    return marked.where("outcome <> 'unchanged'").drop("outcome")
+def _with_outcome(delivered: DataFrame, stored: DataFrame, fields: Sequence[str]) -> DataFrame:
+    values = f"struct({', '.join(map(identifier, fields))})"
+    outcome = (
+        "CASE WHEN _stored IS NULL THEN 'inserted' "
+        f"WHEN _stored = {values} THEN 'unchanged' ELSE 'updated' END"
+    )
+    compared = _beside_stored(delivered, stored, values)
+    return compared.withColumn("outcome", F.expr(outcome)).drop("_stored")
 
 
-def _regroup(changed: DataFrame, stored: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The changed records and all copies of their old and new values, with fresh profiles."""
-    changed_ids = key_set(changed.select("id"))
-    values = F.xxhash64(*map(identifier, fields))
-    versions = stored.join(changed_ids, "id", "left_semi").unionByName(changed)
-    touched = key_set(versions.select(values.alias("_values")))
-    unchanged = stored.join(changed_ids, "id", "left_anti")
-    copies = unchanged.join(touched, values == F.col("_values"), "left_semi")
-    return with_profiles(materialize(copies.unionByName(changed)), fields)
+def _differing(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    marked = _with_outcome(delivered, stored, delivered.columns)
+    return marked.where("outcome <> 'unchanged'").drop("outcome")
 
 
 def _pairs_touching(changed: DataFrame, others: DataFrame, among_changed: str) -> DataFrame:

@@ -40,14 +40,11 @@ def feed_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None
 
     A store without records starts from those of the listings.
     """
-    store = open_store(spark, store_dir)
-    columns = ["id", *RECORD_FIELDS]
-    if not store.exists(incremental.RECORDS):
-        store.create(incremental.RECORDS, listing_records(spark, data_dir).select(*columns))
-    stored = store.read(incremental.RECORDS)
+    store = _store_of_records(spark, data_dir, store_dir)
     delivered, noted = _new_lines(store, incremental.RECORDS, data_dir)
-    merged = materialize(incremental.with_outcome(delivered, stored, RECORD_FIELDS))
-    changed = merged.where("outcome <> 'unchanged'").select(*columns)
+    merged = incremental.with_outcome(delivered, store, incremental.RECORDS, RECORD_FIELDS)
+    merged = materialize(merged)
+    changed = merged.where("outcome <> 'unchanged'").select("id", *RECORD_FIELDS)
     store.commit({incremental.RECORDS: Upsert(changed, ["id"]), **noted})
     return (
         store.read(incremental.RECORDS)
@@ -57,6 +54,21 @@ def feed_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None
     )
 
 
+def feed_preview(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Each stored value that merging the feed would change, with its successor. Nothing is merged.
+
+    Only the partitions of the delivered ids are read. A store without records starts from those of
+    the listings.
+    """
+    store = _store_of_records(spark, data_dir, store_dir)
+    delivered, _ = _new_lines(store, incremental.RECORDS, data_dir)
+    stored = store.read_matching(incremental.RECORDS, delivered.select("id"))
+    old = stored.unpivot("id", list(RECORD_FIELDS), "field_name", "old_value")
+    new = delivered.unpivot(["id", "line_no"], list(RECORD_FIELDS), "field_name", "new_value")
+    changes = old.join(new, ["id", "field_name"]).where("old_value IS DISTINCT FROM new_value")
+    return changes.select("id", "line_no", "field_name", "old_value", "new_value")
+
+
 def incremental_candidate_pairs(
     spark: SparkSession,
     data_dir: str,
@@ -108,6 +120,14 @@ def match_feed_to_records(
     )
 
 
+def _store_of_records(spark: SparkSession, data_dir: str, store_dir: str | None) -> TableStore:
+    store = open_store(spark, store_dir)
+    if not store.exists(incremental.RECORDS):
+        records = listing_records(spark, data_dir).select("id", *RECORD_FIELDS)
+        store.create(incremental.RECORDS, records, partition_by="id")
+    return store
+
+
 def _parsed_feed(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     return parse_lines(read_table(spark, data_dir, "listing_feed").distinct(), MATCH_FIELDS, strict)
 
@@ -122,5 +142,5 @@ def _new_lines(store: TableStore, table: str, data_dir: str) -> tuple[DataFrame,
     lines = accepted_records(_parsed_feed(store.spark, data_dir), RECORD_FIELDS)
     latest = materialize(last_row_per_key(lines, "id", "line_no"))
     if store.exists(applied):
-        latest = materialize(incremental.newer_than_stored(latest, store.read(applied), "line_no"))
+        latest = materialize(incremental.newer_than_stored(latest, store, applied, "line_no"))
     return latest, {applied: Upsert(latest.select("id", "line_no"), ["id"])}

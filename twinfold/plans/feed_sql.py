@@ -53,6 +53,16 @@ SELECT id, source_name, site_name, address, zip, phone, NULL, 'unchanged'
 FROM old ANTI JOIN new USING (id)
 """
 
+_FIELD_CHANGES = " UNION ALL ".join(
+    f"""
+    SELECT id, line_no, '{name}' AS field_name, old.{name} AS old_value, new.{name} AS new_value
+    FROM old JOIN new USING (id) WHERE old.{name} IS DISTINCT FROM new.{name}
+    """
+    for name in RECORD_FIELDS
+)
+
+PENDING_CHANGES = f"WITH old AS ({LISTING_RECORDS}), new AS ({LATEST_LINES}) {_FIELD_CHANGES}"
+
 CHANGED_PAIRS = f"""
 WITH former AS ({CANDIDATE_PAIRS}), present AS ({pairs_of(MERGED_RECORDS)})
 SELECT *, 'added' AS outcome FROM (FROM present EXCEPT FROM former)

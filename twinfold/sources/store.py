@@ -3,24 +3,38 @@
 A plain ``overwrite`` deletes a table before its successor is complete, and cannot change two
 tables together. So a commit writes new folders only, and then publishes a manifest that lists the
 folders of every table. A job that stops earlier has changed nothing.
+
+A table may be partitioned by a hash of one column, with Spark's own ``partitionBy``. Each change
+gets as many partitions as its size needs, and a lookup reads only those that its values fall into.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from twinfold.session import run_concurrently, scratch_dir
+from twinfold.functions.quoting import identifier
+from twinfold.operators.skew import broadcast_if_small
+from twinfold.session import (
+    materialize_counted,
+    materialize_observed,
+    run_concurrently,
+    scratch_dir,
+    steps_released,
+)
 from twinfold.sources.files import Folder, VersionedDocument
 
 MAX_PARTS = 32
+ROWS_PER_PARTITION = 50_000
+MAX_PARTITIONS = 2**14
+_PARTITION = "_partition"
 _FORMAT_OPTIONS = {"parquet": {}, "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}}
 
 
@@ -30,14 +44,18 @@ class TableExistsError(RuntimeError):
 
 @dataclass(frozen=True)
 class Replace:
-    """Make ``rows`` the whole table."""
+    """Make ``rows`` the whole table, optionally partitioned by a column."""
 
     rows: DataFrame
+    partition_by: str | None = None
 
 
 @dataclass(frozen=True)
 class Append:
+    """Add ``rows``. If they start the table, it is partitioned as they say."""
+
     rows: DataFrame
+    partition_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -48,6 +66,10 @@ class Upsert:
     key: Sequence[str]
     removed: DataFrame | None = None
 
+    @property
+    def partition_by(self) -> str:
+        return self.key[0]
+
 
 Change = Replace | Append | Upsert
 
@@ -77,19 +99,40 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Later commits do not affect the returned DataFrame."""
-        tables = self._current()[1]["tables"]
-        if name not in tables:
-            raise LookupError(f"No table {name!r} is stored in {self.root}.")
-        return self._read_table(tables[name])
+        return self._read_table(self._table(name))
+
+    def read_matching(self, name: str, values: DataFrame) -> DataFrame:
+        """The rows that have one of ``values`` in the column of that name.
+
+        If the table is partitioned by that column, only the partitions of these values are read.
+        """
+        table, [column] = self._table(name), values.columns
+        kind = StructType.fromJson(table["schema"])[column].dataType
+        wanted, found = materialize_observed(
+            values.select(F.col(identifier(column)).try_cast(kind).alias(column)).distinct(),
+            n_values=F.expr("count(*)"),
+            hashes=F.collect_set(_partition_of(column, MAX_PARTITIONS)),
+        )
+        hashes = found["hashes"] if table.get("partition_by") == column else None
+        rows = self._read_table(table, hashes)
+        matching = rows.join(broadcast_if_small(wanted, found["n_values"]), column, "left_semi")
+        return matching.select(*map(identifier, rows.columns))
+
+    def unlisted_folders(self, name: str) -> list[str]:
+        """The table's replaced or merged folders, for you to remove while no job uses the store."""
+        parts = self._table(name)["parts"]
+        listed = tuple(folder for part in parts for folder in [part["rows"], *part["supersedes"]])
+        folders = Folder(self.spark, f"{self.root}/{name}").matching("*")
+        return [folder for folder in folders if not folder.endswith(listed)]
 
     def register(self, name: str) -> None:
         """Make the table, as it is now, available to ``spark.table`` and SQL under its name."""
         self.read(name).createOrReplaceTempView(name)
 
-    def create(self, name: str, rows: DataFrame) -> None:
+    def create(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         if self.exists(name):
             raise TableExistsError(f"Table {name!r} already exists in {self.root}.")
-        self.commit({name: Replace(rows)})
+        self.commit({name: Replace(rows, partition_by)})
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the whole table, and return them from there."""
@@ -118,20 +161,29 @@ class TableStore:
         version, manifest = self._manifest.read()
         return version, manifest or {"tables": {}, "progress": {}}
 
+    def _table(self, name: str) -> dict[str, Any]:
+        tables = self._current()[1]["tables"]
+        if name not in tables:
+            raise LookupError(f"No table {name!r} is stored in {self.root}.")
+        return tables[name]
+
     def _apply(self, name: str, table: dict[str, Any] | None, change: Change) -> dict[str, Any]:
         if table is None or isinstance(change, Replace):
             table = {"schema": change.rows.schema.jsonValue(), "key": None, "parts": []}
-        schema = StructType.fromJson(table["schema"])
+            table["partition_by"] = change.partition_by
+        schema, write = StructType.fromJson(table["schema"]), partial(self._write, name, table)
         if dict(change.rows.dtypes) != {f.name: f.dataType.simpleString() for f in schema}:
             raise ValueError(f"The rows for {name!r} do not have its columns: {schema.toDDL()}")
-        part = {"rows": self._write(name, change.rows), "supersedes": []}
+        part = {"rows": write(change.rows), "supersedes": []}
         if isinstance(change, Upsert):
             if table["key"] not in (None, list(change.key)):
                 raise ValueError(f"The key of {name!r} is {table['key']}, not {change.key}.")
+            if table.get("partition_by") not in (None, *change.key):
+                raise ValueError(f"The key of {name!r} must include {table['partition_by']}.")
             table = {**table, "key": list(change.key)}
             part["supersedes"].append(part["rows"])
             if change.removed is not None:
-                part["supersedes"].append(self._write(name, change.removed.select(*change.key)))
+                part["supersedes"].append(write(change.removed.select(*change.key)))
         table = {**table, "parts": [*table["parts"], part]}
         return self._compact(name, table) if len(table["parts"]) > self._max_parts else table
 
@@ -142,25 +194,51 @@ class TableStore:
         outgrown = (n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :]))
         start = next(outgrown, len(parts) - 2)
         rows = self._read_table({**table, "parts": parts[start:]})
-        merged = {"rows": self._write(name, rows), "supersedes": []}
+        merged = {"rows": self._write(name, table, rows), "supersedes": []}
         superseding = [folder for part in parts[start:] for folder in part["supersedes"]]
         if start and superseding:
             keys = self._load(table, superseding).select(*table["key"]).distinct()
-            merged["supersedes"].append(self._write(name, keys))
+            merged["supersedes"].append(self._write(name, table, keys))
         return {**table, "parts": [*parts[:start], merged]}
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.save(f"{self.root}/{folder}", **self._format)
+    def _write(self, name: str, table: dict[str, Any], rows: DataFrame) -> str:
+        """Write a new folder. If it is partitioned, its name ends with the number of partitions."""
+        folder, column = f"{name}/{uuid.uuid4().hex}", table.get("partition_by")
+        with steps_released(self.spark):
+            rows, n_rows = materialize_counted(rows, as_table=True) if column else (rows, 0)
+            writer = rows.write
+            if n_rows > ROWS_PER_PARTITION:
+                # As powers of two, all numbers of partitions divide the largest.
+                count = min(1 << ((n_rows - 1) // ROWS_PER_PARTITION).bit_length(), MAX_PARTITIONS)
+                dealt = rows.withColumn(_PARTITION, _partition_of(column, count))
+                writer = dealt.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
+                folder += f"-{count}"
+            writer.save(f"{self.root}/{folder}", **self._format)
         return folder
 
-    def _load(self, table: dict[str, Any], folders: Sequence[str]) -> DataFrame:
+    def _load(
+        self, table: dict[str, Any], folders: Sequence[str], hashes: Collection[int] | None = None
+    ) -> DataFrame:
+        """The rows of ``folders``; of partitioned ones, only those that ``hashes`` fall into."""
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        return reader.load([f"{self.root}/{folder}" for folder in folders], **self._format)
-
-    def _read_table(self, table: dict[str, Any]) -> DataFrame:
+        whole, scans = [], []
+        for path in (f"{self.root}/{folder}" for folder in folders):
+            if not (count := path.rpartition("/")[2].partition("-")[2]):
+                whole.append(path)
+                continue
+            scan = reader.load(path, **self._format)
+            if hashes is not None:
+                wanted = ", ".join(map(str, sorted({own % int(count) for own in hashes})))
+                scan = scan.where(f"{_PARTITION} IN ({wanted or 'NULL'})")
+            scans.append(scan.drop(_PARTITION))
+        scans += [reader.load(whole, **self._format)] if whole else []
+        return reduce(DataFrame.union, scans)
+
+    def _read_table(
+        self, table: dict[str, Any], hashes: Collection[int] | None = None
+    ) -> DataFrame:
         """The rows of all parts, except those whose key a later part supersedes."""
-        key, parts, load = table["key"], table["parts"], partial(self._load, table)
+        key, parts, load = table["key"], table["parts"], partial(self._load, table, hashes=hashes)
         later_keys = [
             load(part["supersedes"]).select(*key, F.lit(number).alias("_part"))
             for number, part in enumerate(parts)
@@ -178,6 +256,10 @@ class TableStore:
         return rows.join(later, superseded, "left_anti").drop("_part")
 
 
+def _partition_of(column: str, n_partitions: int) -> Column:
+    return F.expr(f"int(pmod(xxhash64({identifier(column)}), {n_partitions}))")
+
+
 def open_store(spark: SparkSession, root: str | None = None) -> TableStore:
     """The store at ``root``, or a new one under the session's shared folder."""
     return TableStore(spark, root or scratch_dir(spark, "store"))

@@ -40,7 +40,7 @@ def maintain_records(
         accepted = accepted_records(parsed, ["source_name", *fields])
         latest = last_row_per_key(accepted, "id", "line_no")
         if store.exists(RECORDS):
-            latest = newer_than_stored(materialize(latest), store.read(RECORDS), "line_no")
+            latest = newer_than_stored(materialize(latest), store, RECORDS, "line_no")
         latest = latest.select("id", "line_no", "sent_at", "source_name", *fields)
         return {RECORDS: Upsert(latest, ["id"]), REJECTED_LINES: Append(rejected_lines(parsed))}
 

@@ -11,7 +11,7 @@ from twinfold.operators import incremental
 from twinfold.operators.blocking import with_keys
 from twinfold.operators.clustering import THRESHOLD
 from twinfold.operators.frames import unnest
-from twinfold.operators.pairing import pairs_across_tables, records_in_pairs
+from twinfold.operators.pairing import pairs_across_tables
 from twinfold.operators.records import clean_fields, last_row_per_key
 from twinfold.operators.skew import look_up
 from twinfold.session import materialize
@@ -20,6 +20,7 @@ from twinfold.sources.store import Append, Change, TableStore
 from twinfold.streaming.batches import maintain
 
 SEEN_KEYS = "seen_keys"
+KEYS_BY_ID = "seen_keys_by_id"
 EMITTED_PAIRS = "emitted_pairs"
 
 
@@ -35,13 +36,18 @@ def maintain_candidate_pairs(
     def changes_for(new_keys: DataFrame) -> dict[str, Change]:
         partners = new_keys.withColumn("is_new", F.lit(True))
         if store.exists(SEEN_KEYS):
-            partners = partners.union(store.read(SEEN_KEYS).withColumn("is_new", F.lit(False)))
+            seen = store.read_matching(SEEN_KEYS, new_keys.select("block_key"))
+            partners = partners.union(seen.withColumn("is_new", F.lit(False)))
         unseen = "id_a < id_b OR NOT is_new_b"
         meetings = pairs_across_tables(new_keys, partners, ["block_key"], unseen)
         pairs = meetings.select(*ordered_pair("id_a", "id_b")).distinct()
         if store.exists(SEEN_KEYS):
-            pairs = _without_a_shared_key(materialize(pairs), store.read(SEEN_KEYS))
-        return {SEEN_KEYS: Append(new_keys), EMITTED_PAIRS: Append(pairs)}
+            pairs = _without_a_shared_key(materialize(pairs), store)
+        return {
+            SEEN_KEYS: Append(new_keys, partition_by="block_key"),
+            KEYS_BY_ID: Append(new_keys, partition_by="id"),
+            EMITTED_PAIRS: Append(pairs),
+        }
 
     keyed = with_keys(clean_fields(listings, settings.fields), settings.rules, settings.scoped)
     new_keys = unnest(keyed, "keys", "block_key").select("id", "block_key").dropDuplicates()
@@ -62,16 +68,16 @@ def maintain_clusters(
         latest = materialize(clean_fields(last_row_per_key(rows, "id", order), settings.fields))
         if not store.exists(incremental.CLUSTERS):
             return incremental.initial_clusters(latest, settings, threshold)
-        stored = store.read(incremental.PROFILED_RECORDS)
-        newer = incremental.newer_than_stored(latest, stored, order)
-        return incremental.update_clusters(store, newer, settings, threshold)
+        newer = incremental.newer_than_stored(latest, store, incremental.PROFILED_RECORDS, order)
+        return incremental.update_clusters(store, materialize(newer), settings, threshold)
 
     rows = listings.select("id", order, *settings.fields)
     return maintain(rows, store, incremental.CLUSTERS, changes_for, interval=interval)
 
 
-def _without_a_shared_key(pairs: DataFrame, keys: DataFrame) -> DataFrame:
-    keys = materialize(records_in_pairs(keys, pairs))
+def _without_a_shared_key(pairs: DataFrame, store: TableStore) -> DataFrame:
+    ids = pairs.selectExpr("explode(array(id_a, id_b)) AS id")
+    keys = materialize(store.read_matching(KEYS_BY_ID, ids))
     first, second = (keys.withColumnRenamed("id", end) for end in ("id_a", "id_b"))
     sharing = look_up(pairs, first, ["id_a"], "inner").join(second, ["id_b", "block_key"], "semi")
     return pairs.join(sharing, ["id_a", "id_b"], "left_anti")
