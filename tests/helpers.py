@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import csv
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 from typing import Any
 
@@ -132,3 +134,14 @@ def logistic_fit(
         curvature = design.T * (predicted * (1 - predicted)) @ design / len(labels) + penalty
         weights -= np.linalg.solve(curvature, gradient)
     return weights
+
+
+def aligned_distance(one: str, other: str, gap_open: float = 0, gap_extend: float = 1) -> float:
+    """The textbook tables: best alignments, and those that end in a deletion or an insertion."""
+    best, deleting, inserting = (defaultdict(lambda: math.inf) for _ in range(3))
+    for i, j in product(range(len(one) + 1), range(len(other) + 1)):
+        deleting[i, j] = min(deleting[i - 1, j], best[i - 1, j] + gap_open) + gap_extend
+        inserting[i, j] = min(inserting[i, j - 1], best[i, j - 1] + gap_open) + gap_extend
+        paired = best[i - 1, j - 1] + (one[i - 1 : i] != other[j - 1 : j]) if i or j else 0
+        best[i, j] = min(paired, deleting[i, j], inserting[i, j])
+    return best[len(one), len(other)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag
 from twinfold.functions.block_rules import BlockRule, KeyPart, conjunction, custom_rule
-from twinfold.operators import blocking
+from twinfold.operators import bitmap_unions, blocking
 from twinfold.operators.copies import (
     expand_to_records,
     group_copies,
@@ -71,6 +71,25 @@ def test_counts_agree_with_the_listed_pairs(keyed, max_keys):
     assert count_pairs_sharing_labels(labels, max_keys=max_keys).first().n_pairs == len(SHARING)
 
 
+@pytest.mark.parametrize("entries_per_range", [4000, 10**6])
+def test_pairs_under_a_grams_rule_are_counted_exactly(spark, monkeypatch, entries_per_range):
+    monkeypatch.setattr(bitmap_unions, "ENTRIES_PER_RANGE", entries_per_range)
+    chance = random.Random(3)
+    names = ["".join(chance.choices("abcdef ", k=chance.randrange(30))) for _ in range(1200)]
+    names += chance.choices(names[:30], k=400)
+    grams = [{name[start : start + 4] for start in range(len(name) - 3)} for name in names]
+    records = literal_rows(spark, enumerate([*names, None]), "id bigint, name string")
+    settings = Settings((conjunction(KeyPart("name", "grams", 4)),))
+    expected = sum(not one.isdisjoint(other) for one, other in combinations(grams, 2))
+    assert blocking.blocking_summary(records, settings).first().nb_block_pairs == expected
+
+
+def test_a_billion_pairs_of_wide_records_are_counted_without_being_made(spark):
+    keys = "array_append(transform(sequence(1, 9), n -> concat(id, ':', n)), 'common') AS keys"
+    counted = count_pairs_sharing_keys(spark.range(45_000).selectExpr("id", keys))
+    assert counted.first().n_pairs == 45_000 * 44_999 // 2
+
+
 @pytest.mark.parametrize("limit", [1, 50, 5000])
 def test_the_first_pairs_are_the_smallest(keyed, limit):
     first = blocking.first_pairs(unnest(keyed, "keys", "key").drop("keys"), limit)
@@ -104,6 +123,14 @@ def test_a_custom_rule_may_repeat_keys_or_return_none(spark):
     assert bag(blocking.block_keys(records, [rule])) == bag([(1, 0, "a"), (1, 0, "b")])
 
 
+def test_the_further_kinds_of_key(spark):
+    kinds = ["first_letter", "suffix", "initials", "longest_word", "first_number", "last_digits"]
+    records = literal_rows(spark, [["007 сады oak-hills 4321"], ["?"], [None]], "value string")
+    assert bag(records.select(*(KeyPart("value", kind, 5).column() for kind in kinds))) == bag(
+        [("0", " 4321", "04hoс", "hills", "7", "74321"), ("?", "?", *[None] * 4), [None] * 6]
+    )
+
+
 def test_malformed_rules_are_refused():
     with pytest.raises(ValueError, match="Unknown kind"):
         KeyPart("name", "sound")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
 from typing import Any
 
@@ -24,6 +24,22 @@ def _word_set(value: Column) -> Column:
     return text.empty_to_null(F.array_join(F.sort_array(F.array_distinct(text.words(value))), " "))
 
 
+def _words_of_any_script(value: Column) -> Column:
+    return F.regexp_extract_all(value, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def _longest_word(value: Column) -> Column:
+    def sized(word: Column) -> Column:
+        return F.struct(F.length(word).alias("length"), word.alias("word"))
+
+    return F.array_max(F.transform(_words_of_any_script(value), sized))["word"]
+
+
+def _initials(value: Column) -> Column:
+    letters = F.transform(_words_of_any_script(value), lambda word: F.substring(word, 1, 1))
+    return text.empty_to_null(F.array_join(F.sort_array(letters), ""))
+
+
 _ONE_KEY_KINDS: dict[str, Callable[[Column, Any], Column]] = {
     "whole": lambda value, _: value.cast("string"),
     "prefix": lambda value, size: F.substring(value, 1, size),
@@ -31,21 +47,29 @@ _ONE_KEY_KINDS: dict[str, Callable[[Column, Any], Column]] = {
     "digits": lambda value, _: text.digits(value),
     "letters_prefix": _letters_prefix,
     "word_set": lambda value, _: _word_set(value),
+    "first_letter": lambda value, _: F.substring(value, 1, 1),
+    "suffix": lambda value, size: F.right(value, F.lit(size)),
+    "initials": lambda value, _: _initials(value),
+    "longest_word": lambda value, _: _longest_word(value),
+    "first_number": lambda value, _: text.first_number(value),
+    "last_digits": lambda value, size: F.right(text.digits(value), F.lit(size)),
 }
 _MANY_KEY_KINDS: dict[str, Callable[[Column, Any], Column]] = {
     "tokens": lambda value, _: text.tokens(value),
     "grams": text.grams,
     "phone_numbers": text.phone_numbers,
 }
-_SIZED_KINDS = {"prefix", "letters_prefix", "grams", "phone_numbers"}
+_SIZED_KINDS = {"prefix", "suffix", "letters_prefix", "last_digits", "grams", "phone_numbers"}
 
 
 @dataclass(frozen=True)
 class KeyPart:
     """One way of reducing one field to keys. A null field gives none.
 
-    Kinds with one key: ``whole``; ``prefix`` (up to ``size`` characters); ``first_token``;
-    ``digits``; ``letters_prefix`` (exactly ``size`` letters and digits); ``word_set``.
+    Kinds with one key: ``whole``; ``prefix`` and ``suffix`` (up to ``size`` characters);
+    ``first_letter``; ``first_token``; ``longest_word``; ``word_set``; ``initials`` (in any order);
+    ``letters_prefix`` (exactly ``size`` letters and digits); ``digits``; ``last_digits`` (up to
+    ``size``); ``first_number`` (without leading zeros).
     Kinds with several: ``tokens``; ``grams`` (of ``size`` characters); ``phone_numbers`` (of at
     least ``size`` digits).
 
@@ -111,12 +135,14 @@ class BlockRule:
 
     Two records share the key of a conjunction only if they agree in every part. With a
     ``separator`` the parts are simply written around it, which reads better but lets ``a:b`` and
-    ``c`` meet ``a`` and ``b:c``.
+    ``c`` meet ``a`` and ``b:c``. A rule that ``is_added`` to finished settings leads its keys with
+    its name, so that they meet no other rule's.
     """
 
     name: str
     parts: tuple[KeyPart | FunctionPart, ...]
     separator: str | None = None
+    is_added: bool = False
 
     def __post_init__(self) -> None:
         if not self.parts:
@@ -134,6 +160,9 @@ class BlockRule:
 
     def keys_sql(self, part_columns: Mapping[KeyPart | FunctionPart, str]) -> str:
         """SQL for the rule's array of keys, given the columns that hold its computed parts."""
+        if self.is_added:
+            keys = replace(self, is_added=False).keys_sql(part_columns)
+            return f"transform({keys}, key -> concat({string_literal(self.name)}, '=', key))"
         *leading, last = [part_columns[part] for part in self.parts]
         if not self.has_one_key:
             return f"coalesce({last}, array())"

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from twinfold.functions import text
+from twinfold.functions.alignment import Gaps, alignment_distances
 from twinfold.functions.quoting import identifier
 
 
@@ -22,7 +23,7 @@ _VIEWS: dict[str, Callable[[Column], Column]] = {
     "value": lambda value: value,
     "words": lambda value: F.array_distinct(text.words(value, min_length=2)),
     "grams": lambda value: F.array_distinct(text.grams(value, 3)),
-    "first_number": lambda value: text.empty_to_null(F.regexp_extract(value, "0*([0-9]+)", 1)),
+    "first_number": text.first_number,
     "local_numbers": _local_numbers,
 }
 
@@ -31,7 +32,7 @@ _BOTH_FILLED = "size({a}) > 0 AND size({b}) > 0"
 _MEASURES = {
     "edit": (
         "CASE WHEN {a} = {b} THEN 1D WHEN {a} <> {b} "
-        "THEN 1 - levenshtein({a}, {b}) / greatest(length({a}), length({b})) ELSE 0D END"
+        "THEN 1 - {distance} / greatest(length({a}), length({b})) ELSE 0D END"
     ),
     "equal": "if({a} = {b}, 1, 0)",
     "present": "if({a} IS NOT NULL AND {b} IS NOT NULL, 1, 0)",
@@ -69,18 +70,25 @@ class Feature:
     the longer length), ``equal``, ``close`` (numbers at most 1 apart) and ``present``. On sets:
     ``jaccard``, ``containment`` (shared members over the smaller size) and ``filled``. ``present``
     and ``filled`` let a model tell a missing value from a different one.
+
+    With ``gaps``, ``edit`` aligns the values under these costs of opening and extending a gap. With
+    ``at_least``, the feature is 1 if the measure, at 9 decimals, reaches that, and otherwise 0.
     """
 
     name: str
     measure: str
     fields: tuple[str, ...]
     view: str = "value"
+    gaps: Gaps | None = None
+    at_least: float | None = None
 
     def __post_init__(self) -> None:
         if self.measure not in _MEASURES:
             raise ValueError(f"Unknown measure: {self.measure!r}")
         if self.view not in _VIEWS:
             raise ValueError(f"Unknown view: {self.view!r}")
+        if self.gaps and self.measure != "edit":
+            raise ValueError(f"The measure {self.measure!r} has no gaps.")
 
     @property
     def is_costly(self) -> bool:
@@ -113,9 +121,33 @@ class Feature:
         if self.measure != "edit":
             return "1"
         edits = fewest_edits_sql(f"{prefix}_length", f"{prefix}_letters")
-        return f"coalesce(1 - {edits} / greatest({prefix}_length_a, {prefix}_length_b, 1), 0)"
+        if self.gaps:
+            edits = f"{min(self.gaps[1], 1)}D * {edits}"
+        ceiling = f"coalesce(1 - {edits} / greatest({prefix}_length_a, {prefix}_length_b, 1), 0)"
+        return self._stepped(ceiling)
+
+    def pair_inputs(self) -> dict[str, Column]:
+        """The per-pair columns that ``sql`` reads because SQL cannot compute them, by name."""
+        if not self.gaps:
+            return {}
+        return {self._distance_name: alignment_distances(*self._sides, [self.gaps])[0]}
 
     def sql(self) -> str:
         """SQL for the feature of a pair whose inputs carry the suffixes ``_a`` and ``_b``."""
-        a, b = (identifier(f"{self.input_name}_{side}") for side in "ab")
-        return _MEASURES[self.measure].format(a=a, b=b)
+        a, b = self._sides
+        distance = f"levenshtein({a}, {b})"
+        if self.gaps:
+            longer = f"greatest(length({a}), length({b}))"
+            distance = f"least({identifier(self._distance_name)}, {longer})"
+        return self._stepped(_MEASURES[self.measure].format(a=a, b=b, distance=distance))
+
+    @property
+    def _sides(self) -> list[str]:
+        return [identifier(f"{self.input_name}_{side}") for side in "ab"]
+
+    @property
+    def _distance_name(self) -> str:
+        return f"_distance_{self.name}"
+
+    def _stepped(self, value: str) -> str:
+        return value if self.at_least is None else f"if({value} >= {self.at_least}D - 5e-10, 1, 0)"

@@ -125,6 +125,11 @@ def digits(text: Column | str) -> Column:
     return empty_to_null(F.regexp_replace(text, "[^0-9]+", ""))
 
 
+def first_number(text: Column | str) -> Column:
+    """The first run of digits without its leading zeros, or null if there is none."""
+    return empty_to_null(F.regexp_extract(text, "0*([0-9]+)", 1))
+
+
 def phone_numbers(text: Column | str, min_digits: int = 7) -> Column:
     """The digits of each number in a field that separates its numbers with slashes."""
     numbers = F.regexp_replace(text, "[^0-9/]+", "")

@@ -27,7 +27,9 @@ def with_feature_inputs(records: DataFrame, features: Sequence[Feature]) -> Data
 
 def with_features(pairs: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """Add a column per feature to pairs that carry the inputs of both records."""
-    return pairs.withColumns({feature.name: F.expr(feature.sql()) for feature in features})
+    pairs, helpers = _with_pair_inputs(pairs, features)
+    values = {feature.name: F.expr(feature.sql()) for feature in features}
+    return pairs.withColumns(values).drop(*helpers)
 
 
 def compare_listed_pairs(
@@ -54,7 +56,8 @@ def with_score(pairs: DataFrame, matcher: Matcher, above: float | None = None) -
     """
     values = [feature.sql() for feature in matcher.features]
     if above is None:
-        return with_computed_once(pairs, "score", _probability(matcher, values))
+        pairs, helpers = _with_pair_inputs(pairs, matcher.features)
+        return with_computed_once(pairs, "score", _probability(matcher, values)).drop(*helpers)
     weights = matcher.weights
     costly = [place for place, feature in enumerate(matcher.features) if feature.is_costly]
     for place in costly:
@@ -62,8 +65,9 @@ def with_score(pairs: DataFrame, matcher: Matcher, above: float | None = None) -
         values[place] = ceiling if weights[place] > 0 else "0"
     for place in sorted(costly, key=lambda place: -abs(weights[place])):
         pairs = pairs.where(_probability(matcher, values) > above)
-        values[place] = f"_feature_{place}"
-        pairs = with_computed_once(pairs, values[place], F.expr(matcher.features[place].sql()))
+        feature, values[place] = matcher.features[place], f"_feature_{place}"
+        pairs, helpers = _with_pair_inputs(pairs, [feature])
+        pairs = with_computed_once(pairs, values[place], F.expr(feature.sql())).drop(*helpers)
     scored = pairs.withColumn("score", _probability(matcher, values)).where(F.col("score") > above)
     return scored.drop(*(values[place] for place in costly))
 
@@ -98,6 +102,11 @@ def score_profiles(
     return scored.select(*PROFILE_SCORE_COLUMNS)
 
 
+def _with_pair_inputs(pairs: DataFrame, features: Sequence[Feature]) -> tuple[DataFrame, list[str]]:
+    inputs = {name: value for feature in features for name, value in feature.pair_inputs().items()}
+    return pairs.withColumns(inputs) if inputs else pairs, list(inputs)
+
+
 def _probability(matcher: Matcher, values: Sequence[str]) -> Column:
     terms = [f"{float(weight)!r}D * ({value})" for weight, value in zip(matcher.weights, values)]
     log_odds = " + ".join([f"{float(matcher.intercept)!r}D", *terms])

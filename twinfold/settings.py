@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
@@ -49,6 +50,45 @@ class Matcher:
             raise ValueError("A matcher needs exactly one weight per feature.")
 
 
+@dataclass(frozen=True)
+class RuleCost:
+    """What a rule cost when it was learned, and the matches that it covered beyond earlier ones."""
+
+    rule_name: str
+    comparisons: int
+    matches_covered: int
+
+
+@dataclass(frozen=True)
+class GapCosts:
+    """What it costs to open a gap, and to extend it by a character, in aligning a ``field``."""
+
+    field: str
+    gap_open: float
+    gap_extend: float
+
+    @property
+    def gaps(self) -> tuple[float, float]:
+        return self.gap_open, self.gap_extend
+
+
+@dataclass(frozen=True)
+class GradeShares:
+    """How often a ``field`` has each grade of agreement, from the lowest up."""
+
+    field: str
+    among_matches: tuple[float, ...]
+    among_non_matches: tuple[float, ...]
+
+
+@dataclass(frozen=True)
+class Mixture:
+    """The share of matches among candidate pairs, and how the two classes agree in each field."""
+
+    match_share: float
+    fields: tuple[GradeShares, ...]
+
+
 @dataclass(frozen=True)
 class Settings:
     """Blocking rules, a matcher, or both.
@@ -56,12 +96,18 @@ class Settings:
     With ``scoped``, keys meet only the keys of the same rule. Without it, a name key can meet an
     equal address key, which finds records whose fields were swapped. Settings that were learned
     for a file also hold the fields that were ``declared`` for it.
+
+    ``costs`` tells what the learned rules cost, and ``mixture`` what an estimated matcher was made
+    from. ``gap_costs`` are for the fuzzy fields of the next matcher that is trained.
     """
 
     rules: tuple[BlockRule, ...] = ()
     scoped: bool = False
     matcher: Matcher | None = None
     declared: tuple[Field, ...] = ()
+    costs: tuple[RuleCost, ...] = ()
+    gap_costs: tuple[GapCosts, ...] = ()
+    mixture: Mixture | None = None
 
     @property
     def fields(self) -> list[str]:
@@ -73,6 +119,27 @@ class Settings:
     def is_complete(self) -> bool:
         return bool(self.rules) and self.matcher is not None
 
+    @property
+    def added_rules(self) -> tuple[BlockRule, ...]:
+        return tuple(rule for rule in self.rules if rule.is_added)
+
+    def without_added_rules(self) -> Settings:
+        added = {rule.name for rule in self.added_rules}
+        rules = tuple(rule for rule in self.rules if not rule.is_added)
+        costs = tuple(cost for cost in self.costs if cost.rule_name not in added)
+        return replace(self, rules=rules, costs=costs)
+
+
+def with_gap_costs(features: Iterable[Feature], costs: Iterable[GapCosts]) -> tuple[Feature, ...]:
+    """The features, with each edit distance on a field's value under that field's learned costs."""
+    gaps = {own.field: own.gaps for own in costs}
+    return tuple(
+        replace(feature, gaps=gaps[feature.input_name])
+        if feature.measure == "edit" and feature.input_name in gaps
+        else feature
+        for feature in features
+    )
+
 
 def save_settings(spark: SparkSession, path: str, settings: Settings) -> None:
     """Make ``settings`` the current version in the folder ``path``. Earlier versions stay."""
@@ -88,10 +155,15 @@ def find_settings(spark: SparkSession, path: str) -> Settings | None:
     _, saved = VersionedDocument(spark, path).read()
     if saved is None:
         return None
-    rules = tuple(_rule(**rule) for rule in saved["rules"])
-    matcher = saved["matcher"] and _matcher(**saved["matcher"])
-    declared = tuple(Field(**field) for field in saved.get("declared", ()))
-    return Settings(rules, saved["scoped"], matcher, declared)
+    return Settings(
+        tuple(_rule(**rule) for rule in saved["rules"]),
+        saved["scoped"],
+        saved["matcher"] and matcher_from_json(saved["matcher"]),
+        tuple(Field(**field) for field in saved.get("declared", ())),
+        tuple(RuleCost(**cost) for cost in saved.get("costs", ())),
+        tuple(GapCosts(**costs) for costs in saved.get("gap_costs", ())),
+        saved.get("mixture") and _mixture(**saved["mixture"]),
+    )
 
 
 def load_settings(spark: SparkSession, path: str) -> Settings:
@@ -106,10 +178,22 @@ def update_settings(spark: SparkSession, path: str, default: Settings, **changes
     save_settings(spark, path, replace(find_settings(spark, path) or default, **changes))
 
 
-def _rule(name: str, parts: list[dict[str, Any]], separator: str | None = None) -> BlockRule:
-    return BlockRule(name, tuple(KeyPart(**part) for part in parts), separator)
+def feature_from_json(saved: dict[str, Any]) -> Feature:
+    return Feature(**_with_tuples(saved))
+
+
+def matcher_from_json(saved: dict[str, Any]) -> Matcher:
+    features = tuple(map(feature_from_json, saved["features"]))
+    return Matcher(features, tuple(saved["weights"]), saved["intercept"])
+
+
+def _rule(name: str, parts: list[dict[str, Any]], **options: Any) -> BlockRule:
+    return BlockRule(name, tuple(KeyPart(**part) for part in parts), **options)
+
+
+def _mixture(match_share: float, fields: list[dict[str, Any]]) -> Mixture:
+    return Mixture(match_share, tuple(GradeShares(**_with_tuples(shares)) for shares in fields))
 
 
-def _matcher(features: list[dict[str, Any]], weights: list[float], intercept: float) -> Matcher:
-    loaded = tuple(Feature(**{**saved, "fields": tuple(saved["fields"])}) for saved in features)
-    return Matcher(loaded, tuple(weights), intercept)
+def _with_tuples(saved: dict[str, Any]) -> dict[str, Any]:
+    return {key: tuple(value) if isinstance(value, list) else value for key, value in saved.items()}
