@@ -91,7 +91,7 @@ def test_sessions_parse_a_file_again_only_after_it_changed(spark, tmp_path):
 
 
 def test_swapped_fields_are_covered_by_a_narrow_rule(spark):
-    texts = [(f"{name} first", f"second {name}") for _, name, _ in people(20)[::2]]
+    texts = [(f"{name} first", f"second {name[::-1]}") for _, name, _ in people(20)[::2]]
     rows = [(2 * n + i, pair[i], pair[1 - i]) for n, pair in enumerate(texts) for i in (0, 1)]
     records = literal_rows(spark, rows, "id bigint, a string, b string")
     labelled = literal_rows(spark, [(n, n + 1, n % 2 == 0) for n in range(39)], LABELS)
