@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 from twinfold.operators import clustering
 from twinfold.operators.average_linkage import cluster_by_average_linkage
 from twinfold.operators.clustering import THRESHOLD, cluster
+from twinfold.operators.labels import decide_labels
 from twinfold.operators.linkage import agreement_of_sources, overlap_of_sources
+from twinfold.operators.review import apply_decisions
 from twinfold.operators.rule_statistics import keys_across_entities
 from twinfold.plans.listings import load_records
 from twinfold.plans.presets import LISTING_SETTINGS, MATCH_FIELDS
 from twinfold.session import materialize
 from twinfold.settings import Settings
 from twinfold.sources.store import Replace, open_store
+from twinfold.sources.tables import read_table
 
 SITES = "sites"
 RECORD_ENTITIES = "record_entities"
+CORRECTED_ENTITIES = "corrected_entities"
+OVERRULED_LINKS = "overruled_links"
 
 
 def cluster_records(
@@ -49,6 +54,25 @@ def cluster_average_linkage(
     return cluster_by_average_linkage(load_records(spark, data_dir), settings, threshold)
 
 
+def apply_review_decisions(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    threshold: float = THRESHOLD,
+    settings: Settings = LISTING_SETTINGS,
+) -> DataFrame:
+    """Correct the clusters with people's answers: unite confirmed pairs, keep rejected ones apart.
+
+    Stores each record's entity, and the links that a rejection overruled.
+    """
+    records = load_records(spark, data_dir)
+    labelled = decide_labels(read_table(spark, data_dir, "listing_labels"), records)
+    clusters, overruled = apply_decisions(records, labelled, settings, threshold)
+    store = open_store(spark, store_dir)
+    store.commit({CORRECTED_ENTITIES: Replace(clusters), OVERRULED_LINKS: Replace(overruled)})
+    return store.read(CORRECTED_ENTITIES)
+
+
 def duplicate_sets(
     spark: SparkSession, data_dir: str, settings: Settings = LISTING_SETTINGS
 ) -> DataFrame:
