@@ -4,11 +4,18 @@ from __future__ import annotations
 
 from twinfold.functions.block_rules import BlockRule, KeyPart, rule_library, with_conjunctions
 from twinfold.functions.comparison import Feature
-from twinfold.settings import Matcher, Settings
+from twinfold.settings import Field, Matcher, Settings
 
 MATCH_FIELDS = ("site_name", "address", "zip", "phone")
 RECORD_FIELDS = ("source_name", *MATCH_FIELDS)
 LISTING_FIELDS = (*RECORD_FIELDS, "notes")
+FUZZY_FIELDS = ("site_name", "address", "phone")
+
+LISTING_HEADERS = {"site_name": "Site name", "address": "Address", "zip": "Zip", "phone": "Phone"}
+DECLARED_LISTING_FIELDS = tuple(
+    Field(header, {"zip": "exact", "phone": "phone"}.get(name, "fuzzy"), name=name)
+    for name, header in LISTING_HEADERS.items()
+)
 
 LISTING_RULES = (
     BlockRule("phone_digits", (KeyPart("phone", "phone_numbers", 7),)),
