@@ -14,6 +14,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from twinfold.functions.block_rules import BlockRule, KeyPart, conjunction
 from twinfold.plans import (
     bibliography,
     blocking,
@@ -50,6 +51,7 @@ _JOB_MODULES = (
 )
 
 _FIELD = re.compile(rf"(?:(\w+)=)?(.+?)(?::({'|'.join(FIELD_KINDS)}))?(:required)?")
+_KEY_PART = re.compile(r"(\w+)\.(\w+)(?::([0-9]+))?")
 
 
 def _field(declaration: str) -> Field:
@@ -59,6 +61,13 @@ def _field(declaration: str) -> Field:
     return Field(header, kind or "fuzzy", not required, name)
 
 
+def _rule(declaration: str) -> BlockRule:
+    parts = [_KEY_PART.fullmatch(part) for part in declaration.split("+")]
+    if not all(parts):
+        raise argparse.ArgumentTypeError("a rule's part is NAME.KIND[:SIZE]")
+    return conjunction(*(KeyPart(part[1], part[2], part[3] and int(part[3])) for part in parts))
+
+
 class _StorePairs(argparse.Action):
     def __call__(self, parser, namespace, values, option_string=None) -> None:
         if not all("=" in value for value in values):
@@ -80,6 +89,12 @@ _OPTION_STYLES: dict[Any, dict[str, Any]] = {
         "metavar": "FIELD",
         "help": "the columns to match on, each as [NAME=]HEADER[:fuzzy|:exact|:phone][:required]",
     },
+    Sequence[BlockRule]: {
+        "type": _rule,
+        "nargs": "+",
+        "metavar": "RULE",
+        "help": "blocking rules on the fields' names, such as address.prefix:12+zip.whole",
+    },
     Sequence[int]: {"type": int, "nargs": "+"},
     Settings: {"metavar": "DIR", "help": "saved settings to use instead of the ready-made ones"},
 }
