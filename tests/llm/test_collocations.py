@@ -31,6 +31,7 @@ def test_dense_and_sparse_tiles_count_alike(entries, dense_entries):
     for cell, weight in zip(cells, weights):
         expected[cell] += weight
     assert sorted(zip(*count_cells(cells, weights, dense_entries))) == sorted(expected.items())
+    assert dict(zip(*count_cells(cells, None, dense_entries))) == Counter(cells)
 
 
 def test_ranks_beyond_the_addresses_are_refused():

@@ -18,10 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinfold.llm.arrays import flattened, mix, run_heads
-from twinfold.llm.blocks import PACKED, Blocks, pack, revisit
+from twinfold.llm.blocks import Blocks, revisit
 from twinfold.llm.pair_tiles import TILE_CELLS, Tiling, count_cells
 from twinfold.llm.parcels import map_slices, store_large_rows
-from twinfold.llm.tally import ENTRIES_PER_TASK, Counted, KeyKind, Tally
+from twinfold.llm.tally import (
+    COUNTED_BLOCK,
+    ENTRIES_PER_TASK,
+    Counted,
+    KeyKind,
+    Tally,
+    counted_block,
+)
 from twinfold.llm.texts import Columns, hashes_of, split_words, text_bytes
 from twinfold.operators.skew import first_per_group, look_up
 from twinfold.session import Steps, materialize, shuffles_released
@@ -30,7 +37,8 @@ from twinfold.session import Steps, materialize, shuffles_released
 PHRASE_BREAKS = b".,;:!?\n\v\f\r"
 UNDETERMINED = "und"
 
-_WORD_BLOCK = f"{PACKED}, languages array<struct<lang: binary, n: bigint>>"
+_IS_BREAK = bytes(byte in PHRASE_BREAKS for byte in range(256))
+_WORD_BLOCK = f"{COUNTED_BLOCK}, languages array<struct<lang: binary, n: bigint>>"
 
 
 @dataclass(frozen=True)
@@ -111,7 +119,8 @@ def frequent_phrases(docs: DataFrame, mining: Mining = Mining()) -> tuple[DataFr
                 return reduce(DataFrame.union, levels).drop("rank"), sizes
             onward = Tiling(n_ranked, tiling.n_right if tiling else n_ranked)
             lengthen, shorter = partial(_lengthened, tiling, onward), stored
-            blocks, stored = _stored(revisit(blocks, tally.answers(ranked), lengthen, PACKED))
+            keys = blocks._replace(table=blocks.table.select("block", "payload"))
+            blocks, stored = _stored(revisit(keys, tally.answers(ranked), lengthen, COUNTED_BLOCK))
             shorter.release()
             tiling = onward
 
@@ -139,14 +148,14 @@ def _word_block(rows: pa.RecordBatch) -> Columns:
     space = pa.scalar(b" ", distinct.type)
     spelled = pc.binary_join_element_wise(distinct.take(word), names.take(name), space)
 
-    is_break = np.isin(np.arange(256), list(PHRASE_BREAKS))[text_bytes(rows["text"])[0]]
+    is_break = np.frombuffer(text_bytes(rows["text"])[0].tobytes().translate(_IS_BREAK), bool)
     follows_break = np.zeros(len(numbers) + 1, bool)
     follows_break[np.searchsorted(words.starts, np.flatnonzero(is_break))] = True
     follows_break[words.bounds] = True
     places = np.insert(keys.indices.to_numpy(), np.flatnonzero(follows_break), -1)
     sequence = pa.DictionaryArray.from_arrays(places, spelled, mask=places < 0)
     sizes = zip(names.to_pylist(), np.bincount(language, minlength=n_names).tolist(), strict=True)
-    return {**pack(pa.record_batch({"key": sequence}), len(spelled)), "languages": [list(sizes)]}
+    return {**counted_block(_WORDS, sequence), "languages": [list(sizes)]}
 
 
 def _lengthened(
@@ -164,7 +173,7 @@ def _lengthened(
     last = tiling.right(keys.take(starts + 1).to_numpy()) if tiling else ranks[starts + 1]
     gaps = np.flatnonzero(run_heads(starts - np.arange(len(starts))))
     cells = np.insert(onward.cells(ranks[starts], last), gaps, -1)
-    return pack(pa.record_batch({"key": pa.array(cells, mask=cells < 0)}), len(starts))
+    return counted_block(_PAIRS, pa.array(cells, mask=cells < 0))
 
 
 def _spelled(ranked: DataFrame, levels: list[DataFrame], tiling: Tiling | None) -> DataFrame:
@@ -193,18 +202,14 @@ def _merge_words(words: pa.Array, counts: np.ndarray) -> Counted:
     return distinct.dictionary, np.bincount(distinct.indices.to_numpy(), counts).astype(np.int64)
 
 
-def _merge_pairs(cells: pa.Array, counts: np.ndarray) -> Counted:
+def _count_pairs(cells: pa.Array, counts: np.ndarray | None = None) -> Counted:
     distinct, totals = count_cells(cells.to_numpy(), counts)
     return pa.array(distinct), totals
 
 
-def _count_pairs(cells: pa.Array) -> Counted:
-    return _merge_pairs(cells, np.ones(len(cells), np.int64))
-
-
 def _tile_hashes(cells: pa.Array) -> np.ndarray:
     return mix(mix((cells.to_numpy() // TILE_CELLS).view(np.uint64)))
 
 
 _WORDS = KeyKind("binary", _count_words, _merge_words, hashes_of)
-_PAIRS = KeyKind("bigint", _count_pairs, _merge_pairs, _tile_hashes)
+_PAIRS = KeyKind("bigint", _count_pairs, _count_pairs, _tile_hashes)

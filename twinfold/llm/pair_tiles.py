@@ -42,9 +42,9 @@ class Tiling:
 
 
 def count_cells(
-    cells: np.ndarray, weights: np.ndarray, dense_entries: int = DENSE_ENTRIES
+    cells: np.ndarray, weights: np.ndarray | None, dense_entries: int = DENSE_ENTRIES
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct cells, and the sum of the positive whole ``weights`` of each.
+    """The distinct cells, and their counts or the sums of their positive whole ``weights``.
 
     A tile is dense if it has ``dense_entries``, so the counters never outweigh the input by more
     than a fixed factor.
@@ -55,14 +55,16 @@ def count_cells(
     dense, sparse = np.flatnonzero(is_dense[tile]), np.flatnonzero(~is_dense[tile])
 
     origins = (np.cumsum(is_dense) - 1) * TILE_CELLS
-    counters = np.bincount(origins[tile[dense]] + (cells[dense] & TILE_CELLS - 1), weights[dense])
+    addresses = origins[tile[dense]] + (cells[dense] & TILE_CELLS - 1)
+    counters = np.bincount(addresses, None if weights is None else weights[dense])
     filled = np.flatnonzero(counters)
     slots, inside = np.divmod(filled, TILE_CELLS)
     addressed = tiles.dictionary.to_numpy()[is_dense][slots] * TILE_CELLS + inside
 
-    sparse = sparse[np.argsort(cells[sparse])]
-    runs = run_bounds(run_heads(cells[sparse]))
-    return (
-        np.concatenate([addressed, cells[sparse[runs[:-1]]]]),
-        np.concatenate([counters[filled].astype(np.int64), sums(weights[sparse], runs)]),
-    )
+    if weights is None:
+        listed, totals = np.unique(cells[sparse], return_counts=True)
+    else:
+        sparse = sparse[np.argsort(cells[sparse])]
+        runs = run_bounds(run_heads(cells[sparse]))
+        listed, totals = cells[sparse[runs[:-1]]], sums(weights[sparse], runs)
+    return np.append(addressed, listed), np.append(counters[filled].astype(np.int64), totals)

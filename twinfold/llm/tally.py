@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinfold.llm.arrays import bounds_of, flattened, lists, run_bounds, run_heads
-from twinfold.llm.blocks import Blocks, unpack
+from twinfold.llm.blocks import PACKED, Blocks, pack, unpack
 from twinfold.llm.parcels import bucket_of, map_groups, map_rows
 from twinfold.llm.texts import Columns, arrow_schema, record_batch
 from twinfold.operators.ordering import with_position
 from twinfold.operators.skew import broadcast_heaviest
 from twinfold.session import materialize_counted
 
+COUNTED_BLOCK = f"{PACKED}, counted binary"
 ENTRIES_PER_TASK = 2_000_000
 FAN_IN = 32
 # An ordinary bucket fills this part of a task, so that chance alone does not get it sliced.
@@ -41,17 +42,27 @@ class KeyKind(NamedTuple):
     address: Callable[[pa.Array], np.ndarray]
 
 
+def counted_block(kind: KeyKind, sequence: pa.Array) -> Columns:
+    """A row of ``COUNTED_BLOCK``: the column ``key``, and the counts of its non-null values."""
+    keys, counts = kind.count(sequence.drop_null())
+    addresses = (kind.address(keys) >> 32).astype(np.uint32)
+    order = np.sort(addresses.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
+    counted = pa.record_batch({"key": keys, "count": counts, "address": addresses})
+    counted = pack(counted.take(order.astype(np.uint32)), 0)["payload"]
+    return {**pack(pa.record_batch({"key": sequence}), len(keys)), "counted": counted}
+
+
 class Tally:
-    """The non-null values of ``key`` in ``blocks``, whose weight bounds the distinct ones."""
+    """The keys of ``blocks`` whose rows come from ``counted_block``."""
 
     def __init__(self, blocks: Blocks, kind: KeyKind, capacity: int = ENTRIES_PER_TASK) -> None:
         self._kind = kind
         self._entries = f"keys array<{kind.sql_type}>, counts array<bigint>"
-        deal = partial(_deal, kind, blocks.weight * _BUCKETS_PER_TASK // capacity + 1)
-        parcels = map_rows(blocks.table, deal, f"block bigint, bucket bigint, {self._entries}")
-        sizes = parcels.groupBy("bucket").agg(
-            F.expr(f"ceil(sum(size(keys)) / {capacity}) AS n_slices")
-        )
+        counted = blocks.table.select("block", "counted")
+        deal = partial(_deal, blocks.weight * _BUCKETS_PER_TASK // capacity + 1)
+        parcels = map_rows(counted, deal, f"block bigint, bucket bigint, {self._entries}")
+        sizes = map_rows(counted, deal, "bucket bigint, size bigint").groupBy("bucket")
+        sizes = sizes.agg(F.expr(f"ceil(sum(size) / {capacity}) AS n_slices"))
         self._sliced, self._n_slices = broadcast_heaviest(sizes.where("n_slices > 1"), "n_slices")
         own_slice = F.expr("pmod(xxhash64(block), n_slices)")
         self._parcels = self._with_n_slices(parcels).withColumn("slice", own_slice)
@@ -93,16 +104,16 @@ class Tally:
         return rows.join(self._sliced, "bucket", "left").fillna(1, ["n_slices"])
 
 
-def _deal(kind: KeyKind, n_buckets: int, block: pa.RecordBatch) -> Columns:
-    keys, counts = kind.count(unpack(block["payload"][0])["key"].drop_null())
-    buckets = bucket_of(kind.address(keys), n_buckets)
-    order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), stable=True)
-    bounds = run_bounds(run_heads(buckets[order]))
+def _deal(n_buckets: int, block: pa.RecordBatch) -> Columns:
+    counted = unpack(block["counted"][0])
+    buckets = bucket_of(counted["address"].to_numpy().astype(np.uint64) << 32, n_buckets)
+    bounds = run_bounds(run_heads(buckets))
     return {
         "block": pa.repeat(block["block"][0], len(bounds) - 1),
-        "bucket": buckets[order[bounds[:-1]]],
-        "keys": lists(bounds, keys.take(order)),
-        "counts": lists(bounds, counts[order]),
+        "bucket": buckets[bounds[:-1]],
+        "size": np.diff(bounds),
+        "keys": lists(bounds, counted["key"]),
+        "counts": lists(bounds, counted["count"]),
     }
 
 
