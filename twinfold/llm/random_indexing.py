@@ -59,6 +59,7 @@ _CLASSES = bytes(
 _LOWERED = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _BUCKETS_PER_BLOCK = 16
 _NUMBERS_AT_ONCE = 2_000_000
+_CONTEXTS = "bucket bigint, width int, contexts binary"
 _BUCKET = "bucket bigint, words binary, counts binary, vectors binary, n_words bigint"
 
 
@@ -76,9 +77,10 @@ class Indexing:
     max_common: int = 1_000_000
     block_bytes: int = 32_000_000
 
-    @property
-    def context_type(self) -> np.dtype:
-        return np.dtype([("word", "u8"), ("count", "i8"), ("sums", "i8", self.dimensions)])
+    def context_type(self, width: int = 8) -> np.dtype:
+        """A word with its count and the sums of its contexts, in numbers of ``width`` bytes."""
+        number = f"i{width}"
+        return np.dtype([("word", "u8"), ("count", number), ("sums", number, (self.dimensions,))])
 
     def index_slots(self, words: np.ndarray) -> np.ndarray:
         """Per word four slots: a dimension for +1, or ``dimensions`` more than one for -1."""
@@ -102,13 +104,17 @@ def learn_word_vectors(docs: DataFrame, indexing: Indexing = Indexing()) -> Word
     schema = arrow_schema(_BUCKET)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contexts = np.empty(0, indexing.context_type)
+        contexts = np.empty(0, indexing.context_type())
         for parcels in batches:
-            contexts = _merged(np.append(contexts, _expanded(parcels["contexts"], contexts.dtype)))
+            parts, widths = [contexts], parcels["width"].to_numpy()
+            for width in np.unique(widths):
+                kind = indexing.context_type(width)
+                parts.append(_expanded(parcels["contexts"].filter(widths == width), kind))
+            contexts = _merged(np.concatenate(parts))
         yield record_batch({"bucket": parcels["bucket"][:1], **_finished(contexts)}, schema)
 
     sent = partial(_context_parcels, indexing, n_buckets)
-    parcels = map_slices(texts, sent, "bucket bigint, contexts binary", indexing.block_bytes)
+    parcels = map_slices(texts, sent, _CONTEXTS, indexing.block_bytes)
     with shuffles_released(docs.sparkSession):
         buckets, found = store_large_rows(
             parcels.groupBy("bucket").applyInArrow(add_up, _BUCKET),
@@ -185,21 +191,25 @@ def _context_parcels(indexing: Indexing, n_buckets: int, rows: pa.RecordBatch) -
     slots = np.full((len(words) + window * len(bounds), 4), 2 * size, np.uint16)
     slots[places] = indexing.index_slots(words)
     order, step = np.argsort(words), _NUMBERS_AT_ONCE // size
-    buckets, parcels = [], []
+    sent = {"bucket": [], "width": [], "contexts": []}
     for chosen in (order[start : start + step] for start in range(0, len(order), step)):
         runs = run_bounds(run_heads(words[chosen]))
         around = slots.take(places[chosen, None] + np.arange(-window, window + 1), axis=0)
         cells = around.reshape(len(chosen), -1) + (2 * size + 1) * owners(runs)[:, None]
-        contexts = np.empty(len(runs) - 1, indexing.context_type)
+        contexts = np.empty(len(runs) - 1, indexing.context_type(4))
         seen = np.bincount(cells.ravel(), minlength=len(contexts) * (2 * size + 1))
         seen = seen.reshape(len(contexts), -1)
         contexts["word"], contexts["count"] = words[chosen[runs[:-1]]], np.diff(runs)
         contexts["sums"] = seen[:, :size] - seen[:, size:-1]
-        addresses = bucket_of(contexts["word"], n_buckets)
-        heads = run_heads(addresses)
-        buckets += addresses[heads].tolist()
-        parcels += _compressed(contexts, run_bounds(heads))
-    return {"bucket": buckets, "contexts": parcels}
+        # Nearly all words are so rare in a block that a byte holds each of their numbers.
+        fits = np.maximum(np.abs(contexts["sums"]).max(axis=1), contexts["count"]) < 128
+        for width, part in ((1, contexts[fits]), (4, contexts[~fits])):
+            addresses = bucket_of(part["word"], n_buckets)
+            cuts = run_bounds(run_heads(addresses))
+            sent["bucket"] += addresses[cuts[:-1]].tolist()
+            sent["width"] += [width] * (len(cuts) - 1)
+            sent["contexts"] += _compressed(part.astype(indexing.context_type(width)), cuts)
+    return sent
 
 
 def _merged(contexts: np.ndarray) -> np.ndarray:
