@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag
 from tests.llm import brute_force
-from tests.llm.corpus import frame, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import frame, huge_text, odd_rows, prose, with_clashing_columns
 from twinfold.llm import language_model
 from twinfold.llm.arrays import bounds_of
 from twinfold.llm.blocks import unpack
@@ -38,7 +38,31 @@ def test_the_forward_recursion_sums_all_paths(model):
     assert model.log10_likelihoods(np.concatenate(SEQUENCES), bounds) == pytest.approx(expected)
 
 
-def test_counts_from_all_partitions_equal_those_of_all_paths(spark, model):
+@pytest.mark.parametrize("segment_tokens", [1, 7, 512])
+def test_segments_give_the_counts_of_a_plain_pass_over_whole_sequences(model, segment_tokens):
+    sequences = [np.random.default_rng(n).integers(4, size=n) for n in (1, 1300, 7, 512, 14, 513)]
+    expected, likelihoods = HiddenMarkovModel(*map(np.zeros_like, model)), []
+    for sequence in sequences:
+        alphas, scales = [], []
+        for symbol in sequence:
+            alpha = alphas[-1] @ model.transition if alphas else model.initial
+            scales.append(alpha @ model.emission[:, symbol])
+            alphas.append(alpha * model.emission[:, symbol] / scales[-1])
+        beta = np.ones(3)
+        for at in reversed(range(len(sequence))):
+            expected.emission[:, sequence[at]] += alphas[at] * beta
+            expected.initial[:] += alphas[at] * beta * (at == 0)
+            ahead = model.emission[:, sequence[at]] * beta / scales[at]
+            expected.transition[:] += np.outer(alphas[at - 1], ahead) * model.transition * (at > 0)
+            beta = model.transition @ ahead
+        likelihoods.append(np.log10(scales).sum())
+    given = np.concatenate(sequences), bounds_of(list(map(len, sequences))), segment_tokens
+    assert model.log10_likelihoods(*given) == pytest.approx(likelihoods, rel=1e-10)
+    for counts, wanted in zip(model.expected_counts(*given), expected):
+        assert counts == pytest.approx(wanted, rel=1e-10)
+
+
+def test_counts_from_all_partitions_equal_those_of_all_paths(spark, model, capsys):
     ending = np.array([[0.1], [0.2], [0.3]])
     model = model._replace(emission=np.hstack([model.emission * (1 - ending), ending]))
     expected = HiddenMarkovModel(*map(np.zeros_like, model))
@@ -52,12 +76,14 @@ def test_counts_from_all_partitions_equal_those_of_all_paths(spark, model):
     rows = [(False, " ".join(map(str, sequence))) for sequence in SEQUENCES] + [(True, "0 1 2")]
     corpus = language_model.encode(frame(spark, rows, "held_out boolean, text string"))
     tokens = [b"0", b"1", b"2", b"3", language_model.END]
-    weighed = language_model.weigh_tokens(
-        corpus, lambda terms, _: model.emission.T[list(map(tokens.index, terms.to_pylist()))]
-    )
+    given = [(tokens[symbol], state, p) for (state, symbol), p in np.ndenumerate(model.emission)]
+    given = frame(spark, given, "term binary, state int, weight double")
+    weighed = language_model.weigh_tokens(corpus, given, 3)
     start = language_model.Model(model.initial, model.transition, weighed, np.ones(3), np.zeros(3))
-    per_block = language_model.block_counts(corpus, start, segment_tokens=10)
-    summed = language_model.summed_counts(corpus, per_block)
+    per_block = language_model.block_counts(corpus, start, segment_tokens=2)
+    per_block.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(block") == 1
+    summed = language_model.summed_counts(corpus, per_block, 3)
     found = language_model.state_totals(summed, 3)._replace(emission=np.zeros((3, 5)))
     buckets = summed.join(corpus.buckets.select("bucket", "terms"), "bucket").toArrow()
     for terms, weights in zip(buckets["terms"], buckets["weights"].to_pylist()):
@@ -81,7 +107,7 @@ def test_counts_are_exact_however_small_the_blocks(spark):
 
 
 def test_one_state_is_the_unigram_model(spark):
-    docs = frame(spark, [(n, prose(n, 300)) for n in range(40)])
+    docs = frame(spark, [*((n, prose(n, 300)) for n in range(40)), (40, huge_text())])
     training = Training(n_states=1, n_iterations=1, prior_tokens=1e12)
     for row in score_documents(docs, F.expr("doc_id < 5"), training).collect():
         assert row.score == pytest.approx(row.unigram_score)

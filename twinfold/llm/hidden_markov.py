@@ -1,6 +1,10 @@
 """The scaled forward and backward recursions of a hidden Markov model, on many sequences at once.
 
 The notation follows Rabiner, "A tutorial on hidden Markov models", Proceedings of the IEEE 1989.
+
+A long sequence is worked on in segments, side by side. A segment's transfer matrix, the product of
+its emissions and moves, carries alpha into the next segment and beta into the one before. So the
+results are those of the uncut sequence, while memory and the number of steps stay bounded.
 """
 
 from __future__ import annotations
@@ -10,52 +14,127 @@ from typing import NamedTuple
 
 import numpy as np
 
+from twinfold.llm.arrays import bounds_of, owners, portions, ranges
+
+SEGMENT_TOKENS = 512
+_TOKENS_AT_ONCE = 300_000
+_MATRICES_AT_ONCE = 1024
+
+
+class _Segments(NamedTuple):
+    """Stretches of sequences: whose each is, and whether that sequence ``goes_on`` after it.
+
+    ``entering`` is the distribution of its first state, given all before. ``ahead`` is in
+    proportion to the likelihood of all after it, by the state that follows it.
+    """
+
+    sequence: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    goes_on: np.ndarray
+    entering: np.ndarray
+    ahead: np.ndarray
+
 
 class HiddenMarkovModel(NamedTuple):
-    """Probabilities or expected counts: of starting in a state, moving on, and emitting symbols."""
+    """Probabilities or expected counts: of starting in a state, moving on, and emitting symbols.
+
+    ``emission`` has a row per state. Keep it in Fortran order, so that a symbol's are adjacent.
+    """
 
     initial: np.ndarray
     transition: np.ndarray
     emission: np.ndarray
 
-    def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def log10_likelihoods(
+        self, symbols: np.ndarray, bounds: np.ndarray, segment_tokens: int = SEGMENT_TOKENS
+    ) -> np.ndarray:
         """The exact log10 probability of each sequence, summed over all paths of states."""
-        order = np.argsort(-np.diff(bounds))
-        totals = np.zeros(len(order))
-        for _, _, scale in self._forward(symbols, bounds, order):
-            totals[: len(scale)] += np.log10(scale)
-        return totals[np.argsort(order)]
-
-    def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray) -> HiddenMarkovModel:
-        """The expectation step of Baum-Welch. It holds a number per state and symbol given."""
-        steps = list(self._forward(symbols, bounds, np.argsort(-np.diff(bounds))))
-        moves = np.zeros(self.transition.shape)
-        ahead = self.emission[:, :0]
-        for emitted, alpha, scale in reversed(steps):
-            going_on = ahead.shape[1]
-            moves += alpha[:, :going_on] @ ahead.T
-            beta = self.transition @ ahead
-            ahead = self.emission.take(emitted, axis=1)
-            ahead /= scale
-            ahead[:, :going_on] *= beta
-            alpha[:, :going_on] *= beta
-        emitted = np.concatenate([step[0] for step in steps])
-        gamma = np.concatenate([step[1] for step in steps], axis=1)
-        emissions = np.stack([np.bincount(emitted, row, self.emission.shape[1]) for row in gamma])
-        return HiddenMarkovModel(steps[0][1].sum(axis=1), moves * self.transition, emissions)
-
-    def _forward(
-        self, symbols: np.ndarray, bounds: np.ndarray, longest_first: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per position the symbols, scaled alphas and scales of the sequences that reach it."""
-        starts, lengths = bounds[longest_first], np.diff(bounds)[longest_first]
-        n_reaching = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
-        expected = self.initial[:, None]
+        totals = np.zeros(len(bounds) - 1)
+        for segments in self._segments(symbols, bounds, segment_tokens):
+            logs = np.zeros(len(segments.starts))
+            for _, _, _, scale in self._forward(symbols, segments):
+                logs[: len(scale)] += np.log10(scale)
+            np.add.at(totals, segments.sequence, logs)
+        return totals
+
+    def expected_counts(
+        self, symbols: np.ndarray, bounds: np.ndarray, segment_tokens: int = SEGMENT_TOKENS
+    ) -> HiddenMarkovModel:
+        """The expectation step of Baum-Welch."""
+        starts, moves, emissions = (np.zeros(part.shape) for part in self)
+        for segments in self._segments(symbols, bounds, segment_tokens):
+            steps = list(self._forward(symbols, segments))
+            ahead = segments.ahead[segments.goes_on].T
+            ahead /= np.sum(steps[-1][2][:, : ahead.shape[1]] * (self.transition @ ahead), axis=0)
+            for _, likelihoods, alpha, scale in reversed(steps):
+                going_on = ahead.shape[1]
+                moves += alpha[:, :going_on] @ ahead.T
+                beta, ahead = self.transition @ ahead, likelihoods
+                ahead /= scale
+                ahead[:, :going_on] *= beta
+                alpha[:, :going_on] *= beta
+            starts += steps[0][2] @ (segments.starts == bounds[segments.sequence])
+            emitted = np.concatenate([step[0] for step in steps])
+            for state, gamma in enumerate(np.concatenate([step[2] for step in steps], axis=1)):
+                np.add.at(emissions[state], emitted, gamma.astype(float))
+        return HiddenMarkovModel(starts, moves * self.transition, emissions)
+
+    def _likelihoods(self, emitted: np.ndarray) -> np.ndarray:
+        return self.emission.T.take(emitted, axis=0).T.copy()
+
+    def _forward(self, symbols: np.ndarray, segments: _Segments) -> Iterator[list[np.ndarray]]:
+        """Per position, of the segments that reach it: symbols, likelihoods, alphas and scales."""
+        n_reaching = np.searchsorted(-segments.lengths, -np.arange(segments.lengths[0]))
+        expected = segments.entering.T
         for position, width in enumerate(n_reaching.tolist()):
-            emitted = symbols[position:].take(starts[:width]).astype(np.intp)
-            alpha = self.emission.take(emitted, axis=1)
-            alpha *= expected[:, :width]
+            emitted = symbols[position:].take(segments.starts[:width]).astype(np.intp)
+            likelihoods = self._likelihoods(emitted)
+            alpha = likelihoods * expected[:, :width]
             scale = alpha.sum(axis=0)
             alpha /= scale
             expected = self.transition.T @ alpha
-            yield emitted, alpha, scale
+            yield [emitted, likelihoods, alpha, scale]
+
+    def _segments(self, symbols: np.ndarray, bounds: np.ndarray, limit: int) -> Iterator[_Segments]:
+        """All segments in bounded portions: first those that go on, then by falling length."""
+        counts = -(-np.diff(bounds) // limit)
+        sequence = owners(bounds_of(counts))
+        starts = bounds[sequence] + limit * ranges(np.zeros_like(counts), counts)
+        remaining = bounds[sequence + 1] - starts
+        lengths, goes_on = np.minimum(remaining, limit), remaining > limit
+        entering = np.tile(self.initial, (len(starts), 1))
+        ahead = np.ones_like(entering)
+
+        cut = np.flatnonzero(counts[sequence] > 1)
+        matrices = self._transfers(symbols, starts[cut], lengths[cut])
+        joints = np.flatnonzero(goes_on[cut])
+        for joint, segment in zip(joints, cut[joints], strict=True):
+            reached = entering[segment] @ matrices[joint]
+            entering[segment + 1] = reached / reached.sum()
+        for joint, segment in zip(joints[::-1], cut[joints[::-1]], strict=True):
+            rest = matrices[joint + 1] @ ahead[segment + 1]
+            ahead[segment] = rest / rest.sum()
+
+        order = np.argsort(-(lengths + goes_on), stable=True)
+        columns = sequence, starts, lengths, goes_on, entering, ahead
+        for part in portions(bounds_of(lengths[order]), _TOKENS_AT_ONCE):
+            yield _Segments(*(column[order[part]] for column in columns))
+
+    def _transfers(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Per segment, by first state: its scaled likelihood together with each next state."""
+        identity = np.eye(len(self.initial), dtype=self.transition.dtype)
+        matrices = np.empty((len(starts), *identity.shape), identity.dtype)
+        by_size = np.argsort(sizes, stable=True)
+        for chosen in np.array_split(by_size, len(starts) // _MATRICES_AT_ONCE + 1):
+            firsts, lengths = starts[chosen], sizes[chosen]
+            # The axes are the following state, the first state and the segment.
+            product = np.repeat(identity[:, :, None], len(chosen), axis=2)
+            n_ended = np.searchsorted(lengths, np.arange(lengths.max(initial=0) + 1), "right")
+            for position, ending in enumerate(map(slice, n_ended, n_ended[1:])):
+                likelihoods = self._likelihoods(symbols[position:].take(firsts, mode="clip"))
+                product *= (likelihoods / product[:, 0].sum(axis=0))[:, None]
+                moved = self.transition.T @ product.reshape(len(identity), -1)
+                product = moved.reshape(product.shape)
+                matrices[chosen[ending]] = product[:, :, ending].T
+        return matrices

@@ -5,64 +5,50 @@ end. Every training token has its own emission probability in every state, and o
 unseen words. The model is thus a distribution over the same tokens as the add-one unigram model
 that it is reported with.
 
-No machine holds the whole vocabulary. Texts are stored in blocks, and tokens in buckets by their
-hash. In each pass a block gets the emissions of its distinct tokens from their buckets, and returns
-its expected counts in the same order. So the tokens themselves travel only once.
+No machine holds the whole vocabulary. Texts are stored in blocks, which are partitioned once and
+stay where they are, and tokens in buckets by their hash. In each pass a block gets the emissions of
+its distinct tokens from their buckets, and returns its expected counts in the same order. So the
+tokens themselves travel only once. In training, a token's numbers travel as the largest of them and
+a 16-bit fraction of that per state, which keeps five digits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinfold.llm.arrays import (
-    bounds_of,
-    flattened,
-    lists,
-    mix,
-    owners,
-    portions,
-    ranges,
-    run_bounds,
-    run_heads,
-    sums,
-)
+from twinfold.llm.arrays import bounds_of, flattened, lists, mix, run_bounds, run_heads, sums
 from twinfold.llm.blocks import PACKED, Blocks, pack, revisit, unpack
-from twinfold.llm.hidden_markov import HiddenMarkovModel
-from twinfold.llm.texts import (
-    Columns,
-    arrow_schema,
-    binaries,
-    hashes_of,
-    in_slices,
-    record_batch,
-    split_words,
-    text_bytes,
-)
-from twinfold.session import (
-    materialize_observed,
-    shuffle_partitions,
-    shuffles_released,
-    step_dir,
-    steps_released,
+from twinfold.llm.hidden_markov import SEGMENT_TOKENS, HiddenMarkovModel
+from twinfold.llm.parcels import (
+    bucket_of,
+    from_parcels,
+    map_groups,
+    map_rows,
+    map_slices,
+    store_large_rows,
+    store_partitioned,
+    to_parcels,
 )
+from twinfold.llm.texts import Columns, add_columns, hashes_of, in_slices, split_words, text_bytes
+from twinfold.session import Steps, shuffles_released
 
 END = b" "
 
-BLOCK_BYTES = 8_000_000
-ENTRIES_PER_BUCKET = 50_000
-_TRAINING_TOKENS_AT_ONCE = 400_000
+BLOCK_BYTES = 32_000_000
+ENTRIES_PER_BUCKET = 100_000
 _SEED_TOKENS = 200
 _SEED_NOISE = 0.2
 _STAYING = 0.9
 _UNIGRAM_SHARE = 0.02
+_WHOLE = 65_535
 
 # The training counts of a bucket's tokens, and for each of some blocks the places of those it has.
 _BUCKET = "bucket bigint, counts binary, blocks array<bigint>, places array<binary>"
@@ -75,14 +61,13 @@ _WEIGHED_BUCKET = f"{_BUCKET}, weights binary, totals array<double>"
 class Training:
     """The size of the model and the course of its training.
 
-    Every training token is used in every iteration. Texts are cut into sequences of at most
-    ``segment_tokens`` for that, which bounds memory; scoring always takes a text as one sequence.
+    Every training text is used whole in every iteration; ``segment_tokens`` only shapes the work.
     Each state's emissions are smoothed with ``prior_tokens`` drawn from the unigram model.
     """
 
     n_states: int = 12
     n_iterations: int = 5
-    segment_tokens: int = 512
+    segment_tokens: int = SEGMENT_TOKENS
     prior_tokens: float = 2000.0
 
 
@@ -91,6 +76,7 @@ class Corpus(NamedTuple):
 
     blocks: Blocks
     buckets: DataFrame
+    n_buckets: int
     n_tokens: int
     n_distinct: int
 
@@ -122,118 +108,112 @@ def score_documents(
     (``unigram_score``) and under the hidden Markov model (``score``).
 
     A null text is empty and has only its end. A null condition is false. Repeated rows count and
-    are scored once each, and other columns are ignored. Without any training text, every
-    probability is 1. A task holds ``block_bytes`` of text at a time, which changes no result.
+    are scored once each, other columns are ignored, and an empty table stays empty. Without any
+    training text, every probability is 1. A task holds ``block_bytes`` of text at a time, which
+    changes only rounding, or one longer text, at some tens of bytes of memory per byte.
     """
     docs = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     with shuffles_released(docs.sparkSession):
         corpus = encode(docs, block_bytes)
-        model = train(corpus, _seeded(docs, corpus, training.n_states), training)
-    return _scores(corpus, model, docs.drop("text").schema.toDDL())
+        model = train(corpus, _seed_weights(docs, training.n_states), training)
+    return _scores(corpus, model, training.segment_tokens, docs.drop("text").schema.toDDL())
 
 
 def encode(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Corpus:
     """Store each ``text`` as ``symbols``: places among its block's tokens, which go by hash."""
-    packed = f"{PACKED}, terms binary"
-    schema = arrow_schema(packed)
-
-    def pack_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_slices(batches, limit=block_bytes):
-            yield record_batch(_block(rows), schema)
-
-    blocks, stored = materialize_observed(
-        docs.mapInArrow(pack_slices, packed).withColumn("block", F.monotonically_increasing_id()),
-        n_entries=F.expr("coalesce(sum(weight), 0)"),
-    )
-    n_entries = stored["n_entries"]
-    n_buckets = max(n_entries // ENTRIES_PER_BUCKET + 1, shuffle_partitions(docs.sparkSession))
+    blocks = map_slices(docs, _block, f"{PACKED}, terms binary", block_bytes)
+    with Steps(docs.sparkSession) as unpartitioned:
+        blocks, stored = store_large_rows(
+            blocks.withColumn("block", F.monotonically_increasing_id()),
+            n_entries=F.expr("coalesce(sum(weight), 0)"),
+        )
+    n_buckets = stored["n_entries"] // ENTRIES_PER_BUCKET + 1
 
     def deal(block: pa.RecordBatch) -> Columns:
         terms = unpack(block["terms"][0])
-        buckets = ((hashes_of(terms["term"]) >> 32) * n_buckets >> 32).astype(np.int64)
+        buckets = bucket_of(hashes_of(terms["term"]), n_buckets)
         bounds = run_bounds(run_heads(buckets))
         return {
             "block": pa.repeat(block["block"][0], len(bounds) - 1),
             "bucket": buckets[bounds[:-1]],
-            "terms": lists(bounds, terms["term"]),
-            "counts": _parcels(terms["count"].to_numpy(), bounds),
+            "terms": pc.binary_join(lists(bounds, terms["term"]), b"\n"),
+            "counts": to_parcels(terms["count"].to_numpy(), bounds),
         }
 
-    parcels = "block bigint, bucket bigint, terms array<binary>, counts binary"
-    buckets, found = materialize_observed(
-        _map_rows(blocks.select("block", "terms"), deal, parcels)
+    parcels = "block bigint, bucket bigint, terms binary, counts binary"
+    buckets, found = store_large_rows(
+        map_rows(blocks.select("block", "terms"), deal, parcels)
         .groupBy("bucket")
         .applyInArrow(_bucket, f"{_BUCKET}, terms binary, n_tokens bigint, n_distinct bigint"),
-        as_table=True,
         n_tokens=F.expr("coalesce(sum(n_tokens), 0)"),
         n_distinct=F.expr("coalesce(sum(n_distinct), 0)"),
     )
-    return Corpus(Blocks(blocks.select("block", "payload"), n_entries), buckets, **found)
-
-
-def train(corpus: Corpus, start: Model, training: Training) -> Model:
-    """Improve ``start`` by Baum-Welch. Each table of counts is released once the next is stored."""
-    if training.n_iterations <= 0:
-        return start
-    spark = corpus.buckets.sparkSession
-
-    def last_counts() -> DataFrame:
-        before = train(corpus, start, replace(training, n_iterations=training.n_iterations - 1))
-        return block_counts(corpus, before, training.segment_tokens)
-
-    buckets = _stored(spark, lambda: summed_counts(corpus, _stored(spark, last_counts)))
-    totals = state_totals(buckets, training.n_states)
-    factors = (1 - _UNIGRAM_SHARE) / (totals.emission + training.prior_tokens)
-    return Model(
-        _shares(totals.initial + 1),
-        _shares(totals.transition + 1),
-        buckets,
-        factors,
-        training.prior_tokens * factors + _UNIGRAM_SHARE,
-    )
+    texts = store_partitioned(blocks.select("block", "payload"), "block")
+    unpartitioned.release()
+    return Corpus(Blocks(texts, stored["n_entries"]), buckets, n_buckets, **found)
+
+
+def train(corpus: Corpus, leanings: DataFrame, training: Training) -> Model:
+    """Baum-Welch, from states that tend to last and have the ``leanings`` of ``weigh_tokens``.
+
+    Each table of counts is released once the next is stored.
+    """
+    spark, n_states = leanings.sparkSession, training.n_states
+    with Steps(spark) as earlier:
+        buckets, _ = store_large_rows(weigh_tokens(corpus, leanings, n_states, _SEED_NOISE))
+    factors = 1 / (state_totals(buckets, n_states).emission + 1 - _SEED_NOISE)
+    initial = np.full(n_states, 1 / n_states)
+    transition = _STAYING * np.eye(n_states) + (1 - _STAYING) / n_states
+    model = Model(initial, transition, buckets, factors, (1 - _SEED_NOISE) * factors)
+    for _ in range(training.n_iterations):
+        with Steps(spark) as later:
+            counts = block_counts(corpus, model, training.segment_tokens)
+            buckets, _ = store_large_rows(summed_counts(corpus, counts, n_states))
+        earlier.release()
+        earlier, totals = later, state_totals(buckets, n_states)
+        factors = (1 - _UNIGRAM_SHARE) / (totals.emission + training.prior_tokens)
+        model = Model(
+            _shares(totals.initial + 1),
+            _shares(totals.transition + 1),
+            buckets,
+            factors,
+            training.prior_tokens * factors + _UNIGRAM_SHARE,
+        )
+    return model
 
 
 def block_counts(corpus: Corpus, model: Model, segment_tokens: int) -> DataFrame:
     """Each block's Baum-Welch counts by bucket. Its starts and moves go to one of the buckets."""
+    chain = model.initial.astype(np.float32), model.transition.astype(np.float32)
 
-    def count(block: int, rows: pa.RecordBatch, own: HiddenMarkovModel, notes: pa.Table) -> Columns:
-        own = HiddenMarkovModel(*(part.astype(np.float32, copy=False) for part in own))
-        n_states, n_symbols = own.emission.shape
-        totals = np.zeros((n_states, 1 + n_states + n_symbols))
+    def count(block: int, rows: pa.RecordBatch, notes: pa.Table) -> Columns:
+        notes = notes.sort_by("bucket")
+        own = HiddenMarkovModel(*chain, _widened(notes["entries"], len(chain[0])).T)
         symbols, bounds = flattened(rows["symbols"].filter(pc.invert(rows["held_out"])))
-        bounds = _segmented(bounds, segment_tokens)
-        for part in portions(bounds, _TRAINING_TOKENS_AT_ONCE):
-            counts = own.expected_counts(symbols, bounds[part.start : part.stop + 1])
-            totals += np.column_stack(counts)
+        counts = own.expected_counts(symbols, bounds, segment_tokens)
         moves = [[] for _ in range(len(notes))]
-        moves[block % len(notes)] = totals[:, : 1 + n_states].ravel().tolist()
-        weights = np.ascontiguousarray(totals[:, 1 + n_states :].T, np.float32)
-        return {
-            "block": notes["block"],
-            "bucket": notes["bucket"],
-            "weights": _parcels(weights, bounds_of(notes["n_entries"].to_numpy())),
-            "moves": moves,
-        }
+        moves[block % len(notes)] = np.column_stack(counts[:2]).ravel().tolist()
+        weights = to_parcels(_narrowed(counts.emission.T), bounds_of(notes["n_entries"].to_numpy()))
+        addresses = {name: notes[name] for name in ("block", "bucket")}
+        return {**addresses, "weights": weights, "moves": moves}
 
+    notes = _emission_notes(corpus, model, lambda _, emissions: _narrowed(emissions))
     schema = "block bigint, bucket bigint, weights binary, moves array<double>"
-    return _with_emissions(corpus, model, count, schema)
+    return revisit(corpus.blocks, notes, count, schema)
 
 
-def summed_counts(corpus: Corpus, counts: DataFrame) -> DataFrame:
+def summed_counts(corpus: Corpus, counts: DataFrame, n_states: int) -> DataFrame:
     """The buckets, weighed by the sums of the ``block_counts`` per token and state."""
-    schema = arrow_schema(_WEIGHED_BUCKET)
 
-    def add_up(bucket: pa.Table, parcels: pa.Table) -> pa.Table:
-        places = _numbers(bucket["places"][0].values, np.int32)
-        parts = _numbers(parcels.sort_by("block")["weights"], np.float32).reshape(len(places), -1)
+    def add_up(bucket: pa.Table, parcels: pa.Table) -> Columns:
+        places = from_parcels(bucket["places"][0].values, np.int32).astype(np.intp)
+        parts = _widened(parcels.sort_by("block")["weights"], n_states)
         weights = np.column_stack([np.bincount(places, state) for state in parts.T])
-        n_states = weights.shape[1]
         moves = flattened(parcels["moves"])[0].reshape(-1, n_states, 1 + n_states).sum(axis=0)
-        return pa.table(record_batch(_weighed(bucket, weights, moves), schema))
+        return _weighed(bucket, weights, moves)
 
-    buckets = corpus.buckets.select(*_BUCKET_COLUMNS).toDF(*_BUCKET_COLUMNS)
-    both = buckets.groupBy("bucket").cogroup(counts.groupBy("bucket"))
-    return both.applyInArrow(add_up, _WEIGHED_BUCKET)
+    buckets = corpus.buckets.select(*_BUCKET_COLUMNS)
+    return map_groups(buckets, counts, ["bucket"], add_up, _WEIGHED_BUCKET)
 
 
 def state_totals(buckets: DataFrame, n_states: int) -> HiddenMarkovModel:
@@ -244,24 +224,41 @@ def state_totals(buckets: DataFrame, n_states: int) -> HiddenMarkovModel:
     return HiddenMarkovModel(totals[:, 0], totals[:, 1:-1], totals[:, -1])
 
 
-def weigh_tokens(corpus: Corpus, weigh: Callable[[pa.Array, np.ndarray], np.ndarray]) -> DataFrame:
-    """The buckets, with what ``weigh`` gives per token and state for tokens and their counts."""
+def weigh_tokens(corpus: Corpus, leanings: DataFrame, n_states: int, noise: float = 0) -> DataFrame:
+    """The buckets, with the ``weight`` that ``leanings`` gives a ``term`` in a ``state``.
 
-    def weigh_bucket(bucket: pa.RecordBatch) -> Columns:
-        weights = weigh(unpack(bucket["terms"][0])["term"], _numbers(bucket["counts"], np.int64))
-        return _weighed(bucket, weights, np.zeros((weights.shape[1], 1 + weights.shape[1])))
+    Every training token also gets a random share of its unigram probability, ``noise`` on average.
+    """
+    n_buckets, total = corpus.n_buckets, corpus.smoothed_total
+    salts = np.random.default_rng(0).integers(2**64, size=n_states, dtype=np.uint64)
+
+    def address(rows: pa.RecordBatch) -> Columns:
+        return {"bucket": bucket_of(hashes_of(rows["term"]), n_buckets)}
 
-    return _map_rows(corpus.buckets, weigh_bucket, _WEIGHED_BUCKET)
+    def weigh(bucket: pa.Table, own: pa.Table) -> Columns:
+        terms, counts = unpack(bucket["terms"][0])["term"], from_parcels(bucket["counts"], np.int64)
+        weights = mix(mix(hashes_of(terms)[:, None] ^ salts)) * (2 * noise / 2**64)
+        weights *= np.where(counts > 0, counts + 1, 0)[:, None] / total
+        places = pc.index_in(own["term"], terms).to_numpy(), own["state"].to_numpy()
+        weights[places] += own["weight"].to_numpy()
+        return _weighed(bucket, weights, np.zeros((n_states, 1 + n_states)))
+
+    addressed = add_columns(leanings, address, "bucket bigint", "term")
+    return map_groups(corpus.buckets, addressed, ["bucket"], weigh, _WEIGHED_BUCKET)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The tokens as places in a list of distinct ones, their bounds, and that list."""
-    words = split_words(texts, lower=True)
-    numbers, distinct = words.numbered()
+    parts, lengths = [], []
+    for rows in in_slices([pa.record_batch({"text": texts})]):
+        words = split_words(rows["text"], lower=True)
+        parts.append(words.values.cast(pa.binary()).dictionary_encode())
+        lengths.append(np.diff(words.bounds))
+    numbered, bounds = pa.chunked_array(parts).combine_chunks(), bounds_of(np.concatenate(lengths))
     return (
-        np.insert(numbers, words.bounds[1:], len(distinct)),
-        words.bounds + np.arange(len(words.bounds)),
-        pa.concat_arrays([distinct, pa.array([END], distinct.type)]),
+        np.insert(numbered.indices.to_numpy(), bounds[1:], len(numbered.dictionary)),
+        bounds + np.arange(len(bounds)),
+        pa.concat_arrays([numbered.dictionary, pa.array([END])]),
     )
 
 
@@ -277,11 +274,11 @@ def _block(rows: pa.RecordBatch) -> Columns:
 
 def _bucket(parcels: pa.Table) -> pa.Table:
     parcels = parcels.sort_by("block")
-    asked = parcels["terms"].combine_chunks()
+    asked = pc.split_pattern(parcels["terms"].combine_chunks(), b"\n")
     terms = asked.flatten().dictionary_encode()
     places = terms.indices.to_numpy()
-    counts = np.bincount(places, _numbers(parcels["counts"], np.int64)).astype(np.int64)
-    places = _parcels(places, bounds_of(asked.value_lengths().to_numpy()))
+    counts = np.bincount(places, from_parcels(parcels["counts"], np.int64)).astype(np.int64)
+    places = to_parcels(places, bounds_of(asked.value_lengths().to_numpy()))
     return pa.table(
         {
             "bucket": parcels["bucket"][:1],
@@ -295,7 +292,7 @@ def _bucket(parcels: pa.Table) -> pa.Table:
     )
 
 
-def _weighed(bucket: pa.Table | pa.RecordBatch, weights: np.ndarray, moves: np.ndarray) -> Columns:
+def _weighed(bucket: pa.Table, weights: np.ndarray, moves: np.ndarray) -> Columns:
     return {
         **{name: bucket[name] for name in _BUCKET_COLUMNS},
         "weights": [weights.astype(np.float32).tobytes()],
@@ -307,88 +304,57 @@ def _packed(**columns: pa.Array | np.ndarray) -> list[bytes]:
     return pack(pa.record_batch(columns), 0)["payload"]
 
 
-def _parcels(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The bytes of the rows of ``values`` between every two ``bounds``."""
-    return binaries(values.ravel().view(np.uint8), bounds * values[:1].nbytes)
-
-
-def _numbers(parcels: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
-    whole = parcels.combine_chunks() if isinstance(parcels, pa.ChunkedArray) else parcels
-    return text_bytes(whole)[0].view(kind)
-
-
-def _map_rows(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str
-) -> DataFrame:
-    """What ``compute`` makes of each single row."""
-    result = arrow_schema(schema)
-
-    def compute_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                yield record_batch(compute(batch[row : row + 1]), result)
-
-    return rows.mapInArrow(compute_rows, schema)
+def _narrow_type(n_states: int) -> np.dtype:
+    return np.dtype([("largest", "f4"), ("roots", "u2", (n_states,))])
 
 
-def _stored(spark: SparkSession, make: Callable[[], DataFrame]) -> DataFrame:
-    """Store what ``make`` gives, and release the tables that it wrote on the way."""
-    folder = step_dir(spark)
-    with steps_released(spark):
-        rows = make()
-        # Rows are large, so a row group's size must be checked from its first row on.
-        small_groups = {"parquet.block.size": 8_000_000, "parquet.page.size.row.check.min": 1}
-        rows.write.options(**small_groups).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """Rows of numbers in half the bytes. Taking square roots gives small fractions finer steps."""
+    by_state = np.ascontiguousarray(values.T, np.float32)
+    narrow = np.empty(len(values), _narrow_type(len(by_state)))
+    narrow["largest"] = largest = by_state.max(axis=0, initial=np.finfo(np.float32).tiny)
+    for state, row in enumerate(by_state):
+        narrow["roots"][:, state] = np.maximum(np.rint(_WHOLE * np.sqrt(row / largest)), row > 0)
+    return narrow
 
 
-def _segmented(bounds: np.ndarray, limit: int) -> np.ndarray:
-    counts = -(-np.diff(bounds) // limit)
-    starts = np.repeat(bounds[:-1], counts) + limit * ranges(np.zeros_like(counts), counts)
-    return np.append(starts, bounds[-1])
+def _widened(parcels: pa.ChunkedArray, n_states: int) -> np.ndarray:
+    narrow = from_parcels(parcels, _narrow_type(n_states))
+    values = narrow["roots"] / np.float32(_WHOLE)
+    values *= values
+    values *= narrow["largest"][:, None]
+    return values
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:
     return counts / counts.sum(axis=-1, keepdims=True)
 
 
-def _seeded(docs: DataFrame, corpus: Corpus, n_states: int) -> Model:
-    """States that tend to last, each leaning to the words of one text, chosen by its hash."""
+def _seed_weights(docs: DataFrame, n_states: int) -> DataFrame:
+    """For each state, the shares of the tokens in one training text, chosen by its hash."""
     is_long = F.col("text").rlike(rf"\A\s*+(?:\S++\s++){{{_SEED_TOKENS - 2}}}\S")
-    ordered = docs.where("NOT held_out").orderBy(is_long.desc(), F.xxhash64("text", "doc_id"))
-    seeds = ordered.selectExpr("binary(text)").limit(n_states).collect()
-    tokens, bounds, distinct = _tokens(pa.array([seed[0] for seed in seeds], pa.large_binary()))
-    states, total = owners(bounds), corpus.smoothed_total
-    leaning = np.zeros((len(distinct) + 1, n_states))
-    np.add.at(leaning, (tokens, states), 1 / np.diff(bounds)[states])
-    salts = np.random.default_rng(0).integers(2**64, size=n_states, dtype=np.uint64)
+    keyed = docs.where("NOT held_out").select("text", F.xxhash64("text", "doc_id").alias("key"))
+    ordered = keyed.select("key", is_long.alias("is_long")).orderBy(F.desc("is_long"), "key")
+    keys = F.lit([row.key for row in ordered.limit(n_states).collect()]).cast("array<bigint>")
+    seeds = keyed.withColumn("state", F.array_position(keys, F.col("key")) - 1).where("state >= 0")
 
-    def weigh(terms: pa.Array, counts: np.ndarray) -> np.ndarray:
-        noise = mix(mix(hashes_of(terms)[:, None] ^ salts)) * (2 * _SEED_NOISE / 2**64)
-        unigram = np.where(counts > 0, counts + 1, 0) / total
-        found = pc.index_in(terms.cast(distinct.type), distinct).fill_null(len(distinct))
-        return unigram[:, None] * noise + leaning[found.to_numpy()]
+    def lean(seed: pa.RecordBatch) -> Columns:
+        tokens, _, distinct = _tokens(seed["text"])
+        state = pa.repeat(seed["state"][0], len(distinct))
+        return {"term": distinct, "state": state, "weight": np.bincount(tokens) / len(tokens)}
 
-    buckets = weigh_tokens(corpus, weigh)
-    factors = 1 / (state_totals(buckets, n_states).emission + 1 - _SEED_NOISE)
-    initial = np.full(n_states, 1 / n_states)
-    transition = _STAYING * np.eye(n_states) + (1 - _STAYING) / n_states
-    return Model(initial, transition, buckets, factors, (1 - _SEED_NOISE) * factors)
+    return map_rows(seeds.dropDuplicates(["state"]), lean, "term binary, state int, weight double")
 
 
-def _with_emissions(
-    corpus: Corpus,
-    model: Model,
-    compute: Callable[[int, pa.RecordBatch, HiddenMarkovModel, pa.Table], Columns],
-    schema: str,
+def _emission_notes(
+    corpus: Corpus, model: Model, entries_of: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> DataFrame:
-    """Call ``compute`` on each block's number and rows, the model of its symbols, and its notes."""
-    initial, transition, buckets, weight_factors, unigram_factors = model
-    total = corpus.smoothed_total
+    """Per block and bucket: ``entries`` on the block's tokens, from their counts and emissions."""
+    total, weight_factors, unigram_factors = corpus.smoothed_total, *model[-2:]
 
     def reply(bucket: pa.RecordBatch) -> Columns:
-        counts = _numbers(bucket["counts"], np.int64)
-        weights = _numbers(bucket["weights"], np.float32).reshape(len(counts), -1)
+        counts = from_parcels(bucket["counts"], np.int64)
+        weights = from_parcels(bucket["weights"], np.float32).reshape(len(counts), -1)
         emissions = weights * weight_factors + np.outer((counts + 1) / total, unigram_factors)
         data, bounds = text_bytes(bucket["places"][0].values)
         places, bounds = data.view(np.int32), bounds // 4
@@ -396,26 +362,21 @@ def _with_emissions(
             "block": bucket["blocks"][0].values,
             "bucket": pa.repeat(bucket["bucket"][0], len(bounds) - 1),
             "n_entries": np.diff(bounds),
-            "counts": _parcels(counts[places], bounds),
-            "emissions": _parcels(emissions.astype(np.float32).take(places, axis=0), bounds),
+            "entries": to_parcels(entries_of(counts, emissions).take(places), bounds),
         }
 
-    def compute_block(block: int, rows: pa.RecordBatch, notes: pa.Table) -> Columns:
-        notes = notes.sort_by("bucket")
-        emission = _numbers(notes["emissions"], np.float32).reshape(-1, len(initial)).T.copy()
-        return compute(block, rows, HiddenMarkovModel(initial, transition, emission), notes)
-
-    notes = "block bigint, bucket bigint, n_entries bigint, counts binary, emissions binary"
-    return revisit(corpus.blocks, _map_rows(buckets, reply, notes), compute_block, schema)
+    notes = "block bigint, bucket bigint, n_entries bigint, entries binary"
+    return map_rows(model.buckets.drop("totals"), reply, notes)
 
 
-def _scores(corpus: Corpus, model: Model, given: str) -> DataFrame:
-    total, train_tokens = corpus.smoothed_total, corpus.n_tokens
+def _scores(corpus: Corpus, model: Model, segment_tokens: int, given: str) -> DataFrame:
+    total, train_tokens, chain = corpus.smoothed_total, corpus.n_tokens, model[:2]
+    entry = np.dtype([("count", "i8"), ("emissions", "f4", model.initial.shape)])
 
-    def score(_: int, rows: pa.RecordBatch, own: HiddenMarkovModel, notes: pa.Table) -> Columns:
-        own = own._replace(emission=own.emission.astype(np.float64))
-        symbols, bounds = flattened(rows["symbols"])
-        counts = _numbers(notes["counts"], np.int64)
+    def score(_: int, rows: pa.RecordBatch, notes: pa.Table) -> Columns:
+        entries = from_parcels(notes.sort_by("bucket")["entries"], entry)
+        own = HiddenMarkovModel(*chain, entries["emissions"].astype(np.float64).T)
+        (symbols, bounds), counts = flattened(rows["symbols"]), entries["count"]
         return {
             "doc_id": rows["doc_id"],
             "held_out": rows["held_out"],
@@ -423,9 +384,10 @@ def _scores(corpus: Corpus, model: Model, given: str) -> DataFrame:
             "n_known": sums((counts > 0)[symbols], bounds),
             "train_tokens": np.full(len(rows), train_tokens),
             "unigram_score": sums(np.log10((counts + 1) / total)[symbols], bounds),
-            "score": own.log10_likelihoods(symbols, bounds),
+            "score": own.log10_likelihoods(symbols, bounds, segment_tokens),
         }
 
+    notes = _emission_notes(corpus, model, lambda *columns: np.rec.fromarrays(columns, entry))
     counted = "n_tokens bigint, n_known bigint, train_tokens bigint"
     schema = f"{given}, {counted}, unigram_score double, score double"
-    return _with_emissions(corpus, model, score, schema)
+    return revisit(corpus.blocks, notes, score, schema)

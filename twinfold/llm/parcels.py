@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from twinfold.llm.texts import Columns, arrow_schema, binaries, in_slices, record_batch, text_bytes
-from twinfold.session import step_dir
+from twinfold.session import materialize, step_dir
 
 # Rows are large, so a row group's size must be checked from its first row on.
 _SMALL_GROUPS = {"parquet.block.size": 8_000_000, "parquet.page.size.row.check.min": 1}
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -86,3 +87,17 @@ def store_large_rows(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dic
     folder = step_dir(spark)
     rows.observe(observation, *named).write.options(**_SMALL_GROUPS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder), observation.get
+
+
+def store_partitioned(rows: DataFrame, key: str) -> DataFrame:
+    """A checkpoint that later joins on ``key`` read in place, without a shuffle or a sort.
+
+    Only one that is made without adaptive execution remembers how it is partitioned.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(_ADAPTIVE)
+    conf.set(_ADAPTIVE, "false")
+    try:
+        return materialize(rows.repartition(key).sortWithinPartitions(key))
+    finally:
+        conf.set(_ADAPTIVE, before)
