@@ -7,9 +7,17 @@ import pytest
 
 from tests.helpers import bag
 from tests.llm import brute_force
-from tests.llm.corpus import CLASHING, DOCUMENTS, frame, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import (
+    CLASHING,
+    DOCUMENTS,
+    frame,
+    huge_text,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+)
 from twinfold.llm import robust_covariance
-from twinfold.llm.quality import QualityRules, judge_quality, keep_good_documents
+from twinfold.llm.quality import judge_quality, keep_good_documents
 from twinfold.llm.robust_covariance import (
     chi_square_quantile,
     chi_square_share,
@@ -17,7 +25,7 @@ from twinfold.llm.robust_covariance import (
 )
 
 
-def exact_distances(points, resolution, support=0.75):
+def exact_fit(points, resolution, support=0.75):
     """Concentration steps on sorted points, from the half that is nearest to the median."""
     distances = np.abs(points - np.median(points, axis=0)).sum(axis=1)
     for _ in range(50):
@@ -25,6 +33,17 @@ def exact_distances(points, resolution, support=0.75):
         covariance = np.cov(core.T, bias=True) + resolution**2 * np.eye(2)
         centred = points - core.mean(axis=0)
         distances = np.sum(centred @ np.linalg.inv(covariance) * centred, axis=1)
+    return core.mean(axis=0), covariance
+
+
+def exact_distances(points, resolution, pool=None, prior_points=0, support=0.75):
+    mean, covariance = exact_fit(points, resolution)
+    if prior_points:
+        share, (pool_mean, pool_covariance) = len(points) / (len(points) + prior_points), pool
+        between = share * np.outer(mean - pool_mean, mean - pool_mean)
+        covariance = share * covariance + (1 - share) * (pool_covariance + between)
+        mean = share * mean + (1 - share) * pool_mean
+    distances = np.sum((points - mean) @ np.linalg.inv(covariance) * (points - mean), axis=1)
     return distances * chi_square_share(chi_square_quantile(support, 2), 4) / support
 
 
@@ -42,7 +61,8 @@ def test_a_fifth_of_outliers_does_not_mask_itself(spark, monkeypatch, max_broadc
     groups = {1: first, 2: first[:, ::-1] * [3, -1] + 50}
     rows = [(n, g, point) for g in groups for n, point in enumerate(groups[g].tolist())]
     points = frame(spark, [*rows, (0, 3, None)], "n int, group bigint, point array<double>")
-    found = with_robust_distances(points, [0.01, 0.01]).orderBy("group", "n").collect()
+    found = with_robust_distances(points, [0.01, 0.01], prior_points=0)
+    found = found.orderBy("group", "n").collect()
     assert found.pop().distance is None
     for group, members in groups.items():
         distances = np.array([row.distance for row in found if row.group == group])
@@ -50,6 +70,28 @@ def test_a_fifth_of_outliers_does_not_mask_itself(spark, monkeypatch, max_broadc
         assert distances[400:].min() > chi_square_quantile(0.9999, 2) > distances[:400].max()
 
 
+def test_small_groups_lean_on_the_pool_by_their_size(spark):
+    draw = np.random.default_rng(1).normal
+    groups = {1: draw(0, 1, (2000, 2)), 2: np.full((20, 2), 9.0), 3: np.array([[9.0, 9.0]])}
+    rows = [(n, g, point) for g in groups for n, point in enumerate(groups[g].tolist())]
+    points = frame(spark, rows, "n int, group bigint, point array<double>")
+    found = with_robust_distances(points, [0.1, 0.1]).orderBy("group", "n").collect()
+    pool = exact_fit(np.vstack(list(groups.values())), 0.1)
+    expected = np.concatenate([exact_distances(own, 0.1, pool, 100) for own in groups.values()])
+    assert [row.distance for row in found] == pytest.approx(expected, rel=0.1, abs=0.1)
+
+
+def test_sources_of_any_size_keep_what_is_usual_in_them(spark):
+    # Made-up markup, which is junk in the source of prose and in a source of one text.
+    rows = [(n, prose(n, 60 + n % 90), "en", "prose", 0) for n in range(1200)]
+    for source, size in {"a": 99, "b": 100, "few": 5, "lone": 1, "prose": 2}.items():
+        markup = (prose(f"{source} {n}", 70).replace(" ", "</b> <b>") for n in range(size))
+        rows += [(-1, text, "en", source, 0) for text in markup]
+    rows += [(-2, rows[-1][1], "en", "equal", 0)] * 3 + [(-3, huge_text(), "en", "books", 0)]
+    kept = keep_good_documents(frame(spark, rows, DOCUMENTS)).groupBy("source").count()
+    assert dict(kept.collect()) == dict(prose=1200, a=99, b=100, few=5, equal=3, books=1)
+
+
 def test_statistics_equal_brute_force(spark):
     by_hand = (1, "a b c a b c d\n\n#1 <é>\n \n#1 <é>")
     rows = [by_hand, (2, "a"), (3, "a b"), (4, "a a a a"), *odd_rows()]
@@ -75,7 +117,7 @@ def test_what_is_junk_in_one_source_is_usual_in_another(spark):
     good += [(None, prose("lone", 80), None, None, None)] * 2
     junk = [(0, table(99), "en", "blogs", 0), (None, prose(7, 80).upper(), "xx", None, 0)]
     docs = with_clashing_columns(frame(spark, good + junk, DOCUMENTS))
-    kept = keep_good_documents(docs, QualityRules(min_population=10))
+    kept = keep_good_documents(docs)
     assert bag(kept) == bag((*row, *CLASHING) for row in good)
 
 

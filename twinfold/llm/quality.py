@@ -36,7 +36,8 @@ class QualityRules:
     """Hard limits, the columns that define a population, and how strict the outlier test is.
 
     ``support`` is the share of a population taken to be sound, and ``confidence`` the share of a
-    normal one that would be kept. Populations under ``min_population`` are judged by the corpus.
+    normal one that would be kept. Each population's fit is mixed with ``prior_texts`` from that of
+    the whole corpus: a lone odd text is rejected, but a handful of its kind set their own measure.
     """
 
     min_words: int = 50
@@ -44,7 +45,7 @@ class QualityRules:
     by: Sequence[str] = ("lang", "source")
     support: float = 0.75
     confidence: float = 0.9999
-    min_population: int = 100
+    prior_texts: int = 100
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -56,8 +57,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     no distance, and does not shape the estimates.
 
     A null text is empty. A null language or source is a value like any other. Repeated rows each
-    count and get the same verdict, and a population of equal texts is kept whole. Other columns are
-    ignored.
+    count and get the same verdict, so a population of three or more equal texts is kept whole.
+    Other columns are ignored, and an empty table stays empty. A very long text is one row in the
+    JVM, whose runs of words are sorted at some hundred bytes of memory per word.
     """
     statistics = _with_statistics(
         docs.select(
@@ -75,7 +77,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     )
     with shuffles_released(docs.sparkSession):
         measured = with_robust_distances(
-            points, list(FEATURES.values()), rules.support, rules.min_population
+            points, list(FEATURES.values()), rules.support, rules.prior_texts
         )
     is_usual = F.col("distance") <= chi_square_quantile(rules.confidence, len(FEATURES))
     return measured.drop("group", "point").withColumn("kept", ~F.col("base_failed") & is_usual)

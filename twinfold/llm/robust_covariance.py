@@ -48,13 +48,15 @@ def chi_square_quantile(share: float, degrees: int) -> float:
 
 
 def with_robust_distances(
-    points: DataFrame, resolutions: Sequence[float], support: float = 0.75, min_points: int = 100
+    points: DataFrame, resolutions: Sequence[float], support: float = 0.75, prior_points: int = 100
 ) -> DataFrame:
     """Add the squared Mahalanobis ``distance`` of each ``point`` from the core of its ``group``.
 
     ``group`` is a hash, and ``point`` an array of doubles; a null one has no distance. ``points``
     are read once per step. The core is the ``support`` share of a group with the smallest
-    determinant. A group under ``min_points`` is measured against the core of all points.
+    determinant. Every group is fitted, and its fit is then mixed with ``prior_points`` from the
+    core of all points. So a lone point is measured much as that core would, and the more points a
+    group has, the more it sets its own measure.
 
     ``resolutions`` are the smallest spreads that matter. Their squares are added to the variances,
     which keeps the fit regular when most points agree in a coordinate.
@@ -64,7 +66,7 @@ def with_robust_distances(
     members = points.where("point IS NOT NULL").selectExpr(
         f"explode(array(group, {_POOL})) AS scope", *coordinates
     )
-    fits, n_fits = materialize_counted(_starts(members, resolutions, min_points), as_table=True)
+    fits, n_fits = materialize_counted(_starts(members, resolutions), as_table=True)
 
     def with_fits(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         if n_fits <= MAX_BROADCAST_FITS:
@@ -89,12 +91,11 @@ def with_robust_distances(
         .agg(F.min_by(F.struct(*fits.columns), F.struct("log_determinant", "start")).alias("fit"))
         .select("fit.*")
     )
-    fitted = best.selectExpr("scope", "true AS has_own_fit")
-    scoped = with_fits(points.selectExpr("*", "group AS scope", *coordinates), fitted, "left")
-    scoped = scoped.withColumn("scope", F.expr(f"if(has_own_fit, scope, {_POOL})"))
+    shrunk = _factored(_mixed_with_pool(best, size, prior_points), [0.0] * size)
+    scoped = points.selectExpr("*", "group AS scope", *coordinates)
     # The core of a normal distribution is narrower than the whole by this factor.
     narrowing = chi_square_share(chi_square_quantile(support, size), size + 2) / support
-    measured = _measured(with_fits(scoped, best, "left"), size)
+    measured = _measured(with_fits(scoped, shrunk, "left"), size)
     return measured.select(*points.columns, (F.col("distance") * narrowing).alias("distance"))
 
 
@@ -102,34 +103,49 @@ def _pairs(size: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(size) for j in range(i + 1)]
 
 
-def _starts(members: DataFrame, resolutions: Sequence[float], min_points: int) -> DataFrame:
+def _starts(members: DataFrame, resolutions: Sequence[float]) -> DataFrame:
     """Per scope the classical fit, and a diagonal one from medians and interquartile ranges."""
     axes, pairs = range(len(resolutions)), _pairs(len(resolutions))
     summaries = members.groupBy("scope").agg(
-        F.expr("count(*) AS n_points"),
         *(F.expr(f"avg(x{i}) AS average{i}") for i in axes),
         *(F.expr(f"percentile_approx(x{i}, array(0.25, 0.5, 0.75), 1000) AS q{i}") for i in axes),
         *(F.expr(f"covar_pop(x{i}, x{j}) AS classical{i}_{j}") for i, j in pairs),
     )
     deviations = {i: f"(q{i}[2] - q{i}[0]) / {_NORMAL_INTERQUARTILE_RANGE}D" for i in axes}
     spreads = {(i, i): f"pow({deviation}, 2)" for i, deviation in deviations.items()}
-    starts = (
-        summaries.where(f"n_points >= {min_points} OR scope = {_POOL}")
-        .withColumn("start", F.expr("explode(array(0, 1))"))
-        .selectExpr(
-            "scope",
-            "start",
-            "double(NULL) AS before",
-            *(f"if(start = 0, average{i}, q{i}[1]) AS mean{i}" for i in axes),
-            *(
-                f"if(start = 0, classical{i}_{j}, {spreads.get((i, j), 0)}) AS cov{i}_{j}"
-                for i, j in pairs
-            ),
-        )
+    starts = summaries.withColumn("start", F.expr("explode(array(0, 1))")).selectExpr(
+        "scope",
+        "start",
+        "double(NULL) AS before",
+        *(f"if(start = 0, average{i}, q{i}[1]) AS mean{i}" for i in axes),
+        *(
+            f"if(start = 0, classical{i}_{j}, {spreads.get((i, j), 0)}) AS cov{i}_{j}"
+            for i, j in pairs
+        ),
     )
     return _factored(starts, resolutions)
 
 
+def _mixed_with_pool(fits: DataFrame, size: int, prior_points: int) -> DataFrame:
+    """Mean and covariance of each scope's core together with ``prior_points`` from the pool's."""
+    pool = fits.where(f"scope = {_POOL}").select(F.struct("*")).scalar()
+
+    def covariance(i: int, j: int) -> str:
+        own, pooled = (
+            " + ".join(f"{fit}l{i}_{k} * {fit}l{j}_{k}" for k in range(j + 1))
+            for fit in ("", "pool.")
+        )
+        between = f"(mean{i} - pool.mean{i}) * (mean{j} - pool.mean{j})"
+        return f"share * ({own}) + (1 - share) * ({pooled} + share * {between}) AS cov{i}_{j}"
+
+    share = F.expr(f"n_points / (n_points + {prior_points})")
+    return fits.withColumns({"pool": pool, "share": share}).selectExpr(
+        "scope",
+        *(covariance(i, j) for i, j in _pairs(size)),
+        *(f"share * mean{i} + (1 - share) * pool.mean{i} AS mean{i}" for i in range(size)),
+    )
+
+
 def _factored(fits: DataFrame, resolutions: Sequence[float]) -> DataFrame:
     """Replace the covariances by their Cholesky factor, and add the log of their determinant."""
     pairs, entries = _pairs(len(resolutions)), []
@@ -170,6 +186,7 @@ def _concentrate(measured: DataFrame, size: int, support: float) -> DataFrame:
         .groupBy("scope", "start")
         .agg(
             F.expr("max(before) AS before"),
+            F.expr("sum(n) AS n_points"),
             *(F.expr(f"sum(part * {name}) / sum(part * n) AS {name}") for name in moments),
         )
     )
@@ -177,6 +194,7 @@ def _concentrate(measured: DataFrame, size: int, support: float) -> DataFrame:
         "scope",
         "start",
         "before",
+        "n_points",
         *(f"sum{i} AS mean{i}" for i in range(size)),
         *(f"sum{i}_{j} - sum{i} * sum{j} AS cov{i}_{j}" for i, j in _pairs(size)),
     )
