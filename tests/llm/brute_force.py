@@ -6,9 +6,11 @@ import hashlib
 import math
 import re
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 from tests.helpers import components
+from twinfold.llm.identifiers import find_identifiers
 
 
 def lowered(text):
@@ -203,3 +205,60 @@ def collocations(rows, min_count=30, limit=2000):
     return [
         (lang, rank, *row) for lang in scored for rank, row in enumerate(scored[lang][:limit], 1)
     ]
+
+
+def disclosures(rows, limit):
+    """doc_id and all spans of personal data, from the disclosure of every entity by every term."""
+    described = []
+    for _, text in rows:
+        found = plain_words(text)
+        terms = {*found, *(f"{word[:3]}*" for word in found)}
+        described.append((text, terms, {entity for _, entity in find_identifiers(text)}))
+    frequency, n = Counter(term for _, terms, _ in described for term in terms), len(rows)
+    results = []
+    for (doc_id, text), (_, terms, entities) in zip(rows, described):
+        certain, if_near, spans = set(), set(), identifiers(text)
+        for entity in entities:
+            circle = [other for other in described if entity in other[2]]
+            for term in terms if len(circle) < n else ():
+                both = [other[0] for other in circle if term in other[1]]
+                prior = 0 if len(set(both)) > 1 else 0.5
+                lift = (n / len(circle) * len(both) + prior) / (frequency[term] + prior)
+                if math.log(lift) / math.log(n / len(circle)) >= limit:
+                    (if_near if prior else certain).add(term)
+        matches = re.finditer(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text))
+        free = [m for m in matches if not any(m.start() < b and a < m.end() for _, a, b in spans)]
+        places = [sum(match.start() < start for match in free) for _, start, _ in spans]
+        near = {match[0] for at in places for match in free[max(at - 10, 0) : at + 10]}
+        hidden, telling = certain | if_near & near, certain | if_near
+        added = [
+            ("removed" if len(m[0]) <= 3 or f"{m[0][:3]}*" in telling else "generalised", *m.span())
+            for m in free
+            if m[0] in hidden
+        ]
+        results.append((doc_id, spans + sorted(added)))
+    return results
+
+
+def best_pieces(texts, model):
+    """Each text's ids by the textbook Viterbi recursion; of equals, the longer last piece wins."""
+    named, raw = enumerate(model.surfaces.to_pylist()), model.byte_ids.tolist()
+    ids = {piece.decode(): n for n, piece in named if n > max(raw)}
+
+    @cache
+    def path_of(word):
+        if not word:
+            return 0.0, []
+        ways = [
+            (path_of(word[:cut])[0] + model.scores[ids[word[cut:]]], cut, [ids[word[cut:]]])
+            for cut in range(len(word))
+            if word[cut:] in ids
+        ]
+        if word[-1] not in ids:
+            spelled = [raw[byte] for byte in word[-1].encode()]
+            ways.append((path_of(word[:-1])[0] + model.unknown_score, len(word) - 1, spelled))
+        score, cut, last = max(ways, key=lambda way: (round(way[0], 9), -way[1]))
+        return score, path_of(word[:cut])[1] + last
+
+    split = (re.findall(" +[^ ]*", f" {text}") if text else [] for text in texts)
+    return [[piece for word in found for piece in path_of(word)[1]] for found in split]

@@ -15,8 +15,12 @@ IP = regex.compile(r"[0-9]++(*SKIP)\.[0-9]++\.[0-9]++\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# Every identifier has one of these characters.
-TELLTALE = "[0-9@]"
+# A Java pattern that every text with an identifier matches: the heart of an address, of a phone
+# number, of an IPv4 address or of a card number. It is tried only at a digit or an at sign.
+TELLTALE = (
+    r"[0-9@](?:(?<=[A-Za-z0-9._%+-]@)[A-Za-z0-9-]++\.|(?<=\+[0-9])"
+    r"|(?:\.[0-9]++){3}|(?:[ -]?[0-9]){15})"
+)
 
 
 class Span(NamedTuple):

@@ -5,13 +5,17 @@ corpus is a protected entity c, and a term t discloses the share PMI(c; t) / IC(
 term says about the entity, against all there is to know. The share is 1 if the term occurs only
 beside the entity. Both are estimated from the documents that they occur in (Sánchez and Batet,
 "C-sanitized: a privacy model for document redaction and sanitization", JASIST 2016).
+
+The texts that have an entity are its circle. A directory or a digest lies in very many circles, so
+each circle is cut in two parts: these hubs, and its other texts. Terms are counted once per
+distinct part, and never once per entity of a hub.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +34,14 @@ from twinfold.llm.texts import (
 )
 from twinfold.llm.vocabulary import count_terms
 from twinfold.operators.skew import look_up
-from twinfold.session import materialize, shuffles_released
+from twinfold.session import materialize, materialize_counted, shuffles_released, steps_released
 
 GENERAL_LETTERS = 3
 GENERALISED, REMOVED = "generalised", "removed"
 
+# A text in more circles than this is a hub. That shapes the work, and changes no result.
+HUB_CIRCLES = 8
+
 _PRIOR_DOCUMENTS = 0.5
 _WORD = re.compile(f"[^{re.escape(NON_ALPHANUMERIC.decode())}]+")
 _SPANS = "spans array<struct<kind: string, start: bigint, end: bigint>>"
@@ -55,21 +62,23 @@ def sanitise(
     Spans have a ``kind``, ``start`` and exclusive ``end`` in code points, and are ordered by kind,
     then start. Where spans overlap, the first masks them all. A null text has none and stays null.
     Bytes that are not UTF-8 become U+FFFD. Repeated rows count as documents but not as support.
-    Other columns are kept unless they have an added name.
+    Other columns are kept unless they have an added name, and an empty table stays empty. A very
+    long text is held whole by one task, at some tens of bytes of memory per byte.
     """
+    spark = docs.sparkSession
     wrapped = docs.drop("spans", "sanitised").select(F.struct("*").alias("row"))
-    wrapped = wrapped.withColumn("text", _text())
-    searched = add_columns(wrapped, _identifiers, f"{_SPANS}, entities array<string>", "text")
-    with shuffles_released(docs.sparkSession):
-        mentions = materialize(
-            searched.where("size(spans) > 0").selectExpr(
-                "row",
-                "spans",
-                "xxhash64(text) AS text_key",
-                "transform(entities, entity -> xxhash64(entity)) AS entities",
-            )
+    wrapped, is_suspect = wrapped.withColumn("text", _text()), F.col("text").rlike(TELLTALE)
+    with shuffles_released(spark):
+        found = f"{_SPANS}, entities array<string>"
+        mentions = add_columns(wrapped.where(is_suspect), _identifiers, found, "text").selectExpr(
+            "row",
+            "spans",
+            "xxhash64(text) AS text_key",
+            "transform(entities, entity -> xxhash64(entity)) AS entities",
         )
-        risky = materialize(_risky_terms(wrapped, mentions, max_disclosure, min_support))
+        mentions = materialize(mentions, as_table=True)
+        with steps_released(spark):
+            risky = materialize(_risky_terms(wrapped, mentions, max_disclosure, min_support))
     rewritten = add_columns(
         look_up(mentions, risky, ["text_key"]).withColumn("text", _text()),
         partial(_rewrite, near_words),
@@ -79,9 +88,8 @@ def sanitise(
         "risky",
         "risky_if_near",
     )
-    untouched = searched.where("size(spans) = 0").withColumn("sanitised", F.col("text"))
-    columns = "row.*", "spans", "sanitised"
-    return untouched.select(*columns).union(rewritten.select(*columns))
+    untouched = wrapped.where(~is_suspect.eqNullSafe(True)).select("row.*", F.array(), "text")
+    return rewritten.select("row.*", "spans", "sanitised").union(untouched)
 
 
 def _text() -> Column:
@@ -95,56 +103,110 @@ def _risky_terms(
 
     They are ``risky`` if ``min_support`` texts show it, and otherwise ``risky_if_near``.
     """
-    members = materialize(_circles(mentions))
+    n_docs = docs.count()
+    rarity = f"({n_docs}D / n_with_entity)"
+
+    def discloses(prior: float, n_with_both: str = "n_with_both") -> str:
+        lift = f"({rarity} * {n_with_both} + {prior}D) / (count + {prior}D)"
+        return f"try_divide(ln({lift}), ln({rarity})) >= {max_disclosure}D"
+
+    circles, members = _circles(mentions, n_docs)
+    # A term discloses most if it is in every text of the commonest entity. Most fail even then.
+    widest = members.groupBy("text_key", "n_copies").agg(
+        F.max("n_with_entity").alias("n_with_entity"), F.collect_set("part").alias("parts")
+    )
     texts = mentions.select("text_key", _text().alias("text")).dropDuplicates(["text_key"])
-    terms = add_columns(texts, _term_lists, "terms array<string>", "text").drop("text")
-    meetings = materialize(members.join(terms, "text_key")).selectExpr(
-        "* EXCEPT (terms)", "explode(terms) AS term"
+    terms = add_columns(texts.join(widest, "text_key"), _term_lists, "terms array<string>", "text")
+    terms = materialize(terms.drop("text"), as_table=True)
+    held = terms.selectExpr("* EXCEPT (terms, parts)", "explode(terms) AS term")
+    held = look_up(held, count_terms(docs, _document_frequencies), ["term"], "inner")
+    held = held.where(f"count <= {n_docs}D / pow({rarity}, {max_disclosure}D) * (1 + 1e-9)")
+    held = materialize(
+        held.join(terms.select("text_key", "parts"), "text_key").selectExpr(
+            "text_key", "n_copies", "term", "count", "explode(parts) AS part"
+        ),
+        as_table=True,
     )
-    n_docs = f"{docs.count()}D"
-    information = f"ln({n_docs} / n_with_entity)"
-    prior = f"if(supported, 0, {_PRIOR_DOCUMENTS}D)"
-    lift = f"({n_docs} * n_with_both / n_with_entity + {prior}) / (count + {prior})"
-    together = meetings.groupBy("circle", "n_with_entity", "term").agg(
-        F.expr(f"count(*) >= {min_support} AS supported"), F.expr("sum(n_copies) AS n_with_both")
+    counts = held.groupBy("part", "term", "count").agg(
+        F.expr("count(*) AS n_texts"), F.expr("sum(n_copies) AS n_with_both")
     )
-    frequencies = count_terms(docs, _document_frequencies)
-    disclosing = materialize(
-        look_up(materialize(together, as_table=True), frequencies, ["term"], "inner")
-        .where(F.try_divide(F.ln(F.expr(lift)), F.expr(information)) >= max_disclosure)
-        .select("circle", "term", "supported"),
-        as_table=True,
+    verdicts = (
+        _counts_per_circle(materialize(counts, as_table=True), circles)
+        .where(discloses(0))
+        .groupBy("part", "term")
+        .agg(
+            F.expr(f"any(n_texts >= {min_support}) AS supported"),
+            F.expr(f"any({discloses(_PRIOR_DOCUMENTS)}) AS if_near"),
+        )
+        .where("supported OR if_near")
     )
-    found = look_up(meetings, disclosing, ["circle", "term"], "inner")
+    found = look_up(held, materialize(verdicts, as_table=True), ["part", "term"], "inner")
     return found.groupBy("text_key").agg(
         F.expr("collect_set(term) FILTER (WHERE supported) AS risky"),
         F.expr("collect_set(term) FILTER (WHERE NOT supported) AS risky_if_near"),
     )
 
 
-def _circles(mentions: DataFrame) -> DataFrame:
-    """Which texts make up which ``circle``: the set of texts that has some entity.
+def _circles(mentions: DataFrame, n_docs: int) -> tuple[DataFrame, DataFrame]:
+    """Each distinct circle with its parts ``hubs`` and ``others``; and each ``part``'s texts.
 
-    Entities with the same circle, such as those of a much-copied address list, are counted as one.
+    A set of texts is named by the XOR of their keys. An entity in all documents has no information
+    to disclose.
     """
     links = materialize(
         mentions.selectExpr("text_key", "explode(entities) AS entity")
         .groupBy("text_key", "entity")
         .agg(F.expr("count(*) AS n_copies"))
     )
-    circles = links.groupBy("entity").agg(
+    named = links.groupBy("entity").agg(
         F.expr("bit_xor(text_key) AS circle"), F.expr("sum(n_copies) AS n_with_entity")
     )
-    return look_up(links, circles, ["entity"], "inner").drop("entity").distinct()
+    members = look_up(links, named.where(f"n_with_entity < {n_docs}"), ["entity"], "inner")
+    members, n_members = materialize_counted(members.drop("entity").distinct())
+    roles = members.groupBy("text_key").agg(F.expr(f"count(*) > {HUB_CIRCLES} AS is_hub"))
+    members = materialize(look_up(members, roles, ["text_key"], counted=n_members))
+    circles = materialize(
+        members.groupBy("circle", "n_with_entity").agg(
+            F.expr("bit_xor(text_key) FILTER (WHERE is_hub) AS hubs"),
+            F.expr("bit_xor(text_key) FILTER (WHERE NOT is_hub) AS others"),
+        )
+    )
+    parted = look_up(members, circles.drop("n_with_entity"), ["circle"], counted=n_members)
+    return circles, parted.withColumn("part", F.expr("if(is_hub, hubs, others)"))
+
+
+def _counts_per_circle(counts: DataFrame, circles: DataFrame) -> DataFrame:
+    """From the counts per ``part``, those of the circles in which a term of it may disclose most.
+
+    A term that both parts of a circle have gets their sum. The count of one part alone is never too
+    high, and for the hubs it is the same in all their circles. How frequent a term may be and still
+    disclose is convex in the log of the entity's rarity, so their extreme entities stand for all.
+    """
+    of_others = counts.join(circles.withColumnRenamed("others", "part"), "part")
+    extremes = circles.groupBy(F.col("hubs").alias("part")).agg(
+        F.expr("array(min(n_with_entity), max(n_with_entity)) AS extremes")
+    )
+    of_hubs = counts.join(extremes, "part")
+    beside = of_hubs.selectExpr("part AS hubs", "term", "struct(n_texts, n_with_both) AS more")
+    together = look_up(of_others.where("hubs IS NOT NULL"), beside, ["hubs", "term"], "inner")
+    together = together.withColumns(
+        {name: F.expr(f"{name} + more.{name}") for name in ("n_texts", "n_with_both")}
+    )
+    cases = (
+        of_others,
+        together.withColumn("part", F.expr("explode(array(part, hubs))")),
+        of_hubs.withColumn("n_with_entity", F.explode("extremes")),
+    )
+    columns = [*counts.columns, "n_with_entity"]
+    return reduce(DataFrame.union, (case.select(*columns) for case in cases))
 
 
 def _identifiers(rows: pa.RecordBatch) -> Columns:
-    spans, entities = [[] for _ in range(len(rows))], [set() for _ in range(len(rows))]
-    for row in pc.indices_nonzero(pc.match_substring_regex(rows["text"], TELLTALE)).to_pylist():
-        for span, entity in find_identifiers(rows["text"][row].as_py()):
-            spans[row].append(span)
-            entities[row].add(entity)
-    return {"spans": spans, "entities": list(map(sorted, entities))}
+    found = [list(find_identifiers(text)) for text in rows["text"].to_pylist()]
+    return {
+        "spans": [[span for span, _ in own] for own in found],
+        "entities": [sorted({entity for _, entity in own}) for own in found],
+    }
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
