@@ -1,13 +1,14 @@
 """Toxicity by compression distance.
 
-One zstandard dictionary is trained on toxic text and one on ordinary text. A window that the toxic
-one compresses better, by a calibrated number of bytes, is a hit, and a logistic curve turns a
-text's hits into a probability (after Frank, Chui and Witten, "Text categorization using compression
-models", DCC 2000).
-
-Toxic text is mostly ordinary words, and chance matches among those would drown the few bytes that
-an insult saves. So texts are compressed as fixed-width codes of their stems and words, which match
-whole or not at all, and each dictionary is trained on the codes that are typical of its class.
+Zstandard trains one dictionary on the windows of toxic texts and one on those of ordinary texts. A
+window is compressed with the ordinary dictionary, and again with the toxic one before it. If that
+saves a calibrated number of bytes the window is a hit, and a logistic curve turns a text's hits
+into a probability (after Frank, Chui and Witten, "Text categorization using compression models",
+DCC 2000).
+
+Toxic text is mostly ordinary words. Keeping the ordinary dictionary in both compressions lets those
+cancel, and writing each word as its hash lets it match whole or not at all. Otherwise chance
+matches would drown the few bytes that an insult saves.
 """
 
 from __future__ import annotations
@@ -18,39 +19,32 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinfold.llm.arrays import bounds_of, flattened, lists, mix, ranges, sums
-from twinfold.llm.texts import (
-    NON_ALPHANUMERIC,
-    Columns,
-    Words,
-    add_columns,
-    distinct_per_text,
-    hashes_of,
-    shingle_hashes,
-    split_words,
-)
-from twinfold.session import materialize, materialize_observed
+from twinfold.llm.arrays import bounds_of, flattened, lists, ranges, sums
+from twinfold.llm.texts import NON_ALPHANUMERIC, Columns, add_columns, shingle_hashes, split_words
+from twinfold.session import materialize, materialize_observed, run_concurrently
 
 WINDOW_WORDS = 16
-STEM_BYTES = 5
-GAINS = range(1, 13)
+# The thresholds to choose from, up to the bytes that one matched word is sure to save.
+GAINS = range(1, 5)
 
-_MIN_LIFT = 10
-_MIN_G_STATISTIC = 16
 # Zeros after each window always compress, so zstandard never falls back to a stored block.
 _PADDING_WORDS = 2
+_WINDOW_BYTES = 8 * (WINDOW_WORDS + _PADDING_WORDS)
+# The trainer refuses a handful of windows, so it always gets these blank ones too.
+_BLANK_WINDOWS = [bytes(_WINDOW_BYTES)] * 8
+# A toxic dictionary any larger than this for its input would learn single texts by heart.
+_SMALLEST_DICTIONARY, _TOXIC_BYTES_PER_WINDOW = 256, 4
 _PRIOR_WINDOWS = 4
 _RIDGE = 0.01
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two dictionaries, the bytes gained that make a window a hit, and the curve's weights."""
+    """The ordinary and the toxic dictionary, the gain that makes a hit, and the curve's weights."""
 
     dictionaries: tuple[bytes, bytes]
     min_gain: int
@@ -61,15 +55,16 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     rows_per_class: int = 8000,
-    codes_per_class: int = 200_000,
-    dictionary_bytes: int = 32_768,
+    dictionary_bytes: tuple[int, int] = (524_288, 65_536),
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` as 0 or 1), of at most ``rows_per_class`` ids.
 
     The ids are chosen by hash. Texts with the same smallest shingle hash, as copies have, count
-    once. Two thirds of the rest train the dictionaries, on up to ``codes_per_class`` occurrences of
-    typical codes, and one third calibrates. Scores keep the odds of the classes among all labels,
-    however the sample thins them.
+    once. All distinct windows of the rest train the dictionaries, each in one task. Threshold and
+    curve come from a third of these texts, under dictionaries trained on the others. Of the two
+    ``dictionary_bytes`` the ordinary is the larger, so that it holds the harmless words of the
+    toxic dictionary. Scores keep the odds of the classes among all labels, however the sample thins
+    them.
 
     Null ids and labels teach nothing. An id with both labels is toxic, and an id with several rows
     gives its greatest text. If a class is missing, all texts get one score, which is 0.5 without
@@ -80,30 +75,23 @@ def train_toxicity(
         toxic=F.expr("count_if(toxic)"),
         ordinary=F.expr("count_if(NOT toxic)"),
     )
-    sample, found = materialize_observed(
-        _labelled_sample(docs, classes, rows_per_class),
-        as_table=True,
-        n_toxic=F.expr("count_if(toxic AND NOT calibrates)"),
-        n_ordinary=F.expr("count_if(NOT toxic AND NOT calibrates)"),
-    )
-    codes = sample.where("NOT calibrates").selectExpr("sketch", "toxic", "explode(codes) AS code")
-    typical = materialize(_typical_codes(codes, found["n_toxic"], found["n_ordinary"]))
-    occurrences = codes.join(typical, ["code", "toxic"])
-    ordinary, toxic = (
-        _train_dictionary(occurrences.where(side), codes_per_class, dictionary_bytes)
-        for side in ("NOT toxic", "toxic")
-    )
-    unseen = _with_hits(sample.where("calibrates").select("toxic", "text"), (ordinary, toxic))
+    sample = materialize(_labelled_sample(docs, classes, rows_per_class), as_table=True)
+    train = partial(_train_dictionaries, sizes=dictionary_bytes)
+    parts = sample.where("NOT calibrates"), sample
+    trial, dictionaries = run_concurrently(docs.sparkSession, train, parts)
+    unseen = _with_hits(sample.where("calibrates").select("toxic", "text"), trial)
     min_gain, (intercept, *slopes) = _calibrate(unseen.drop("text").toArrow())
     thinning = max(n_ids["toxic"], rows_per_class) / max(n_ids["ordinary"], rows_per_class)
-    return ToxicityModel((ordinary, toxic), min_gain, (intercept + math.log(thinning), *slopes))
+    return ToxicityModel(dictionaries, min_gain, (intercept + math.log(thinning), *slopes))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each text's ``n_windows``, its ``n_hits``, and its ``score`` between 0 and 1.
 
-    The score depends on the text alone. A null or empty text has no hits, and scores as any other
-    text without. Other columns are kept unless they have an added name.
+    The score depends on the text alone, so repeated rows score alike. A null or empty text has no
+    hits, and scores as any other text without. A very long one is held whole, at some tens of bytes
+    of memory per byte. Other columns are kept unless they have an added name, and an empty table
+    stays empty.
     """
 
     def score(rows: pa.RecordBatch) -> Columns:
@@ -115,35 +103,35 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return add_columns(docs, score, "n_windows bigint, n_hits bigint, score double", "text")
 
 
-def window_gains(
-    texts: pa.Array, dictionaries: tuple[bytes, bytes]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per window, the bytes that the toxic dictionary saves over the ordinary; and their bounds."""
+def text_windows(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
+    """Each run of ``WINDOW_WORDS`` words as the hashes of the lowered words, and their bounds."""
     words = split_words(texts, NON_ALPHANUMERIC, lower=True)
     n_words = np.diff(words.bounds)
     bounds = bounds_of(-(-n_words // WINDOW_WORDS))
     window, place = np.divmod(ranges(bounds[:-1] * WINDOW_WORDS, n_words), WINDOW_WORDS)
-    coded = np.zeros((bounds[-1], WINDOW_WORDS + _PADDING_WORDS, 2), "<u8")
-    coded[window, place] = _codes(words)
-    windows = coded.ravel().view(f"V{coded.shape[1] * 16}").tolist()
-    ordinary, toxic = (
-        np.fromiter(map(len, map(_compressor(content).compress, windows)), np.int64)
-        for content in dictionaries
-    )
-    return ordinary - toxic, bounds
+    coded = np.zeros((bounds[-1], WINDOW_WORDS + _PADDING_WORDS), "<u8")
+    coded[window, place] = words.hashes()
+    return coded.ravel().view(f"V{_WINDOW_BYTES}").tolist(), bounds
 
 
-def _codes(words: Words) -> np.ndarray:
-    stems = pc.binary_slice(words.values, 0, STEM_BYTES)
-    return np.column_stack([mix(hashes_of(stems)), words.hashes()])
+def window_gains(
+    texts: pa.Array, dictionaries: tuple[bytes, bytes]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per window, the bytes that the toxic dictionary saves beyond the ordinary; and the bounds."""
+    (ordinary, toxic), (windows, bounds) = dictionaries, text_windows(texts)
+    without, beside = (
+        np.fromiter(map(len, map(compressor(content).compress, windows)), np.int64)
+        for content in (bytes(len(toxic)) + ordinary, toxic + ordinary)
+    )
+    return without - beside, bounds
 
 
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    # As raw content a dictionary brings no entropy tables, which would favour one class at random.
+def compressor(content: bytes) -> zstandard.ZstdCompressor:
+    """As raw content a dictionary brings no entropy tables, which favour one class at random."""
     padded = bytes(8) + content + bytes(8)
     dictionary = zstandard.ZstdCompressionDict(padded, zstandard.DICT_TYPE_RAWCONTENT)
     parameters = zstandard.ZstdCompressionParameters(
-        window_log=20, hash_log=17, min_match=7, strategy=zstandard.STRATEGY_FAST
+        window_log=22, hash_log=20, search_log=4, min_match=6, strategy=zstandard.STRATEGY_GREEDY
     )
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
@@ -159,13 +147,12 @@ def _labelled_sample(docs: DataFrame, classes: DataFrame, rows_per_class: int) -
         .groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
     )
-    distinct = (
+    return (
         add_columns(labelled, _sketches, "sketch bigint", "text")
         .groupBy("sketch", "toxic")
         .agg(F.max("text").alias("text"))
         .withColumn("calibrates", F.expr("pmod(xxhash64(sketch), 3) = 0"))
     )
-    return add_columns(distinct, _distinct_codes, "codes array<bigint>", "text")
 
 
 def _sketches(rows: pa.RecordBatch) -> Columns:
@@ -174,39 +161,31 @@ def _sketches(rows: pa.RecordBatch) -> Columns:
     return {"sketch": np.where(np.diff(bounds) > 0, smallest.view(np.int64), 0)}
 
 
-def _distinct_codes(rows: pa.RecordBatch) -> Columns:
-    words = split_words(rows["text"], NON_ALPHANUMERIC, lower=True)
-    codes, numbers = np.unique(_codes(words).ravel(), return_inverse=True)
-    numbers, bounds = distinct_per_text(numbers, 2 * words.bounds)
-    return {"codes": lists(bounds, codes.view(np.int64)[numbers])}
-
-
-def _typical_codes(codes: DataFrame, n_toxic: int, n_ordinary: int) -> DataFrame:
-    """The codes that far more texts of one class have, beyond chance by the G-test."""
-    toxic_share = (n_toxic + 0.5) / (n_toxic + n_ordinary + 1)
-    sides = (("in_toxic", toxic_share), ("in_ordinary", 1 - toxic_share))
-    rates = ", ".join(f"{count} / {share}D" for count, share in sides)
-    g_statistic = " + ".join(
-        f"2 * {count} * ln(greatest({count}, 1) / {share}D / (in_toxic + in_ordinary))"
-        for count, share in sides
-    )
-    return (
-        codes.groupBy("code")
-        .agg(F.expr("count_if(toxic) AS in_toxic"), F.expr("count_if(NOT toxic) AS in_ordinary"))
-        .where(f"greatest({rates}) > {_MIN_LIFT} * least({rates})")
-        .where(f"{g_statistic} > {_MIN_G_STATISTIC}")
-        .selectExpr("code", f"in_toxic > {toxic_share}D * (in_toxic + in_ordinary) AS toxic")
+def _train_dictionaries(sample: DataFrame, sizes: tuple[int, int]) -> tuple[bytes, bytes]:
+    """The ordinary and the toxic dictionary. Without both, there is nothing to compare."""
+
+    def cut(rows: pa.RecordBatch) -> Columns:
+        windows, bounds = text_windows(rows["text"])
+        return {"windows": lists(bounds, pa.array(windows, pa.binary()))}
+
+    def train(group: pa.Table) -> pa.Table:
+        # The trainer gives up where a stretch of its input brings nothing new, so that is shuffled.
+        windows = group.sort_by("turn")["window"].to_pylist() + _BLANK_WINDOWS
+        fitting = _SMALLEST_DICTIONARY + _TOXIC_BYTES_PER_WINDOW * len(windows)
+        size = min(fitting, sizes[1]) if group["toxic"][0].as_py() else sizes[0]
+        trained = zstandard.train_dictionary(size, windows, k=8, d=8, f=24, split_point=1.0)
+        return pa.table({"toxic": group["toxic"][:1], "dictionary": [trained.as_bytes()]})
+
+    trained = dict(
+        add_columns(sample, cut, "windows array<binary>", "text")
+        .selectExpr("toxic", "explode(windows) AS window")
+        .distinct()
+        .withColumn("turn", F.xxhash64("window"))
+        .groupBy("toxic")
+        .applyInArrow(train, "toxic boolean, dictionary binary")
+        .collect()
     )
-
-
-def _train_dictionary(codes: DataFrame, n_codes: int, size: int) -> bytes:
-    """Train on the typical codes, text after text. If they fit, they are the dictionary."""
-    first = codes.orderBy("sketch", "code").limit(n_codes).select("code").toArrow()
-    content = first["code"].to_numpy().astype("<i8").tobytes()
-    if len(content) <= size:
-        return content
-    windows = [content[start : start + 256] for start in range(0, len(content), 256)]
-    return zstandard.train_dictionary(size, windows, k=32, d=8, split_point=1.0).as_bytes()
+    return (trained[False], trained[True]) if len(trained) == 2 else (b"", b"")
 
 
 def _with_hits(docs: DataFrame, dictionaries: tuple[bytes, bytes]) -> DataFrame:
@@ -229,8 +208,8 @@ def _calibrate(unseen: pa.Table) -> tuple[int, tuple[float, ...]]:
 
 
 def _evidence(n_hits: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
-    share = n_hits / (n_windows + _PRIOR_WINDOWS)
-    return np.column_stack([np.ones(len(n_hits)), np.log1p(n_hits), np.sqrt(share)])
+    """The share of hits and not their number, since any long text has a few by chance."""
+    return np.column_stack([np.ones(len(n_hits)), np.sqrt(n_hits / (n_windows + _PRIOR_WINDOWS))])
 
 
 def _logistic_fit(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, np.ndarray]:
