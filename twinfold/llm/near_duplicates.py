@@ -57,7 +57,8 @@ def near_duplicate_classes(
 
     A null or wordless text has no shingles and no links. Every row is a document of its own, so
     repeated rows link. A null id is never the smallest, and a class of only such has a null id.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table stays empty. A very long text is held whole by one
+    task, at some tens of bytes of memory per byte.
     """
     blocks = text_blocks(docs.select("doc_id", "text"))
     sets, nodes, links = _join(blocks, similarity, spanning=not count_links)

@@ -81,9 +81,12 @@ class JaccardJoin:
         return 1 - self.percent / 100 + 1e-9
 
     def links(self, region: Sets) -> Iterator[Links]:
-        """The nodes of the linked pairs among those that the masks allow."""
+        """The nodes of the linked pairs among those that the masks allow.
+
+        A region of any size is split by pivots. Only its small cells are compared directly.
+        """
         n_sets, free_bit = len(region.nodes), int(np.bitwise_or.reduce(region.masks)).bit_length()
-        if n_sets <= LEAF_SETS or free_bit + 2 > MASK_BITS:
+        if free_bit + 2 > MASK_BITS:
             yield from self._compare_all(region)
             return
         listed_share = np.diff(region.bounds) / region.sizes
@@ -93,9 +96,9 @@ class JaccardJoin:
         for number in np.unique(split.cells):
             inside = split.cells == number
             cell = region.take(split.members[inside], split.masks[inside])
-            if not np.bitwise_and.reduce(cell.masks):
-                shrank = len(cell.nodes) <= PROGRESS * n_sets
-                yield from self.links(cell) if shrank else self._compare_all(cell)
+            if len(cell.nodes) > 1 and not np.bitwise_and.reduce(cell.masks):
+                splits = LEAF_SETS < len(cell.nodes) <= PROGRESS * n_sets
+                yield from self.links(cell) if splits else self._compare_all(cell)
 
     def split(self, region: Sets, candidates: Sets, free_bit: int) -> Split:
         """Deal sets to the cell of their nearest pivot, and to the windows of earlier cells.
