@@ -60,6 +60,8 @@ def remove_repeated_bytes(
     A null text is empty. A null id comes after all others. Rows with equal ids, repeated rows among
     them, take nothing from each other. Other columns are ignored. ``shard_snippets`` and
     ``crowded`` only shape the work: strings under a signature that is so frequent are dealt singly.
+    An empty table stays empty. A very long text is held whole by one task, at some tens of bytes of
+    memory per byte.
     """
     if length < MIN_LENGTH:
         raise ValueError(f"Repeats must be {MIN_LENGTH} bytes or longer.")

@@ -26,6 +26,7 @@ from twinfold.llm.arrays import (
     outside_spans,
     owner_at,
     owners,
+    portions,
     ranges,
     run_bounds,
     run_heads,
@@ -48,6 +49,7 @@ from twinfold.session import (
 SUBTREE_BYTES = 8_000_000
 _BUCKET_WINDOWS = 1_000_000
 _NODE_BYTES = 200
+_WORDS_AT_ONCE = 1_000_000
 
 _WINDOW = np.dtype([("key", "u4"), ("context", "u8"), ("repeated", "?")])
 _VARIOUS = 0
@@ -71,7 +73,8 @@ def remove_repeated_words(
 
     A null text has no words. A null id comes after all others. Rows with equal ids, repeated rows
     among them, take nothing from each other. Other columns are ignored. ``subtree_bytes`` only
-    shapes the work.
+    shapes the work. An empty table stays empty. A very long text is held whole by one task, at
+    about 200 bytes of memory per word.
     """
     if length < 1:
         raise ValueError("A repeat must have a word.")
@@ -117,7 +120,7 @@ def _ask(length: int, block: int, passages: pa.RecordBatch) -> Question:
         first, n_words = runs[:-1][begins], np.diff(runs)[begins] + length - 1
         starts, passage = windows[first], passage[first]
         places = passages["start"].to_numpy()[passage] + starts - words.bounds[passage]
-        texts = _phrases(words, starts, starts + n_words).dictionary_encode()
+        texts = _phrases(words, starts, starts + n_words)
         order = np.argsort(texts.indices.to_numpy())
         copies = bounds_of(np.bincount(texts.indices.to_numpy()))
         return {
@@ -230,10 +233,15 @@ def _joined(words: pa.Array, bounds: np.ndarray) -> pa.Array:
     return pc.binary_join(lists(bounds, words), pa.scalar(b" ", words.type))
 
 
-def _phrases(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+def _phrases(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.DictionaryArray:
+    """The texts of some spans, each kept once: a periodic run has the same span at every word."""
     spaced, _ = text_bytes(_joined(words.values, words.bounds[[0, -1]]))
     offsets = bounds_of(words.ends - words.starts + 1)
-    return excerpts(spaced, offsets[starts], offsets[ends] - 1)
+    parts = [
+        excerpts(spaced, offsets[starts[part]], offsets[ends[part]] - 1).dictionary_encode()
+        for part in portions(bounds_of(ends - starts), _WORDS_AT_ONCE)
+    ]
+    return pa.chunked_array(parts, pa.dictionary(pa.int32(), pa.binary())).combine_chunks()
 
 
 def _cut(length: int, _: int, rows: pa.RecordBatch, repeats: pa.Table) -> Columns:
