@@ -34,7 +34,7 @@ from twinfold.llm.texts import (
     split_words,
     without_spans,
 )
-from twinfold.session import materialize
+from twinfold.session import Steps, materialize
 
 BENCHMARK_BLOCK_BYTES = 8_000_000
 _SEPARATOR, _FIRST_WORD = 1, 2
@@ -53,18 +53,28 @@ def decontaminate(
     Words are runs of ASCII letters and digits and of non-ASCII characters, with A to Z lowered. An
     item with fewer words is one window. Adds ``n_words``, the merged spans of words to be
     ``removed``, their total ``n_hit``, the sorted ``item_ids`` as strings and the ``cleaned`` text.
-    A large benchmark is searched in blocks of about ``block_bytes``, one pass for each.
+    A large benchmark is searched in blocks of about ``block_bytes``, one pass for each. Only one
+    block is broadcast at a time, and only the last pass's result is kept.
 
     A null text has no words, and stays null. A null item id is the empty string, and items with one
     id count once. Each row is judged alone; other columns are kept unless they have an added name.
+    An empty table stays empty. A very long text is held whole by one task, at some tens of bytes of
+    memory per byte.
     """
     found = docs.withColumns(
         {"removed": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
     )
-    for number, items in enumerate(_item_blocks(benchmark, block_bytes)):
-        search = partial(_search, docs.sparkSession.sparkContext.broadcast(_windows(items, window)))
-        so_far = materialize(found) if number else found
-        found = add_columns(so_far, search, _RESULT, "text", "removed", "item_ids")
+    windows, earlier = None, Steps(docs.sparkSession)
+    for items in _item_blocks(benchmark, block_bytes):
+        if windows:
+            with Steps(docs.sparkSession) as later:
+                found = materialize(found, as_table=True)
+            windows.destroy()
+            earlier.release()
+            earlier = later
+        windows = docs.sparkSession.sparkContext.broadcast(_windows(items, window))
+        search = partial(_search, windows)
+        found = add_columns(found, search, _RESULT, "text", "removed", "item_ids")
     return found.withColumn("cleaned", F.coalesce("cleaned", "text"))
 
 

@@ -47,8 +47,8 @@ class PieceModel:
     def load(cls, path: str) -> PieceModel:
         """Read a ``.model`` file that has byte fallback.
 
-        A BPE model lists its pieces by merge rank and has whole numbers for scores. Its pieces get
-        log probabilities from their ranks, by Zipf's law.
+        A BPE model lists its pieces by merge rank, and its scores are no probabilities. Its pieces
+        get log probabilities from their ranks, by Zipf's law.
         """
         file = sentencepiece.SentencePieceProcessor(model_file=path)
         surfaces, matched, byte_ids = [], [], {}
@@ -67,7 +67,7 @@ class PieceModel:
         if len(byte_ids) < 256:
             raise ValueError(f"{path} has no byte fallback, so it cannot encode every text.")
         scores = np.array([file.get_score(piece) for piece in range(len(file))])
-        if np.array_equal(scores, scores.round()):
+        if not _is_unigram(file):
             weights = 1 / np.arange(1, len(matched) + 1)
             scores[matched] = np.log(weights / weights.sum())
         return cls(
@@ -156,7 +156,8 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     ``round_trip`` tells that decoding the ids gave the text again. A null or empty text has no
     tokens. Of two equally good paths, the one with the longer last piece wins. Each row is encoded
-    alone; other columns are kept unless they have an added name.
+    alone, a very long one at some tens of bytes of memory per byte. Other columns are kept unless
+    they have an added name, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_as_plain_values(model))
 
@@ -192,6 +193,14 @@ def decode_tokens(rows: DataFrame, model: PieceModel) -> DataFrame:
     return add_columns(rows, decode, "text string", "token_ids")
 
 
+def _is_unigram(file: sentencepiece.SentencePieceProcessor) -> bool:
+    """The library does not tell a model's type, but lists best segmentations only for this one."""
+    try:
+        return bool(file.nbest_encode("a", nbest_size=1))
+    except RuntimeError:
+        return False
+
+
 def _as_plain_values(model: PieceModel) -> dict[str, Any]:
     """What a worker can unpickle without an installed copy of this package."""
     return {**vars(model), "trie": list(model.trie)}
