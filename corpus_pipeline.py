@@ -2,7 +2,8 @@
 
 Each stage takes what the one before it kept, and all but the last return the columns that they were
 given. Null and empty texts go in the first stage, and repeated rows in the second. Nulls elsewhere,
-very long texts and other columns, whatever their names, pass through. An empty table stays empty.
+very long texts and other columns pass through, but for the four that the last stage replaces:
+``token_ids``, ``n_tokens``, ``n_byte_tokens`` and ``round_trip``. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from twinfold.llm.pieces import encode_texts
 from twinfold.llm.quality import keep_good_documents
 from twinfold.llm.queries import load_piece_model, read_corpus_table
 from twinfold.llm.sanitisation import sanitise
-from twinfold.session import scratch_dir, shuffles_released, steps_released
+from twinfold.llm.secret_ledger import mask_secrets
+from twinfold.session import Steps, shuffles_released, step_dir, steps_released
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +40,9 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers, and the words that give them away. Every row stays."""
-    return _with_text(sanitise(_set_aside(docs)), "sanitised")
+    """Mask identifiers, the words that give them away, and secrets. Every row stays."""
+    sanitised = sanitise(_set_aside(docs))
+    return _with_text(sanitised.withColumn("masked", mask_secrets(F.col("sanitised"))), "masked")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,13 +60,19 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table, with a Parquet table between every two."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        folder = scratch_dir(spark, name)
+    """Apply the stages to the ``documents`` table, with a Parquet table between every two.
+
+    Each table is removed once the next is written, and a missing tokenizer fails before any work.
+    """
+    load_piece_model()
+    docs, earlier = read_corpus_table(spark, sf_dir, "documents"), Steps(spark)
+    for _, stage in STAGES:
+        with Steps(spark) as later:
+            folder = step_dir(spark)
         with steps_released(spark), shuffles_released(spark):
             stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+        earlier.release()
+        docs, earlier = spark.read.parquet(folder), later
     return docs
 
 

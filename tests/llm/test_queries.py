@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from uuid import uuid4
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,7 +13,16 @@ import corpus_pipeline
 from tests.helpers import bag, f1_score
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
-from tests.llm.corpus import DOCUMENTS, edited, frame, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import (
+    DOCUMENTS,
+    edited,
+    frame,
+    huge_text,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+)
+from twinfold import session
 from twinfold.llm import queries
 from twinfold.session import materialize
 
@@ -92,8 +102,10 @@ def test_toxicity_scores_on_held_out_labels(spark, medium):
 
 
 def test_piece_tokens(spark, small, rows):
-    found = queries.piece_tokens(spark, small.path).select("doc_id", "round_trip")
-    assert bag(found) == bag((doc_id, True) for doc_id, _ in rows)
+    model = queries.load_piece_model()
+    found = queries.piece_tokens(spark, small.path).select("doc_id", "round_trip", "token_ids")
+    paths = brute_force.best_pieces([text for _, text in rows], model)
+    assert bag(found) == bag((doc_id, True, path) for (doc_id, _), path in zip(rows, paths))
 
 
 def test_repeated_words(spark, small, rows):
@@ -183,13 +195,14 @@ def test_broken_encoding_stops_no_report(spark, garbled_dir, query):
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     item, clean = prose("item", 60), [(n, prose(n, 100)) for n in range(30)]
-    # The address is made up for the test.
+    # The address and the password are made up for the test.
     planted = [
         (40, prose(40, 100).replace(" ", "$$$ ")),
         (41, edited(clean[0][1], 0, 1)),
         (42, f"{prose(42, 100)}. {item}"),
         (43, item),
         (44, f"{prose(44, 100)} ann@example.org"),
+        (45, f"{prose(45, 100)} token=abc password: notreal42 end"),
     ]
     given = [(*row, None, None, len(row[1] or "")) for row in clean + planted + odd_rows()]
     frame(spark, [(1, item)], "item_id int, text string").write.parquet(
@@ -201,6 +214,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         assert docs.dtypes == columns
 
     expected = [*clean, (42, f"{prose(42, 100)}. "), (44, f"{prose(44, 100)} [EMAIL]")]
+    expected.append((45, f"{prose(45, 100)} token=abc [SECRET] end"))
     expected += {row for row in odd_rows() if row[0] in (900, 2**63 - 2)}
     tokens = corpus_pipeline.tokenize(spark, docs, str(tmp_path))
     assert bag(tokens.select("doc_id", "text", "n_chars", "spans", "round_trip")) == bag(
@@ -215,7 +229,34 @@ def test_later_stages_keep_null_and_empty_texts(spark, small, name):
     assert bag(row[:5] for row in kept.collect()) == bag(given)
 
 
-def test_the_pipeline_on_empty_tables(spark, tmp_path):
+def test_the_pipeline_on_empty_tables_leaves_only_its_last_table(spark, tmp_path, monkeypatch):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, [], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    monkeypatch.setattr(session, "scratch_dir", lambda _, name: f"{tmp_path}/{name}-{uuid4().hex}")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert len(list(tmp_path.glob("step-*"))) == 1
+
+
+def test_a_missing_tokenizer_stops_the_pipeline_at_once(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(None, "unread")
+
+
+def test_two_copies_of_a_text_longer_than_a_slice(spark, tmp_path):
+    # The address and the password are made up for the test.
+    text = f"{huge_text()}{' 0' * 30_000} ann@example.org password=notreal42"
+    n_words, folder = len(text.split()), str(tmp_path)
+    frame(spark, [(1, text), (2, text)]).write.parquet(f"{folder}/documents.parquet")
+    item = frame(spark, [(1, "0 ann example")], "item_id int, text string")
+    item.write.parquet(f"{folder}/benchmark.parquet")
+    expected = {
+        queries.jaccard_classes: ("component_id", [1, 1]),
+        queries.secret_findings: ("n_assign", [1, 1]),
+        queries.piece_tokens: ("round_trip", [True, True]),
+        queries.repeated_words: ("n_removed", [0, n_words]),
+        queries.benchmark_overlap: ("n_hit", [3, 3]),
+        queries.repeated_bytes: ("n_removed", [0, len(text.encode())]),
+    }
+    for query, (column, values) in expected.items():
+        assert bag(query(spark, folder).select("doc_id", column)) == bag(enumerate(values, 1))

@@ -75,7 +75,7 @@ def scan_secrets(
     points. Findings are ordered by start, then as the rules are.
 
     A null text is the empty blob. Repeated rows each get their findings, and an empty table writes
-    nothing.
+    nothing. A very long text is searched whole, in time and memory that go with its length.
     """
     spark = versions.sparkSession
     rules = list(dict.fromkeys(rules))
@@ -96,6 +96,28 @@ def scan_secrets(
     return found.withColumn("findings", F.coalesce("findings", F.array()))
 
 
+def mask_secrets(text: Column, rules: Sequence[SecretRule] = DEFAULT_RULES) -> Column:
+    """The text with ``[SECRET]`` in place of what each rule in turn finds. Null stays null."""
+    for rule in rules:
+        text = _computed_once(text, _masking(rule))
+    return text
+
+
+def _masking(rule: SecretRule) -> Callable[[Column], Column]:
+    pattern = F.lit(rule.pattern)
+
+    def hidden(whole: Column, secret: Column) -> Column:
+        return F.when(F.length(secret) >= rule.min_length, "[SECRET]").otherwise(whole)
+
+    def masked(text: Column) -> Column:
+        matches = (F.regexp_extract_all(text, pattern, group) for group in (0, rule.group))
+        pieces = F.split(text, pattern), F.zip_with(*matches, hidden)
+        joined = F.array_join(F.zip_with(*pieces, lambda gap, own: F.concat_ws("", gap, own)), "")
+        return F.when(text.rlike(rule.pattern), joined).otherwise(text)
+
+    return masked
+
+
 def _record_unseen(
     versions: DataFrame, blob_ids: DataFrame, ledger_dir: str, rules: Sequence[SecretRule]
 ) -> None:
