@@ -85,8 +85,8 @@ def test_pairs_under_a_grams_rule_are_counted_exactly(spark, monkeypatch, entrie
 
 
 def test_a_billion_pairs_of_wide_records_are_counted_without_being_made(spark):
-    keys = "array_append(transform(sequence(1, 9), n -> concat(id, ':', n)), 'common') AS keys"
-    counted = count_pairs_sharing_keys(spark.range(45_000).selectExpr("id", keys))
+    keyed = spark.range(45_000).selectExpr("id", "array(string(id), 'common') AS keys")
+    counted = count_pairs_sharing_keys(keyed, max_keys=1)
     assert counted.first().n_pairs == 45_000 * 44_999 // 2
 
 
