@@ -141,12 +141,16 @@ def pool_documents(docs: DataFrame, vectors: WordVectors) -> DataFrame:
             blocks, _ = store_large_rows(blocks)
         ask, reply = partial(_ask, vectors.n_buckets), partial(_reply, indexing.dimensions)
         addresses = "block bigint, bucket bigint"
-        asked = map_rows(blocks.select("block", "rare"), ask, f"{addresses}, words binary")
         known = vectors.buckets.select("bucket", "words", "vectors")
-        replies = map_groups(asked, known, ["bucket"], reply, f"{addresses}, vectors binary")
         schema = f"{texts.drop('text').schema.toDDL()}, n_words bigint, sums array<bigint>"
-        pooled = revisit(Blocks(blocks.drop("rare"), 0), replies, _pool_rare, schema)
-        pooled = materialize(pooled, as_table=True)
+        halves = []
+        # Half of the blocks at a time, so that only half of the fetched vectors lie on disk.
+        for half in (blocks.where(f"pmod(xxhash64(block), 2) = {number}") for number in (0, 1)):
+            asked = map_rows(half.select("block", "rare"), ask, f"{addresses}, words binary")
+            replies = map_groups(asked, known, ["bucket"], reply, f"{addresses}, vectors binary")
+            finished = revisit(Blocks(half.drop("rare"), 0), replies, _pool_rare, schema)
+            halves.append(materialize(finished, as_table=True))
+    pooled = DataFrame.union(*halves)
     begun.release()
     common.unpersist()
     mean = f"total / ({VECTOR_LENGTH} * (n_words + {PRIOR_WORDS}))"
