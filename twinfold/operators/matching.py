@@ -13,6 +13,7 @@ from twinfold.operators.blocking import with_keys
 from twinfold.operators.copies import PROFILE_PAIR, representatives
 from twinfold.operators.frames import with_computed_once
 from twinfold.operators.pairing import pairs_sharing_keys, records_in_pairs, with_both_records
+from twinfold.operators.segment_index import segment_sieve
 from twinfold.session import materialize
 from twinfold.settings import Matcher, Settings
 
@@ -97,9 +98,18 @@ def score_candidates(
 def score_profiles(
     profiled: DataFrame, settings: Settings, above: float | None = None
 ) -> DataFrame:
-    """Score the candidate pairs of profiles. ``id_a = id_b`` gives the score among its copies."""
-    scored = score_candidates(representatives(profiled), settings, above, PROFILE_PAIR)
-    return scored.select(*PROFILE_SCORE_COLUMNS)
+    """Score the candidate pairs of profiles. ``id_a = id_b`` gives the score among its copies.
+
+    With ``above``, a crowded block is searched through a segment index. The result is the same.
+    """
+    records = representatives(profiled).select("id", "copies", *_compared_columns(settings))
+    keyed = comparable(records, settings)
+    pairs = pairs_sharing_keys(keyed, PROFILE_PAIR, sieve=segment_sieve(settings.matcher, above))
+    return with_score(pairs, settings.matcher, above).select(*PROFILE_SCORE_COLUMNS)
+
+
+def _compared_columns(settings: Settings) -> list[str]:
+    return [identifier(field) for field in settings.fields if field not in ("id", "copies")]
 
 
 def _with_pair_inputs(pairs: DataFrame, features: Sequence[Feature]) -> tuple[DataFrame, list[str]]:

@@ -8,10 +8,15 @@ repeated (Kolb, Thor and Rahm, "Load Balancing for MapReduce-based Entity Resolu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
 from twinfold.operators.frames import unnest, with_suffix
 from twinfold.operators.skew import (
@@ -27,6 +32,12 @@ BAND_ROWS = 400
 COMPARISONS_PER_TASK = 5_000_000
 MAX_TASKS = 200_000
 
+# A block of more records than this is crowded. It is sifted in bands of so many, given a sieve.
+CROWDED_ROWS = 4_000
+
+# From a tile and the places of its two bands to the places of the pairs worth making, in portions.
+Sieve = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
+
 # Of the blocks that two records share, only the one with their smallest common key passes this.
 # So each pair is made once, and the pairs need no shuffle to remove repeats.
 FIRST_SHARED_KEY = "NOT arrays_overlap(smaller_keys_a, smaller_keys_b)"
@@ -37,28 +48,29 @@ def pairs_within_blocks(
     block: Sequence[str],
     condition: str = "id_a < id_b",
     band_rows: int = BAND_ROWS,
+    sieve: Sieve | None = None,
 ) -> DataFrame:
     """Pair the rows that agree in ``block`` and meet the SQL ``condition``.
 
     Rows need an ``id``. Columns other than ``block`` get the suffixes ``_a`` and ``_b``. Name
     all columns that must be equal in ``block``: an equality in ``condition`` costs another shuffle.
+
+    With a ``sieve``, a crowded block gives only the pairs that it picks, with ``id_a <= id_b``.
     """
     sizes = _block_sizes(rows, block, "a", band_rows).selectExpr("*", "_rows_a AS _rows_b")
     large, tasks = _large_blocks(sizes, band_rows)
-    if large is None:
-        return _join(rows, rows, block, tasks).where(condition)
-    # A tile holds both of its bands, so that one shuffle serves both sides of the join.
-    tiled = _with_bands(rows, large, block, "a", "b", band_rows).selectExpr(
-        "* EXCEPT (_band_a, _band_b)",
-        "_band_a AS _band",
-        "least(_band_a, _band_b) AS _low",
-        "greatest(_band_a, _band_b) AS _high",
-    )
-    return (
-        _join(tiled, tiled, [*block, "_low", "_high"], tasks)
-        .where(f"(_band_a <> _band_b OR _low = _high) AND ({condition})")
-        .drop("_band_a", "_band_b", "_low", "_high")
+    is_crowded = F.col("_rows_a") > CROWDED_ROWS
+    if sieve is None or large is None or large.where(is_crowded).isEmpty():
+        return _all_pairs(rows, block, large, tasks, band_rows).where(condition)
+    crowded, n_tiles = broadcast_heaviest(
+        large.where(is_crowded), f"pow(ceil(_rows_a / {CROWDED_ROWS}), 2)"
     )
+    inside = F.xxhash64(*block) == F.col("_block")
+    tiled = _in_tiles(rows.join(crowded, inside, "left_semi"), crowded, block, CROWDED_ROWS)
+    sifted = _sifted_pairs(tiled, block, min(int(n_tiles), MAX_TASKS), sieve)
+    large, tasks = _large_blocks(large.where(~is_crowded), band_rows)
+    others = _all_pairs(rows.join(crowded, inside, "left_anti"), block, large, tasks, band_rows)
+    return others.unionByName(sifted).where(condition)
 
 
 def pairs_across_tables(
@@ -94,14 +106,17 @@ def key_entries(keyed: DataFrame) -> DataFrame:
 
 
 def pairs_sharing_keys(
-    keyed: DataFrame, condition: str = "id_a < id_b", within: Sequence[str] = ()
+    keyed: DataFrame,
+    condition: str = "id_a < id_b",
+    within: Sequence[str] = (),
+    sieve: Sieve | None = None,
 ) -> DataFrame:
     """Each pair of records whose arrays of distinct ``keys`` overlap, once, with both records.
 
-    Only records that agree in the columns ``within`` meet.
+    Only records that agree in the columns ``within`` meet. A ``sieve`` thins out crowded blocks.
     """
     once = f"({condition}) AND {FIRST_SHARED_KEY}"
-    pairs = pairs_within_blocks(key_entries(keyed), [*within, "block_key"], once)
+    pairs = pairs_within_blocks(key_entries(keyed), [*within, "block_key"], once, sieve=sieve)
     return pairs.drop("smaller_keys_a", "smaller_keys_b")
 
 
@@ -157,6 +172,56 @@ def _large_blocks(sizes: DataFrame, band_rows: int) -> tuple[DataFrame | None, i
     return large, max(shuffle_partitions(sizes.sparkSession), needed)
 
 
+def _all_pairs(
+    rows: DataFrame, block: Sequence[str], large: DataFrame | None, tasks: int, band_rows: int
+) -> DataFrame:
+    if large is None:
+        return _join(rows, rows, block, tasks)
+    tiled = _in_tiles(rows, large, block, band_rows)
+    return (
+        _join(tiled, tiled, [*block, "_low", "_high"], tasks)
+        .where("_band_a <> _band_b OR _low = _high")
+        .drop("_band_a", "_band_b", "_low", "_high")
+    )
+
+
+def _sifted_pairs(tiled: DataFrame, block: Sequence[str], tasks: int, sieve: Sieve) -> DataFrame:
+    """The pairs that the sieve picks in each tile, with both records. They leave in portions."""
+    tile_key = [*block, "_low", "_high"]
+    types = {field.name: field.dataType for field in tiled.schema}
+    own = [name for name in types if name not in (*tile_key, "_band")]
+    sources = {name: (name, 0) for name in block}
+    sources |= {f"{name}_{'ab'[side]}": (name, side) for side in (0, 1) for name in own}
+    schema = StructType([StructField(name, types[source]) for name, (source, _) in sources.items()])
+    tile_schema = to_arrow_schema(tiled.schema)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.concat_batches(list(batches)).cast(tile_schema).sort_by("id")
+        band, low, high = (tile[name].to_numpy() for name in ("_band", "_low", "_high"))
+        bands = np.flatnonzero(band == low), np.flatnonzero(band == high)
+        if not all(map(len, bands)):
+            return
+        for one, other in sieve(tile, *bands):
+            once = (one <= other) | (low[0] != high[0])
+            if once.any():
+                ends = np.minimum(one, other)[once], np.maximum(one, other)[once]
+                columns = [tile[source].take(ends[side]) for source, side in sources.values()]
+                yield pa.record_batch(columns, names=list(sources))
+
+    keyed = tiled.where(" AND ".join(f"{name} IS NOT NULL" for name in block))
+    return keyed.repartition(tasks, *tile_key).groupBy(*tile_key).applyInArrow(sift, schema)
+
+
+def _in_tiles(rows: DataFrame, large: DataFrame, block: Sequence[str], band_rows: int) -> DataFrame:
+    """A tile holds both of its bands, so that one shuffle serves both sides of its pairs."""
+    return _with_bands(rows, large, block, "a", "b", band_rows).selectExpr(
+        "* EXCEPT (_band_a, _band_b)",
+        "_band_a AS _band",
+        "least(_band_a, _band_b) AS _low",
+        "greatest(_band_a, _band_b) AS _high",
+    )
+
+
 def _with_bands(
     rows: DataFrame, large: DataFrame, block: Sequence[str], own: str, other: str, band_rows: int
 ) -> DataFrame:
