@@ -24,7 +24,8 @@ from twinfold.operators.clustering import THRESHOLD, follow_links, link_records
 from twinfold.operators.copies import PROFILE_PAIR, representatives, with_profiles
 from twinfold.operators.frames import literal_rows
 from twinfold.operators.matching import PROFILE_SCORE_COLUMNS, comparable, with_score
-from twinfold.operators.pairing import look_up_by_keys, pairs_sharing_keys
+from twinfold.operators.pairing import Sieve, look_up_by_keys, pairs_sharing_keys
+from twinfold.operators.segment_index import segment_sieve
 from twinfold.operators.skew import key_set
 from twinfold.session import materialize, materialize_counted
 from twinfold.settings import Settings
@@ -181,7 +182,9 @@ def update_clusters(
         return _fetch(store, PROFILED_RECORDS, ids).join(regrouped_ids, "id", "left_anti")
 
     others = representatives(untouched(_PROFILES_BY_KEY.sharing(store, probes)))
-    scored = with_score(_pairs_touching(probes, others, PROFILE_PAIR), settings.matcher, threshold)
+    sieve = segment_sieve(settings.matcher, threshold)
+    pairs = _pairs_touching(probes, others, PROFILE_PAIR, sieve)
+    scored = with_score(pairs, settings.matcher, threshold)
     new_links = materialize(scored.select(*PROFILE_SCORE_COLUMNS))
 
     ends = store.read_matching(CLUSTERS, regrouped.select("id").union(new_links.select("id_b")))
@@ -244,12 +247,14 @@ def _differing(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     return marked.where("outcome <> 'unchanged'").drop("outcome")
 
 
-def _pairs_touching(changed: DataFrame, others: DataFrame, among_changed: str) -> DataFrame:
+def _pairs_touching(
+    changed: DataFrame, others: DataFrame, among_changed: str, sieve: Sieve | None = None
+) -> DataFrame:
     """The candidate pairs with a changed record on one side or both, each once."""
     everyone = changed.selectExpr("*", "true AS changed").unionByName(
         others.selectExpr("*", "false AS changed")
     )
-    return look_up_by_keys(changed, everyone, f"NOT changed_b OR {among_changed}")
+    return look_up_by_keys(changed, everyone, f"NOT changed_b OR {among_changed}", sieve)
 
 
 def _with_an_end_in(pairs: DataFrame, ids: DataFrame) -> DataFrame:

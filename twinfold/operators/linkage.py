@@ -13,6 +13,7 @@ from twinfold.operators.copies import representatives, with_profiles
 from twinfold.operators.frames import from_both_ends
 from twinfold.operators.matching import comparable, score_candidates, with_score
 from twinfold.operators.pairing import look_up_by_keys, pairs_within_blocks, with_both_records
+from twinfold.operators.segment_index import segment_sieve
 from twinfold.operators.skew import first_per_group, spread_to_members, with_group_totals
 from twinfold.session import materialize
 from twinfold.settings import Settings
@@ -37,7 +38,9 @@ class RecordIndex:
         ``score``, and the known record's uncompared columns with the prefix ``match_``.
         """
         profiled = with_profiles(probes, self._settings.fields)
-        pairs = look_up_by_keys(comparable(representatives(profiled), self._settings), self._known)
+        keyed = comparable(representatives(profiled), self._settings)
+        sieve = segment_sieve(self._settings.matcher, threshold)
+        pairs = look_up_by_keys(keyed, self._known, sieve=sieve)
         matches = with_score(pairs, self._settings.matcher, above=threshold).selectExpr(
             "id_a AS profile_id",
             "copies_a AS copies",

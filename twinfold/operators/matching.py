@@ -90,26 +90,24 @@ def score_candidates(
     above: float | None = None,
     condition: str = "id_a < id_b",
 ) -> DataFrame:
-    """Score candidate pairs in the tasks that make them, so that no pair is shuffled."""
-    pairs = pairs_sharing_keys(comparable(records, settings), condition)
+    """Score candidate pairs in the tasks that make them, so that no pair is shuffled.
+
+    With ``above``, crowded blocks are searched through a segment index, which loses no match.
+    ``condition`` must then imply ``id_a <= id_b``.
+    """
+    keyed = comparable(records, settings)
+    pairs = pairs_sharing_keys(keyed, condition, sieve=segment_sieve(settings.matcher, above))
     return with_score(pairs, settings.matcher, above)
 
 
 def score_profiles(
     profiled: DataFrame, settings: Settings, above: float | None = None
 ) -> DataFrame:
-    """Score the candidate pairs of profiles. ``id_a = id_b`` gives the score among its copies.
-
-    With ``above``, a crowded block is searched through a segment index. The result is the same.
-    """
-    records = representatives(profiled).select("id", "copies", *_compared_columns(settings))
-    keyed = comparable(records, settings)
-    pairs = pairs_sharing_keys(keyed, PROFILE_PAIR, sieve=segment_sieve(settings.matcher, above))
-    return with_score(pairs, settings.matcher, above).select(*PROFILE_SCORE_COLUMNS)
-
-
-def _compared_columns(settings: Settings) -> list[str]:
-    return [identifier(field) for field in settings.fields if field not in ("id", "copies")]
+    """Score the candidate pairs of profiles. ``id_a = id_b`` gives the score among its copies."""
+    # Catalyst cannot prune the columns that pass through a sieve.
+    needed = map(identifier, dict.fromkeys(["id", "copies", *settings.fields]))
+    records = representatives(profiled).select(*needed)
+    return score_candidates(records, settings, above, PROFILE_PAIR).select(*PROFILE_SCORE_COLUMNS)
 
 
 def _with_pair_inputs(pairs: DataFrame, features: Sequence[Feature]) -> tuple[DataFrame, list[str]]:

@@ -9,10 +9,12 @@ repeated (Kolb, Thor and Rahm, "Load Balancing for MapReduce-based Entity Resolu
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -32,11 +34,11 @@ BAND_ROWS = 400
 COMPARISONS_PER_TASK = 5_000_000
 MAX_TASKS = 200_000
 
-# A block of more records than this is crowded. It is sifted in bands of so many, given a sieve.
+# A block with the pairs of more records than this is crowded. A sieve takes it in bands of so many.
 CROWDED_ROWS = 4_000
 
-# From a tile and the places of its two bands to the places of the pairs worth making, in portions.
-Sieve = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
+# From the two bands of a tile to the places in them of the pairs worth making, a portion at a time.
+Sieve = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 # Of the blocks that two records share, only the one with their smallest common key passes this.
 # So each pair is made once, and the pairs need no shuffle to remove repeats.
@@ -54,23 +56,27 @@ def pairs_within_blocks(
 
     Rows need an ``id``. Columns other than ``block`` get the suffixes ``_a`` and ``_b``. Name
     all columns that must be equal in ``block``: an equality in ``condition`` costs another shuffle.
-
     With a ``sieve``, a crowded block gives only the pairs that it picks, with ``id_a <= id_b``.
     """
     sizes = _block_sizes(rows, block, "a", band_rows).selectExpr("*", "_rows_a AS _rows_b")
     large, tasks = _large_blocks(sizes, band_rows)
-    is_crowded = F.col("_rows_a") > CROWDED_ROWS
-    if sieve is None or large is None or large.where(is_crowded).isEmpty():
-        return _all_pairs(rows, block, large, tasks, band_rows).where(condition)
-    crowded, n_tiles = broadcast_heaviest(
-        large.where(is_crowded), f"pow(ceil(_rows_a / {CROWDED_ROWS}), 2)"
+    if sieve and (crowded := _crowded_blocks(large, block, band_rows)):
+        others = pairs_within_blocks(crowded.outside(rows), block, condition, band_rows)
+        return others.unionByName(crowded.sift(sieve, rows).where(condition))
+    if large is None:
+        return _join(rows, rows, block, tasks).where(condition)
+    # A tile holds both of its bands, so that one shuffle serves both sides of the join.
+    tiled = _with_bands(rows, large, block, "a", "b", band_rows).selectExpr(
+        "* EXCEPT (_band_a, _band_b)",
+        "_band_a AS _band",
+        "least(_band_a, _band_b) AS _low",
+        "greatest(_band_a, _band_b) AS _high",
+    )
+    return (
+        _join(tiled, tiled, [*block, "_low", "_high"], tasks)
+        .where(f"(_band_a <> _band_b OR _low = _high) AND ({condition})")
+        .drop("_band_a", "_band_b", "_low", "_high")
     )
-    inside = F.xxhash64(*block) == F.col("_block")
-    tiled = _in_tiles(rows.join(crowded, inside, "left_semi"), crowded, block, CROWDED_ROWS)
-    sifted = _sifted_pairs(tiled, block, min(int(n_tiles), MAX_TASKS), sieve)
-    large, tasks = _large_blocks(large.where(~is_crowded), band_rows)
-    others = _all_pairs(rows.join(crowded, inside, "left_anti"), block, large, tasks, band_rows)
-    return others.unionByName(sifted).where(condition)
 
 
 def pairs_across_tables(
@@ -79,6 +85,7 @@ def pairs_across_tables(
     block: Sequence[str],
     condition: str = "true",
     band_rows: int = BAND_ROWS,
+    sieve: Sieve | None = None,
 ) -> DataFrame:
     """Like ``pairs_within_blocks``, with ``_a`` from ``left`` and ``_b`` from ``right``.
 
@@ -91,6 +98,10 @@ def pairs_across_tables(
         _block_sizes(right, block, "b", band_rows), "_block", "full"
     )
     large, tasks = _large_blocks(sizes, band_rows)
+    if sieve and (crowded := _crowded_blocks(large, block, band_rows)):
+        picked = crowded.sift(sieve, left, right).where(condition)
+        left, right = crowded.outside(left), crowded.outside(right)
+        return pairs_across_tables(left, right, block, condition, band_rows).unionByName(picked)
     if large is None:
         return _join(left, right, block, tasks).where(condition)
     left = _with_bands(left, large, block, "a", "b", band_rows)
@@ -120,10 +131,13 @@ def pairs_sharing_keys(
     return pairs.drop("smaller_keys_a", "smaller_keys_b")
 
 
-def look_up_by_keys(probes: DataFrame, known: DataFrame, condition: str = "true") -> DataFrame:
+def look_up_by_keys(
+    probes: DataFrame, known: DataFrame, condition: str = "true", sieve: Sieve | None = None
+) -> DataFrame:
     """Each pair of a probe (``_a``) and a known record (``_b``) whose ``keys`` overlap, once."""
     once = f"({condition}) AND {FIRST_SHARED_KEY}"
-    pairs = pairs_across_tables(key_entries(probes), key_entries(known), ["block_key"], once)
+    entries = key_entries(probes), key_entries(known)
+    pairs = pairs_across_tables(*entries, ["block_key"], once, sieve=sieve)
     return pairs.drop("smaller_keys_a", "smaller_keys_b")
 
 
@@ -172,54 +186,83 @@ def _large_blocks(sizes: DataFrame, band_rows: int) -> tuple[DataFrame | None, i
     return large, max(shuffle_partitions(sizes.sparkSession), needed)
 
 
-def _all_pairs(
-    rows: DataFrame, block: Sequence[str], large: DataFrame | None, tasks: int, band_rows: int
-) -> DataFrame:
+@dataclass(frozen=True)
+class _CrowdedBlocks:
+    """The ``sizes`` of the blocks in which a sieve pays, and a number of tasks for their tiles."""
+
+    block: Sequence[str]
+    sizes: DataFrame
+    tasks: int
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        return self._filtered(rows, "left_anti")
+
+    def sift(self, sieve: Sieve, left: DataFrame, right: DataFrame | None = None) -> DataFrame:
+        """The pairs picked across two tables; or within one, once each, with ``id_a <= id_b``."""
+        block, is_within = list(self.block), right is None
+        tile = [*block, "_band_a", "_band_b"]
+        sides = []
+        for rows, own, other in ((left, "a", "b"), (left if is_within else right, "b", "a")):
+            inside = self._filtered(rows, "left_semi")
+            banded = _with_bands(inside, self.sizes, block, own, other, CROWDED_ROWS)
+            record = f"struct(* EXCEPT ({', '.join(tile)})) AS _{own}"
+            sides.append(banded.selectExpr(*tile, record))
+        wanted = [f"{key} IS NOT NULL" for key in block] + ["_band_a <= _band_b"] * is_within
+        both = sides[0].unionByName(sides[1], allowMissingColumns=True).where(" AND ".join(wanted))
+        # Pairs leave as plain columns: Spark stalls on scores of many features read from structs.
+        fields = [both.schema[key] for key in block] + [
+            StructField(field.name + side, field.dataType)
+            for side in ("_a", "_b")
+            for field in both.schema[side].dataType
+        ]
+        schema = to_arrow_schema(StructType(fields))
+
+        def sift_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = pa.concat_batches(list(batches))
+            for a, b in _picked_records(rows, sieve, is_within):
+                keys = rows.select(block).take(np.zeros(len(a), int)).columns
+                yield pa.record_batch([*keys, *a.flatten(), *b.flatten()], schema)
+
+        tiled = both.repartition(self.tasks, *tile).groupBy(*tile)
+        return tiled.applyInArrow(sift_tile, StructType(fields))
+
+    def _filtered(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self.sizes, F.xxhash64(*self.block) == F.col("_block"), how)
+
+
+def _crowded_blocks(
+    large: DataFrame | None, block: Sequence[str], band_rows: int
+) -> _CrowdedBlocks | None:
+    """Those with very many pairs, unless one side is too small to repay indexing the other."""
     if large is None:
-        return _join(rows, rows, block, tasks)
-    tiled = _in_tiles(rows, large, block, band_rows)
-    return (
-        _join(tiled, tiled, [*block, "_low", "_high"], tasks)
-        .where("_band_a <> _band_b OR _low = _high")
-        .drop("_band_a", "_band_b", "_low", "_high")
-    )
-
-
-def _sifted_pairs(tiled: DataFrame, block: Sequence[str], tasks: int, sieve: Sieve) -> DataFrame:
-    """The pairs that the sieve picks in each tile, with both records. They leave in portions."""
-    tile_key = [*block, "_low", "_high"]
-    types = {field.name: field.dataType for field in tiled.schema}
-    own = [name for name in types if name not in (*tile_key, "_band")]
-    sources = {name: (name, 0) for name in block}
-    sources |= {f"{name}_{'ab'[side]}": (name, side) for side in (0, 1) for name in own}
-    schema = StructType([StructField(name, types[source]) for name, (source, _) in sources.items()])
-    tile_schema = to_arrow_schema(tiled.schema)
-
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.concat_batches(list(batches)).cast(tile_schema).sort_by("id")
-        band, low, high = (tile[name].to_numpy() for name in ("_band", "_low", "_high"))
-        bands = np.flatnonzero(band == low), np.flatnonzero(band == high)
-        if not all(map(len, bands)):
-            return
-        for one, other in sieve(tile, *bands):
-            once = (one <= other) | (low[0] != high[0])
-            if once.any():
-                ends = np.minimum(one, other)[once], np.maximum(one, other)[once]
-                columns = [tile[source].take(ends[side]) for source, side in sources.values()]
-                yield pa.record_batch(columns, names=list(sources))
-
-    keyed = tiled.where(" AND ".join(f"{name} IS NOT NULL" for name in block))
-    return keyed.repartition(tasks, *tile_key).groupBy(*tile_key).applyInArrow(sift, schema)
-
-
-def _in_tiles(rows: DataFrame, large: DataFrame, block: Sequence[str], band_rows: int) -> DataFrame:
-    """A tile holds both of its bands, so that one shuffle serves both sides of its pairs."""
-    return _with_bands(rows, large, block, "a", "b", band_rows).selectExpr(
-        "* EXCEPT (_band_a, _band_b)",
-        "_band_a AS _band",
-        "least(_band_a, _band_b) AS _low",
-        "greatest(_band_a, _band_b) AS _high",
+        return None
+    sizes = large.where(
+        f"_rows_a * _rows_b > {CROWDED_ROWS**2} AND least(_rows_a, _rows_b) > {band_rows}"
     )
+    if sizes.isEmpty():
+        return None
+    tiles = f"ceil(_rows_a / {CROWDED_ROWS}) * ceil(_rows_b / {CROWDED_ROWS})"
+    sizes, n_tiles = broadcast_heaviest(sizes, tiles)
+    return _CrowdedBlocks(block, sizes, min(int(n_tiles), MAX_TASKS))
+
+
+def _picked_records(
+    tile: pa.RecordBatch, sieve: Sieve, is_within: bool
+) -> Iterator[tuple[pa.StructArray, pa.StructArray]]:
+    left, right = tile["_a"].drop_null(), tile["_b"].drop_null()
+    if not len(left) or not len(right):
+        return
+    for in_left, in_right in sieve(*map(pa.RecordBatch.from_struct_array, (left, right))):
+        a, b = left.take(in_left), right.take(in_right)
+        if is_within:
+            # A band that meets itself gives every pair in both orders.
+            in_order = pc.less_equal(a.field("id"), b.field("id"))
+            if tile["_band_a"][0] == tile["_band_b"][0]:
+                a, b = a.filter(in_order), b.filter(in_order)
+            else:
+                a, b = pc.if_else(in_order, a, b), pc.if_else(in_order, b, a)
+        if len(a):
+            yield a, b
 
 
 def _with_bands(

@@ -62,22 +62,33 @@ def segment_sieve(matcher: Matcher, above: float | None) -> Sieve | None:
 
 
 def _promising_pairs(
-    matcher: Matcher, needed: float, tile: pa.RecordBatch, probes: np.ndarray, indexed: np.ndarray
+    matcher: Matcher, needed: float, left: pa.RecordBatch, right: pa.RecordBatch
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    # A feature that counts against a match is taken as 0, unless its ceiling is its very value.
-    terms = [
-        (np.float32(weight), _ceiling(feature, tile[feature.input_name], indexed))
-        for feature, weight in zip(matcher.features, matcher.weights, strict=True)
-        if weight > 0 or (feature.measure in ("present", "filled") and feature.at_least is None)
-    ]
-    step = max(_PAIRS_AT_ONCE // len(indexed), 1)
-    for start in range(0, len(probes), step):
-        some = probes[start : start + step]
-        best = np.zeros((len(some), len(indexed)), np.float32)
+    indexed, terms = len(left) + np.arange(len(right)), []
+    for feature, weight in zip(matcher.features, matcher.weights, strict=True):
+        sides = [_input_of(feature, rows) for rows in (left, right)]
+        # A feature that counts against a match is taken as 0, unless its ceiling is its very value.
+        is_exact = feature.measure in ("present", "filled") and feature.at_least is None
+        if sides[0].type != sides[1].type:
+            needed -= max(weight, 0)
+        elif weight > 0 or is_exact:
+            terms.append((np.float32(weight), _ceiling(feature, pa.concat_arrays(sides), indexed)))
+    step = max(_PAIRS_AT_ONCE // len(right), 1)
+    for start in range(0, len(left), step):
+        probes = np.arange(start, min(start + step, len(left)))
+        best = np.zeros((len(probes), len(right)), np.float32)
         for weight, ceiling in terms:
-            best += weight * ceiling(some)
-        probe, partner = np.divmod(np.flatnonzero(best >= needed), len(indexed))
-        yield some[probe], indexed[partner]
+            best += weight * ceiling(probes)
+        probe, partner = np.divmod(np.flatnonzero(best >= needed), len(right))
+        if len(probe):
+            yield probes[probe], partner
+
+
+def _input_of(feature: Feature, rows: pa.RecordBatch) -> pa.Array:
+    """Sets get one type, whether they were stored or computed."""
+    values = rows[feature.input_name]
+    is_set = pa.types.is_list(values.type)
+    return values.cast(pa.list_(values.type.value_type)) if is_set else values
 
 
 def _ceiling(feature: Feature, values: pa.Array, indexed: np.ndarray) -> Bound:
