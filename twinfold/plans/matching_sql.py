@@ -50,6 +50,18 @@ PAIR_FEATURES = features_of(CANDIDATE_PAIRS, LISTING_RECORDS, LISTING_RECORDS)
 
 PAIR_SCORES = scores_of(PAIR_FEATURES)
 
+_PAIRS_WITHIN_ZIP = f"""
+WITH records AS ({LISTING_RECORDS})
+SELECT a.id AS id_a, b.id AS id_b FROM records a JOIN records b USING (zip) WHERE a.id < b.id
+"""
+
+MATCHES_WITHIN_ZIP = f"""
+SELECT id_a, id_b, score, coalesce(is_blocked, false) AS is_blocked
+FROM ({scores_of(features_of(_PAIRS_WITHIN_ZIP, LISTING_RECORDS, LISTING_RECORDS))})
+LEFT JOIN (SELECT *, true AS is_blocked FROM ({CANDIDATE_PAIRS})) USING (id_a, id_b)
+WHERE is_match
+"""
+
 SOURCE_LINKS = f"""
 WITH records AS ({LISTING_RECORDS}),
 links AS (
