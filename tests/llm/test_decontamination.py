@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from tests.helpers import bag
 from tests.llm import brute_force
 from tests.llm.corpus import edited, frame, odd_rows, prose, with_clashing_columns
+from twinfold.llm import decontamination
 from twinfold.llm.decontamination import decontaminate
 from twinfold.llm.fm_index import FmIndex
 
@@ -24,10 +25,11 @@ def test_the_index_locates_every_occurrence(text, data):
     assert sorted(index.locate(np.arange(first, end))) == expected
 
 
-def test_overlapping_windows_are_cut_as_one_span(spark):
+@pytest.mark.parametrize("block_bytes", [8_000_000, 10])
+def test_overlapping_windows_are_cut_as_one_span(spark, block_bytes):
     items = frame(spark, [(10, "one two three four"), (9, "Four, five")], ITEMS)
     rows = [(1, "é ONE-two three\nfour five! six"), (2, "one two"), (3, "three"), (4, None)]
-    found = decontaminate(frame(spark, rows).coalesce(1), items, window=3).drop("text")
+    found = decontaminate(frame(spark, rows).coalesce(1), items, 3, block_bytes).drop("text")
     assert bag(found) == bag(
         [
             (1, [(1, 6)], ["10", "9"], 7, 5, "é ! six"),
@@ -51,7 +53,23 @@ def test_hits_equal_brute_force(spark, block_bytes):
     )
 
 
+def test_each_text_is_indexed_once_for_all_blocks(spark, monkeypatch):
+    n_indexed, index = spark.sparkContext.accumulator(0), decontamination._indexed
+
+    def counted(shard):
+        n_indexed.add(len(shard))
+        return index(shard)
+
+    monkeypatch.setattr(decontamination, "_indexed", counted)
+    texts = [(n, prose(n, 20)) for n in range(12)]
+    found = decontaminate(frame(spark, texts), frame(spark, texts[:8], ITEMS), block_bytes=400)
+    assert dict(found.select("doc_id", "n_hit").collect()) == {n: 20 * (n < 8) for n in range(12)}
+    assert n_indexed.value == len(texts)
+
+
 def test_empty_tables(spark):
     no_items = frame(spark, [], ITEMS)
     assert decontaminate(frame(spark, [(1, "a b")]), no_items).first().cleaned == "a b"
-    assert decontaminate(frame(spark, []), frame(spark, [(1, "a")], ITEMS)).collect() == []
+    for block_bytes in (8_000_000, 2):
+        items = frame(spark, [(1, "a")], ITEMS)
+        assert decontaminate(frame(spark, []), items, block_bytes=block_bytes).collect() == []

@@ -1,18 +1,19 @@
 """Cutting benchmark passages out of training texts, with an FM-index per shard of the corpus.
 
-The corpus is never shuffled. Each task indexes its texts a shard at a time, searches every window
-of the benchmark backwards, locates the occurrences and merges them into spans to remove.
+Each shard is indexed once. Every window of the benchmark is searched backwards in it, and the
+occurrences are located and merged into spans to remove. A benchmark of one block takes one pass
+without a shuffle. For a larger one the indexes are stored, and the blocks visit them in turn.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,20 +27,26 @@ from twinfold.llm.arrays import (
     sums,
 )
 from twinfold.llm.fm_index import FmIndex
+from twinfold.llm.parcels import map_rows, map_slices, store_large_rows
 from twinfold.llm.texts import (
     NON_ALPHANUMERIC,
+    SLICE_BYTES,
     Columns,
+    Words,
     add_columns,
     distinct_per_text,
+    free_name,
     split_words,
     without_spans,
 )
-from twinfold.session import Steps, materialize
+from twinfold.session import materialize, steps_released
 
 BENCHMARK_BLOCK_BYTES = 8_000_000
 _SEPARATOR, _FIRST_WORD = 1, 2
 _SPANS = "array<struct<start: bigint, end: bigint>>"
-_RESULT = f"n_words bigint, n_hit bigint, removed {_SPANS}, item_ids array<string>, cleaned string"
+_HITS = f"removed {_SPANS}, item_ids array<string>"
+_RESULT = f"{_HITS}, n_words bigint, n_hit bigint, cleaned string"
+_STORED_INDEX = "rows array<bigint>, index binary"
 
 
 def decontaminate(
@@ -53,42 +60,95 @@ def decontaminate(
     Words are runs of ASCII letters and digits and of non-ASCII characters, with A to Z lowered. An
     item with fewer words is one window. Adds ``n_words``, the merged spans of words to be
     ``removed``, their total ``n_hit``, the sorted ``item_ids`` as strings and the ``cleaned`` text.
-    A large benchmark is searched in blocks of about ``block_bytes``, one pass for each. Only one
-    block is broadcast at a time, and only the last pass's result is kept.
+    A large benchmark is searched in blocks of about ``block_bytes``, which changes no result. Only
+    one block is broadcast at a time, and it writes only its hits.
 
     A null text has no words, and stays null. A null item id is the empty string, and items with one
     id count once. Each row is judged alone; other columns are kept unless they have an added name.
     An empty table stays empty. A very long text is held whole by one task, at some tens of bytes of
     memory per byte.
     """
-    found = docs.withColumns(
-        {"removed": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
-    )
-    windows, earlier = None, Steps(docs.sparkSession)
-    for items in _item_blocks(benchmark, block_bytes):
-        if windows:
-            with Steps(docs.sparkSession) as later:
-                found = materialize(found, as_table=True)
-            windows.destroy()
-            earlier.release()
-            earlier = later
-        windows = docs.sparkSession.sparkContext.broadcast(_windows(items, window))
-        search = partial(_search, windows)
-        found = add_columns(found, search, _RESULT, "text", "removed", "item_ids")
+    blocks = _item_blocks(benchmark, block_bytes)
+    if len(blocks) == 1:
+        search = partial(_search_and_cut, _broadcast_windows(blocks[0], window))
+        found = add_columns(docs, search, _RESULT, "text")
+    else:
+        hit = _with_hits(docs, blocks, window)
+        found = add_columns(hit, _merge_and_cut, _RESULT, "text", "removed", "item_ids")
     return found.withColumn("cleaned", F.coalesce("cleaned", "text"))
 
 
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+class _ShardIndex:
+    """The FM-index of some texts, with their vocabulary and the bounds of their words."""
+
+    def __init__(self, words: Words) -> None:
+        numbers, self._vocabulary = words.numbered()
+        self.bounds = words.bounds
+        self._index = FmIndex(np.insert(numbers + _FIRST_WORD, words.bounds[1:], _SEPARATOR))
+
+    def hits(self, windows: Columns) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """The starts and ends of the merged spans that ``windows`` cover, and each text's items."""
+        known = pc.index_in(windows["vocabulary"], self._vocabulary).fill_null(-_FIRST_WORD)
+        symbols = (known.to_numpy() + _FIRST_WORD)[windows["words"]]
+        first, end = self._index.search(symbols, windows["starts"], windows["lengths"])
+
+        # Equal windows of several items are one phrase, which is located once.
+        occurring = np.flatnonzero(first < end)
+        matches = np.column_stack([first, end - first, windows["lengths"]])[occurring]
+        phrases, phrase_of_window = np.unique(matches, axis=0, return_inverse=True)
+        first_rows, n_rows, lengths = phrases.T
+        positions = self._index.locate(ranges(first_rows, n_rows))
+        order = np.argsort(positions)
+        phrase = np.repeat(np.arange(len(phrases)), n_rows)[order]
+        separated_bounds = self.bounds + np.arange(len(self.bounds))
+        starts = positions[order] - owner_at(separated_bounds, positions[order])
+
+        held = distinct_per_text(phrase, np.searchsorted(starts, self.bounds))
+        items, item_bounds = _items_of_phrases(*held, phrase_of_window, windows["items"][occurring])
+        spans = _merged(self.bounds, starts, starts + lengths[phrase])
+        return *spans, lists(item_bounds, windows["item_ids"].take(items))
+
+
+def _item_blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     items = benchmark.selectExpr("coalesce(string(item_id), '') AS item_id", "text")
     n_bytes = items.agg(F.expr("sum(octet_length(item_id) + octet_length(text))")).first()[0] or 0
     n_blocks = n_bytes // block_bytes + 1
-    for block in range(n_blocks):
-        chosen = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}")
-        yield chosen.distinct().toArrow()
+    own_block = f"pmod(xxhash64(item_id, text), {n_blocks})"
+    return [items.where(f"{own_block} = {block}").distinct() for block in range(n_blocks)]
+
+
+def _with_hits(docs: DataFrame, blocks: Sequence[DataFrame], window: int) -> DataFrame:
+    """Add the spans to be ``removed`` and the ``item_ids`` that all blocks find, not yet merged."""
+    row = free_name(docs, "row")
+    numbered = docs.drop("removed", "item_ids").withColumn(row, F.monotonically_increasing_id())
+    numbered = materialize(numbered, as_table=True)
+    texts = numbered.select(F.col(row).alias("row"), "text")
+    with steps_released(docs.sparkSession):
+        indexes, _ = store_large_rows(map_slices(texts, _indexed, _STORED_INDEX, SLICE_BYTES))
+        per_block = []
+        for items in blocks:
+            windows = _broadcast_windows(items, window)
+            found = map_rows(indexes, partial(_search_stored, windows), f"row bigint, {_HITS}")
+            per_block.append(materialize(found, as_table=True))
+            windows.destroy()
+        # A row has at most one entry per block.
+        gathered = [F.flatten(F.collect_list(name)).alias(name) for name in ("removed", "item_ids")]
+        hits = reduce(DataFrame.union, per_block).groupBy(F.col("row").alias(row)).agg(*gathered)
+        hits = materialize(hits)
+    filled = {name: F.coalesce(name, F.array()) for name in ("removed", "item_ids")}
+    return numbered.join(hits, row, "left").withColumns(filled).drop(row)
+
+
+def _words(texts: pa.Array) -> Words:
+    return split_words(texts, NON_ALPHANUMERIC, lower=True)
+
+
+def _broadcast_windows(items: DataFrame, window: int) -> Broadcast:
+    return items.sparkSession.sparkContext.broadcast(_windows(items.toArrow(), window))
 
 
 def _windows(items: pa.Table, window: int) -> Columns:
-    words = split_words(items["text"].combine_chunks(), NON_ALPHANUMERIC, lower=True)
+    words = _words(items["text"].combine_chunks())
     numbers, distinct = words.numbered()
     n_words = np.diff(words.bounds)
     counts = np.where(n_words > 0, np.maximum(n_words - window + 1, 1), 0)
@@ -103,39 +163,45 @@ def _windows(items: pa.Table, window: int) -> Columns:
     }
 
 
-def _search(benchmark: Broadcast, shard: pa.RecordBatch) -> Columns:
-    windows = benchmark.value
-    words = split_words(shard["text"], NON_ALPHANUMERIC, lower=True)
-    numbers, distinct = words.numbered()
-    index = FmIndex(np.insert(numbers + _FIRST_WORD, words.bounds[1:], _SEPARATOR))
-    known = pc.index_in(windows["vocabulary"], distinct).fill_null(-_FIRST_WORD).to_numpy()
-    symbols = (known + _FIRST_WORD)[windows["words"]]
-    first, end = index.search(symbols, windows["starts"], windows["lengths"])
-
-    # Equal windows of several items are one phrase, which is located once.
-    occurring = np.flatnonzero(first < end)
-    matches = np.column_stack([first, end - first, windows["lengths"]])[occurring]
-    phrases, phrase_of_window = np.unique(matches, axis=0, return_inverse=True)
-    first_rows, n_rows, lengths = phrases.T
-    positions = index.locate(ranges(first_rows, n_rows))
-    order = np.argsort(positions)
-    phrase = np.repeat(np.arange(len(phrases)), n_rows)[order]
-    starts = positions[order] - owner_at(words.bounds + np.arange(len(shard) + 1), positions[order])
-
-    held = distinct_per_text(phrase, np.searchsorted(starts, words.bounds))
-    items, item_bounds = _items_of_phrases(*held, phrase_of_window, windows["items"][occurring])
-    item_ids = lists(item_bounds, windows["item_ids"].take(items)).to_pylist()
-    with_earlier = zip(item_ids, shard["item_ids"].to_pylist(), strict=True)
-
-    starts, ends = _merged_with(shard["removed"], words.bounds, starts, starts + lengths[phrase])
+def _search_and_cut(windows: Broadcast, shard: pa.RecordBatch) -> Columns:
+    words = _words(shard["text"])
+    return _cut(shard["text"], words, *_ShardIndex(words).hits(windows.value))
+
+
+def _indexed(shard: pa.RecordBatch) -> Columns:
+    index = _ShardIndex(_words(shard["text"]))
+    return {"rows": [shard["row"].to_numpy()], "index": [cloudpickle.dumps(index)]}
+
+
+def _search_stored(windows: Broadcast, stored: pa.RecordBatch) -> Columns:
+    index = cloudpickle.loads(stored["index"][0].as_buffer())
+    starts, ends, item_ids = index.hits(windows.value)
+    hit = np.unique(owner_at(index.bounds, starts))
+    return {
+        "row": stored["rows"].flatten().take(hit),
+        "removed": span_lists(index.bounds, starts, ends).take(hit),
+        "item_ids": item_ids.take(hit),
+    }
+
+
+def _merge_and_cut(shard: pa.RecordBatch) -> Columns:
+    words, spans = _words(shard["text"]), shard["removed"]
+    origins = np.repeat(words.bounds[:-1], spans.value_lengths().to_numpy())
+    starts, ends = (origins + spans.flatten().field(end).to_numpy() for end in ("start", "end"))
+    return _cut(shard["text"], words, *_merged(words.bounds, starts, ends), shard["item_ids"])
+
+
+def _cut(
+    texts: pa.Array, words: Words, starts: np.ndarray, ends: np.ndarray, item_ids: pa.Array
+) -> Columns:
     n_hit = sums(ends - starts, np.searchsorted(starts, words.bounds))
-    cleaned = without_spans(shard["text"], words.starts[starts], words.ends[ends - 1])
+    cleaned = without_spans(texts, words.starts[starts], words.ends[ends - 1])
     return {
         "n_words": np.diff(words.bounds),
         "n_hit": n_hit,
         "removed": span_lists(words.bounds, starts, ends),
-        "item_ids": [sorted({*new, *earlier}) for new, earlier in with_earlier],
-        "cleaned": cleaned.take(pa.array(np.arange(len(shard)), mask=n_hit == 0)),
+        "item_ids": [sorted(set(own)) for own in item_ids.to_pylist()],
+        "cleaned": cleaned.take(pa.array(np.arange(len(texts)), mask=n_hit == 0)),
     }
 
 
@@ -152,10 +218,7 @@ def _items_of_phrases(
     return distinct_per_text(items, bounds_of(n_windows[phrases])[bounds])
 
 
-def _merged_with(
-    earlier: pa.ListArray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray
+def _merged(
+    bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    origins = np.repeat(bounds[:-1], earlier.value_lengths().to_numpy())
-    starts = np.append(starts, origins + earlier.flatten().field("start").to_numpy())
-    ends = np.append(ends, origins + earlier.flatten().field("end").to_numpy())
     return merge_spans(owner_at(bounds, starts), starts, ends)[1:]
