@@ -18,7 +18,11 @@ from twinfold.operators.copies import (
     with_profiles,
 )
 from twinfold.operators.frames import literal_rows, unnest
-from twinfold.operators.pair_counting import count_pairs_sharing_keys, count_pairs_sharing_labels
+from twinfold.operators.pair_counting import (
+    count_pairs_across_tables,
+    count_pairs_sharing_keys,
+    count_pairs_sharing_labels,
+)
 from twinfold.operators.pairing import pairs_across_tables, pairs_sharing_keys, pairs_within_blocks
 from twinfold.settings import Settings
 
@@ -71,6 +75,20 @@ def test_counts_agree_with_the_listed_pairs(keyed, max_keys):
     assert count_pairs_sharing_labels(labels, max_keys=max_keys).first().n_pairs == len(SHARING)
 
 
+@pytest.mark.parametrize("max_keys", [2, 8])
+def test_counts_across_tables_ignore_equal_ids(keyed, max_keys):
+    expected = sum(not set(KEYS[a]).isdisjoint(KEYS[b]) for a, b in product(KEYS, KEYS) if a < 10)
+    assert bag(count_pairs_across_tables(keyed.where("id < 10"), keyed, max_keys)) == bag(
+        [(expected,)]
+    )
+
+
+def test_pairs_across_tables_are_counted_without_being_made(spark):
+    keyed = spark.range(100_000).selectExpr("if(id = 0, NULL, array('common', 'shared')) AS keys")
+    assert count_pairs_across_tables(keyed, keyed).first().n_pairs == 99_999**2
+    assert count_pairs_across_tables(keyed.limit(0), keyed).first().n_pairs == 0
+
+
 @pytest.mark.parametrize("entries_per_range", [4000, 10**6])
 def test_pairs_under_a_grams_rule_are_counted_exactly(spark, monkeypatch, entries_per_range):
     monkeypatch.setattr(bitmap_unions, "ENTRIES_PER_RANGE", entries_per_range)

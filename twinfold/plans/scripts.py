@@ -11,8 +11,10 @@ from twinfold.functions.romanisation import romanise
 from twinfold.operators.clustering import THRESHOLD
 from twinfold.operators.frames import with_suffix
 from twinfold.operators.matching import comparable, with_score
+from twinfold.operators.pair_counting import count_pairs_across_tables
 from twinfold.operators.pairing import look_up_by_keys
 from twinfold.operators.records import clean_fields, last_row_per_key
+from twinfold.operators.segment_index import segment_sieve
 from twinfold.operators.skew import look_up
 from twinfold.plans.presets import LISTING_SETTINGS, MATCH_FIELDS
 from twinfold.session import materialize
@@ -34,6 +36,7 @@ def transliteration_gain(
 
     Per spelling: the candidate pairs, the links, the records that have one, and how the pairs whose
     last answer in ``script_labels`` is y or n fare. The links under romanisation are stored.
+    Candidates are counted from block sizes, and crowded blocks are searched by a segment index.
     """
     latest = [
         materialize(last_row_per_key(rows.select("id", "row_no", *MATCH_FIELDS), "id", "row_no"))
@@ -44,18 +47,18 @@ def transliteration_gain(
         .groupBy(F.col("script_id").alias("id_a"), F.col("listing_id").alias("id_b"))
         .agg(F.max_by("answer", "label_no").alias("answer"))
     )
-    reports = []
+    reports, sieve = [], segment_sieve(settings.matcher, THRESHOLD)
     for spelling, fields in _SPELLINGS.items():
         spelled = (rows.withColumns({name: romanise(name) for name in fields}) for rows in latest)
         new, known = (materialize(comparable(clean_fields(rows), settings)) for rows in spelled)
-        candidates = look_up_by_keys(new, known)
-        links = with_score(candidates, settings.matcher, THRESHOLD).selectExpr(
+        promising = look_up_by_keys(new, known, sieve=sieve)
+        links = with_score(promising, settings.matcher, THRESHOLD).selectExpr(
             "id_a AS script_id", "id_b AS listing_id", "score"
         )
         if fields:
             links = open_store(spark, store_dir).replace(SCRIPT_LINKS, links)
         figures = [
-            candidates.selectExpr("count(*) AS n_candidates"),
+            count_pairs_across_tables(new, known).toDF("n_candidates"),
             links.selectExpr("count(*) AS n_links", "count(DISTINCT script_id) AS n_linked"),
             _against_answers(answers, new, known, settings),
         ]
