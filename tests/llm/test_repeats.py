@@ -89,3 +89,14 @@ def test_repeated_bytes_equal_brute_force(spark, length, shape):
 def test_tables_without_any_window(spark, rows):
     assert bag(remove_repeated_words(frame(spark, rows))) == bag(brute_force.repeated_words(rows))
     assert bag(remove_repeated_bytes(frame(spark, rows))) == bag(brute_force.repeated_bytes(rows))
+
+
+@pytest.mark.parametrize(("length", "block_bytes"), [(1, 400), (12, 40), (50, 700)])
+def test_texts_searched_in_sections_equal_brute_force(spark, length, block_bytes):
+    shared = prose("shared", 300)
+    rows = [(n, f"{prose(n, 9 * n)}\n{edited(shared, n, n % 4)}\t ") for n in range(5)]
+    rows += [(4, rows[-1][1]), (None, shared), (7, " " * 900), (8, f"{' ' * 800}{'z' * 900} ba")]
+    rows += [(9, "0 " * 500), (10, "0 " * 400 + "1"), (11, None), (12, "ba")]
+    rows += [(n, f"{prose(gap, length + gap)} " * n) for gap in (0, 1) for n in (2, 3, 5)]
+    found = remove_repeated_words(frame(spark, rows), length, block_bytes=block_bytes)
+    assert bag(found) == bag(brute_force.repeated_words(rows, length))

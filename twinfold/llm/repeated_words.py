@@ -34,9 +34,19 @@ from twinfold.llm.arrays import (
     window_hashes,
 )
 from twinfold.llm.blocks import Answerer, Question, exchange, revisit
-from twinfold.llm.passages import Units, document_blocks, shared_passages
+from twinfold.llm.long_texts import IS_SECTION, own_words, sectioned_blocks
+from twinfold.llm.passages import Units, shared_passages
 from twinfold.llm.suffix_tree import longest_earlier_repeats
-from twinfold.llm.texts import Columns, Words, add_columns, excerpts, split_words, text_bytes
+from twinfold.llm.texts import (
+    SLICE_BYTES,
+    Columns,
+    Words,
+    add_columns,
+    excerpts,
+    record_batch,
+    split_words,
+    text_bytes,
+)
 from twinfold.operators.skew import broadcast_if_small, look_up
 from twinfold.session import (
     materialize,
@@ -55,15 +65,20 @@ _WINDOW = np.dtype([("key", "u4"), ("context", "u8"), ("repeated", "?")])
 _VARIOUS = 0
 _UNIQUE, _CONTINUES, _BEGINS = 0, 1, 2
 
-_SUFFIXES = "block bigint, text string, n_words bigint, starts array<bigint>, ids array<bigint>"
+_RUNS = "starts array<bigint>, extents array<int>, ids array<bigint>"
+_SUFFIXES = f"block bigint, text string, n_words bigint, {_RUNS}"
 _REPEATS = "leaf binary, first_id bigint, repeat bigint"
 _RESULT = (
     "doc_id bigint, n_words bigint, removed array<struct<start: bigint, end: bigint>>, kept string"
 )
+_SECTION_RESULT = f"{_RESULT}, row bigint, section bigint"
 
 
 def remove_repeated_words(
-    docs: DataFrame, length: int = 50, subtree_bytes: int = SUBTREE_BYTES
+    docs: DataFrame,
+    length: int = 50,
+    subtree_bytes: int = SUBTREE_BYTES,
+    block_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Remove each word inside a run of ``length`` words that a document of smaller id has too.
 
@@ -72,13 +87,13 @@ def remove_repeated_words(
     Runs are judged on the input.
 
     A null text has no words. A null id comes after all others. Rows with equal ids, repeated rows
-    among them, take nothing from each other. Other columns are ignored. ``subtree_bytes`` only
-    shapes the work. An empty table stays empty. A very long text is held whole by one task, at
-    about 200 bytes of memory per word.
+    among them, take nothing from each other. Other columns are ignored. ``subtree_bytes`` and
+    ``block_bytes`` only shape the work. An empty table stays empty. A text longer than a block is
+    searched in sections, by several tasks; cutting and rejoining it takes a few bytes per byte.
     """
     if length < 1:
         raise ValueError("A repeat must have a word.")
-    blocks = document_blocks(docs)
+    blocks, n_sections = sectioned_blocks(docs, length, block_bytes)
     passages = shared_passages(blocks, _word_units, length)
     answerer = Answerer(_window_roles, _WINDOW, np.dtype("u1"))
     n_buckets = passages.weight * length // (4 * _BUCKET_WINDOWS) + 1
@@ -87,10 +102,20 @@ def remove_repeated_words(
         suffixes = suffixes.withColumn("leaf", F.unhex(F.sha2("text", 256)))
         suffixes = materialize(suffixes, as_table=True)
         repeats = _repeats(suffixes, subtree_bytes)
-    spans = look_up(suffixes.drop("text"), repeats, ["leaf"], "inner").selectExpr(
-        "block", "starts", "transform(ids, id -> if(id > first_id, n_words, repeat)) AS lengths"
-    )
-    return revisit(blocks, spans, partial(_cut, length), _RESULT)
+    lengths = "transform(ids, id -> if(id > first_id, n_words, repeat)) AS lengths"
+    spans = look_up(suffixes.drop("text"), repeats, ["leaf"], "inner")
+    spans = spans.selectExpr("block", "starts", "extents", lengths)
+    if not n_sections:
+        return revisit(blocks, spans, partial(_cut, length), _RESULT)
+    spans = materialize(spans, as_table=True)
+
+    def cut_where(condition: str, schema: str) -> DataFrame:
+        chosen = blocks._replace(table=blocks.table.where(condition))
+        return revisit(chosen, spans.where(condition), partial(_cut, length), schema)
+
+    sections = cut_where(IS_SECTION, _SECTION_RESULT)
+    rejoined = sections.groupBy("row").applyInArrow(_rejoined, _RESULT)
+    return cut_where(f"NOT ({IS_SECTION})", _RESULT).union(rejoined)
 
 
 def _word_units(texts: pa.Array) -> Units:
@@ -103,7 +128,10 @@ def _word_units(texts: pa.Array) -> Units:
 
 
 def _ask(length: int, block: int, passages: pa.RecordBatch) -> Question:
-    """Ask which windows begin a repeat, and list each suffix that starts so with its places."""
+    """Ask which windows begin a repeat, and list each suffix that starts so with its places.
+
+    Places at most a window apart are one run: its start, and its extent up to the last of them.
+    """
     words = split_words(passages["text"])
     hashes = words.hashes()
     n_windows = np.diff(words.bounds) - length + 1
@@ -121,14 +149,19 @@ def _ask(length: int, block: int, passages: pa.RecordBatch) -> Question:
         starts, passage = windows[first], passage[first]
         places = passages["start"].to_numpy()[passage] + starts - words.bounds[passage]
         texts = _phrases(words, starts, starts + n_words)
-        order = np.argsort(texts.indices.to_numpy())
-        copies = bounds_of(np.bincount(texts.indices.to_numpy()))
+        suffix = texts.indices.to_numpy()
+        order = np.argsort(suffix, stable=True)
+        heads = run_heads(suffix[order], passage[order])
+        heads[1:] |= np.diff(places[order]) > length
+        first, last = order[heads], order[run_bounds(heads)[1:] - 1]
+        copies = bounds_of(np.bincount(suffix[first]))
         return {
-            "block": passages["block"].take(passage[order[copies[:-1]]]),
+            "block": passages["block"].take(passage[first[copies[:-1]]]),
             "text": texts.dictionary,
-            "n_words": n_words[order[copies[:-1]]],
-            "starts": lists(copies, places[order]),
-            "ids": lists(copies, passages["doc_id"].take(passage[order])),
+            "n_words": n_words[first[copies[:-1]]],
+            "starts": lists(copies, places[first]),
+            "extents": lists(copies, places[last] - places[first]),
+            "ids": lists(copies, passages["doc_id"].take(passage[first])),
         }
 
     return Question(keys, entries, cut_suffixes)
@@ -246,13 +279,38 @@ def _phrases(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Dictionar
 
 def _cut(length: int, _: int, rows: pa.RecordBatch, repeats: pa.Table) -> Columns:
     words = split_words(rows["text"])
-    starts, lengths = (flattened(repeats[name])[0] for name in ("starts", "lengths"))
-    starts, ends = starts[lengths >= length], (starts + lengths)[lengths >= length]
-    _, starts, ends = merge_spans(owner_at(words.bounds, starts), starts, ends)
-    kept = np.flatnonzero(outside_spans(words.bounds[-1], starts, ends))
+    own = own_words(rows, len(words.values))
+    starts, extents, lengths = (
+        flattened(repeats[name])[0] for name in ("starts", "extents", "lengths")
+    )
+    bounds, starts, ends = (
+        np.clip(places, own.start, own.stop) - own.start
+        for places in (words.bounds, starts, starts + extents + lengths)
+    )
+    counts = (lengths >= length) & (starts < ends)
+    _, starts, ends = merge_spans(owner_at(bounds, starts[counts]), starts[counts], ends[counts])
+    kept = np.flatnonzero(outside_spans(bounds[-1], starts, ends))
     return {
-        "doc_id": rows["doc_id"],
-        "n_words": np.diff(words.bounds),
-        "removed": span_lists(words.bounds, starts, ends),
-        "kept": _joined(words.values.take(kept), np.searchsorted(kept, words.bounds)),
+        **dict(zip(rows.column_names, rows.columns, strict=True)),
+        "n_words": np.diff(bounds),
+        "removed": span_lists(bounds, starts, ends),
+        "kept": _joined(words.values[own].take(kept), np.searchsorted(kept, bounds)),
+    }
+
+
+def _rejoined(sections: pa.Table) -> pa.Table:
+    """One text's row from those of its sections. Spans that touch at a cut become one."""
+    sections = sections.sort_by("section")
+    offsets = bounds_of(sections["n_words"].to_numpy())
+    removed = sections["removed"].combine_chunks()
+    origins = offsets[removed.value_parent_indices().to_numpy()]
+    starts, ends = (origins + removed.flatten().field(end).to_numpy() for end in ("start", "end"))
+    _, starts, ends = merge_spans(np.zeros_like(starts), starts, ends)
+    kept = b" ".join(filter(None, sections["kept"].cast(pa.binary()).to_pylist()))
+    row = {
+        "doc_id": sections["doc_id"][:1],
+        "n_words": offsets[-1:],
+        "removed": span_lists(offsets[[0, -1]], starts, ends),
+        "kept": pa.array([kept]),
     }
+    return pa.table(record_batch(row, sections.select(list(row)).schema))
