@@ -22,6 +22,7 @@ from twinfold.plans import (
 from twinfold.plans.matching import save_listing_settings
 from twinfold.settings import Settings, save_settings
 from twinfold.sources.csv_files import read_csv, spread_files
+from twinfold.sources.store import TableStore
 from twinfold.sources.tables import LOOKUPS, read_table
 
 HEADER = ["Id", "Site name", "Address", "Zip", "Phone", "Extra. notes"]
@@ -90,6 +91,17 @@ def test_answers_are_imported_once(spark, tmp_path):
         assert csv_jobs.import_answers(spark, path, str(tmp_path / "training")).count() == 1
 
 
+def test_only_the_copy_of_a_replaced_file_is_listed_as_stale(spark, sites, settings_dir, tmp_path):
+    folders = str(tmp_path / "training"), settings_dir, str(tmp_path / "out")
+    other = write_csv_file(tmp_path / "other.csv", HEADER, SITES)
+    csv_jobs.train_and_deduplicate_csv(spark, sites, *folders)
+    assert csv_jobs.list_stale_copies(spark, sites) == []
+    write_csv_file(tmp_path / "sites.csv", HEADER, SITES[:2])
+    [stale] = csv_jobs.list_stale_copies(spark, sites)
+    assert TableStore(spark, stale).read("rows").count() == len(SITES)
+    assert csv_jobs.list_stale_copies(spark, other) == []
+
+
 def test_blocking_report(spark, sites, settings_dir):
     report = csv_jobs.report_blocking(spark, sites, settings_dir)
     assert bag(report) == bag([(3, 1, ["phone_digits", "name_zip", "address_zip"], [(3, 7)])])
