@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.helpers import bag
 from twinfold.functions.block_rules import KeyPart, conjunction
 from twinfold.functions.comparison import Feature
+from twinfold.operators import jaccard_join
 from twinfold.operators.cosine_join import tfidf_cosine_pairs
 from twinfold.operators.edit_join import edit_distance_pairs
 from twinfold.operators.frames import literal_rows
@@ -146,3 +147,17 @@ def test_longer_bands_keep_the_recall_right_at_the_threshold(spark, band_length)
     found = gram_jaccard_pairs(records, F.col("name"), 0.7, band_length=band_length).collect()
     assert len(found) >= 0.95 * len(texts)
     assert {(row.id_b - row.id_a, row.jaccard) for row in found} == {(1, 0.7)}
+
+
+def test_bands_lengthen_with_the_table():
+    sizes = [0, 10**6, 4 * 10**6, 10**7, 6 * 10**7]
+    assert list(map(jaccard_join.band_length_for, sizes)) == [4, 4, 5, 6, 7]
+
+
+def test_joining_a_few_bands_at_a_time_finds_the_same_pairs(spark, monkeypatch):
+    chance = random.Random(5)
+    rows = [(n, mistyped(chance, f"{n % 20} made-up day care center")) for n in range(100)]
+    records = literal_rows(spark, rows, "id bigint, name string")
+    at_once = bag(gram_jaccard_pairs(records, F.col("name"), 0.7))
+    monkeypatch.setattr(jaccard_join, "ENTRIES_AT_ONCE", 700)
+    assert at_once and bag(gram_jaccard_pairs(records, F.col("name"), 0.7)) == at_once
