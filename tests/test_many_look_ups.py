@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from twinfold.operators import skew
+from twinfold.sources.store import TableStore
 
 
 def test_a_large_table_is_thinned_without_being_shuffled(spark, monkeypatch, capsys):
@@ -15,3 +16,13 @@ def test_a_large_table_is_thinned_without_being_shuffled(spark, monkeypatch, cap
     assert "hashpartitioning" not in capsys.readouterr().out
     ids = [row.id for row in kept.collect()]
     assert set(ids) >= set(range(0, 20_000, 10)) and len(set(ids)) == len(ids) < 2300
+
+
+def test_a_stored_table_is_thinned_before_the_exact_join(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    store = TableStore(spark, str(tmp_path))
+    store.create("numbers", spark.range(20_000), partition_by="id")
+    wanted = spark.range(0, 20_000, 10).selectExpr("int(nullif(id, 0)) AS id")
+    (matching := store.read_matching("numbers", wanted)).explain()
+    assert "_slot" in capsys.readouterr().out
+    assert sorted(row.id for row in matching.collect()) == list(range(10, 20_000, 10))

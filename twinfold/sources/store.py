@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from twinfold.functions.quoting import identifier
-from twinfold.operators.skew import broadcast_if_small
+from twinfold.operators.skew import broadcast_if_small, is_small, possibly_among
 from twinfold.session import (
     materialize_counted,
     materialize_observed,
@@ -115,6 +115,9 @@ class TableStore:
         )
         hashes = found["hashes"] if table.get("partition_by") == column else None
         rows = self._read_table(table, hashes)
+        if not is_small(found["n_values"]):
+            hashed = F.xxhash64(identifier(column))
+            rows = possibly_among(rows, hashed, wanted.select(hashed), found["n_values"])
         matching = rows.join(broadcast_if_small(wanted, found["n_values"]), column, "left_semi")
         return matching.select(*map(identifier, rows.columns))
 
