@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinfold.functions.quoting import identifier
@@ -14,8 +14,13 @@ from twinfold.operators.frames import from_both_ends
 from twinfold.operators.matching import comparable, score_candidates, with_score
 from twinfold.operators.pairing import look_up_by_keys, pairs_within_blocks, with_both_records
 from twinfold.operators.segment_index import segment_sieve
-from twinfold.operators.skew import first_per_group, spread_to_members, with_group_totals
-from twinfold.session import materialize
+from twinfold.operators.skew import (
+    SLICE_ROWS,
+    first_per_group,
+    spread_to_members,
+    with_group_totals,
+)
+from twinfold.session import materialize, materialize_observed, shuffle_partitions
 from twinfold.settings import Settings
 
 
@@ -84,22 +89,43 @@ def agreement_of_sources(clustered: DataFrame, source: str, fields: Sequence[str
     """Per source and text field: how its values compare with other sources' for the same entity.
 
     ``n_comparisons`` counts the pairs of non-null values, and ``agreement`` is the share that are
-    equal. Both follow from group sizes.
+    equal. Both follow from group sizes. An entity of ordinary ``cluster_size`` is shuffled once and
+    counted in one task; only huge ones are spread by salt.
     """
     cell = ["entity_id", "field_name"]
-    values = materialize(
-        clustered.unpivot(["entity_id", source], list(fields), "field_name", "value")
-        .dropna()
-        .groupBy(*cell, source, "value")
-        .count()
-    )
-    per_value = with_group_totals(values, [*cell, "value"], source, holders=F.sum("count"))
-    per_source = per_value.groupBy(*cell, source).agg(
-        F.expr("sum(count) AS own"), F.expr("sum(count * (holders - count)) AS agreeing")
+    named = [column for field in fields for column in (F.lit(field), F.col(identifier(field)))]
+
+    def counted(members: DataFrame, with_totals: Callable[..., DataFrame]) -> DataFrame:
+        values = (
+            members.select("entity_id", source, F.stack(F.lit(len(fields)), *named))
+            .toDF("entity_id", source, "field_name", "value")
+            .dropna()
+            .groupBy(*cell, source, "value")
+            .count()
+        )
+        per_value = with_totals(values, [*cell, "value"], "holders", F.sum("count"))
+        per_source = per_value.groupBy(*cell, source).agg(
+            F.expr("sum(count) AS own"), F.expr("sum(count * (holders - count)) AS agreeing")
+        )
+        return with_totals(per_source, cell, "filled", F.sum("own"))
+
+    def in_place(rows: DataFrame, keys: Sequence[str], name: str, total: Column) -> DataFrame:
+        return rows.withColumn(name, total.over(Window.partitionBy(*keys)))
+
+    def salted(rows: DataFrame, keys: Sequence[str], name: str, total: Column) -> DataFrame:
+        return with_group_totals(materialize(rows), keys, source, **{name: total})
+
+    is_huge = f"cluster_size > {SLICE_ROWS}"
+    needed = clustered.select("entity_id", "cluster_size", source, *map(identifier, fields))
+    shared, found = materialize_observed(
+        needed.where("cluster_size > 1"), n_huge=F.expr(f"count_if({is_huge})")
     )
+    tasks = shuffle_partitions(clustered.sparkSession)
+    cells = counted(shared.where(f"NOT {is_huge}").repartition(tasks, "entity_id"), in_place)
+    if found["n_huge"]:
+        cells = cells.unionByName(counted(shared.where(is_huge), salted))
     return (
-        with_group_totals(materialize(per_source), cell, source, filled=F.sum("own"))
-        .groupBy(source, "field_name")
+        cells.groupBy(source, "field_name")
         .agg(F.expr("sum(own * (filled - own)) AS n_comparisons"), F.expr("sum(agreeing) AS equal"))
         .where("n_comparisons > 0")
         .selectExpr(source, "field_name", "n_comparisons", "equal / n_comparisons AS agreement")
