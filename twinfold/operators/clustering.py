@@ -13,8 +13,8 @@ from twinfold.operators.components import connected_components
 from twinfold.operators.copies import RECORD_PAIRS, with_profiles
 from twinfold.operators.matching import score_profiles
 from twinfold.operators.ordering import with_position
-from twinfold.operators.skew import look_up, spread_to_members, with_group_totals
-from twinfold.session import materialize, materialize_counted
+from twinfold.operators.skew import SLICE_ROWS, look_up, spread_to_members, with_group_totals
+from twinfold.session import materialize, materialize_counted, shuffle_partitions
 from twinfold.settings import Settings
 
 THRESHOLD = 0.5
@@ -115,7 +115,22 @@ def canonical_records(clustered: DataFrame, fields: Sequence[str], listed: str)
 
     The most frequent value wins, then the longest, then the smallest. The field ``listed`` is not
     voted on; it becomes the sorted array of its distinct values.
+
+    ``clustered`` is read three times, so materialize it. A record that is alone is not shuffled,
+    and an ordinary cluster only once. The votes of a huge one are counted by many tasks.
     """
+    own_list = F.array_compact(F.array(identifier(listed))).alias(listed)
+    alone = clustered.where("cluster_size = 1").select(
+        "entity_id", "cluster_size", *map(identifier, fields), own_list
+    )
+    ordinary = clustered.where(f"cluster_size BETWEEN 2 AND {SLICE_ROWS}").repartition(
+        shuffle_partitions(clustered.sparkSession), "entity_id"
+    )
+    huge = clustered.where(f"cluster_size > {SLICE_ROWS}")
+    return _voted(ordinary, fields, listed).union(_voted(huge, fields, listed)).union(alone)
+
+
+def _voted(clustered: DataFrame, fields: Sequence[str], listed: str) -> DataFrame:
     values = F.array(*map(identifier, [*fields, listed]))
     # Null values keep their rows, so that a cluster without any value is not lost.
     votes = (
