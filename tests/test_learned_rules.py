@@ -7,6 +7,7 @@ from twinfold.functions.block_rules import BlockRule, KeyPart, conjunction
 from twinfold.operators.blocking import pairs_by_rule
 from twinfold.operators.frames import literal_rows
 from twinfold.operators.rule_learning import rule_costs
+from twinfold.plans.training import learned_rule_pairs
 
 ROWS = [(1, "a:b", "c"), (2, "a", "b:c"), (3, "x y", "c"), (4, "y x", None), (5, "x y", "c")]
 SCHEMA = "id bigint, name string, zip string"
@@ -27,3 +28,7 @@ def test_pairs_of_ids_carry_no_keys_and_name_the_same_rules(spark, capsys):
     plain.explain()
     assert "smaller_keys" not in capsys.readouterr().out
     assert bag(plain) == bag(pairs_by_rule(records, RULES * 22).select(*plain.columns))
+
+
+def test_without_learned_rules_there_are_no_pairs(spark, empty):
+    assert learned_rule_pairs(spark, empty.path).collect() == []
