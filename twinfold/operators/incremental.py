@@ -26,7 +26,7 @@ from twinfold.operators.frames import literal_rows
 from twinfold.operators.matching import PROFILE_SCORE_COLUMNS, comparable, with_score
 from twinfold.operators.pairing import Sieve, look_up_by_keys, pairs_sharing_keys
 from twinfold.operators.segment_index import segment_sieve
-from twinfold.operators.skew import key_set
+from twinfold.operators.skew import key_set, sparse_left_join
 from twinfold.session import materialize, materialize_counted
 from twinfold.settings import Settings
 from twinfold.sources.store import Change, Replace, TableStore, Upsert
@@ -39,6 +39,7 @@ LINKS = "links"
 CLUSTERS = "clusters"
 
 _PAIR = ["id_a", "id_b"]
+_PROFILE_COLUMNS = ["id", "profile_id", "copies"]
 _CLUSTER_COLUMNS = ["id", "entity_id", "cluster_size"]
 
 
@@ -178,10 +179,11 @@ def update_clusters(
     regrouped = materialize(comparable(profiled, settings))
     regrouped_ids, probes = key_set(regrouped.select("id")), representatives(regrouped)
 
-    def untouched(ids: DataFrame) -> DataFrame:
-        return _fetch(store, PROFILED_RECORDS, ids).join(regrouped_ids, "id", "left_anti")
+    def untouched(rows: DataFrame, *columns: str) -> DataFrame:
+        ids = rows.select("id").join(regrouped_ids, "id", "left_anti")
+        return materialize(store.read_matching(PROFILED_RECORDS, ids).select(*columns))
 
-    others = representatives(untouched(_PROFILES_BY_KEY.sharing(store, probes)))
+    others = representatives(untouched(_PROFILES_BY_KEY.sharing(store, probes), "*"))
     sieve = segment_sieve(settings.matcher, threshold)
     pairs = _pairs_touching(probes, others, PROFILE_PAIR, sieve)
     scored = with_score(pairs, settings.matcher, threshold)
@@ -190,13 +192,14 @@ def update_clusters(
     ends = store.read_matching(CLUSTERS, regrouped.select("id").union(new_links.select("id_b")))
     members = materialize(_RECORDS_BY_ENTITY.sharing(store, ends).toDF("entity_id", "id"))
     old_links = store.read_matching(LINKS, members.selectExpr("id AS id_a"))
-    kept_links = _with_no_end_in(old_links, regrouped_ids)
-    affected = untouched(members).unionByName(regrouped)
+    old_links = materialize(_with_touched(old_links, replaced))
+    kept_links = old_links.where("NOT touched").select(*PROFILE_SCORE_COLUMNS)
+    affected = untouched(members, *_PROFILE_COLUMNS).union(regrouped.select(*_PROFILE_COLUMNS))
     followed = follow_links(affected, materialize(kept_links.unionByName(new_links)))
     followed = materialize(followed.select(*_CLUSTER_COLUMNS))
     return {
         PROFILED_RECORDS: Upsert(regrouped, ["id"]),
-        LINKS: Upsert(new_links, _PAIR, removed=_with_an_end_in(old_links, regrouped_ids)),
+        LINKS: Upsert(new_links, _PAIR, removed=old_links.where("touched")),
         CLUSTERS: Upsert(followed, ["id"]),
         **by_values.updated(regrouped, replaced),
         **_PROFILES_BY_KEY.updated(probes, representatives(replaced)),
@@ -229,7 +232,7 @@ def _fetch(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
 
 def _beside_stored(delivered: DataFrame, stored: DataFrame, value: str) -> DataFrame:
     """Add ``_stored``: the SQL expression ``value`` on the stored record of the same id."""
-    return delivered.join(stored.selectExpr("id", f"{value} AS _stored"), "id", "left")
+    return sparse_left_join(delivered, stored.selectExpr("id", f"{value} AS _stored"), "id")
 
 
 def _with_outcome(delivered: DataFrame, stored: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -251,19 +254,13 @@ def _pairs_touching(
     changed: DataFrame, others: DataFrame, among_changed: str, sieve: Sieve | None = None
 ) -> DataFrame:
     """The candidate pairs with a changed record on one side or both, each once."""
-    everyone = changed.selectExpr("*", "true AS changed").unionByName(
-        others.selectExpr("*", "false AS changed")
-    )
-    return look_up_by_keys(changed, everyone, f"NOT changed_b OR {among_changed}", sieve)
-
-
-def _with_an_end_in(pairs: DataFrame, ids: DataFrame) -> DataFrame:
-    first, second = F.expr("id_a = id"), F.expr("id_b = id")
-    by_second = pairs.join(ids, first, "left_anti").join(ids, second, "left_semi")
-    return pairs.join(ids, first, "left_semi").union(by_second)
+    within = pairs_sharing_keys(changed, among_changed, sieve=sieve)
+    return within.unionByName(look_up_by_keys(changed, others, sieve=sieve))
 
 
-def _with_no_end_in(pairs: DataFrame, ids: DataFrame) -> DataFrame:
+def _with_touched(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """Add ``touched``: whether either end of a pair is one of ``records``."""
+    ids = key_set(records.select("id"))
     for end in _PAIR:
-        pairs = pairs.join(ids, F.expr(f"{end} = id"), "left_anti")
-    return pairs
+        pairs = pairs.join(ids.toDF(f"_{end}"), F.expr(f"{end} = _{end}"), "left")
+    return pairs.selectExpr("* EXCEPT (_id_a, _id_b)", "isnotnull(nvl(_id_a, _id_b)) AS touched")

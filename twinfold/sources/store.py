@@ -22,20 +22,17 @@ from pyspark.sql.types import StructType
 
 from twinfold.functions.quoting import identifier
 from twinfold.operators.skew import broadcast_if_small, is_small, possibly_among
-from twinfold.session import (
-    materialize_counted,
-    materialize_observed,
-    run_concurrently,
-    scratch_dir,
-    steps_released,
-)
+from twinfold.session import materialize_observed, run_concurrently, scratch_dir
 from twinfold.sources.files import Folder, VersionedDocument
 
 MAX_PARTS = 32
 ROWS_PER_PARTITION = 50_000
 MAX_PARTITIONS = 2**14
 _PARTITION = "_partition"
-_FORMAT_OPTIONS = {"parquet": {}, "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}}
+_FORMAT_OPTIONS = {
+    "parquet": {"compression": "zstd"},
+    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"},
+}
 
 
 class TableExistsError(RuntimeError):
@@ -78,7 +75,8 @@ class TableStore:
     """The tables under ``root``. One job at a time may write; any number may read.
 
     A change costs its own size, not the table's. Once a table has more than ``max_parts`` parts,
-    its small ones are merged. Folders that the manifest no longer lists are left in place.
+    its small ones are merged. Folders that the manifest no longer lists are left in place. The rows
+    for a partitioned table are counted before they are written, so materialize costly ones.
     """
 
     def __init__(
@@ -207,16 +205,14 @@ class TableStore:
     def _write(self, name: str, table: dict[str, Any], rows: DataFrame) -> str:
         """Write a new folder. If it is partitioned, its name ends with the number of partitions."""
         folder, column = f"{name}/{uuid.uuid4().hex}", table.get("partition_by")
-        with steps_released(self.spark):
-            rows, n_rows = materialize_counted(rows, as_table=True) if column else (rows, 0)
-            writer = rows.write
-            if n_rows > ROWS_PER_PARTITION:
-                # As powers of two, all numbers of partitions divide the largest.
-                count = min(1 << ((n_rows - 1) // ROWS_PER_PARTITION).bit_length(), MAX_PARTITIONS)
-                dealt = rows.withColumn(_PARTITION, _partition_of(column, count))
-                writer = dealt.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
-                folder += f"-{count}"
-            writer.save(f"{self.root}/{folder}", **self._format)
+        n_rows, writer = rows.count() if column else 0, rows.write
+        if n_rows > ROWS_PER_PARTITION:
+            # As powers of two, all numbers of partitions divide the largest.
+            count = min(1 << ((n_rows - 1) // ROWS_PER_PARTITION).bit_length(), MAX_PARTITIONS)
+            dealt = rows.withColumn(_PARTITION, _partition_of(column, count))
+            writer = dealt.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
+            folder += f"-{count}"
+        writer.save(f"{self.root}/{folder}", **self._format)
         return folder
 
     def _load(
