@@ -15,9 +15,9 @@ from twinfold.operators.pair_counting import count_pairs_across_tables
 from twinfold.operators.pairing import look_up_by_keys
 from twinfold.operators.records import clean_fields, last_row_per_key
 from twinfold.operators.segment_index import segment_sieve
-from twinfold.operators.skew import look_up
+from twinfold.operators.skew import look_up, possibly_among
 from twinfold.plans.presets import LISTING_SETTINGS, MATCH_FIELDS
-from twinfold.session import materialize
+from twinfold.session import materialize, materialize_counted
 from twinfold.settings import Settings
 from twinfold.sources.store import open_store
 from twinfold.sources.tables import read_table
@@ -74,8 +74,13 @@ def transliteration_gain(
 def _against_answers(
     answers: DataFrame, new: DataFrame, known: DataFrame, settings: Settings
 ) -> DataFrame:
-    pairs = look_up(answers, with_suffix(new, "_a"), ["id_a"], "inner")
-    pairs = look_up(materialize(pairs), with_suffix(known, "_b"), ["id_b"], "inner")
+    def answered(records: DataFrame, side: str) -> DataFrame:
+        hashed = F.xxhash64(f"id{side}")
+        named = materialize_counted(answers.select(hashed.alias("_named")))
+        return possibly_among(with_suffix(records, side), hashed, *named)
+
+    pairs = look_up(answers, answered(new, "_a"), ["id_a"], "inner")
+    pairs = look_up(materialize(pairs), answered(known, "_b"), ["id_b"], "inner")
     blocked = "arrays_overlap(keys_a, keys_b)"
     linked = f"{blocked} AND score > {THRESHOLD}"
     return with_score(pairs, settings.matcher).selectExpr(
