@@ -11,10 +11,10 @@ from twinfold.operators import incremental
 from twinfold.operators.blocking import with_keys
 from twinfold.operators.clustering import THRESHOLD
 from twinfold.operators.frames import unnest
-from twinfold.operators.pairing import pairs_across_tables
+from twinfold.operators.pairing import pairs_across_tables, pairs_within_blocks
 from twinfold.operators.records import clean_fields, last_row_per_key
-from twinfold.operators.skew import look_up
-from twinfold.session import materialize
+from twinfold.operators.skew import look_up, split_among
+from twinfold.session import materialize, materialize_counted
 from twinfold.settings import Settings
 from twinfold.sources.store import Append, Change, TableStore
 from twinfold.streaming.batches import maintain
@@ -34,15 +34,13 @@ def maintain_candidate_pairs(
     """
 
     def changes_for(new_keys: DataFrame) -> dict[str, Change]:
-        partners = new_keys.withColumn("is_new", F.lit(True))
+        meetings = pairs_within_blocks(new_keys, ["block_key"])
         if store.exists(SEEN_KEYS):
             seen = store.read_matching(SEEN_KEYS, new_keys.select("block_key"))
-            partners = partners.union(seen.withColumn("is_new", F.lit(False)))
-        unseen = "id_a < id_b OR NOT is_new_b"
-        meetings = pairs_across_tables(new_keys, partners, ["block_key"], unseen)
-        pairs = meetings.select(*ordered_pair("id_a", "id_b")).distinct()
-        if store.exists(SEEN_KEYS):
-            pairs = _without_a_shared_key(materialize(pairs), store)
+            meetings = meetings.unionByName(pairs_across_tables(new_keys, seen, ["block_key"]))
+            pairs = _first_meetings(meetings, new_keys.select("id"), store)
+        else:
+            pairs = meetings.select("id_a", "id_b").distinct()
         return {
             SEEN_KEYS: Append(new_keys, partition_by="block_key"),
             KEYS_BY_ID: Append(new_keys, partition_by="id"),
@@ -75,6 +73,20 @@ def maintain_clusters(
     return maintain(rows, store, incremental.CLUSTERS, changes_for, interval=interval)
 
 
+def _first_meetings(meetings: DataFrame, arrived: DataFrame, store: TableStore) -> DataFrame:
+    """The distinct pairs that have not met before. Each ``id_a`` is an id that ``arrived``.
+
+    An id that is new has met nobody, so only the pairs of returning ids are checked.
+    """
+    returning = store.read_matching(KEYS_BY_ID, arrived).selectExpr("xxhash64(id) AS _id")
+    pairs = meetings.select(*ordered_pair("id_a", "id_b"), F.expr("id_a < id_b AS _in_order"))
+    pairs = materialize(pairs.groupBy("id_a", "id_b").agg(F.expr("any(_in_order) AS _in_order")))
+    arrival = F.expr("xxhash64(if(_in_order, id_a, id_b))")
+    doubtful, new = split_among(pairs, arrival, *materialize_counted(returning.distinct()))
+    confirmed = _without_a_shared_key(materialize(doubtful.select("id_a", "id_b")), store)
+    return new.select("id_a", "id_b").unionByName(confirmed)
+
+
 def _without_a_shared_key(pairs: DataFrame, store: TableStore) -> DataFrame:
     ids = pairs.selectExpr("explode(array(id_a, id_b)) AS id")
     keys = materialize(store.read_matching(KEYS_BY_ID, ids))
