@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinfold.functions.pairs import ordered_pair
+from twinfold.functions.quoting import identifier
 from twinfold.operators.clustering import THRESHOLD, follow_links
 from twinfold.operators.components import NotConvergedError, connected_components
 from twinfold.operators.copies import expand_to_records, with_profiles
@@ -25,7 +26,7 @@ from twinfold.operators.frames import from_both_ends
 from twinfold.operators.keyed import group_reduce
 from twinfold.operators.matching import score_profiles
 from twinfold.operators.pairing import with_both_records
-from twinfold.operators.skew import key_set, look_up, spread_to_members
+from twinfold.operators.skew import look_up, split_by_repeats, spread_to_members
 from twinfold.session import materialize, materialize_counted, materialize_observed
 from twinfold.settings import Settings
 
@@ -61,8 +62,11 @@ def apply_decisions(
     Copies of a record that no decision names all follow their first one, so they are compared once.
     """
     labelled = materialize(labelled.select("id_a", "id_b", "is_match"))
-    named = key_set(labelled.selectExpr("explode(array(id_a, id_b)) AS _named"))
-    marked = materialize(records.join(named, F.expr("id = _named"), "left"))
+    named = labelled.selectExpr("explode(array(id_a, id_b)) AS id").distinct()
+    # A name only keeps a record out of the profile of its copies, so one without any needs none.
+    copied, single = split_by_repeats(records, [identifier(name) for name in settings.fields])
+    marked = copied.join(named.selectExpr("id", "id AS _named"), "id", "left")
+    marked = materialize(marked.unionByName(single, allowMissingColumns=True))
     profiled = with_profiles(marked, [*settings.fields, "_named"]).drop("_named")
     links = materialize(score_profiles(profiled, settings, above=threshold))
 
