@@ -17,6 +17,7 @@ from twinfold.operators.segment_index import segment_sieve
 from twinfold.operators.skew import (
     SLICE_ROWS,
     first_per_group,
+    split_by_repeats,
     spread_to_members,
     with_group_totals,
 )
@@ -25,14 +26,19 @@ from twinfold.settings import Settings
 
 
 class RecordIndex:
-    """Known records, prepared once so that any number of deliveries can be looked up in them."""
+    """Known records, prepared once so that any number of deliveries can be looked up in them.
+
+    The records are read three times, so materialize them. Only those with many copies are shuffled.
+    """
 
     def __init__(self, records: DataFrame, settings: Settings, n_best: int) -> None:
         self._settings = settings
         self._n_best = n_best
         # Copies tie and ties go to the smallest id, so later copies can never be among the best.
         fields = [identifier(field) for field in settings.fields]
-        contenders = first_per_group(records, fields, ["id"], n_best, "_copy").drop("_copy")
+        copied, rare = split_by_repeats(records, fields, n_best)
+        first = first_per_group(copied, fields, ["id"], n_best, "_copy").drop("_copy")
+        contenders = rare.unionByName(first)
         self._carried = [name for name in records.columns if name not in settings.fields]
         self._known = materialize(comparable(contenders, settings))
 

@@ -95,7 +95,8 @@ def maintain_decisions(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append to ``decisions`` each good line's best match in ``clustered``, with its entity."""
-    index = RecordIndex(clustered.select("id", "entity_id", *settings.fields), settings, n_best=1)
+    known = materialize(clustered.select("id", "entity_id", *settings.fields))
+    index = RecordIndex(known, settings, n_best=1)
 
     def changes_for(parsed: DataFrame) -> dict[str, Change]:
         accepted = accepted_records(parsed, fields)
