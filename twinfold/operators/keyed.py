@@ -115,13 +115,14 @@ def map_reduce(
     """
     counted = flat_map(rows, mapper, mapped_schema).toDF("key", "value").groupBy("key", "value")
     if merge:
-        shares = _shares(materialize(counted.count()), group_rows, whole_values)
+        shares = _shares(materialize(counted.count(), as_table=True), group_rows, whole_values)
     else:
         shares = counted.count().selectExpr("key", "0L AS share", "value", "count")
 
     def reduce_groups(partition: Iterator[tuple]) -> Rows:
         for (key, _), group in groupby(partition, itemgetter(0, 1)):
-            yield from reducer(key, chain.from_iterable(repeat(*row[2:]) for row in group))
+            repeats = starmap(repeat, map(itemgetter(2, 3), group))
+            yield from reducer(key, chain.from_iterable(repeats))
 
     reducers = [num_reducers] if num_reducers else []
     grouped = shares.repartition(*reducers, "key", "share").sortWithinPartitions("key", "share")
@@ -200,9 +201,19 @@ def _map_partitions(
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tuples = (zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+        tuples = (zip(*map(_python_values, batch.columns)) for batch in batches)
         output = iter(function(chain.from_iterable(tuples)))
         while chunk := list(islice(output, BATCH_ROWS)):
             yield pa.record_batch(list(map(list, zip(*chunk, strict=True))), schema=arrow_schema)
 
     return rows.mapInArrow(run, struct)
+
+
+def _python_values(column: pa.Array) -> list:
+    """``to_pylist``, which makes an Arrow scalar of each value, or the same in bulk by NumPy."""
+    kind = column.type
+    is_text = pa.types.is_string(kind) or pa.types.is_large_string(kind)
+    is_number = pa.types.is_integer(kind) or pa.types.is_floating(kind)
+    if is_text or is_number and not column.null_count:
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
