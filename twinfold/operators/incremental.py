@@ -108,26 +108,30 @@ def update_pairs(
     """The changes for one record per delivered id, and the pairs ``added`` and ``removed``.
 
     The former pairs of a record follow from its former keys, so the stored pairs are not read.
+    Records meet with the keys of their other version, which tell whether a pair came or went. So no
+    pair is shuffled.
     """
     _check_settings(store, RECORD_KEYS, replace(settings, matcher=None))
     keyed = with_keys(delivered, settings.rules, settings.scoped).select("id", "keys")
-    stored = _fetch(store, RECORD_KEYS, delivered)
-    changed = materialize(_differing(keyed, stored))
-    changed_ids = key_set(changed.select("id"))
-    replaced = stored.join(changed_ids, "id", "left_semi")
-    neighbours = _fetch(store, RECORD_KEYS, _RECORDS_BY_KEY.sharing(store, changed.union(replaced)))
-    others = neighbours.join(changed_ids, "id", "left_anti")
-    current, former = (
-        _pairs_touching(versions, others, "id_a < id_b").select(*ordered_pair(*_PAIR))
-        for versions in (changed, replaced)
-    )
+    stored = store.read_matching(RECORD_KEYS, delivered.select("id"))
+    versions = keyed.join(stored.toDF("id", "former"), "id", "left")
+    versions = materialize(versions.where("keys IS DISTINCT FROM former"))
+    changed = versions.select("id", "keys")
+    replaced = versions.where("former IS NOT NULL").selectExpr("id", "former AS keys")
+    neighbours = _RECORDS_BY_KEY.sharing(store, changed.union(replaced)).select("id")
+    unchanged = neighbours.join(key_set(changed.select("id")), "id", "left_anti")
+    others = _fetch(store, RECORD_KEYS, unchanged).selectExpr("*", "keys AS other_keys")
+
+    def only_under(own: str, other: str, outcome: str) -> DataFrame:
+        probes = versions.selectExpr("id", f"{own} AS keys", f"{other} AS other_keys")
+        return (
+            _pairs_touching(probes, others, "id_a < id_b")
+            .where("arrays_overlap(other_keys_a, other_keys_b) IS NOT TRUE")
+            .select(*ordered_pair(*_PAIR), F.lit(outcome).alias("outcome"))
+        )
+
     difference = materialize(
-        current.selectExpr(*_PAIR, "1 AS step")
-        .union(former.selectExpr(*_PAIR, "-1"))
-        .groupBy(*_PAIR)
-        .agg(F.expr("sum(step) AS step"))
-        .where("step <> 0")
-        .selectExpr(*_PAIR, "if(step > 0, 'added', 'removed') AS outcome")
+        only_under("keys", "former", "added").union(only_under("former", "keys", "removed"))
     )
     added, removed = (difference.where(f"outcome = '{kind}'") for kind in ("added", "removed"))
     changes = {
